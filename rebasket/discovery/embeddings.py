@@ -6,7 +6,6 @@ such steps from random vectors find the leading eigenvectors (Halko, Martinsson
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -86,7 +85,8 @@ def embed_products(lines: DataFrame, dimensions: int = DIMENSIONS, n_steps: int
     for _ in range(n_steps):
         vectors = materialize(_step(shared, products, vectors, axes))
 
-    unit_vectors = F.pandas_udf(partial(_unit_vectors, _whitening(vectors.select(*axes))), "array<double>")
+    whitening = _whitening(vectors.select(*axes))
+    unit_vectors = F.pandas_udf(lambda raw: _unit_vectors(whitening, raw), "array<double>")
     embedded = vectors.select("product_id", unit_vectors(F.array(*axes)).alias("embedding"))
     return attach(counts.select("product_id", "n_baskets"), embedded, ["product_id"]).withColumn(
         "embedding", F.coalesce("embedding", F.array_repeat(F.lit(0.0), dimensions))

@@ -1,7 +1,5 @@
 """What a saved model relies on: over all its trees, and for a single score."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rebasket.functions.scores import passes
 from rebasket.models.boosting import ReorderModel, with_vector
+from rebasket.sources.scratch import small_table
 
 REASONS_PER_SCORE = 5
 
@@ -33,7 +32,7 @@ def split_importance(nodes: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
     n_splits = sum(splits.values()) or 1
     rows = [(name, n, n / n_splits, rank) for rank, (name, n) in enumerate(ranking, start=1)]
     schema = "feature string, n_splits bigint, split_share double, importance_rank int"
-    return nodes.sparkSession.createDataFrame(rows, schema)
+    return small_table(nodes.sparkSession, rows, schema)
 
 
 def _leaf_effects(nodes: DataFrame, model: ReorderModel) -> tuple[float, list[np.ndarray]]:
@@ -56,11 +55,6 @@ def _leaf_effects(nodes: DataFrame, model: ReorderModel) -> tuple[float, list[np
     return float(base), effects
 
 
-def _sum_effects(effects: list[np.ndarray], leaves: pd.Series) -> pd.Series:
-    reached = np.stack(leaves).astype(int)
-    return pd.Series(list(sum(table[reached[:, tree]] for tree, table in enumerate(effects))))
-
-
 def explain_predictions(
     model: ReorderModel, nodes: DataFrame, matrix: DataFrame, n_reasons: int = REASONS_PER_SCORE
 ) -> DataFrame:
@@ -70,7 +64,12 @@ def explain_predictions(
     log odds and add up: ``base_log_odds``, the listed effects and ``other_effects`` give the logit of ``pred``.
     """
     base, effects = _leaf_effects(nodes, model)
-    sum_effects = F.pandas_udf(partial(_sum_effects, effects), "array<double>")
+
+    @F.pandas_udf("array<double>")
+    def sum_effects(leaves: pd.Series) -> pd.Series:
+        reached = np.stack(leaves).astype(int)
+        return pd.Series(list(sum(table[reached[:, tree]] for tree, table in enumerate(effects))))
+
     predicted = (
         model.trees.transform(with_vector(matrix, model.inputs), {model.trees.leafCol: "leaves"})
         .withColumn("pred", vector_to_array("probability")[1])

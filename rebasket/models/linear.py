@@ -10,7 +10,7 @@ from rebasket.features.matrix import DESCRIPTIVE_FEATURES, MISSING, ORDER_FEATUR
 from rebasket.functions.counts import or_zero
 from rebasket.functions.orders import TRAIN, in_split
 from rebasket.operators.joins import attach
-from rebasket.sources.scratch import materialize
+from rebasket.sources.scratch import materialize, small_table
 
 # The logistic model minimizes the mean log loss plus this times the sum of its squared weights.
 WEIGHT_PENALTY = 0.005
@@ -40,8 +40,9 @@ def logistic_coefficients(
         # MLlib's penalty is half of regParam times the squared weights.
         model = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-8, maxIter=500).fit(rows)
         weights = [*model.coefficients.toArray().tolist(), model.intercept]
-    return train.sparkSession.createDataFrame(
-        list(zip([*features, "intercept"], [*means, None], [*deviations, None], weights)),
+    return small_table(
+        train.sparkSession,
+        zip([*features, "intercept"], [*means, None], [*deviations, None], weights),
         "feature string, mean_value double, std_value double, coefficient double",
     )
 

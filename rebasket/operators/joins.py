@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rebasket.sources.scratch import small_table
+
 # Keys beyond the heaviest thousand hold under a thousandth of the rows each, and join unsalted.
 MAX_SALTED_KEYS = 1000
 MAX_SALTS = 1024
@@ -52,7 +54,7 @@ def spread_join(
     if not found:
         return left.hint("merge").join(right, key)
 
-    heavy = F.broadcast(left.sparkSession.createDataFrame(found, heaviest.schema))
+    heavy = F.broadcast(small_table(left.sparkSession, found, heaviest.schema))
     n_salts = F.coalesce("_salts", F.lit(1))
     dealt = left.join(heavy, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
     copied = right.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -9,7 +9,6 @@
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +49,7 @@ def _shared_buckets(sets: DataFrame, threshold: float, seed: int) -> DataFrame:
     """One row per set and bucket that it shares with another, with the bucket's ``n_sets``."""
     shape = band_shape(sets.count(), threshold)
     multipliers = np.random.default_rng(seed).integers(2**64, size=shape, dtype=np.uint64) | np.uint64(1)
-    band_buckets = F.arrow_udf(partial(_band_buckets, multipliers), "array<bigint>")
+    band_buckets = F.arrow_udf(lambda hashed: _band_buckets(multipliers, hashed), "array<bigint>")
     buckets = band_buckets(F.transform("elements", lambda element: F.xxhash64(element)))
     placed = materialize(sets.select("set_id", "size", buckets.alias("buckets"))).select(
         "set_id", "size", F.explode("buckets").alias("meeting_point")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rebasket.sources import folders
-from rebasket.sources.scratch import scratch_folder
+from rebasket.sources.scratch import scratch_folder, small_table
 
 FULL, CHANGES = "full", "changes"
 
@@ -115,7 +115,7 @@ class Table(Output):
         if not live[FULL] and not live[CHANGES]:
             if self.schema is None:
                 raise FileNotFoundError(f"no complete table in {self.path}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         if self.schema is None:
             newest = (live[CHANGES] + live[FULL])[0]
             self.schema = self.spark.read.parquet(newest).drop("_deleted", "_version").schema

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rebasket.session import apply_defaults
+from rebasket.sources.scratch import small_table
 from rebasket.sources.workspace import Table
 
 # State never expires and grows with the keys, so it belongs on disk, with only its changes checkpointed.
@@ -53,7 +54,7 @@ def start_upserts(
     totals: DataFrame, finish: Callable[[DataFrame], DataFrame], table: Table, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``table`` equal to ``finish`` of a streaming aggregate, writing only the keys a batch changes."""
-    table.schema = finish(totals.sparkSession.createDataFrame([], totals.schema)).schema
+    table.schema = finish(small_table(totals.sparkSession, [], totals.schema)).schema
 
     def store(changed: DataFrame, batch: str) -> None:
         if table.holds(batch):
