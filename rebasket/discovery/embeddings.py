@@ -13,30 +13,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebasket.features.history import order_baskets
-from rebasket.operators.joins import attach
-from rebasket.sources.scratch import materialize
+from rebasket.operators.joins import attach, broadcast_if_small
+from rebasket.operators.nearest import nearest_in_group
+from rebasket.sources.scratch import cached, materialize
 
 DIMENSIONS = 32
 N_STEPS = 4
+N_SUBSTITUTES = 5
 
 # Popularity is divided out as if every product had this many times the mean number of baskets more. Without
 # that, the leading eigenvectors would describe chance meetings of rare products.
 SMOOTHING = 5
 
 
-def _step(baskets: DataFrame, products: DataFrame, vectors: DataFrame, axes: list[str]) -> DataFrame:
-    """Replace each product's vector by the weighted sum of those of the other products in its baskets."""
+def _propagate(baskets: DataFrame, products: DataFrame, axes: list[str], n_steps: int) -> DataFrame:
+    """From random vectors, repeatedly give each product the weighted sum of the others' in its baskets."""
     entry = F.explode("product_ids").alias("product_id")
-    in_baskets = baskets.select("order_id", entry).join(vectors, "product_id", "left")
-    means = in_baskets.groupBy("order_id").agg(*(F.avg(axis).alias(axis) for axis in axes))
-    sums = means.join(baskets, "order_id").select(entry, *axes).groupBy("product_id").agg(
-        *(F.sum(axis).alias(f"{axis}_sum") for axis in axes)
-    )
+    random_start = [(F.xxhash64("product_id", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes]
+    means = [F.avg(axis).alias(axis) for axis in axes]
+    sums = [F.sum(axis).alias(f"{axis}_sum") for axis in axes]
     # A product is part of its baskets' means, and ``own_share`` takes that part out again.
-    others = ((F.col(f"{axis}_sum") - F.col("own_share") * F.col(axis)) / F.col("degree") for axis in axes)
-    return sums.join(vectors, "product_id").join(products, "product_id").select(
-        "product_id", *(value.alias(axis) for value, axis in zip(others, axes))
-    )
+    others = [f"({axis}_sum - own_share * {axis}) / degree AS {axis}" for axis in axes]
+
+    vectors = materialize(products.select("product_id", *random_start))
+    for _ in range(n_steps):
+        in_baskets = baskets.select("order_id", entry).join(broadcast_if_small(vectors), "product_id")
+        basket_vectors = in_baskets.groupBy("order_id").agg(*means).join(baskets.hint("merge"), "order_id")
+        summed = basket_vectors.select(entry, *axes).groupBy("product_id").agg(*sums)
+        updated = summed.join(vectors, "product_id").join(products, "product_id").selectExpr("product_id", *others)
+        vectors = materialize(updated)
+    return vectors
 
 
 def _triangular_factor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -69,21 +75,19 @@ def embed_products(lines: DataFrame, dimensions: int = DIMENSIONS, n_steps: int
     Products get close if they keep the same company, even if they never meet, as substitutes seldom do. A
     product that was only ever bought alone gets the zero vector.
     """
-    baskets = materialize(order_baskets(lines))
-    counts = baskets.select(F.explode("product_ids").alias("product_id"), F.size("product_ids").alias("size"))
-    counts = materialize(
-        counts.groupBy("product_id").agg(
-            F.count("*").alias("n_baskets"), F.sum(F.when(F.col("size") > 1, 1 / F.col("size"))).alias("own_share")
-        )
-    )
-    mean_baskets = counts.agg(F.avg("n_baskets")).first()[0] or 0
-    products = counts.withColumn("degree", F.col("n_baskets") + SMOOTHING * mean_baskets)
-
     axes = [f"axis_{number}" for number in range(dimensions)]
-    vectors = counts.select("product_id", *((F.xxhash64("product_id", F.lit(axis)) / 2.0**63).alias(axis) for axis in axes))
-    shared = baskets.where(F.size("product_ids") > 1)
-    for _ in range(n_steps):
-        vectors = materialize(_step(shared, products, vectors, axes))
+    size = F.size("product_ids")
+    # A cache keeps the baskets partitioned by order, so that the steps shuffle only sums per product.
+    with cached(order_baskets(lines)) as baskets:
+        entries = baskets.select(F.when(size > 1, 1 / size).alias("share"), "product_ids")
+        counts = materialize(
+            entries.select("share", F.explode("product_ids").alias("product_id"))
+            .groupBy("product_id")
+            .agg(F.count("*").alias("n_baskets"), F.sum("share").alias("own_share"))
+        )
+        mean_baskets = counts.agg(F.avg("n_baskets")).first()[0] or 0
+        products = counts.withColumn("degree", F.col("n_baskets") + SMOOTHING * mean_baskets)
+        vectors = _propagate(baskets.where(size > 1), products, axes, n_steps)
 
     whitening = _whitening(vectors.select(*axes))
     unit_vectors = F.pandas_udf(lambda raw: _unit_vectors(whitening, raw), "array<double>")
@@ -91,3 +95,11 @@ def embed_products(lines: DataFrame, dimensions: int = DIMENSIONS, n_steps: int
     return attach(counts.select("product_id", "n_baskets"), embedded, ["product_id"]).withColumn(
         "embedding", F.coalesce("embedding", F.array_repeat(F.lit(0.0), dimensions))
     )
+
+
+def closest_in_aisle(embedded: DataFrame, products: DataFrame, k: int = N_SUBSTITUTES) -> DataFrame:
+    """For each product with an aisle and a non-zero embedding, the ``k`` such products of its aisle nearest to it."""
+    usable = embedded.where(F.exists("embedding", lambda value: value != 0)).join(products, "product_id")
+    points = usable.dropna(subset="aisle_id").select("product_id", "aisle_id", "embedding")
+    nearest = nearest_in_group(materialize(points.toDF("id", "group", "vector")), k)
+    return nearest.selectExpr("id AS product_id", "place", "neighbour AS substitute_id", "similarity")

@@ -69,3 +69,9 @@ def new_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 32-dimensional unit vector for each product, as extra model features and to find substitutes."""
     return embeddings.embed_products(open_shop(spark, data_dir).prior_lines)
+
+
+def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to offer when a product is out of stock: the five of its aisle whose embeddings are closest."""
+    shop = open_shop(spark, data_dir)
+    return embeddings.closest_in_aisle(embeddings.embed_products(shop.prior_lines), shop.products)

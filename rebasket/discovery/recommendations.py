@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rebasket.discovery.associations import co_purchases
 from rebasket.features.pair import PAIR
 from rebasket.functions.baskets import product_set
+from rebasket.operators.joins import broadcast_if_small
 from rebasket.operators.ranking import top_per_group
 from rebasket.operators.running import number_rows
 from rebasket.sources.scratch import materialize
@@ -67,7 +68,7 @@ def recommend_unbought(history: DataFrame, length: int = LIST_LENGTH) -> DataFra
         (slot >= 0).alias("is_rank"),
         F.when(slot >= 0, slot).otherwise(F.element_at("bought", slot)).alias("source"),
     )
-    summed = sources.join(links, ["is_rank", "source"]).groupBy(*PAIR).agg(
+    summed = sources.join(broadcast_if_small(links), ["is_rank", "source"]).groupBy(*PAIR).agg(
         (F.max("share") + F.sum("pull") / F.sqrt(F.max("n_bought"))).alias("score"),
         F.bool_or(F.col("pull").isNull()).alias("is_bought"),
     )

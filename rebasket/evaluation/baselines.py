@@ -11,7 +11,7 @@ from rebasket.features.pair import PAIR, pair_counts, pair_totals
 from rebasket.functions.counts import total
 from rebasket.functions.orders import TRAIN
 from rebasket.functions.scores import f1, passes, purchase_frequency
-from rebasket.operators.joins import attach
+from rebasket.operators.joins import attach, attach_summary
 from rebasket.sources.shop import Shop
 
 
@@ -64,7 +64,7 @@ def coverage_by_department(shop: Shop) -> DataFrame:
     Candidates are counted, not built: a pair in the history is one for each train order of its user.
     """
     per_user = target_orders(shop.orders, TRAIN).groupBy("user_id").agg(F.count("*").alias("n_targets"))
-    orders = shop.orders.select("order_id", "user_id").join(per_user, "user_id")
+    orders = attach_summary(shop.orders, per_user, ["user_id"]).where(F.col("n_targets") > 0)
     in_history = user_history(shop.prior_lines, orders).select(*PAIR, "n_targets", F.lit(0).alias("bought"))
     in_targets = train_purchases(shop).select(*PAIR, F.lit(0).alias("n_targets"), F.lit(1).alias("bought"))
     per_pair = in_history.unionByName(in_targets).groupBy(*PAIR).agg(

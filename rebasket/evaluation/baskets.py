@@ -3,26 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.features.history import order_baskets, target_orders, user_history
-from rebasket.features.pair import PAIR
-from rebasket.functions.baskets import format_basket, no_products, product_set
+from rebasket.features.history import distinct_purchases, order_baskets, target_orders
+from rebasket.features.pair import PAIR, pair_counts
+from rebasket.functions.baskets import format_basket, no_products, parse_basket, product_set
 from rebasket.functions.counts import or_zero
 from rebasket.functions.orders import TRAIN
 from rebasket.functions.scores import BASKET_THRESHOLD, passes, set_f1
-from rebasket.operators.joins import attach
+from rebasket.operators.joins import attach, attach_summary
 from rebasket.sources.shop import Shop
 
 
 def train_purchases(shop: Shop) -> DataFrame:
     """One row per train order and product that it really held, with the order's user."""
-    bought = shop.train_lines.select("order_id", "product_id").distinct()
-    return user_history(bought, target_orders(shop.orders, TRAIN).select("order_id", "user_id"))
+    return distinct_purchases(shop.train_lines, target_orders(shop.orders, TRAIN).select("order_id", "user_id"))
 
 
 def true_reorders(shop: Shop) -> DataFrame:
     """The train purchases that the user had made before. First-time purchases cannot be predicted."""
-    bought_before = user_history(shop.prior_lines, shop.orders).select(*PAIR).distinct()
-    return train_purchases(shop).join(bought_before, PAIR, "semi").select("order_id", "product_id")
+    purchases = attach_summary(train_purchases(shop), pair_counts(shop.prior_lines, shop.orders), PAIR)
+    return purchases.where(F.col("up_orders") > 0).select("order_id", "product_id")
 
 
 def list_baskets(targets: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -65,3 +64,14 @@ def compare_baskets(targets: DataFrame, scored: DataFrame, threshold: float = BA
         format_basket(predicted_ids).alias("predicted_products"),
         set_f1(true_ids, predicted_ids).alias("f1"),
     )
+
+
+def score_basket_file(answers: DataFrame, predicted: DataFrame) -> DataFrame:
+    """One row: the ``n_orders`` of an answer file and the ``mean_f1`` of a basket file on them.
+
+    Baskets are matched by ``order_id``, never by position. A missing or unreadable basket scores 0.
+    """
+    paired = attach(answers, predicted.select("order_id", F.col("products").alias("guess")), ["order_id"])
+    sets = paired.select(*(parse_basket(F.col(name)).alias(name) for name in ("products", "guess")))
+    order_f1 = or_zero(set_f1(F.col("products"), F.col("guess")))
+    return sets.agg(F.count("*").alias("n_orders"), F.avg(order_f1).alias("mean_f1"))

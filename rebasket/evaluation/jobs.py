@@ -1,5 +1,7 @@
 """Evaluation jobs. Those that need a score use purchase frequency, so that they run without a model."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from rebasket.functions.baskets import basket_size
 from rebasket.functions.orders import TEST, TRAIN, in_split
 from rebasket.functions.scores import passes
 from rebasket.operators.joins import attach
+from rebasket.session import run_together
 from rebasket.sources.csv_files import publish_baskets
 from rebasket.sources.scratch import materialize
 from rebasket.sources.shop import Shop, open_shop
@@ -53,6 +56,13 @@ def baseline_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return publish(TRAIN).unionByName(publish(TEST)).withColumn("n_products", basket_size(F.col("products")))
 
 
+def mean_f1(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the answer file and the baseline's basket files, and score the one against the other as files."""
+    workspace = Workspace(spark, out_dir)
+    files = [partial(write, spark, data_dir, workspace.root) for write in (true_baskets, baseline_baskets)]
+    return workspace.table("baseline_mean_f1").replace(baskets.score_basket_file(*run_together(spark, files)))
+
+
 def expected_f1_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each test order the number of products with the best expected F1, not a fixed threshold."""
     shop = open_shop(spark, data_dir)
@@ -120,6 +130,11 @@ def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.leaderboard(parsed, targets, scores)
 
 
+def submission_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each submission is really behind the leader, or only by the luck of which orders were scored."""
+    return submissions.gaps_to_leader(submission_order_f1(spark, data_dir))
+
+
 def f1_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For whom each submission works: its mean F1 by pet segment, baby segment and length of history."""
     shop = open_shop(spark, data_dir)

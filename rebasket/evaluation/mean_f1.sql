@@ -1,0 +1,3 @@
+SELECT (SELECT count(*) FROM shop_orders WHERE eval_set = 'train') AS n_orders, mean_f1
+FROM $baseline_comparison
+WHERE rule_name = 'frequency'

@@ -16,6 +16,7 @@ from rebasket.sources.scratch import materialize
 
 _ANSWER = ["submission", "order_id"]
 _ORDER_SHARES = 1024
+_SIGNIFICANT_ERRORS = 1.96
 
 
 def parse_submissions(submitted: DataFrame) -> DataFrame:
@@ -77,10 +78,30 @@ def leaderboard(parsed: DataFrame, targets: DataFrame, scores: DataFrame) -> Dat
     return board.withColumn("place", F.when(F.col("mean_f1").isNotNull(), place))
 
 
+def gaps_to_leader(scores: DataFrame) -> DataFrame:
+    """Compare each submission with the best one order by order, which cancels how hard each order is.
+
+    ``is_behind`` says that the gap exceeds 1.96 standard errors. A tie for the lead goes to the first name.
+    """
+    scores = materialize(scores.select(*_ANSWER, "f1"))
+    means = scores.groupBy("submission").agg(F.round(F.avg("f1"), 9).alias("mean_f1"))
+    leader = means.orderBy(F.desc("mean_f1"), "submission").limit(1).select("submission").scalar()
+    leading = scores.where(F.col("submission") == leader).toDF("leader", "order_id", "leading_f1")
+    gap = F.col("leading_f1") - F.col("f1")
+    compared = scores.join(leading, "order_id").groupBy("submission", "leader").agg(
+        F.count_if(gap < 0).alias("n_wins"),
+        F.count_if(gap > 0).alias("n_losses"),
+        F.avg(gap).alias("f1_gap"),
+        (F.stddev_samp(gap) / F.sqrt(F.count("*"))).alias("gap_std_error"),
+    )
+    is_behind = F.col("f1_gap") > _SIGNIFICANT_ERRORS * F.col("gap_std_error")
+    return compared.withColumn("is_behind", F.coalesce(is_behind, F.lit(False)))
+
+
 def majority_blend(parsed: DataFrame, targets: DataFrame) -> DataFrame:
     """Each target's ``n_voters``, and the ``products`` that more than half of those submissions guess."""
-    guesses = _guesses(parsed)
-    voters = parsed.where("is_valid").groupBy("order_id").agg(F.count_distinct("submission").alias("n_voters"))
-    votes = guesses.dropna(subset="product_id").groupBy("order_id", "product_id").count()
+    ballots = parsed.where("is_valid").groupBy("order_id")
+    voters = materialize(ballots.agg(F.count_distinct("submission").alias("n_voters")))
+    votes = _guesses(parsed).dropna(subset="product_id").groupBy("order_id", "product_id").count()
     elected = votes.join(voters, "order_id").where(2 * F.col("count") > F.col("n_voters"))
     return list_baskets(attach(targets.select("order_id"), voters, ["order_id"]).fillna({"n_voters": 0}), elected)

@@ -25,6 +25,12 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(product_set().alias("product_ids"))
 
 
+def distinct_purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """``user_history`` with one row per order and product. One shuffle both drops the repeats and joins."""
+    baskets = user_history(order_baskets(lines), orders)
+    return baskets.withColumn("product_id", F.explode("product_ids")).drop("product_ids")
+
+
 def wide_history(shop: Shop) -> DataFrame:
     """Every prior line with its order, product, aisle and department; nulls where one is unknown."""
     orders = shop.orders.withColumn("eval_set", split_code(F.col("eval_set")))

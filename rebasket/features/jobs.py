@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebasket.features import catalog, history, matrix, pair, product, recency, refresh, sequence, user
+from rebasket.features.rewind import rewind
 from rebasket.functions.orders import PRIOR
 from rebasket.ingest.deliveries import LINES_FEED, ORDERS_FEED, accept_delivery
 from rebasket.ingest.merge import merge_delivery
@@ -52,6 +53,15 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return FeatureBuild(open_shop(spark, data_dir), Workspace(spark, out_dir)).whole_matrix
 
 
+def earlier_order_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store more training rows: each user's last prior basket as a target, with features from before it.
+
+    This labels the history of test users too. The columns are those of the train matrix.
+    """
+    rows = matrix.derive_matrix(rewind(open_shop(spark, data_dir)))
+    return Workspace(spark, out_dir).table("earlier_order_matrix").replace(rows)
+
+
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate as one array of its 27 descriptive features, with -1 for a missing value."""
     vector = matrix.numeric_inputs(matrix.DESCRIPTIVE_FEATURES).alias("features")

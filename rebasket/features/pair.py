@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rebasket.features.history import user_history
 from rebasket.functions.counts import total
 from rebasket.functions.orders import count_reorders, order_place, pair_key
+from rebasket.operators.joins import attach_summary
 from rebasket.sources.scratch import materialize
 
 PAIR = ["user_id", "product_id"]
@@ -36,7 +37,7 @@ def pair_counts(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def pair_totals(history: DataFrame, place: Column | None = None) -> DataFrame:
-    """The pair features of a history, which may be a stream, and what it takes to build on them.
+    """The pair features of a history, and what it takes to build on them.
 
     ``up_days_since_prior_order`` is the gap before the pair's first order, not its recency. ``first_place``
     and ``last_place`` let later lines be merged in; ``gap_sum`` and ``gap_count`` roll up to the user.
@@ -90,7 +91,7 @@ def totals_per_line(history: DataFrame) -> DataFrame:
     totals = lines.groupBy(*PAIR).agg(
         *_line_totals(order_place()), F.min_by("serial", line_place).alias("first_serial")
     )
-    return lines.join(totals, PAIR).select(
+    return attach_summary(lines, totals, PAIR).select(
         *shown,
         *totals.drop(*PAIR, "first_serial").columns,
         (F.col("serial") == F.col("first_serial")).alias("is_first_line"),

@@ -28,16 +28,9 @@ def fold_in_lines(table: Table, new_history: DataFrame, batch: str) -> None:
     Only the pairs that the lines touch are written. They carry the batch in ``changed_by``, and
     ``inserted`` or ``updated`` in ``change_kind``.
     """
-    if table.holds(batch):
-        return
-    added = materialize(pair_totals(new_history))
-    touched = table.read().join(added, PAIR, "semi").select(*added.columns)
-    merged = merge_pair_totals(
-        touched.unionByName(added),
-        F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("change_kind"),
-        F.lit(batch).alias("changed_by"),
-    )
-    table.upsert(merged, batch)
+    change_kind = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("change_kind")
+    changed_by = F.lit(batch).alias("changed_by")
+    table.fold_in(pair_totals(new_history), lambda parts: merge_pair_totals(parts, change_kind, changed_by), batch)
 
 
 def touched_users(order_ids: DataFrame, orders_before: DataFrame, orders_now: DataFrame) -> DataFrame:

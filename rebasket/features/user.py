@@ -1,6 +1,6 @@
 """Features of a user over all their purchases."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from rebasket.sources.scratch import materialize
 # Each segment column, and the department whose buyers belong to the segment.
 SEGMENTS = {"u_has_a_pet": 8, "u_has_a_baby": 18}
 
+# What a user's mean gap is made of. A table that keeps these can have more lines added to it.
+GAP_TOTALS = ("gap_sum", "gap_count")
+
 
 def line_purchases(history: DataFrame) -> DataFrame:
     """Single lines in the shape of ``pair_totals``, for when only user features are wanted."""
@@ -31,23 +34,32 @@ def line_purchases(history: DataFrame) -> DataFrame:
 
 
 def user_totals(purchases: DataFrame, products: DataFrame, segments: Mapping[str, int] = SEGMENTS) -> DataFrame:
-    """What each buyer's purchases add up to, from ``pair_totals`` or from ``line_purchases`` of a stream.
-
-    The mean gap is taken over lines, so large baskets weigh more; ``order_gaps`` has the unweighted one.
-    """
+    """What each buyer's purchases add up to, from ``pair_totals`` or from ``line_purchases``."""
     marking = products.where(F.col("department_id").isin(list(segments.values())))
     return with_product_columns(purchases, marking, "department_id").groupBy("user_id").agg(
         F.sum("up_orders").alias("u_total_products"),
         product_set().alias("u_all_products"),
-        F.try_divide(F.sum("gap_sum"), F.sum("gap_count")).alias("u_avg_days_bn_orders"),
+        *(F.sum(name).alias(name) for name in GAP_TOTALS),
         *(F.bool_or(F.col("department_id") == department).alias(name) for name, department in segments.items()),
     )
 
 
-def describe_users(totals: DataFrame, orders: DataFrame, segments: Mapping[str, int] = SEGMENTS) -> DataFrame:
+def merge_user_totals(parts: DataFrame, segments: Mapping[str, int] = SEGMENTS) -> DataFrame:
+    """Combine the ``user_totals`` of a few separate sets of lines into those of all the lines."""
+    return parts.groupBy("user_id").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("u_all_products")))).alias("u_all_products"),
+        *(F.sum(name).alias(name) for name in ("u_total_products", *GAP_TOTALS)),
+        *(F.bool_or(name).alias(name) for name in segments),
+    )
+
+
+def describe_users(
+    totals: DataFrame, orders: DataFrame, segments: Mapping[str, int] = SEGMENTS, keep: Sequence[str] = ()
+) -> DataFrame:
     """The user feature table: one row per user in ``orders``, whether or not they have ``user_totals``.
 
     ``u_total_orders`` includes the target order, whose lines are unknown, so the mean basket is a little low.
+    The mean gap is taken over lines, so large baskets weigh more; ``order_gaps`` has the unweighted one.
     """
     users = orders.groupBy("user_id").agg(F.count("*").alias("u_total_orders"))
     n_lines = or_zero("u_total_products")
@@ -59,8 +71,9 @@ def describe_users(totals: DataFrame, orders: DataFrame, segments: Mapping[str,
         bought.alias("u_all_products"),
         F.size(bought).cast("bigint").alias("u_total_distinct_products"),
         (n_lines / F.col("u_total_orders")).alias("u_avg_basket_size"),
-        "u_avg_days_bn_orders",
+        F.try_divide(*GAP_TOTALS).alias("u_avg_days_bn_orders"),
         *(F.coalesce(name, F.lit(False)).alias(name) for name in segments),
+        *keep,
     )
 
 

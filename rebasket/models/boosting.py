@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rebasket.features.matrix import MODEL_INPUTS, numeric_inputs
 from rebasket.functions.scores import BASKET_THRESHOLD
 from rebasket.sources import folders
+from rebasket.sources.scratch import cached
 
 # A fit makes one pass per tree level, so tasks must be neither too small to be worth starting nor too large.
 _ROWS_PER_TASK = (40_000, 1_000_000)
@@ -89,4 +90,5 @@ def fit_reorder_model(train: DataFrame, settings: BoostingSettings = BoostingSet
     else:
         rows = spark.range(2).select(F.col("id").alias("label"), *(F.lit(0).alias(name) for name in settings.inputs))
         booster.setSubsamplingRate(1.0)
-    return ReorderModel(booster.fit(with_vector(rows, settings.inputs).select("features", "label")), settings.inputs)
+    with cached(with_vector(rows, settings.inputs).select("features", "label")) as examples:
+        return ReorderModel(booster.fit(examples), settings.inputs)

@@ -1,7 +1,7 @@
 """Joins.
 
 Lookups are plain joins: Spark broadcasts a side only after checking its size, and splits the partition of a
-hot key at run time. That is not enough where both sides repeat a key, which is what ``spread_join`` is for.
+hot key at run time. ``attach_summary`` and ``spread_join`` cover the two cases in which it would not split.
 """
 
 from collections.abc import Sequence
@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.sources.scratch import small_table
+from rebasket.sources.scratch import materialize, small_table
 
 # Keys beyond the heaviest thousand hold under a thousandth of the rows each, and join unsalted.
 MAX_SALTED_KEYS = 1000
 MAX_SALTS = 1024
 
+MAX_BROADCAST_BYTES = 128 * 2**20
+
 
 class DuplicateKeyError(ValueError):
     """A table that must have one row per key has more."""
@@ -37,8 +39,26 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.select(*kept).join(lookup, list(key), "left").select(*kept, *added)
 
 
+def attach_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``attach`` for a lookup that is an aggregate by the same key, where ``rows`` may have a hot key.
+
+    Spark splits a hot partition only if both sides come straight from a shuffle, and an aggregate in between
+    prevents that. So the summary is stored first, which also lets Spark broadcast it if it turns out small.
+    """
+    return attach(rows, materialize(summary), key)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of numbers for broadcast if its counted size allows; else Spark shuffles as usual.
+
+    For tables above Spark's own, cautious limit whose broadcast spares a shuffle of far more data.
+    """
+    n_bytes = stored.count() * 8 * (len(stored.columns) + 2)
+    return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored
+
+
 def spread_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], spread_by: str, rows_per_salt: int = 32
+    left: DataFrame, right: DataFrame, key: Sequence[str], spread_by: str, rows_per_salt: int = 4
 ) -> DataFrame:
     """Inner join for keys that repeat on both sides.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.operators.joins import spread_join
+from rebasket.operators.joins import attach_summary, spread_join
 from rebasket.sources.scratch import materialize
 
 # The chance of missing a pair that is exactly at the threshold. More similar pairs are missed far less often.
@@ -55,13 +55,13 @@ def _shared_buckets(sets: DataFrame, threshold: float, seed: int) -> DataFrame:
         "set_id", "size", F.explode("buckets").alias("meeting_point")
     )
     sizes = placed.groupBy("meeting_point").agg(F.count("*").alias("n_sets"))
-    return materialize(placed.join(sizes.where(F.col("n_sets") > 1), "meeting_point"))
+    return materialize(placed.join(materialize(sizes.where(F.col("n_sets") > 1)), "meeting_point"))
 
 
 def _rarest_elements(sets: DataFrame, threshold: float) -> DataFrame:
     """Enough of each set's rarest elements that two sets at the threshold must have one in common."""
     entries = sets.select("set_id", "size", F.explode("elements").alias("element"))
-    ranked = entries.join(entries.groupBy("element").count(), "element").groupBy("set_id", "size").agg(
+    ranked = attach_summary(entries, entries.groupBy("element").count(), ["element"]).groupBy("set_id", "size").agg(
         F.sort_array(F.collect_list(F.struct("count", "element"))).alias("by_rarity")
     )
     n_needed = (F.floor(F.col("size") * (1 - threshold) + 1e-9) + 1).cast("int")
@@ -75,8 +75,9 @@ def _side(rows: DataFrame, suffix: str, *names: str) -> DataFrame:
 def _similar_distinct_sets(sets: DataFrame, threshold: float, largest_bucket: int, seed: int) -> DataFrame:
     shared = _shared_buckets(sets, threshold, seed)
     is_crowded = F.col("n_sets") > largest_bucket
-    crowded_sets = sets.join(shared.where(is_crowded).select("set_id").distinct(), "set_id", "semi")
-    points = materialize(shared.where(~is_crowded).drop("n_sets").unionByName(_rarest_elements(crowded_sets, threshold)))
+    points, crowded = shared.where(~is_crowded).drop("n_sets"), shared.where(is_crowded)
+    if not crowded.isEmpty():
+        points = materialize(points.unionByName(_rarest_elements(sets.join(crowded, "set_id", "semi"), threshold)))
 
     left, right = (_side(points, suffix, "set_id", "size") for suffix in "ab")
     met = spread_join(left, right, ["meeting_point"], spread_by="set_id_a", rows_per_salt=LARGEST_PAIRED_BUCKET)

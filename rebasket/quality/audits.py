@@ -7,7 +7,7 @@ from rebasket.features.history import target_orders, user_history
 from rebasket.features.pair import PAIR
 from rebasket.functions.counts import total
 from rebasket.functions.orders import PAIR_KEY_BASE, PRIOR, in_split
-from rebasket.operators.joins import attach
+from rebasket.operators.joins import attach, attach_summary
 from rebasket.sources.shop import Shop
 
 
@@ -46,7 +46,7 @@ def faulty_sequences(orders: DataFrame, prior_lines: DataFrame) -> DataFrame:
     """The users whose orders are not a clean run 1, 2, 3 of filled baskets followed by exactly one target."""
     first_targets = target_orders(orders).groupBy("user_id").agg(F.min("order_number").alias("first_target"))
     filled = _marked(prior_lines, "order_id", "has_lines").distinct()
-    rows = attach(attach(orders, filled, ["order_id"]), first_targets, ["user_id"])
+    rows = attach_summary(attach(orders, filled, ["order_id"]), first_targets, ["user_id"])
 
     number, is_prior = F.col("order_number"), in_split(PRIOR)
     per_number = rows.groupBy("user_id", "order_number").agg(
@@ -82,7 +82,7 @@ def wrong_reorder_flags(orders: DataFrame, prior_lines: DataFrame, train_lines:
     )
     expected = F.when(F.col("first_number") < F.col("order_number"), 1).otherwise(0)
     return (
-        attach(user_history(lines, orders), first_purchases, PAIR)
+        attach_summary(user_history(lines, orders), first_purchases, PAIR)
         .where(~F.col("reordered").eqNullSafe(expected))
         .groupBy("table_name", "order_id", "product_id", "user_id", expected.alias("expected_flag"))
         .agg(F.count("*").alias("n_lines"))

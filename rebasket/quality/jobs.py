@@ -58,5 +58,6 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven estimated quantiles of every feature over the train candidates, for bins and extreme values."""
-    return profiles.approximate_quantiles(derive_matrix(open_shop(spark, data_dir), TRAIN), DESCRIPTIVE_FEATURES)
+    """Seven quantiles of every feature over the train candidates, to choose bins and spot extreme values."""
+    histogram = profiles.value_counts(derive_matrix(open_shop(spark, data_dir), TRAIN), DESCRIPTIVE_FEATURES)
+    return profiles.train_quantiles(histogram).withColumnRenamed("value", "approx_value")

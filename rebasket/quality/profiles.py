@@ -2,20 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebasket.functions.counts import total
 from rebasket.functions.orders import SPLIT_CODES, TEST, TRAIN
-from rebasket.operators.distributions import ks_distance
+from rebasket.operators.distributions import exact_quantiles, ks_distance
 from rebasket.operators.joins import attach
 from rebasket.sources.scratch import materialize
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
-# An estimated quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 4000
-
 
 def value_counts(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """A stored histogram: per ``feature`` and distinct ``value``, the rows ``n_train`` and ``n_test``.
@@ -58,17 +55,13 @@ def drift_between_splits(histogram: DataFrame) -> DataFrame:
     return attach(features, distances, ["feature"]).fillna(0, ["n_train", "n_test"])
 
 
-def approximate_quantiles(
-    matrix: DataFrame, features: Sequence[str], percents: Sequence[int] = QUANTILE_PERCENTS
-) -> DataFrame:
-    """Per feature and percent, one of its known values near that rank, from sketches merged across tasks."""
-
-    def summary(name: str) -> Column:
-        shares = [percent / 100 for percent in percents]
-        quantiles = F.percentile_approx(F.col(name).cast("double"), shares, QUANTILE_ACCURACY)
-        return F.struct(F.lit(name).alias("feature"), F.count(name).alias("n_values"), quantiles.alias("quantiles"))
+def train_quantiles(histogram: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
+    """Per feature and ``pct``: its number of known train values, and the ``value`` at that percent of them.
 
-    per_feature = matrix.agg(F.array(*map(summary, features)).alias("features")).select(F.inline("features"))
-    return per_feature.select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct")).select(
-        "feature", "pct", "n_values", F.get("quantiles", "position").alias("approx_value")
+    Features repeat so much that counting their values is cheaper than a quantile sketch, and has no error.
+    """
+    counts = histogram.select("feature", "value", F.when(F.col("value").isNotNull(), F.col("n_train")).alias("n"))
+    wanted = counts.groupBy("feature").agg(total("n").alias("n_values")).select(
+        "feature", F.explode(F.lit(list(percents))).alias("pct"), "n_values"
     )
+    return attach(wanted, exact_quantiles(counts.where(F.col("n") > 0), ["feature"], percents), ["feature", "pct"])

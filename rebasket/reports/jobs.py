@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebasket.features.catalog import with_product_columns
-from rebasket.features.history import user_history
+from rebasket.features.history import distinct_purchases, user_history
 from rebasket.features.pair import PAIR
 from rebasket.features.product import product_totals
+from rebasket.features.sequence import basket_timeline, purchase_rhythm
 from rebasket.operators.joins import attach
 from rebasket.operators.ranking import top_per_group
 from rebasket.reports import buyer_sketches, sales
@@ -19,6 +20,9 @@ TOP_PER_AISLE = 5
 # A reorder rate from fewer lines than this is too noisy to rank by.
 MIN_LINES_TO_RANK = 20
 
+REGULAR_FROM_BASKETS = 3
+LAPSED_AFTER_INTERVALS = 2
+
 
 def department_aisle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, exact buyer counts and reorder rate for each aisle, each department and the whole shop."""
@@ -49,8 +53,8 @@ def top_reordered_per_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
 def buy_again_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten most regular products: by the orders that held them, then by how recently."""
     shop = open_shop(spark, data_dir)
-    pairs = user_history(shop.prior_lines, shop.orders).groupBy(*PAIR).agg(
-        F.count_distinct("order_id").alias("n_orders"), F.max("order_number").alias("last_order_number")
+    pairs = distinct_purchases(shop.prior_lines, shop.orders).groupBy(*PAIR).agg(
+        F.count("*").alias("n_orders"), F.max("order_number").alias("last_order_number")
     )
     best_first = [F.desc("n_orders"), F.desc("last_order_number"), F.asc("product_id")]
     top = top_per_group(pairs, ["user_id"], best_first, BUY_AGAIN_LENGTH)
@@ -59,6 +63,18 @@ def buy_again_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lapsed_regulars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Habits that have broken off: products a user bought regularly and has gone twice as long without.
+
+    Time runs to the user's last basket, so these are users who still shop but no longer take the product.
+    """
+    shop = open_shop(spark, data_dir)
+    rhythm = purchase_rhythm(basket_timeline(shop.orders, shop.prior_lines))
+    is_regular = (F.col("n_baskets") >= REGULAR_FROM_BASKETS) & (F.col("usual_days") > 0)
+    # The millionth of a day keeps summation noise from deciding an exact tie.
+    return rhythm.where(is_regular & (F.col("days_without") > LAPSED_AFTER_INTERVALS * F.col("usual_days") + 1e-6))
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a buyer sketch per product, and estimate from them the buyers of products, shelves and shop."""
     shop = open_shop(spark, data_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rebasket.sources import folders
-from rebasket.sources.scratch import scratch_folder, small_table
+from rebasket.sources.scratch import cached, scratch_folder, small_table
 
 FULL, CHANGES = "full", "changes"
 
@@ -109,6 +109,19 @@ class Table(Output):
         if len(self._live_paths()[CHANGES]) >= COMPACT_AFTER:
             self.replace(self.read())
 
+    def fold_in(self, added: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
+        """Upsert ``combine`` of the ``added`` rows, one per key, and the stored rows with those keys.
+
+        The added rows are cached and counted, so that Spark knows whether their keys can be broadcast. If so,
+        the stored table is only filtered, not shuffled.
+        """
+        if self.holds(batch):
+            return
+        with cached(added) as parts:
+            if parts.count() and self.latest():
+                parts = parts.unionByName(self.read().join(parts, self.key, "semi").select(*parts.columns))
+            self.upsert(combine(parts), batch)
+
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty if its schema is known."""
         live = self._live_paths()

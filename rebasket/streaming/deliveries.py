@@ -13,8 +13,9 @@ from rebasket.ingest.deliveries import (
     rejected_lines,
     valid_lines,
 )
-from rebasket.ingest.merge import newest_per_key
+from rebasket.ingest.merge import PROVENANCE, newest_per_key
 from rebasket.sources.schemas import DELIVERED_TEXT
+from rebasket.sources.scratch import cached
 from rebasket.sources.workspace import Workspace
 from rebasket.streaming.runtime import start_batches
 
@@ -26,6 +27,11 @@ _STORED = (
 )
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    newest = newest_per_key(versions, _KEY, _VALUES, F.sum("n_versions").alias("n_versions"))
+    return newest.select(*_KEY, *PROVENANCE, *_VALUES, "n_versions")
+
+
 class LineLoader:
     """The tables of a continuous load.
 
@@ -50,17 +56,8 @@ class LineLoader:
             return
         self.headers.append(file_headers(text), batch)
         open_lines = text.unionByName(self.waiting.read().drop("reason"))
-        checked = check_lines(open_lines, self.headers.read(), LINES_FEED).persist()
-        try:
+        with cached(check_lines(open_lines, self.headers.read(), LINES_FEED)) as checked:
             rejected, is_early = rejected_lines(checked), F.col("reason") == MISSING_HEADER
             self.quarantine.append(rejected.where(~is_early), batch)
-            self.lines.upsert(self._merged_with_stored(valid_lines(checked)), batch)
+            self.lines.fold_in(_newest(valid_lines(checked).withColumn("n_versions", F.lit(1))), _newest, batch)
             self.waiting.replace(rejected.where(is_early), batch)
-        finally:
-            checked.unpersist()
-
-    def _merged_with_stored(self, valid: DataFrame) -> DataFrame:
-        stored = self.lines.read()
-        arrived = valid.withColumn("n_versions", F.lit(1)).select(*stored.columns)
-        versions = arrived.unionByName(stored.join(arrived.select(*_KEY).distinct(), _KEY, "semi"))
-        return newest_per_key(versions, _KEY, _VALUES, F.sum("n_versions").alias("n_versions")).select(*stored.columns)

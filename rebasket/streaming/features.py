@@ -1,7 +1,7 @@
 """Feature tables and baskets that follow a stream of order lines.
 
 These are the batch aggregates run on a stream. Spark combines a batch's rows before it shuffles them, so a hot
-key costs one state update per batch.
+key costs one update per batch.
 """
 
 from functools import partial
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rebasket.features.history import user_history
-from rebasket.features.pair import PAIR, PAIR_FEATURES, pair_totals
+from rebasket.features.pair import merge_pair_totals, pair_totals
 from rebasket.features.product import describe_products, product_totals
-from rebasket.features.user import describe_users, line_purchases, user_totals
+from rebasket.features.user import GAP_TOTALS, describe_users, line_purchases, merge_user_totals, user_totals
 from rebasket.functions.baskets import product_set
 from rebasket.functions.orders import PRIOR, in_split
 from rebasket.sources.workspace import Table
-from rebasket.streaming.runtime import start_upserts
+from rebasket.streaming.runtime import start_folding, start_upserts
 
 
 def track_products(lines: DataFrame, products: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
@@ -29,18 +29,23 @@ def track_users(
     lines: DataFrame, orders: DataFrame, products: DataFrame, table: Table, every: str | None = None
 ) -> StreamingQuery:
     """Keep the features of every user with a line in ``table``, which is keyed by user."""
-    totals = user_totals(line_purchases(user_history(lines, orders)), products)
 
-    def finish(changed: DataFrame) -> DataFrame:
-        return describe_users(changed, orders).where(F.col("u_total_products") > 0)
+    def summarize(arrived: DataFrame) -> DataFrame:
+        return user_totals(line_purchases(user_history(arrived, orders)), products)
+
+    def combine(parts: DataFrame) -> DataFrame:
+        return describe_users(merge_user_totals(parts), orders, keep=GAP_TOTALS).where(F.col("u_total_products") > 0)
 
-    return start_upserts(totals, finish, table, every)
+    return start_folding(lines, summarize, combine, table, every)
 
 
 def track_pairs(lines: DataFrame, orders: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
-    """Keep the pair features in ``table``, keyed by user and product. First and last go by order, not arrival."""
-    totals = pair_totals(user_history(lines, orders)).select(*PAIR, *PAIR_FEATURES)
-    return start_upserts(totals, lambda changed: changed, table, every)
+    """Keep the pair totals in ``table``, keyed by user and product. First and last go by order, not arrival."""
+
+    def summarize(arrived: DataFrame) -> DataFrame:
+        return pair_totals(user_history(arrived, orders))
+
+    return start_folding(lines, summarize, merge_pair_totals, table, every)
 
 
 def track_baskets(orders: DataFrame, lines: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:

@@ -8,7 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rebasket.features.pair import PAIR
+from rebasket.features.pair import PAIR, PAIR_FEATURES
+from rebasket.features.user import GAP_TOTALS
 from rebasket.plans.feature_build import FeatureBuild
 from rebasket.plans.model_run import ModelRun
 from rebasket.sources.shop import open_shop
@@ -37,7 +38,7 @@ def stream_user_features(spark: SparkSession, data_dir: str, out_dir: str | None
     table = home.table("features", ["user_id"])
     start = partial(features.track_users, orders=shop.orders, products=shop.products, table=table)
     backfill(home, {"lines": shop.prior_lines}, start)
-    return table.read()
+    return table.read().drop(*GAP_TOTALS)
 
 
 def stream_pair_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,7 +46,7 @@ def stream_pair_features(spark: SparkSession, data_dir: str, out_dir: str | None
     shop, home = open_shop(spark, data_dir), _home(spark, out_dir, "stream_pair_features")
     table = home.table("features", PAIR)
     backfill(home, {"lines": shop.prior_lines}, partial(features.track_pairs, orders=shop.orders, table=table))
-    return table.read()
+    return table.read().select(*PAIR, *PAIR_FEATURES)
 
 
 def stream_order_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

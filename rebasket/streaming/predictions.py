@@ -9,6 +9,7 @@ from rebasket.features.history import target_orders
 from rebasket.features.matrix import FeatureTables, assemble_matrix
 from rebasket.functions.orders import TEST
 from rebasket.models.boosting import ReorderModel
+from rebasket.sources.scratch import cached
 from rebasket.sources.workspace import Table
 from rebasket.streaming.runtime import start_batches
 
@@ -24,8 +25,7 @@ def predict_arrivals(
     def store(targets: DataFrame, batch: str) -> None:
         # Counted once cached, so that Spark knows whether the batch's users are few enough to broadcast. If
         # they are, the large feature tables are filtered as they are read and only the matches are shuffled.
-        users = targets.select("user_id").distinct().persist()
-        try:
+        with cached(targets.select("user_id").distinct()) as users:
             if users.count():
                 theirs = features._replace(
                     users=features.users.join(users, "user_id", "semi"),
@@ -33,7 +33,5 @@ def predict_arrivals(
                 )
                 baskets = predicted_baskets(targets, model.score(assemble_matrix(targets, theirs)), model.threshold)
                 table.append(baskets.select(*table.schema.names), batch)
-        finally:
-            users.unpersist()
 
     return start_batches(target_orders(orders, TEST), table, store, every)

@@ -39,7 +39,6 @@ def start_batches(
     by default takes what has arrived and stops.
     """
     apply_defaults(rows.sparkSession)
-    apply_defaults(rows.sparkSession, STATE_DEFAULTS)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
@@ -54,6 +53,7 @@ def start_upserts(
     totals: DataFrame, finish: Callable[[DataFrame], DataFrame], table: Table, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``table`` equal to ``finish`` of a streaming aggregate, writing only the keys a batch changes."""
+    apply_defaults(totals.sparkSession, STATE_DEFAULTS)
     table.schema = finish(small_table(totals.sparkSession, [], totals.schema)).schema
 
     def store(changed: DataFrame, batch: str) -> None:
@@ -64,3 +64,19 @@ def start_upserts(
             table.upsert(finish(changed), batch)
 
     return start_batches(totals, table, store, every)
+
+
+def start_folding(
+    rows: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    table: Table,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Summarize each batch per key and combine it with the stored rows, so that ``table`` is the only state.
+
+    This is for summaries that need a large join. Spark turns adaptive execution off in a query with state, and
+    a hot join key would then go to one task; within a batch of a stateless query it is split as usual.
+    """
+    table.schema = combine(summarize(small_table(rows.sparkSession, [], rows.schema))).schema
+    return start_batches(rows, table, lambda arrived, batch: table.fold_in(summarize(arrived), combine, batch), every)

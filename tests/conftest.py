@@ -38,7 +38,13 @@ def _settings(spark, settings):
 @pytest.fixture
 def small_tasks(spark):
     """Treat a dozen rows as too many for one task, so that small inputs take the paths meant for hot keys."""
-    with _settings(spark, {GROUP_LIMIT_SETTING: "12", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+    limits = {
+        GROUP_LIMIT_SETTING: "12",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with _settings(spark, limits):
         yield
 
 

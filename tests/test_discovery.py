@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -91,3 +92,8 @@ def test_embeddings_of_fewer_products_than_dimensions(spark, request, shop, n_pr
     embedded = jobs.product_embeddings(spark, request.getfixturevalue(shop)).collect()
     assert len(embedded) == n_products
     assert all(len(row.embedding) == 32 and np.isfinite(row.embedding).all() for row in embedded)
+
+
+def test_substitutes_come_from_the_same_aisle(spark, tiny_dir):
+    offered = jobs.product_substitutes(spark, tiny_dir).select("product_id", "substitute_id").collect()
+    assert sorted(offered) == list(itertools.permutations([2, 3, 4], 2))

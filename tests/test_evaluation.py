@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from rebasket.evaluation import jobs
-from rebasket.evaluation.baskets import compare_baskets, predicted_baskets
+from rebasket.evaluation.baskets import compare_baskets, predicted_baskets, score_basket_file
 from rebasket.evaluation.expected_f1 import expected_f1_curve
 from rebasket.evaluation.metrics import f1_by_threshold
+from rebasket.sources.schemas import BASKET_FILE
 from rebasket.sources.scratch import small_table
 from tests.comparing import run_sql, stated
 
@@ -32,6 +33,12 @@ def test_baskets_are_compared_order_by_order(targets, scored):
     assert f1_by_threshold(targets, scored).where("threshold_pct = 22").first().mean_f1 == 0.625
 
 
+def test_basket_files_are_matched_by_order_not_by_position(spark):
+    answers = small_table(spark, [(40, "1 4"), (110, "2 10"), (90, "None"), (130, "None"), (7, "0")], BASKET_FILE)
+    guesses = small_table(spark, [(40, "1 2"), (90, "5"), (110, "10 2"), (130, "None"), (8, "0")], BASKET_FILE)
+    assert score_basket_file(answers, guesses).first() == (5, 0.5)
+
+
 def test_predicted_baskets_report_the_scores_around_the_cut(targets, scored):
     baskets = {row.order_id: row[1:] for row in predicted_baskets(targets, scored).collect()}
     assert baskets[40] == ("1 2", 3, 0.3, 0.22, 0.9)

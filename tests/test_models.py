@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rebasket.features.extras import EXTRA_FEATURES, with_extra_features
 from rebasket.features.history import target_orders
 from rebasket.features.matrix import DESCRIPTIVE_FEATURES, MODEL_INPUTS
 from rebasket.models import jobs, linear, validation
 from rebasket.models.boosting import BoostingSettings, ReorderModel, fit_reorder_model
 from rebasket.plans.feature_build import FeatureBuild
 from rebasket.plans.model_run import ModelRun
+from rebasket.sources.scratch import materialize
 from rebasket.sources.shop import open_shop
 from rebasket.sources.workspace import Workspace
 from rebasket.streaming.jobs import stream_basket_predictions
@@ -153,6 +155,23 @@ def test_ablation_finds_the_group_that_holds_a_planted_signal(build):
     assert list(study.left_out[study.roc_auc < 1]) == list(study.left_out[study.log_loss_change > 0.01]) == ["order"]
 
 
+def test_extra_features_join_one_to_one_and_recency_helps(build):
+    wider = materialize(with_extra_features(build.train_matrix, build.shop))
+    assert_same_rows(wider.select(*build.train_matrix.columns), build.train_matrix)
+
+    settings = BoostingSettings(n_trees=1, max_depth=3, column_sample=1, inputs=("up_orders",))
+    study = validation.try_extra_groups(wider, EXTRA_FEATURES, settings).toPandas().set_index("added")
+    assert dict(study.n_inputs) == dict(none=1, recency=4, streaks=4, product_habits=5, all=11)
+    assert study.roc_auc["recency"] > study.roc_auc["none"]
+
+
+def test_calibration_improves_the_loss_on_users_that_it_never_saw(build):
+    seen, unseen = build.train_matrix.where("user_id % 4 > 0"), build.train_matrix.where("user_id % 4 = 0")
+    raw = fit_reorder_model(validation.split_by_user(seen)[0], QUICK).score(unseen).toPandas()
+    calibrated = validation.calibrated_scores(seen, unseen, QUICK).toPandas()
+    assert ((calibrated.pred - calibrated.label) ** 2).mean() < ((raw.pred - raw.label) ** 2).mean()
+
+
 def test_logistic_weights_are_the_optimum(spark, sample_dir, out_dir):
     fitted = jobs.logistic_reorder_model(spark, sample_dir, out_dir).toPandas().set_index("feature")
     train = stated("model_input_vectors", sample_dir).query("eval_set == 1")
@@ -206,6 +225,8 @@ def test_model_jobs_cope_with_an_empty_shop(spark, empty_dir, tmp_path):
         jobs.model_parameter_search: 20,
         jobs.boosting_round_curve: 10,
         jobs.feature_group_ablation: 6,
+        jobs.extra_feature_lift: 5,
+        jobs.calibrated_test_baskets: 0,
         jobs.logistic_reorder_model: 28,
     }
     assert {job: job(spark, empty_dir, tmp_path).count() for job in expected_rows} == expected_rows

@@ -16,6 +16,7 @@ from rebasket.operators.correlation import pairwise_correlations
 from rebasket.operators.distributions import exact_median
 from rebasket.operators.itemsets import frequent_itemsets
 from rebasket.operators.joins import DuplicateKeyError, attach, require_unique, spread_join
+from rebasket.operators.nearest import nearest_in_group
 from rebasket.operators.running import SLICE, accumulate, number_rows, slice_groups
 from rebasket.operators.set_similarity import similar_sets
 from rebasket.sources.scratch import small_table
@@ -147,3 +148,18 @@ def test_similar_sets(spark, largest_bucket):
     missed = expected - set(found)
     assert len(found) == len(set(found)) and set(found) <= expected
     assert len(missed) <= 3 and all(pair[-1] < 1 for pair in missed)
+
+
+@pytest.mark.parametrize("rows_per_tile", [1000, 7])
+def test_nearest_neighbours_do_not_depend_on_the_tiles(spark, rows_per_tile):
+    vectors, groups = np.random.default_rng(6).normal(size=(45, 4)), [0] * 40 + [1] * 2 + [2] * 2 + [3]
+    points = small_table(spark, zip(range(45), groups, vectors), "id bigint, group int, vector array<double>")
+    expected = {
+        (i, place, j)
+        for i in range(45)
+        for place, j in enumerate(
+            [j for j in np.argsort(-vectors @ vectors[i]) if j != i and groups[j] == groups[i]][:3], start=1
+        )
+    }
+    found = nearest_in_group(points, 3, rows_per_tile).select("id", "place", "neighbour")
+    assert sorted(found.collect()) == sorted(expected)
