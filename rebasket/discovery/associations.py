@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rebasket.functions.baskets import product_set
 from rebasket.operators.cooccurrence import count_pairs
 from rebasket.operators.itemsets import frequent_itemsets
+from rebasket.operators.joins import attach
 from rebasket.operators.running import number_rows
 from rebasket.sources.scratch import materialize
 
@@ -22,26 +23,21 @@ MIN_CONFIDENCE = 0.5
 
 
 class _NumberedBaskets(NamedTuple):
-    """The baskets in terms of ``item`` numbers, and each item's ``product_id`` and ``n`` baskets."""
+    """All baskets in terms of ``item`` numbers, and each item's ``product_id`` and ``n`` baskets."""
 
     sets: DataFrame
     items: DataFrame
 
 
 def _number_products(lines: DataFrame, min_baskets: int) -> _NumberedBaskets:
-    """Number the products by falling popularity, leaving out those too rare to be part of any result."""
-    counts = lines.groupBy("product_id").agg(F.count_distinct("order_id").alias("n"))
-    common = materialize(counts.where(F.col("n") >= min_baskets).withColumn("rarity", -F.col("n")))
-    numbered = number_rows(common, ["rarity", "product_id"], "item")
-    items = materialize(numbered.select(F.col("item").cast("int"), "product_id", "n"))
-    sets = lines.join(items, "product_id").groupBy(F.col("order_id").alias("set_id")).agg(
-        F.sort_array(F.collect_set("item")).alias("items")
-    )
-    return _NumberedBaskets(sets, items)
-
-
-def _count_baskets(lines: DataFrame) -> int:
-    return lines.select("order_id").distinct().count()
+    """Number the products by falling popularity, leaving out those with too few lines to be in any result."""
+    common = lines.groupBy("product_id").count().where(F.col("count") >= min_baskets)
+    ranked = number_rows(common.withColumn("rarity", -F.col("count")), ["rarity", "product_id"], "item")
+    numbers = materialize(ranked.select(F.col("item").cast("int"), "product_id"))
+    baskets = attach(lines, numbers, ["product_id"]).groupBy(F.col("order_id").alias("set_id"))
+    sets = materialize(baskets.agg(F.sort_array(F.collect_set("item")).alias("items")))
+    counts = sets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    return _NumberedBaskets(sets, materialize(numbers.join(counts, "item")))
 
 
 def co_purchases(lines: DataFrame, min_baskets: int = MIN_SHARED_BASKETS) -> DataFrame:
@@ -61,16 +57,16 @@ def co_purchases(lines: DataFrame, min_baskets: int = MIN_SHARED_BASKETS) -> Dat
         b["n"].alias("n_b"),
         (n_both / a["n"]).alias("confidence_ab"),
         (n_both / b["n"]).alias("confidence_ba"),
-        (n_both / a["n"] * _count_baskets(lines) / b["n"]).alias("lift"),
+        (n_both / a["n"] * sets.count() / b["n"]).alias("lift"),
     )
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int = MIN_SET_BASKETS, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
     """Every frequent set of ``product_ids``, with its size, its exact ``n_baskets`` and its ``support``."""
-    n_baskets = _count_baskets(lines)
+    n_baskets = lines.select("order_id").distinct().count()
     min_count = max(min_baskets, math.ceil(n_baskets / one_in))
     sets, items = _number_products(lines, min_count)
-    found = frequent_itemsets(materialize(sets), items, min_count)
+    found = frequent_itemsets(sets, items, min_count)
     members = found.withColumn("item", F.explode("items")).join(items.drop("n"), "item")
     return members.groupBy("items", "n").agg(product_set().alias("product_ids")).select(
         "product_ids",

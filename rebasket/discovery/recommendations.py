@@ -23,7 +23,7 @@ SHRINKAGE_BASKETS = 100
 
 
 def product_pulls(lines: DataFrame, n_neighbours: int = NEIGHBOURS_PER_PRODUCT) -> DataFrame:
-    """For each ``source`` product, the products whose chance of being in its baskets it raises most, and by how much."""
+    """Each ``source`` product's strongest pulls: how much more often than by chance its baskets hold a product."""
     beyond_chance = F.col("n_both") * (1 - 1 / F.col("lift"))
     directions = (
         F.struct(
@@ -46,8 +46,8 @@ def recommend_unbought(history: DataFrame, length: int = LIST_LENGTH) -> DataFra
     history = materialize(history.select("order_id", *PAIR))
     users = materialize(history.groupBy("user_id").agg(product_set().alias("bought")))
     buyers = users.select(F.explode("bought").alias("product_id")).groupBy("product_id").count()
-    shares = buyers.select("product_id", (F.col("count") / users.count()).alias("share"), (-F.col("count")).alias("rarity"))
-    popularity = materialize(number_rows(materialize(shares), ["rarity", "product_id"], "rank"))
+    shares = buyers.withColumns({"share": F.col("count") / users.count(), "rarity": -F.col("count")})
+    popularity = materialize(number_rows(shares, ["rarity", "product_id"], "rank"))
 
     # One lookup serves three kinds of row: a product's pulls, the product itself (no pull), and a popularity rank.
     by_product = product_pulls(history).unionByName(

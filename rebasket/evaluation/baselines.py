@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rebasket.evaluation.baskets import train_purchases
 from rebasket.features.catalog import with_product_columns
-from rebasket.features.history import packed_order_place, target_orders, user_history
+from rebasket.features.history import target_orders, user_history
 from rebasket.features.matrix import candidates
 from rebasket.features.pair import PAIR, pair_counts, pair_totals
 from rebasket.functions.counts import total
@@ -33,7 +33,7 @@ def compare_rules(shop: Shop) -> DataFrame:
         "last_basket": F.col("in_last_basket"),
         "frequency": passes(F.col("pred")),
     }
-    totals = pair_totals(user_history(shop.prior_lines, shop.orders), packed_order_place(shop.orders))
+    totals = pair_totals(shop.prior_lines, shop.orders)
     # This window holds one row per product, however many orders the user has.
     in_last_basket = F.col("last_place") == F.max("last_place").over(Window.partitionBy("user_id"))
     pairs = totals.select(*PAIR, "up_orders", in_last_basket.alias("in_last_basket"))

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.features.history import distinct_purchases, order_baskets, target_orders
-from rebasket.features.pair import PAIR, pair_counts
+from rebasket.features.history import distinct_purchases, order_baskets, target_orders, user_history
+from rebasket.features.pair import PAIR
 from rebasket.functions.baskets import format_basket, no_products, parse_basket, product_set
 from rebasket.functions.counts import or_zero
 from rebasket.functions.orders import TRAIN
 from rebasket.functions.scores import BASKET_THRESHOLD, passes, set_f1
-from rebasket.operators.joins import attach, attach_summary
+from rebasket.operators.joins import attach
+from rebasket.sources.scratch import materialize
 from rebasket.sources.shop import Shop
 
 
@@ -20,8 +21,10 @@ def train_purchases(shop: Shop) -> DataFrame:
 
 def true_reorders(shop: Shop) -> DataFrame:
     """The train purchases that the user had made before. First-time purchases cannot be predicted."""
-    purchases = attach_summary(train_purchases(shop), pair_counts(shop.prior_lines, shop.orders), PAIR)
-    return purchases.where(F.col("up_orders") > 0).select("order_id", "product_id")
+    purchases = materialize(train_purchases(shop))
+    history = user_history(shop.prior_lines, shop.orders)
+    repeated = materialize(history.select(*PAIR).distinct().join(purchases.select(*PAIR).distinct(), PAIR, "semi"))
+    return purchases.join(repeated, PAIR, "semi").select("order_id", "product_id")
 
 
 def list_baskets(targets: DataFrame, chosen: DataFrame) -> DataFrame:

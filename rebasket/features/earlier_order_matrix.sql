@@ -1,5 +1,8 @@
 WITH last_orders AS (
-    SELECT user_id, max((order_number, order_id)) AS last_place FROM $user_lines WHERE eval_set = 'prior' GROUP BY user_id
+    SELECT user_id, max((order_number, order_id)) AS last_place
+    FROM $user_lines
+    WHERE eval_set = 'prior'
+    GROUP BY user_id
 ), kept_orders AS (
     SELECT * EXCLUDE (last_place) REPLACE (if((order_number, order_id) = last_place, 'train', 'prior') AS eval_set)
     FROM shop_orders

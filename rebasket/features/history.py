@@ -46,6 +46,7 @@ def packed_order_place(orders: DataFrame) -> Column:
     number, order_id = F.col("order_number").cast("bigint"), F.col("order_id")
     bounds = orders.agg(F.min(F.least(number, order_id)), F.max(number), F.max(order_id))
     lowest, top_number, top_id = bounds.first()
-    if lowest is None or lowest < 0 or (top_number + 1) * (top_id + 1) >= 2**63:
+    if lowest is None or lowest < 0:
         return order_place()
-    return number * (top_id + 1) + order_id
+    ids_per_number = 2**62 // (top_number + 1)
+    return number * ids_per_number + order_id if top_id < ids_per_number else order_place()

@@ -39,8 +39,7 @@ def user_features(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def pair_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the user-by-product feature table: purchases, reorders, cart positions, first and last order."""
     shop = open_shop(spark, data_dir)
-    lines = history.user_history(shop.prior_lines, shop.orders)
-    features = pair.describe_pairs(pair.pair_totals(lines, history.packed_order_place(shop.orders)))
+    features = pair.describe_pairs(pair.pair_totals(shop.prior_lines, shop.orders))
     return Workspace(spark, out_dir).table("pair_features").replace(features, shop.stamp)
 
 
@@ -145,9 +144,9 @@ def pair_features_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
     shop = open_shop(spark, data_dir)
     table = Workspace(spark, out_dir).table("rolling_pair_features", pair.PAIR)
     if not table.latest():
-        refresh.start_pair_table(table, history.user_history(shop.prior_lines, shop.orders))
+        refresh.start_pair_table(table, shop.prior_lines, shop.orders)
     batch = refresh.content_name(shop.train_lines)
-    refresh.fold_in_lines(table, history.user_history(shop.train_lines, shop.orders), batch)
+    refresh.fold_in_lines(table, shop.train_lines, shop.orders, batch)
     change_kind = F.when(F.col("changed_by") == batch, F.col("change_kind")).otherwise("unchanged")
     return table.read().select(*pair.PAIR, *pair.PAIR_FEATURES, change_kind.alias("change_kind"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebasket.features.catalog import NAME_FLAGS
-from rebasket.features.history import order_baskets, packed_order_place, target_orders, user_history
+from rebasket.features.history import order_baskets, target_orders
 from rebasket.features.pair import PAIR_FEATURES, describe_pairs, pair_totals
 from rebasket.features.product import describe_products, product_totals
 from rebasket.features.user import SEGMENTS, describe_users, user_totals
@@ -71,8 +71,7 @@ def assemble_matrix(targets: DataFrame, features: FeatureTables, train_lines: Da
 
 def shared_pair_totals(shop: Shop) -> DataFrame:
     """The one join of lines with orders, kept so that user and pair features can both be read from it."""
-    totals = pair_totals(user_history(shop.prior_lines, shop.orders), packed_order_place(shop.orders))
-    return materialize(totals.drop("first_place", "last_place"))
+    return materialize(pair_totals(shop.prior_lines, shop.orders).drop("first_place", "last_place"))
 
 
 def derive_matrix(shop: Shop, *splits: str) -> DataFrame:

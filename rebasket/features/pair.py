@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.features.history import user_history
+from rebasket.features.history import packed_order_place, user_history
 from rebasket.functions.counts import total
 from rebasket.functions.orders import count_reorders, order_place, pair_key
 from rebasket.operators.joins import attach_summary
@@ -36,19 +36,20 @@ def pair_counts(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return user_history(lines, orders).groupBy(*PAIR).agg(F.count("*").alias("up_orders"))
 
 
-def pair_totals(history: DataFrame, place: Column | None = None) -> DataFrame:
-    """The pair features of a history, and what it takes to build on them.
+def pair_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The pair features of the lines of known orders, and what it takes to build on them.
 
     ``up_days_since_prior_order`` is the gap before the pair's first order, not its recency. ``first_place``
     and ``last_place`` let later lines be merged in; ``gap_sum`` and ``gap_count`` roll up to the user.
-    ``place`` sorts a user's orders and defaults to ``order_place``.
     """
-    place = order_place() if place is None else place
-    return history.groupBy(*PAIR).agg(
+    place = packed_order_place(orders)
+    first_place = F.struct(F.min("order_number").alias("number"), F.min_by("order_id", place).alias("id"))
+    last_place = F.struct(F.max("order_number").alias("number"), F.max_by("order_id", place).alias("id"))
+    return user_history(lines, orders).groupBy(*PAIR).agg(
         *_line_totals(place),
         F.min_by("days_since_prior_order", place).alias("up_days_since_prior_order"),
-        F.min(place).alias("first_place"),
-        F.max(place).alias("last_place"),
+        first_place.alias("first_place"),
+        last_place.alias("last_place"),
         F.sum("days_since_prior_order").alias("gap_sum"),
         F.count("days_since_prior_order").alias("gap_count"),
     )

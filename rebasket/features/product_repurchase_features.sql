@@ -1,11 +1,8 @@
-WITH dated AS (
-    SELECT *, sum(coalesce(days_since_prior_order, 0)) OVER (PARTITION BY user_id ORDER BY order_number, order_id) AS day
-    FROM shop_orders
-), purchases AS (
+WITH purchases AS (
     SELECT user_id, product_id,
            day - lag(day) OVER (PARTITION BY user_id, product_id ORDER BY order_number, order_id) AS days
     FROM (SELECT DISTINCT order_id, product_id FROM prior_lines)
-    JOIN dated USING (order_id)
+    JOIN $dated_orders USING (order_id)
 )
 SELECT product_id,
        count(DISTINCT user_id) AS n_buyers,

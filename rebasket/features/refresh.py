@@ -16,13 +16,13 @@ def content_name(rows: DataFrame) -> str:
     return f"rows.{n_rows}.{int(checksum or 0) % 2**64:016x}"
 
 
-def start_pair_table(table: Table, history: DataFrame) -> None:
-    """Store the pair features of a history in the form that ``fold_in_lines`` can add to."""
+def start_pair_table(table: Table, lines: DataFrame, orders: DataFrame) -> None:
+    """Store the pair features of some lines in the form that ``fold_in_lines`` can add to."""
     unset = F.lit(None).cast("string")
-    table.replace(pair_totals(history).withColumns({"change_kind": unset, "changed_by": unset}))
+    table.replace(pair_totals(lines, orders).withColumns({"change_kind": unset, "changed_by": unset}))
 
 
-def fold_in_lines(table: Table, new_history: DataFrame, batch: str) -> None:
+def fold_in_lines(table: Table, lines: DataFrame, orders: DataFrame, batch: str) -> None:
     """Add new lines to the stored pairs, once per batch name. The lines may be older than the stored ones.
 
     Only the pairs that the lines touch are written. They carry the batch in ``changed_by``, and
@@ -30,7 +30,7 @@ def fold_in_lines(table: Table, new_history: DataFrame, batch: str) -> None:
     """
     change_kind = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("change_kind")
     changed_by = F.lit(batch).alias("changed_by")
-    table.fold_in(pair_totals(new_history), lambda parts: merge_pair_totals(parts, change_kind, changed_by), batch)
+    table.fold_in(pair_totals(lines, orders), lambda parts: merge_pair_totals(parts, change_kind, changed_by), batch)
 
 
 def touched_users(order_ids: DataFrame, orders_before: DataFrame, orders_now: DataFrame) -> DataFrame:

@@ -25,4 +25,4 @@ def rewind(shop: Shop) -> Shop:
         f"{split}_lines": shop.prior_lines.join(orders.where(in_split(split)), "order_id", "semi")
         for split in (PRIOR, TRAIN)
     }
-    return Shop(lambda name: earlier[name] if name in earlier else shop.table(name), f"{shop.stamp}.back")
+    return Shop(lambda name: earlier[name] if name in earlier else shop.table(name), lambda: f"{shop.stamp}.back")

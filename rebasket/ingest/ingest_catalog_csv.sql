@@ -19,7 +19,8 @@ WITH layouts(folder, header, pattern) AS (
 )
 SELECT line_id, folder,
        try_cast(id_text AS BIGINT) AS entry_id,
-       nullif(CASE WHEN name_text[1] = '"' THEN replace(name_text[2:-2], '""', '"') ELSE name_text END, '') AS entry_name,
+       nullif(CASE WHEN name_text[1] = '"' THEN replace(name_text[2:-2], '""', '"') ELSE name_text END, '')
+           AS entry_name,
        try_cast(aisle_text AS BIGINT) AS aisle_id,
        try_cast(department_text AS BIGINT) AS department_id
 FROM shaped

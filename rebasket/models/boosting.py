@@ -54,9 +54,15 @@ class ReorderModel:
         return scored.select(*matrix.columns, vector_to_array("probability")[1].alias("pred"))
 
     def save(self, path: str) -> None:
+        """Write the model, and fail unless it loads back with the very same splits, values and weights."""
         self.trees.save(f"{path}/trees")
         card = json.dumps({"inputs": self.inputs, "threshold": self.threshold})
         folders.write_text(SparkSession.active(), f"{path}/model.json", card)
+        if self.load(path)._definition() != self._definition():
+            raise OSError(f"the model saved in {path} would not give the same scores")
+
+    def _definition(self) -> tuple:
+        return self.trees.toDebugString, self.inputs, self.threshold
 
     @classmethod
     def load(cls, path: str) -> "ReorderModel":

@@ -1,39 +1,59 @@
 """Exact counts of the item pairs that share a set, without a row for each pair of each set.
 
 Items are numbered from 0 by falling popularity, and a pair belongs to its rarer item, so the most popular items
-own the least work. The owners are dealt into shards. A set goes once to each shard that owns one of its items,
-and the shard's task adds the set to a table of counters. Only distinct pairs ever leave a task.
+own the least work. The owners are dealt into shards. Spark sends a set once to each shard that owns one of its
+items, and the shard's task adds the set to a table of counters. Only distinct pairs ever leave a task.
+
+Sets travel in parcels, one per input batch and task: 32-bit items back to back, each set led by a marker.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The counters that one task holds, and the increments that it prepares at a time.
+# The counters that one task holds, and the items that it gathers at a time.
 COUNTERS_PER_TASK = 2**24
-INCREMENTS_PER_STEP = 2**22
+ITEMS_PER_STEP = 2**22
 
 # A shard with more sets than this is split among several tasks, whose counts Spark adds up.
 SETS_PER_TASK = 2_000_000
 
+_MARKER = -1
+
+
+def _prefixes(stream: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Cut out of the stream what lies between each of ``ends`` and the marker before it, both included.
+
+    Yields in steps of bounded size: the indices into ``ends``, the pieces' lengths, and the joined pieces.
+    """
+    starts = np.maximum.accumulate(np.where(stream == _MARKER, np.arange(len(stream)), 0))[ends]
+    lengths = ends - starts + 1
+    step_numbers = np.cumsum(lengths) // ITEMS_PER_STEP
+    for step in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(step_numbers)) + 1):
+        shifts = np.repeat(ends[step] + 1 - np.cumsum(lengths[step]), lengths[step])
+        yield step, lengths[step], stream[shifts + np.arange(len(shifts))]
+
 
-def _count_partners(sets: pa.ListArray, shard: int, n_shards: int, counters: np.ndarray) -> None:
-    """Add one to ``counters[owner // n_shards, partner]`` for each of the shard's items and each item before it."""
-    items = sets.flatten().to_numpy()
-    sizes = sets.value_lengths().to_numpy()
-    owners = np.flatnonzero(items % n_shards == shard)
-    starts = np.repeat(np.cumsum(sizes) - sizes, sizes)[owners]
-    n_partners = owners - starts
-    step_of = np.cumsum(n_partners) // INCREMENTS_PER_STEP
-    for step in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(step_of)) + 1):
-        lengths = n_partners[step]
-        partners = items[np.repeat(starts[step] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
-        row_starts = np.repeat(items[owners[step]] // n_shards * counters.shape[1], lengths)
-        np.add.at(counters.reshape(-1), row_starts + partners, np.int32(1))
+def _pack_parcels(batches: Iterator[pa.RecordBatch], n_salts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Address each set to one task of every shard that needs it, cut off after that shard's last item."""
+    n_shards = len(n_salts)
+    for batch in batches:
+        sizes = batch["items"].value_lengths().to_numpy()
+        stream = np.insert(batch["items"].flatten().to_numpy(), np.cumsum(sizes) - sizes, _MARKER)
+        set_of, shard_of = np.cumsum(stream == _MARKER) - 1, stream % n_shards
+        owners = np.flatnonzero((stream != _MARKER) & (np.roll(stream, 1) != _MARKER))[::-1]
+        ends = owners[np.unique(set_of[owners] * n_shards + shard_of[owners], return_index=True)[1]]
+        tasks = shard_of[ends] + n_shards * (batch["set_hash"].to_numpy()[set_of[ends]] % n_salts[shard_of[ends]])
+        by_task = np.argsort(tasks)
+        for step, lengths, pieces in _prefixes(stream, ends[by_task]):
+            addressed, first = np.unique(tasks[by_task[step]], return_index=True)
+            parcels = [parcel.tobytes() for parcel in np.split(pieces, (np.cumsum(lengths) - lengths)[first])[1:]]
+            yield pa.record_batch({"task": addressed, "parcel": pa.array(parcels, pa.binary())})
 
 
 def count_pairs(
@@ -51,31 +71,24 @@ def count_pairs(
         sets.sparkSession.sparkContext.defaultParallelism,
     )
     n_shards = max(1, min(math.ceil(wanted_shards), n_items))
+    loads = dict(item_counts.groupBy(F.col("item") % n_shards).sum("n").collect())
+    n_salts = np.array([math.ceil(loads.get(shard, 1) / sets_per_task) for shard in range(n_shards)])
 
-    def count_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, n_salts, _ = (value.as_py() for value in key)
-        counters = np.zeros((math.ceil(n_items / n_shards), n_items), dtype=np.int32)
+    def count_parcels(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = key[0].as_py() % n_shards
+        counters = np.zeros(math.ceil(n_items / n_shards) * n_items, dtype=np.int32)
         for batch in batches:
-            _count_partners(batch.column("items"), shard, n_shards, counters)
+            stream = np.frombuffer(b"".join(batch["parcel"].to_pylist()), dtype=np.int32)
+            owners = np.flatnonzero((stream != _MARKER) & (stream % n_shards == shard))
+            for step, lengths, partners in _prefixes(stream, owners - 1):
+                cells = np.repeat(stream[owners[step]] // n_shards * n_items, lengths) + partners
+                np.add.at(counters, cells[partners != _MARKER], np.int32(1))
         # Only a task that saw all of the shard's sets can tell that a pair is too rare.
-        rows, partners = np.divmod(np.flatnonzero(counters >= (min_count if n_salts == 1 else 1)), n_items)
-        found = (rows * n_shards + shard, partners, counters[rows, partners])
-        yield pa.record_batch([column.astype(np.int32) for column in found], ["item", "partner", "n"])
+        cells = np.flatnonzero(counters >= (min_count if n_salts[shard] == 1 else 1)).astype(np.int32)
+        rows, partners = np.divmod(cells, n_items)
+        yield pa.record_batch({"item": rows * n_shards + shard, "partner": partners, "n": counters[cells]})
 
-    salts = item_counts.groupBy((F.col("item") % n_shards).alias("shard")).agg(
-        F.ceil(F.sum("n") / sets_per_task).alias("n_salts")
-    )
-    last_owned = F.size("items") + 1 - F.array_position(F.reverse("shards"), F.col("shard")).cast("int")
-    sent = (
-        sets.withColumn("shards", F.transform("items", lambda item: item % n_shards))
-        .withColumn("shard", F.explode(F.array_distinct(F.slice("shards", 2, F.size("shards")))))
-        .join(salts, "shard")
-        .select(
-            "shard",
-            "n_salts",
-            F.pmod(F.xxhash64("set_id"), "n_salts").alias("salt"),
-            F.slice("items", 1, last_owned).alias("items"),
-        )
-    )
-    counts = sent.groupBy("shard", "n_salts", "salt").applyInArrow(count_shard, "item int, partner int, n int")
+    hashed = sets.select(F.xxhash64("set_id").alias("set_hash"), "items")
+    parcels = hashed.mapInArrow(partial(_pack_parcels, n_salts=n_salts), "task bigint, parcel binary")
+    counts = parcels.groupBy("task").applyInArrow(count_parcels, "item int, partner int, n int")
     return counts.groupBy("item", "partner").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)

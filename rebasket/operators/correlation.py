@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rebasket.sources.scratch import small_table
+
 _SUMS = ("n", "sum_a", "sum_b", "squares_a", "squares_b", "products")
 _LOWS, _HIGHS = ("low_a", "low_b"), ("high_a", "high_b")
 
@@ -24,10 +26,11 @@ def _pair_moments(batches: Iterator[pd.DataFrame], centres: np.ndarray) -> Itera
         known = ~np.isnan(values)
         centred, weights = np.where(known, values - centres, 0.0), known.astype(float)
         # In each of these matrices, cell (i, j) describes column i on the rows where column j is known.
-        sums, squares = centred.T @ weights, (centred**2).T @ weights
+        n, sums, squares = (terms.T @ weights for terms in (weights, centred, centred**2))
+        products = centred.T @ centred
         lows = _extremes(np.where(known, values, np.inf), known)
         highs = -_extremes(np.where(known, -values, np.inf), known)
-        cells = (weights.T @ weights, sums, sums.T, squares, squares.T, centred.T @ centred, lows, lows.T, highs, highs.T)
+        cells = (n, sums, sums.T, squares, squares.T, products, lows, lows.T, highs, highs.T)
         moments = {name: matrix[a, b] for name, matrix in zip((*_SUMS, *_LOWS, *_HIGHS), cells)}
         yield pd.DataFrame({"feature_a": batch.columns[a], "feature_b": batch.columns[b], **moments})
 
@@ -49,7 +52,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Sums of squares are taken around the means, so that large values do not cancel the variance away.
     centres = np.array([mean or 0.0 for mean in numbers.agg(*map(F.avg, names)).first()])
     # A row of nulls counts nowhere, but makes every pair appear even if there are no other rows.
-    blank = rows.sparkSession.range(1).select(*(F.lit(None).cast("double").alias(name) for name in names))
+    blank = small_table(rows.sparkSession, [[None] * len(names)], ", ".join(f"{name} double" for name in names))
     schema = "feature_a string, feature_b string, " + ", ".join(f"{name} double" for name in (*_SUMS, *_LOWS, *_HIGHS))
     moments = numbers.unionByName(blank).mapInPandas(partial(_pair_moments, centres=centres), schema)
     totals = moments.groupBy("feature_a", "feature_b").agg(

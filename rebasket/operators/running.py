@@ -17,7 +17,7 @@ SLICE = "_slice"
 
 # The session setting that says how many rows of a group may go to one task, and its default.
 GROUP_LIMIT_SETTING = "spark.rebasket.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 10_000
+DEFAULT_GROUP_LIMIT = 50_000
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -91,6 +91,6 @@ def accumulate(
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows of a stored table from 0 along ``order``, without sending them to one task."""
-    sliced = slice_groups(rows.withColumn("_table", F.lit(0)), ["_table"], order)
+    """Number all rows from 0 along ``order``, without sending them to one task."""
+    sliced = slice_groups(materialize(rows.withColumn("_table", F.lit(0))), ["_table"], order)
     return accumulate(sliced, ["_table"], order, sums_before={name: F.lit(1)}).drop("_table", SLICE)

@@ -78,7 +78,7 @@ def _typed_copy(export: Shop, workspace: Workspace) -> Shop:
     landing = FeatureBuild(export, workspace)
     loads = [partial(landing.stage, f"input/{name}", partial(export.table, name)) for name in EXPORT_FILES]
     tables = dict(zip(EXPORT_FILES, run_together(workspace.spark, loads)))
-    return Shop(tables.__getitem__, export.stamp)
+    return Shop(tables.__getitem__, lambda: export.stamp)
 
 
 def submission_from_csv(

@@ -9,7 +9,7 @@ from rebasket.functions.counts import total
 from rebasket.functions.orders import SPLIT_CODES, TEST, TRAIN
 from rebasket.operators.distributions import exact_quantiles, ks_distance
 from rebasket.operators.joins import attach
-from rebasket.sources.scratch import materialize
+from rebasket.sources.scratch import materialize, small_table
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -20,9 +20,10 @@ def value_counts(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     Every feature has a row for the null value, even with counts of 0, so none drops out of a report.
     """
     values = F.array(*(F.col(name).cast("double") for name in features)).alias("values")
-    blank = matrix.sparkSession.range(1).select(F.array_repeat(F.lit(None).cast("double"), len(features)).alias("values"))
-    rows = matrix.select("eval_set", values).unionByName(blank, allowMissingColumns=True)
-    counts = rows.select("eval_set", F.posexplode("values").alias("position", "value")).groupBy("position", "value").agg(
+    blank = small_table(matrix.sparkSession, [(None, [None] * len(features))], "eval_set int, values array<double>")
+    rows = matrix.select("eval_set", values).unionByName(blank)
+    cells = rows.select("eval_set", F.posexplode("values").alias("position", "value"))
+    counts = cells.groupBy("position", "value").agg(
         *(F.count_if(F.col("eval_set") == SPLIT_CODES[split]).alias(f"n_{split}") for split in (TRAIN, TEST))
     )
     return materialize(counts.withColumn("feature", F.get(F.lit(list(features)), "position")).drop("position"))

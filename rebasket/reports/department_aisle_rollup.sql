@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT CASE grouping(department_id, aisle_id) WHEN 0 THEN 'aisle' WHEN 1 THEN 'department' ELSE 'total' END AS grain,
+    SELECT CASE grouping(department_id, aisle_id)
+               WHEN 0 THEN 'aisle' WHEN 1 THEN 'department' ELSE 'total' END AS grain,
            department_id, aisle_id, count(*) AS n_lines, count(DISTINCT order_id) AS n_orders,
            count(DISTINCT product_id) AS n_products, count(DISTINCT user_id) AS n_users,
            count(*) FILTER (reordered = 1) / nullif(count(*), 0) AS reorder_rate

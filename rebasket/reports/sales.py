@@ -1,5 +1,7 @@
 """Sales and exact buyer counts by shelf, by time of the week and by keyword."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,48 +13,44 @@ from rebasket.functions.counts import total
 from rebasket.functions.orders import count_reorders
 from rebasket.functions.text import tokens
 from rebasket.operators.joins import attach
-from rebasket.sources.scratch import materialize
+from rebasket.sources.scratch import materialize, small_table
 from rebasket.sources.shop import Shop
 
 _SHELF = ["department_id", "aisle_id"]
 _SHELF_GRAIN = ["grain", *_SHELF]
 
 
-def _at_every_grain(rows: DataFrame) -> DataFrame:
-    """Each row three times: for its aisle, for its department and for the whole shop."""
-    grain = F.col("grain")
-    return rows.withColumn("grain", F.explode(F.lit(["aisle", "department", "total"]))).withColumns(
-        {
-            "department_id": F.when(grain != "total", F.col("department_id")),
-            "aisle_id": F.when(grain == "aisle", F.col("aisle_id")),
-        }
-    )
-
+def _shelves_visited(visits: DataFrame, visitor: str) -> DataFrame:
+    """One row per visitor with their distinct ``shelves``, of which the shop has only so many."""
+    return materialize(visits.groupBy(visitor).agg(F.collect_set(F.struct(*_SHELF)).alias("shelves")))
 
-def _count_visitors(visits: DataFrame, visitor: str, name: str) -> DataFrame:
-    """Distinct visitors at every grain, from one row per visitor and shelf.
 
-    A visitor has no more rows than there are shelves, so they can be brought together and counted in place.
-    """
-    once = _at_every_grain(visits.repartition(visitor)).distinct()
-    return once.groupBy(*_SHELF_GRAIN).agg(F.count("*").alias(name))
+def _at_every_grain(rows: DataFrame) -> DataFrame:
+    """Each row once per aisle among its ``shelves``, once per department, and once for the whole shop."""
+    places = {
+        "aisle": F.inline("shelves"),
+        "department": F.explode(F.array_distinct("shelves.department_id")).alias("department_id"),
+        "total": F.lit(None).alias("department_id"),
+    }
+    grains = (rows.select("*", F.lit(grain).alias("grain"), place) for grain, place in places.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), grains)
 
 
 def shelf_rollup(shop: Shop) -> DataFrame:
     """Lines, distinct orders, products and users, and reorder rate per aisle, per department and in total.
 
-    A null aisle or department is a group of its own, which ``grain`` tells apart from a subtotal.
+    A null aisle or department is a group of its own, which ``grain`` tells apart from a subtotal. A rollup
+    with three distinct counts would copy each line twelve times; here orders and users are folded first.
     """
-    shelved = with_product_columns(shop.prior_lines, shop.products, *_SHELF)
-    order_visits = materialize(shelved.select("order_id", *_SHELF).distinct())
-    user_visits = user_history(order_visits, shop.orders).select("user_id", *_SHELF).distinct()
+    orders = _shelves_visited(with_product_columns(shop.prior_lines, shop.products, *_SHELF), "order_id")
+    users = _shelves_visited(user_history(orders, shop.orders).select("user_id", F.inline("shelves")), "user_id")
     sold = with_product_columns(product_totals(shop.prior_lines), shop.products, *_SHELF)
 
-    parts = _at_every_grain(sold)
+    parts = _at_every_grain(sold.withColumn("shelves", F.array(F.struct(*_SHELF))).drop(*_SHELF))
     for more in (
-        _count_visitors(order_visits, "order_id", "n_orders"),
-        _count_visitors(user_visits, "user_id", "n_users"),
-        sold.sparkSession.range(1).select(F.lit("total").alias("grain")),
+        _at_every_grain(orders).groupBy(*_SHELF_GRAIN).agg(F.count("*").alias("n_orders")),
+        _at_every_grain(users).groupBy(*_SHELF_GRAIN).agg(F.count("*").alias("n_users")),
+        small_table(sold.sparkSession, [["total"]], "grain string"),
     ):
         parts = parts.unionByName(more, allowMissingColumns=True)
     measures = {

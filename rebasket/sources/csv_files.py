@@ -55,19 +55,19 @@ def _guarded(field: StructField, file_name: str) -> Column:
 
 
 def open_export(spark: SparkSession, csv_dir: str) -> Shop:
-    """The six CSV files of ``csv_dir``. A missing file fails here, bad content when it is read."""
+    """The six CSV files of ``csv_dir``. A missing or empty file fails here, bad content when it is read."""
     apply_defaults(spark)
     paths = {name: f"{csv_dir}/{file_name}" for name, file_name in EXPORT_FILES.items()}
-    missing = [path for path in paths.values() if not folders.exists(spark, path)]
+    missing = [path for path in paths.values() if not folders.size(spark, path)]
     if missing:
-        raise FileNotFoundError(f"missing input: {', '.join(missing)}")
+        raise FileNotFoundError(f"missing or empty input: {', '.join(missing)}")
 
     def load(name: str) -> DataFrame:
         schema = INPUT_SCHEMAS[name]
         rows = read_csv(spark, paths[name], schema, multiline=name in _TABLES_WITH_NAMES)
         return rows.select(*(_guarded(field, EXPORT_FILES[name]) for field in schema))
 
-    return Shop(load, folders.stamp(spark, paths.values()))
+    return Shop(load, lambda: folders.stamp(spark, paths.values()))
 
 
 def write_export(shop: Shop, csv_dir: str) -> None:

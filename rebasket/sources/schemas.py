@@ -47,13 +47,16 @@ BASKET_FILE = StructType().add("order_id", LongType(), nullable=False).add("prod
 
 SUBMITTED_BASKETS = StructType(list(BASKET_FILE)).add("submission", StringType(), nullable=False)
 
-INPUT_SCHEMAS = {
+TYPED_TABLES = {
     "shop_orders": ORDERS,
     "prior_lines": LINES,
     "train_lines": LINES,
     "products": PRODUCTS,
     "aisles": AISLES,
     "departments": DEPARTMENTS,
+}
+
+INPUT_SCHEMAS = TYPED_TABLES | {
     "orders_csv": DELIVERED_TEXT,
     "lines_csv": DELIVERED_TEXT,
     "catalog_csv": DELIVERED_TEXT,

@@ -2,25 +2,29 @@
 
 import uuid
 from collections.abc import Callable
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rebasket.session import apply_defaults
 from rebasket.sources import folders
-from rebasket.sources.schemas import INPUT_SCHEMAS
+from rebasket.sources.schemas import INPUT_SCHEMAS, TYPED_TABLES
 
 
 class Shop:
     """The input tables by name, each opened on first use.
 
-    ``load`` gives the DataFrame for a table name, so ``Shop(spark.table)`` works on a catalog. ``stamp``
-    names the state of the data: stages that were stored under the same stamp are not built again.
+    ``load`` gives the DataFrame for a table name, so ``Shop(spark.table)`` works on a catalog.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], stamp: str | None = None):
+    def __init__(self, load: Callable[[str], DataFrame], take_stamp: Callable[[], str] | None = None):
         self.table = cache(load)
-        self.stamp = stamp or uuid.uuid4().hex
+        self._take_stamp = take_stamp
+
+    @cached_property
+    def stamp(self) -> str:
+        """Names the state of the typed tables: stages stored under the same stamp are not built again."""
+        return self._take_stamp() if self._take_stamp else uuid.uuid4().hex
 
     @property
     def orders(self) -> DataFrame:
@@ -53,5 +57,5 @@ def open_shop(spark: SparkSession, data_dir: str) -> Shop:
     paths = {name: f"{data_dir}/{name}.parquet" for name in INPUT_SCHEMAS}
     return Shop(
         lambda name: spark.read.schema(INPUT_SCHEMAS[name]).parquet(paths[name]),
-        folders.stamp(spark, paths.values()),
+        lambda: folders.stamp(spark, (paths[name] for name in TYPED_TABLES)),
     )

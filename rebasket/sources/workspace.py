@@ -18,7 +18,7 @@ from rebasket.sources.scratch import cached, scratch_folder, small_table
 
 FULL, CHANGES = "full", "changes"
 
-# A keyed table is rewritten whole after this many sets of changes, which bounds the work of reading it.
+# A table is rewritten whole after this many sets of changes, which bounds the work of reading it.
 COMPACT_AFTER = 16
 
 _VERSION_NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES})(?:-([\w.-]+))?")
@@ -106,6 +106,9 @@ class Table(Output):
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.publish(changes.withColumn("_version", F.lit(self._next_number())).write.parquet, batch, CHANGES)
         self.schema = rows.schema
+        self.compact_if_due()
+
+    def compact_if_due(self) -> None:
         if len(self._live_paths()[CHANGES]) >= COMPACT_AFTER:
             self.replace(self.read())
 

@@ -55,6 +55,7 @@ class LineLoader:
         if self.waiting.holds(batch):
             return
         self.headers.append(file_headers(text), batch)
+        self.headers.compact_if_due()
         open_lines = text.unionByName(self.waiting.read().drop("reason"))
         with cached(check_lines(open_lines, self.headers.read(), LINES_FEED)) as checked:
             rejected, is_early = rejected_lines(checked), F.col("reason") == MISSING_HEADER

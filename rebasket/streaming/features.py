@@ -41,11 +41,7 @@ def track_users(
 
 def track_pairs(lines: DataFrame, orders: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep the pair totals in ``table``, keyed by user and product. First and last go by order, not arrival."""
-
-    def summarize(arrived: DataFrame) -> DataFrame:
-        return pair_totals(user_history(arrived, orders))
-
-    return start_folding(lines, summarize, merge_pair_totals, table, every)
+    return start_folding(lines, partial(pair_totals, orders=orders), merge_pair_totals, table, every)
 
 
 def track_baskets(orders: DataFrame, lines: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:

@@ -1,11 +1,10 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
-from rebasket.operators.running import GROUP_LIMIT_SETTING
 from tests import shops
+from tests.settings import NO_BROADCASTS, SMALL_TASKS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -24,34 +23,15 @@ def spark():
     return session
 
 
-@contextmanager
-def _settings(spark, settings):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def small_tasks(spark):
-    """Treat a dozen rows as too many for one task, so that small inputs take the paths meant for hot keys."""
-    limits = {
-        GROUP_LIMIT_SETTING: "12",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    }
-    with _settings(spark, limits):
+    with session_settings(spark, SMALL_TASKS):
         yield
 
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Plan as for tables that are all too large to broadcast."""
-    with _settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NO_BROADCASTS):
         yield
 
 

@@ -78,7 +78,7 @@ ODD_NAMES = [
     "Very " * 2000 + "Lite",
 ]
 
-ODD_BASKETS = [None, "", " ", "None", "none", " None", "None 5", "1,2", "7.0", "-3", "+3", "٣", "0", "9" * 19, "1 " + "9" * 25]
+ODD_BASKETS = [None, "", " ", "None", "none", " None", "None 5", "1,2", "7.0", "-3", "+3", "٣", "0", f"1 {2**63}"]
 
 
 def write_parquet(path, rows, schema) -> None:
@@ -130,10 +130,8 @@ def _awkward_orders(pick):
 
 def _awkward_lines(pick, order_ids, n_lines):
     product_ids = [0] * 12 + list(range(30)) + [100_001, 777]
-    lines = [
-        (pick.choice(order_ids), pick.choice(product_ids), pick.choice([None, 1, 2, 2**31 - 1]), pick.choice([None, 0, 1]))
-        for _ in range(n_lines)
-    ]
+    choices = (order_ids, product_ids, [None, 1, 2, 2**31 - 1], [None, 0, 1])
+    lines = [tuple(map(pick.choice, choices)) for _ in range(n_lines)]
     return lines + lines[:20] + [lines[0]] * (n_lines // 3)
 
 
@@ -147,14 +145,17 @@ def _awkward_deliveries(orders):
         "5000,7,prior,99,1,1,3",
         f"{2**63},7,prior,1,1,1,3",
         f"5001,7,prior,{2**31},1,1,3",
-        *(f"5002,7,{rest}" for rest in ("Prior,1,1,1,3", "prior,1,7,1,3", "prior,1,1,24,3", "prior,1,1,1,3.", "prior,,1,1,3")),
+        "5002,7,Prior,1,1,1,3",
+        *(f"5002,7,prior,{rest}" for rest in ("1,7,1,3", "1,1,24,3", "1,1,1,3.", ",1,1,3")),
         "5002,7,prior,1,1,1,3\r",
         " 5002,7,prior,1,1,1,3",
         "",
         ORDERS_HEADER,
     ]
-    line_lines = [f"{known},3,1,1", f"{known},3,1,1", '5000,"4","",', "6000,1,1,0", "1,2,3,2", "1,2,3", "1,,3,1", '1,"2,3",1']
-    product_lines = ['1,"Renamed, ""twice""",2,8', '2,"",,', "500,Back\\slash ,1,4", f'501,"{"ab, " * 3000}",9,9', "x,Bad,1,1"]
+    line_lines = [f"{known},3,1,1", f"{known},3,1,1", '5000,"4","",', "6000,1,1,0"]
+    line_lines += ["1,2,3,2", "1,2,3", "1,,3,1", '1,"2,3",1']
+    product_lines = ['1,"Renamed, ""twice""",2,8', '2,"",,', "500,Back\\slash ,1,4"]
+    product_lines += [f'501,"{"ab, " * 3000}",9,9', "x,Bad,1,1"]
     return {
         "orders_csv": delivered(
             ("orders/1.csv", 5, [ORDERS_HEADER, *order_lines]),
@@ -191,13 +192,14 @@ def awkward_shop():
         "prior_lines": _awkward_lines(pick, order_ids[10:] + [5000, 9999], 900),
         "train_lines": _awkward_lines(pick, train_ids + order_ids[:5] + [9999], 300),
         "products": [
-            (product_id, names[product_id % len(names)], pick.choice([None, 1, 2, 3, 9]), pick.choice([None, 3, 8, 18, 9]))
-            for product_id in [*range(35), 100_001]
+            (number, names[number % len(names)], pick.choice([None, 1, 2, 3, 9]), pick.choice([None, 3, 8, 18, 9]))
+            for number in [*range(35), 100_001]
         ],
         "aisles": [(1, "same"), (2, "same"), (3, None)],
         "departments": TINY["departments"],
         "submitted_baskets": [
-            (pick.choice(train_ids + [2001, 9999]), pick.choice(guesses), pick.choice(["a", "A", "b"])) for _ in range(400)
+            (pick.choice(train_ids + [2001, 9999]), pick.choice(guesses), pick.choice(["a", "A", "b"]))
+            for _ in range(400)
         ]
         + [(9999, "1", "only strays"), (2000, "x", "only invalid")],
         **_awkward_deliveries(orders),

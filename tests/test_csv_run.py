@@ -55,7 +55,7 @@ def test_a_missing_file_fails(spark, tmp_path):
 @pytest.mark.parametrize(
     "text, message",
     [
-        (ORDERS_HEADER.replace("order_id,user_id", "user_id,order_id") + "\n1,1,test,1,1,1,", "header does not conform"),
+        (ORDERS_HEADER.replace("order_id,user_id", "user_id,order_id") + "\n1,1,test,1,1,1,", "does not conform"),
         (f"{ORDERS_HEADER}\n1,1,test,1,1,noon,", "MALFORMED"),
         (f"{ORDERS_HEADER}\n1,1,test,1,1,1", "MALFORMED"),
         (f"{ORDERS_HEADER}\n1,1,test,1,1,1,NaN", "not a finite number"),

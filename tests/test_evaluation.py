@@ -58,7 +58,8 @@ def test_expected_f1_equals_the_sum_over_all_outcomes(probabilities):
     expected = np.zeros(len(p) + 1)
     for outcome in itertools.product([0, 1], repeat=len(p)):
         chance = np.prod(np.where(outcome, p, 1 - p))
-        expected += [chance * (2 * sum(outcome[:k]) / (k + sum(outcome)) if k + sum(outcome) else 1) for k in range(len(p) + 1)]
+        for k in range(len(p) + 1):
+            expected[k] += chance * (2 * sum(outcome[:k]) / (k + sum(outcome)) if k + sum(outcome) else 1)
     assert expected_f1_curve(p) == pytest.approx(expected, abs=1e-6)
 
 

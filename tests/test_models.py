@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from rebasket.models import jobs, linear, validation
 from rebasket.models.boosting import BoostingSettings, ReorderModel, fit_reorder_model
 from rebasket.plans.feature_build import FeatureBuild
 from rebasket.plans.model_run import ModelRun
+from rebasket.session import run_together
 from rebasket.sources.scratch import materialize
 from rebasket.sources.shop import open_shop
 from rebasket.sources.workspace import Workspace
@@ -120,7 +122,8 @@ def test_explanations_add_up_to_the_score(spark, sample_dir, out_dir, scores):
 def test_a_folds_labels_never_reach_its_own_predictions(build, sample_dir):
     orders = target_orders(build.shop.orders, "train")
     flipped = build.train_matrix.withColumn("label", F.expr("if(user_id % 3 = 0, 1 - label, label)"))
-    honest, tampered = (validation.cross_validate(rows, orders, QUICK).toPandas() for rows in (build.train_matrix, flipped))
+    honest = validation.cross_validate(build.train_matrix, orders, QUICK).toPandas()
+    tampered = validation.cross_validate(flipped, orders, QUICK).toPandas()
     both = honest.merge(tampered, on=["order_id", "fold"])
     unchanged = (both.predicted_products_x == both.predicted_products_y).groupby(both.fold).all()
     assert list(unchanged) == [True, False, False]
@@ -196,7 +199,8 @@ def test_logistic_weights_need_both_labels_and_ignore_constants(build):
 def test_reorder_counts_beat_a_constant(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
     result = jobs.reorder_count_model(spark, data_dir).toPandas()
-    assert result.expected_reorders.between(0, result.n_candidates).all() and result.none_probability.between(0, 1).all()
+    assert result.expected_reorders.between(0, result.n_candidates).all()
+    assert result.none_probability.between(0, 1).all()
     assert (result.none_probability[result.n_candidates == 0] == 1).all()
 
     train = result.merge(stated("true_baskets", data_dir))
@@ -229,5 +233,7 @@ def test_model_jobs_cope_with_an_empty_shop(spark, empty_dir, tmp_path):
         jobs.calibrated_test_baskets: 0,
         jobs.logistic_reorder_model: 28,
     }
-    assert {job: job(spark, empty_dir, tmp_path).count() for job in expected_rows} == expected_rows
+    assert jobs.reorder_model_scores(spark, empty_dir, tmp_path).count() == 0
+    results = run_together(spark, [partial(job, spark, empty_dir, tmp_path) for job in expected_rows])
+    assert [result.count() for result in results] == list(expected_rows.values())
     assert jobs.reorder_count_model(spark, empty_dir).count() == 0

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -39,9 +40,8 @@ def test_a_hot_group_is_sliced_and_accumulates_like_one_window(skewed, small_tas
     sliced = slice_groups(skewed, ["key"], ["serial"])
     assert largest_share(sliced.where("key = 0"), SLICE) < 0.3
 
-    running = accumulate(
-        sliced, ["key"], ["serial"], sums_before={"sum": "amount"}, previous={"lag": "serial"}, following={"lead": "serial"}
-    )
+    wanted = dict(sums_before={"sum": "amount"}, previous={"lag": "serial"}, following={"lead": "serial"})
+    running = accumulate(sliced, ["key"], ["serial"], **wanted)
     along = Window.partitionBy("key").orderBy("serial")
     plain = skewed.select(
         "*",
@@ -84,7 +84,7 @@ def test_exact_median(spark, small_tasks):
     groups = {size: [pick.choice([1.0, pick.random()]) for _ in range(size)] for size in (1, 2, 3, 4, 200, 201)}
     cells = [(size, value, n) for size, values in groups.items() for value, n in Counter(values).items()]
     medians = exact_median(small_table(spark, cells, "size int, value double, n bigint"), ["size"])
-    assert dict(medians.collect()) == pytest.approx({size: statistics.median(values) for size, values in groups.items()})
+    assert dict(medians.collect()) == pytest.approx({size: statistics.median(groups[size]) for size in groups})
 
 
 def test_correlations_skip_nulls_pair_by_pair(spark):
@@ -93,7 +93,7 @@ def test_correlations_skip_nulls_pair_by_pair(spark):
     table["huge"] = 1e9 + table.a + draw.normal(size=300)
     table["sparse"] = table.a.where(table.a > 0) ** 2
     table["flat_on_sparse"] = np.where(table.a > 0, 0.3, table.a)
-    rows = small_table(spark, table.astype(object).where(table.notna(), None).values, ", ".join(f"{c} double" for c in table))
+    rows = spark.createDataFrame(pa.Table.from_pandas(table))
 
     found = pairwise_correlations(rows.repartition(3), table.columns).collect()
     assert len(found) == 10
@@ -109,24 +109,24 @@ def baskets(spark):
     pick = random.Random(4)
     sets = [sorted({0, *pick.choices(range(40), range(40, 0, -1), k=pick.randrange(7))}) for _ in range(300)]
     sets += [[1, 2, 3, 5, 8, 13]] * 40 + [list(range(40))]
-    counts = Counter(itertools.chain(*sets)).items()
-    return sets, small_table(spark, enumerate(sets), "set_id int, items array<int>"), small_table(spark, counts, "item int, n bigint")
+    counts = small_table(spark, Counter(itertools.chain(*sets)).items(), "item int, n bigint")
+    return sets, small_table(spark, enumerate(sets), "set_id int, items array<int>"), counts
 
 
 @pytest.mark.parametrize("sets_per_task", [10**6, 25])
 def test_pair_counts(baskets, sets_per_task, monkeypatch):
-    monkeypatch.setattr(cooccurrence, "INCREMENTS_PER_STEP", 16)
+    monkeypatch.setattr(cooccurrence, "ITEMS_PER_STEP", 16)
     sets, set_rows, item_counts = baskets
     expected = Counter(pair for items in sets for pair in itertools.combinations(items, 2))
-    found = cooccurrence.count_pairs(set_rows, item_counts, 3, sets_per_task).collect()
-    assert sorted((row.partner, row.item, row.n) for row in found) == sorted((*pair, n) for pair, n in expected.items() if n >= 3)
+    found = cooccurrence.count_pairs(set_rows, item_counts, 3, sets_per_task).select("partner", "item", "n")
+    assert sorted(found.collect()) == sorted((*pair, n) for pair, n in expected.items() if n >= 3)
 
 
 def test_frequent_itemsets_have_no_size_limit(baskets):
     sets, set_rows, item_counts = baskets
     subsets = (itertools.combinations(items, size) for items in sets[:-1] for size in range(1, len(items) + 1))
     expected = [(list(subset), n + 1) for subset, n in Counter(itertools.chain(*subsets)).items() if n + 1 >= 6]
-    found = frequent_itemsets(set_rows, item_counts, 6).where("n >= 6").collect()
+    found = frequent_itemsets(set_rows, item_counts, 6).collect()
     assert sorted((sorted(row["items"]), row.n) for row in found) == sorted(expected)
 
 
@@ -134,7 +134,7 @@ def test_frequent_itemsets_have_no_size_limit(baskets):
 def test_similar_sets(spark, largest_bucket):
     pick = random.Random(5)
     families = [{*range(5), *pick.sample(range(5, 3000), pick.randrange(8, 40))} for _ in range(60)]
-    sets = [{x for x in family if pick.random() < 0.85} | {pick.randrange(3000)} for family in families for _ in range(4)]
+    sets = [{x for x in family if pick.random() < 0.85} | {pick.randrange(3000)} for family in families * 4]
     sets += [sets[0]] * 50
     pick.shuffle(sets)
     expected = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rebasket.evaluation.baselines import frequency_scores
 from rebasket.features import jobs as features
-from rebasket.features.history import packed_order_place, target_orders, user_history
+from rebasket.features.history import target_orders
 from rebasket.features.pair import pair_totals
 from rebasket.features.product import product_totals
 from rebasket.operators import joins
@@ -43,7 +43,7 @@ def test_product_totals_read_two_columns_and_shuffle_partial_counts(shop, plan_o
 
 
 def test_pair_totals_are_a_hash_aggregate(shop, plan_of):
-    plan = plan_of(pair_totals(user_history(shop.prior_lines, shop.orders), packed_order_place(shop.orders)))
+    plan = plan_of(pair_totals(shop.prior_lines, shop.orders))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
@@ -73,7 +73,8 @@ def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, sample_dir, s
 
 def test_a_table_is_broadcast_only_within_the_limit(shop, plan_of, monkeypatch):
     def plan() -> str:
-        return plan_of(shop.prior_lines.join(joins.broadcast_if_small(shop.products.select("product_id")), "product_id"))
+        known = joins.broadcast_if_small(shop.products.select("product_id"))
+        return plan_of(shop.prior_lines.join(known, "product_id"))
 
     assert "BroadcastHashJoin" in plan()
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
