@@ -1,7 +1,7 @@
-"""Suggesting products that a user has never bought: an item-neighbour model on top of popularity.
+"""Suggesting products that a user has never bought: an item-to-item model on top of popularity.
 
 A product's score for a user is the share of all users who have bought it, plus the pull of the user's own
-products towards it, damped by the square root of their number. The model keeps each product's strongest pulls.
+products towards it, damped by the square root of their number.
 """
 
 from pyspark.sql import DataFrame
@@ -16,14 +16,16 @@ from rebasket.operators.running import number_rows
 from rebasket.sources.scratch import materialize
 
 LIST_LENGTH = 10
-NEIGHBOURS_PER_PRODUCT = 20
+
+# One product pulls another if it raises the other's chance of being in the basket by at least this much.
+MIN_PULL = 0.02
 
 # A pull is shrunk as if its product had been in this many more baskets without a sign of it.
 SHRINKAGE_BASKETS = 100
 
 
-def product_pulls(lines: DataFrame, n_neighbours: int = NEIGHBOURS_PER_PRODUCT) -> DataFrame:
-    """Each ``source`` product's strongest pulls: how much more often than by chance its baskets hold a product."""
+def product_pulls(lines: DataFrame) -> DataFrame:
+    """The ``pull`` of each ``source`` product: how much more often than by chance its baskets hold a product."""
     beyond_chance = F.col("n_both") * (1 - 1 / F.col("lift"))
     directions = (
         F.struct(
@@ -33,8 +35,14 @@ def product_pulls(lines: DataFrame, n_neighbours: int = NEIGHBOURS_PER_PRODUCT)
         )
         for source, target in ("ab", "ba")
     )
-    pulls = co_purchases(lines).where(F.col("lift") > 1).select(F.inline(F.array(*directions)))
-    return top_per_group(pulls, ["source"], [F.desc("pull"), F.asc("product_id")], n_neighbours).drop("place")
+    return co_purchases(lines).select(F.inline(F.array(*directions))).where(F.col("pull") >= MIN_PULL)
+
+
+def _popularity(users: DataFrame) -> DataFrame:
+    """Each product's ``share`` of the users, and its ``rank`` by that share, from 0."""
+    buyers = users.select(F.explode("bought").alias("product_id")).groupBy("product_id").count()
+    shares = buyers.withColumns({"share": F.col("count") / users.count(), "rarity": -F.col("count")})
+    return number_rows(shares, ["rarity", "product_id"], "rank").select("product_id", "share", "rank")
 
 
 def recommend_unbought(history: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
@@ -45,32 +53,23 @@ def recommend_unbought(history: DataFrame, length: int = LIST_LENGTH) -> DataFra
     """
     history = materialize(history.select("order_id", *PAIR))
     users = materialize(history.groupBy("user_id").agg(product_set().alias("bought")))
-    buyers = users.select(F.explode("bought").alias("product_id")).groupBy("product_id").count()
-    shares = buyers.withColumns({"share": F.col("count") / users.count(), "rarity": -F.col("count")})
-    popularity = materialize(number_rows(shares, ["rarity", "product_id"], "rank"))
-
-    # One lookup serves three kinds of row: a product's pulls, the product itself (no pull), and a popularity rank.
-    by_product = product_pulls(history).unionByName(
-        popularity.select(F.col("product_id").alias("source"), "product_id"), allowMissingColumns=True
-    )
-    by_rank = popularity.select(F.col("rank").alias("source"), "product_id", F.lit(0.0).alias("pull"))
-    links = by_product.withColumn("is_rank", F.lit(False)).unionByName(by_rank.withColumn("is_rank", F.lit(True)))
-    links = materialize(links.join(popularity.select("product_id", "share"), "product_id"))
+    popularity = broadcast_if_small(materialize(_popularity(users)))
+    pulls = broadcast_if_small(materialize(product_pulls(history)))
 
     # Users are spread while they are still one row each; their many scored products are then summed in place.
-    n_bought, slot = F.size("bought"), F.col("slot")
     n_partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sources = users.repartition(n_partitions, "user_id").withColumn(
-        "slot", F.explode(F.sequence(-n_bought, n_bought + length - 1))
-    ).select(
-        "user_id",
-        n_bought.alias("n_bought"),
-        (slot >= 0).alias("is_rank"),
-        F.when(slot >= 0, slot).otherwise(F.element_at("bought", slot)).alias("source"),
-    )
-    summed = sources.join(broadcast_if_small(links), ["is_rank", "source"]).groupBy(*PAIR).agg(
-        (F.max("share") + F.sum("pull") / F.sqrt(F.max("n_bought"))).alias("score"),
-        F.bool_or(F.col("pull").isNull()).alias("is_bought"),
+    users = users.withColumn("n_bought", F.size("bought")).repartition(n_partitions, "user_id")
+    owned = users.withColumn("source", F.explode("bought"))
+    ranks = users.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("n_bought") + length - 1)))
+    key = ["user_id", "n_bought", "product_id"]
+    # A product that the user has is marked by a null pull.
+    evidence = (
+        owned.join(pulls, "source").select(*key, "pull")
+        .union(ranks.join(popularity, "rank").select(*key, F.lit(0.0)))
+        .union(owned.withColumnRenamed("source", "product_id").select(*key, F.lit(None)))
     )
-    best = top_per_group(summed.where(~F.col("is_bought")), ["user_id"], [F.desc("score"), F.asc("product_id")], length)
+    summed = evidence.groupBy(*key).agg(F.sum("pull").alias("pull"), F.every(F.col("pull").isNotNull()).alias("is_new"))
+    score = F.col("share") + F.col("pull") / F.sqrt("n_bought")
+    scored = summed.where("is_new").join(popularity, "product_id").withColumn("score", score)
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), F.asc("product_id")], length)
     return best.select("user_id", "place", "product_id", "score")

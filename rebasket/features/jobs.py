@@ -166,8 +166,8 @@ def user_features_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
     late_lines = accept_delivery(shop, LINES_FEED, workspace).where(F.col("folder") == PRIOR)
     orders = merge_delivery(workspace.table("current_orders", ["order_id"]), shop.orders, late_orders)
     lines = shop.prior_lines.unionByName(late_lines.select(*LINES.names))
-    changed = late_orders.select("order_id").unionByName(late_lines.select("order_id"))
-    refresh.refresh_users(table, refresh.touched_users(changed, shop.orders, orders), orders, lines, shop.products)
+    touched = refresh.touched_users(shop.orders, late_orders, late_lines)
+    refresh.refresh_users(table, touched, orders, lines, shop.products)
 
     known = shop.orders.select("user_id").distinct().withColumn("is_new", F.lit(False))
     return attach(table.read(), known, ["user_id"]).fillna({"is_new": True})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.features.pair import PAIR, merge_pair_totals, pair_totals
+from rebasket.features.pair import merge_pair_totals, pair_totals
 from rebasket.features.user import user_feature_table
 from rebasket.sources.scratch import materialize
 from rebasket.sources.workspace import Table
@@ -33,10 +33,10 @@ def fold_in_lines(table: Table, lines: DataFrame, orders: DataFrame, batch: str)
     table.fold_in(pair_totals(lines, orders), lambda parts: merge_pair_totals(parts, change_kind, changed_by), batch)
 
 
-def touched_users(order_ids: DataFrame, orders_before: DataFrame, orders_now: DataFrame) -> DataFrame:
-    """Everyone who owned or now owns one of the given orders: a corrected order changes both users."""
-    owners = orders_before.select("order_id", "user_id").unionByName(orders_now.select("order_id", "user_id"))
-    return owners.join(order_ids.distinct(), "order_id", "semi").select("user_id").distinct()
+def touched_users(orders: DataFrame, late_orders: DataFrame, late_lines: DataFrame) -> DataFrame:
+    """Everyone who has ever owned an order that a delivery names: a corrected order changes both its users."""
+    named = late_orders.select("order_id").union(late_lines.select("order_id")).distinct()
+    return orders.join(named, "order_id", "semi").select("user_id").union(late_orders.select("user_id")).distinct()
 
 
 def refresh_users(table: Table, users: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame) -> None:

@@ -21,8 +21,9 @@ def rewind(shop: Shop) -> Shop:
         .withColumn("eval_set", F.when(order_place() == F.col("last_place"), TRAIN).otherwise(PRIOR))
         .drop("last_place")
     )
-    earlier = {"shop_orders": orders} | {
-        f"{split}_lines": shop.prior_lines.join(orders.where(in_split(split)), "order_id", "semi")
-        for split in (PRIOR, TRAIN)
+    earlier = {
+        "shop_orders": orders,
+        "prior_lines": shop.prior_lines.join(orders.where(in_split(PRIOR)), "order_id", "semi"),
+        "train_lines": materialize(shop.prior_lines.join(orders.where(in_split(TRAIN)), "order_id", "semi")),
     }
     return Shop(lambda name: earlier[name] if name in earlier else shop.table(name), lambda: f"{shop.stamp}.back")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cached_property, partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +30,25 @@ class FeatureBuild:
     def __init__(self, shop: Shop, workspace: Workspace):
         self.shop = shop
         self.workspace = workspace
+        self.stamp = shop.stamp
         self.reused: dict[str, bool] = {}
+        self._features_lock = Lock()
 
     def stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         table = self.workspace.table(name)
         latest = table.latest()
-        self.reused[name] = latest is not None and latest.batch == self.shop.stamp
-        return table.read() if self.reused[name] else table.replace(compute(), self.shop.stamp)
+        self.reused[name] = latest is not None and latest.batch == self.stamp
+        return table.read() if self.reused[name] else table.replace(compute(), self.stamp)
 
-    @cached_property
+    @property
     def features(self) -> FeatureTables:
         """The three feature tables. Fails if one holds a key twice, which would multiply matrix rows."""
+        # The two matrices may be built at the same time, and both start here.
+        with self._features_lock:
+            return self._checked_features
+
+    @cached_property
+    def _checked_features(self) -> FeatureTables:
         tables = FeatureTables(
             products=self.stage("product_features", self._product_features),
             users=self.stage("user_features", self._user_features),
@@ -65,7 +74,8 @@ class FeatureBuild:
 
     @property
     def whole_matrix(self) -> DataFrame:
-        return self.train_matrix.unionByName(self.test_matrix)
+        train, test = run_together(self.workspace.spark, [lambda: self.train_matrix, lambda: self.test_matrix])
+        return train.unionByName(test)
 
     def finish(self) -> DataFrame:
         """Complete all five stages and measure each as read back.

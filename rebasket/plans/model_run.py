@@ -30,7 +30,7 @@ class ModelRun:
     def model_path(self) -> str:
         """Where the fitted model is saved. One saved for the same inputs and settings is not fitted again."""
         output = self.workspace.output("model")
-        batch = f"{self.build.shop.stamp}.{self.settings.stamp()}"
+        batch = f"{self.build.stamp}.{self.settings.stamp()}"
         latest = output.latest()
         if latest and latest.batch == batch:
             return latest.path
@@ -41,15 +41,21 @@ class ModelRun:
         """The model as loaded from its files, so that what scores here is what is shipped."""
         return ReorderModel.load(self.model_path)
 
+    def _model_and_test_matrix(self) -> list:
+        """Builds the test matrix during the fit, whose many short passes leave cores idle."""
+        return run_together(self.workspace.spark, [lambda: self.model, lambda: self.build.test_matrix])
+
     def scored_candidates(self) -> DataFrame:
-        scored = self.model.score(self.build.whole_matrix)
+        model, test_matrix = self._model_and_test_matrix()
+        scored = model.score(self.build.train_matrix.unionByName(test_matrix))
         shown = scored.select("order_id", "product_id", "user_id", "eval_set", "label", "pred")
         return self.workspace.table("scored_candidates").replace(shown)
 
     def submission(self) -> DataFrame:
         """Write the test orders' basket file. Returns the file's rows, with each order's score figures."""
-        scored = self.model.score(self.build.test_matrix)
-        baskets = predicted_baskets(target_orders(self.build.shop.orders, TEST), scored, self.model.threshold)
+        model, test_matrix = self._model_and_test_matrix()
+        targets = target_orders(self.build.shop.orders, TEST)
+        baskets = predicted_baskets(targets, model.score(test_matrix), model.threshold)
         stored = self.workspace.table("test_baskets").replace(baskets)
         written = publish_baskets(stored, self.workspace.output("submission"))
         return attach(written, stored.drop("products"), ["order_id"])
@@ -68,8 +74,8 @@ class ModelRun:
         return self.workspace.table("feature_importance").replace(ranking)
 
     def explanations(self) -> DataFrame:
-        nodes = saved_nodes(self.workspace.spark, self.model_path)
-        reasons = explain_predictions(self.model, nodes, self.build.test_matrix)
+        model, test_matrix = self._model_and_test_matrix()
+        reasons = explain_predictions(model, saved_nodes(self.workspace.spark, self.model_path), test_matrix)
         return self.workspace.table("score_explanations").replace(reasons)
 
 

@@ -6,12 +6,22 @@ from pyspark.sql import functions as F
 from rebasket.features.matrix import DESCRIPTIVE_FEATURES, derive_matrix
 from rebasket.functions.orders import PRIOR, TRAIN
 from rebasket.operators.correlation import pairwise_correlations
+from rebasket.plans.feature_build import FeatureBuild
 from rebasket.quality import audits, profiles
 from rebasket.sources.scratch import materialize
 from rebasket.sources.shop import open_shop
 from rebasket.sources.workspace import Workspace
 
 
+def _matrix(spark: SparkSession, data_dir: str, out_dir: str | None, train_only: bool = False) -> DataFrame:
+    """The matrix that the jobs of an output folder share; without a folder it is only derived, not stored."""
+    shop = open_shop(spark, data_dir)
+    if not out_dir:
+        return derive_matrix(shop, TRAIN) if train_only else derive_matrix(shop)
+    build = FeatureBuild(shop, Workspace(spark, out_dir))
+    return build.train_matrix if train_only else build.whole_matrix
+
+
 def input_integrity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store, for both line tables, how many rows fail each of eight checks. A row can fail several.
 
@@ -38,26 +48,28 @@ def reordered_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.wrong_reorder_flags(shop.orders, shop.prior_lines, shop.train_lines)
 
 
-def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Missing values, distinct values, range, mean and spread of every feature, per split."""
-    matrix = derive_matrix(open_shop(spark, data_dir))
-    return profiles.profile_by_split(profiles.value_counts(matrix, DESCRIPTIVE_FEATURES))
+    histogram = profiles.value_counts(_matrix(spark, data_dir, out_dir), DESCRIPTIVE_FEATURES)
+    return Workspace(spark, out_dir).table("feature_profile").replace(profiles.profile_by_split(histogram))
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How far each feature's distribution over the test candidates is from that over the train candidates."""
-    matrix = derive_matrix(open_shop(spark, data_dir))
-    return profiles.drift_between_splits(profiles.value_counts(matrix, DESCRIPTIVE_FEATURES))
+    histogram = profiles.value_counts(_matrix(spark, data_dir, out_dir), DESCRIPTIVE_FEATURES)
+    return Workspace(spark, out_dir).table("feature_drift").replace(profiles.drift_between_splits(histogram))
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The correlation of every feature with every other and with the label, over the train candidates."""
     variables = [*DESCRIPTIVE_FEATURES, "label"]
-    train = materialize(derive_matrix(open_shop(spark, data_dir), TRAIN).select(*variables))
-    return pairwise_correlations(train, variables)
+    train = _matrix(spark, data_dir, out_dir, train_only=True).select(*variables)
+    correlations = pairwise_correlations(train if out_dir else materialize(train), variables)
+    return Workspace(spark, out_dir).table("feature_correlations").replace(correlations)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Seven quantiles of every feature over the train candidates, to choose bins and spot extreme values."""
-    histogram = profiles.value_counts(derive_matrix(open_shop(spark, data_dir), TRAIN), DESCRIPTIVE_FEATURES)
-    return profiles.train_quantiles(histogram).withColumnRenamed("value", "approx_value")
+    histogram = profiles.value_counts(_matrix(spark, data_dir, out_dir, train_only=True), DESCRIPTIVE_FEATURES)
+    quantiles = profiles.train_quantiles(histogram).withColumnRenamed("value", "approx_value")
+    return Workspace(spark, out_dir).table("approx_feature_quantiles").replace(quantiles)

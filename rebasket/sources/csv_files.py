@@ -1,11 +1,13 @@
 """CSV in and out: the shop's six-file export, and basket files."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rebasket.functions.orders import SPLIT_CODES
-from rebasket.session import apply_defaults
+from rebasket.session import apply_defaults, run_together
 from rebasket.sources import folders
 from rebasket.sources.schemas import BASKET_FILE, INPUT_SCHEMAS
 from rebasket.sources.shop import Shop
@@ -72,8 +74,8 @@ def open_export(spark: SparkSession, csv_dir: str) -> Shop:
 
 def write_export(shop: Shop, csv_dir: str) -> None:
     """Write a shop's six tables in the layout that ``open_export`` reads."""
-    for name, file_name in EXPORT_FILES.items():
-        write_csv(shop.table(name), f"{csv_dir}/{file_name}")
+    writes = [partial(write_csv, shop.table(name), f"{csv_dir}/{file}") for name, file in EXPORT_FILES.items()]
+    run_together(shop.orders.sparkSession, writes)
 
 
 def publish_baskets(baskets: DataFrame, output: Output) -> DataFrame:

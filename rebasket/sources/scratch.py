@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+"""Intermediate results. Stored ones go to the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
 import uuid

@@ -114,7 +114,11 @@ def test_a_user_refresh_writes_only_touched_users_and_can_be_repeated(spark, tmp
         "lines_csv": delivered(("prior/1.csv", 1, [LINES_HEADER, "120,4,2,0"])),
     }
     data_dir, out_dir = write_shop(tmp_path / "data", TINY | deliveries), tmp_path / "out"
-    for _ in range(2):
-        assert_as_stated(jobs.user_features_refresh(spark, data_dir, out_dir), "user_features_refresh", data_dir)
+    assert_as_stated(jobs.user_features_refresh(spark, data_dir, out_dir), "user_features_refresh", data_dir)
     changes = spark.read.parquet(f"{out_dir}/current_user_features/000002-*")
     assert listed(changes.select("user_id", "_deleted")) == [(3, True), (5, False), (9, False)]
+
+    # The same deliveries come again, with one more that moves an order on from its new owner.
+    deliveries["orders_csv"] += delivered(("orders/2.csv", 2, [ORDERS_HEADER, "80,1,prior,1,2,15,"]), first_id=10)
+    write_shop(tmp_path / "data", TINY | deliveries)
+    assert_as_stated(jobs.user_features_refresh(spark, data_dir, out_dir), "user_features_refresh", data_dir)
