@@ -12,6 +12,7 @@ from rebasket.functions.baskets import parse_basket
 from rebasket.functions.counts import or_zero
 from rebasket.functions.scores import f1
 from rebasket.operators.joins import attach
+from rebasket.operators.running import number_rows
 from rebasket.sources.scratch import materialize
 
 _ANSWER = ["submission", "order_id"]
@@ -72,10 +73,11 @@ def leaderboard(parsed: DataFrame, targets: DataFrame, scores: DataFrame) -> Dat
         F.avg("f1").alias("mean_f1"),
         (F.stddev_samp("f1") / F.sqrt(F.count("*"))).alias("f1_std_error"),
     )
-    # The window sees one row per submission. Nine decimals keep summation noise from breaking a tie.
-    place = F.rank().over(Window.orderBy(F.round("mean_f1", 9).desc()))
     board = attach(faults, results, ["submission"]).fillna({"n_unanswered": 0})
-    return board.withColumn("place", F.when(F.col("mean_f1").isNotNull(), place))
+    # Nine decimals keep summation noise from breaking a tie.
+    listed = number_rows(board.withColumn("standing", -F.round("mean_f1", 9)), ["standing", "submission"], "row")
+    place = F.min(F.col("row") + 1).over(Window.partitionBy("standing")).cast("int")
+    return listed.select(*board.columns, F.when(F.col("mean_f1").isNotNull(), place).alias("place"))
 
 
 def gaps_to_leader(scores: DataFrame) -> DataFrame:

@@ -85,6 +85,10 @@ def derive_matrix(shop: Shop, *splits: str) -> DataFrame:
     return assemble_matrix(target_orders(shop.orders, *splits), features, shop.train_lines)
 
 
+def as_number(name: str) -> Column:
+    """A column as a double: true is 1, false is 0 and null is ``MISSING``."""
+    return F.coalesce(F.col(name).cast("double"), F.lit(MISSING))
+
+
 def numeric_inputs(names: tuple[str, ...]) -> Column:
-    """The named columns as one array of doubles: true is 1, false is 0 and null is ``MISSING``."""
-    return F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in names))
+    return F.array(*map(as_number, names))

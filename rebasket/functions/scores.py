@@ -11,7 +11,8 @@ _LEAST_PROBABILITY = 1e-15
 
 def passes(score: Column, threshold: float = BASKET_THRESHOLD) -> Column:
     """Whether a score is strictly above the threshold. Null and NaN never are."""
-    return score.isNotNull() & ~F.isnan(score) & (score > threshold)
+    # The score appears once, since a filter would run the model again for each mention.
+    return F.coalesce(F.nanvl(score, F.lit(float("-inf"))) > threshold, F.lit(False))
 
 
 def purchase_frequency(n_lines: Column, order_number: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.features.matrix import DESCRIPTIVE_FEATURES, MISSING, ORDER_FEATURES, USER_FEATURES
+from rebasket.features.matrix import DESCRIPTIVE_FEATURES, ORDER_FEATURES, USER_FEATURES, as_number
 from rebasket.functions.counts import or_zero
 from rebasket.functions.orders import TRAIN, in_split
 from rebasket.operators.joins import attach
@@ -16,10 +16,6 @@ from rebasket.sources.scratch import materialize, small_table
 WEIGHT_PENALTY = 0.005
 
 
-def _filled(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("double"), F.lit(MISSING))
-
-
 def logistic_coefficients(
     train: DataFrame, features: tuple[str, ...] = DESCRIPTIVE_FEATURES, penalty: float = WEIGHT_PENALTY
 ) -> DataFrame:
@@ -27,7 +23,7 @@ def logistic_coefficients(
 
     The penalty makes the optimum unique, so a fit is repeatable. Without both labels the weights are null.
     """
-    values = [_filled(name) for name in features]
+    values = [as_number(name) for name in features]
     # A constant column is told by its range: its computed deviation may be a speck above 0.
     spreads = (F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value)) for value in values)
     has_both_labels = F.min("label") < F.max("label")
@@ -72,7 +68,7 @@ def predict_reorder_counts(targets: DataFrame, users: DataFrame, reorders: DataF
     n_candidates, is_none = F.col("n_candidates"), (F.col("n_reordered") == 0).cast("double")
     repeats_per_order = (F.col("u_total_products") - n_candidates) / F.greatest(F.col("u_total_orders") - 2, F.lit(1))
     terms = [
-        *map(_filled, (*USER_FEATURES, *ORDER_FEATURES)),
+        *map(as_number, (*USER_FEATURES, *ORDER_FEATURES)),
         repeats_per_order,
         *map(F.log1p, (repeats_per_order, "u_avg_basket_size", "u_total_orders")),
     ]

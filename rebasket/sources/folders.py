@@ -61,12 +61,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def stamp(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A short name for the present state of some files or folders, from their sizes and change times."""
+    """A short name for the present state of some files, or of folders whose files are not edited in place.
+
+    Adding or removing a file changes a folder's size, and rewriting the folder changes its first file. The
+    folder's own change time is not used, because object stores do not keep one.
+    """
     digest = hashlib.sha256()
     for path in paths:
         file_system, location = _locate(spark, path)
-        if file_system.exists(location):
-            content = file_system.getContentSummary(location)
-            changed_at = file_system.getFileStatus(location).getModificationTime()
-            digest.update(repr((path, content.getLength(), content.getFileCount(), changed_at)).encode())
+        if n_bytes := size(spark, path):
+            first = file_system.listFiles(location, True).next()
+            digest.update(repr((n_bytes, first.getPath().toString(), first.getModificationTime())).encode())
     return digest.hexdigest()[:16]

@@ -16,12 +16,13 @@ from pyspark.sql.types import StructType
 from rebasket.sources import folders
 from rebasket.sources.scratch import cached, scratch_folder, small_table
 
-FULL, CHANGES = "full", "changes"
+# A version holds the whole table, rows appended to it, or changes to its keys.
+FULL, APPENDED, CHANGES = "full", "appended", "changes"
 
-# A table is rewritten whole after this many sets of changes, which bounds the work of reading it.
+# A table is rewritten whole after this many smaller writes, which bounds the work of reading it.
 COMPACT_AFTER = 16
 
-_VERSION_NAME = re.compile(rf"(\d+)-({FULL}|{CHANGES})(?:-([\w.-]+))?")
+_VERSION_NAME = re.compile(rf"(\d+)-({FULL}|{APPENDED}|{CHANGES})(?:-([\w.-]+))?")
 
 
 class Version(NamedTuple):
@@ -91,7 +92,7 @@ class Table(Output):
         if self.key:
             raise ValueError(f"{self.path} has a key: use upsert")
         if not self.holds(batch):
-            self.publish(rows.write.parquet, batch, CHANGES)
+            self.publish(rows.write.parquet, batch, APPENDED)
             self.schema = rows.schema
 
     def upsert(self, rows: DataFrame, batch: str | None = None, deleted: DataFrame | None = None) -> None:
@@ -109,7 +110,8 @@ class Table(Output):
         self.compact_if_due()
 
     def compact_if_due(self) -> None:
-        if len(self._live_paths()[CHANGES]) >= COMPACT_AFTER:
+        live = self._live_paths()
+        if len(live[APPENDED] + live[CHANGES]) >= COMPACT_AFTER:
             self.replace(self.read())
 
     def fold_in(self, added: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
@@ -122,24 +124,31 @@ class Table(Output):
             return
         with cached(added) as parts:
             if parts.count() and self.latest():
-                parts = parts.unionByName(self.read().join(parts, self.key, "semi").select(*parts.columns))
+                parts = parts.unionByName(self.read(only=parts).select(*parts.columns))
             self.upsert(combine(parts), batch)
 
-    def read(self) -> DataFrame:
-        """The current rows. A table that was never written is empty if its schema is known."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those whose keys are in ``only``, which are picked out before any shuffle.
+
+        A table that was never written is empty if its schema is known.
+        """
         live = self._live_paths()
-        if not live[FULL] and not live[CHANGES]:
+        if not any(live.values()):
             if self.schema is None:
                 raise FileNotFoundError(f"no complete table in {self.path}")
             return small_table(self.spark, [], self.schema)
         if self.schema is None:
-            newest = (live[CHANGES] + live[FULL])[0]
+            newest = (live[CHANGES] + live[APPENDED] + live[FULL])[0]
             self.schema = self.spark.read.parquet(newest).drop("_deleted", "_version").schema
-        if not self.key or not live[CHANGES]:
-            return self._scan(live[FULL] + live[CHANGES], self.schema)
+        if not live[CHANGES]:
+            return self._scan(live[FULL] + live[APPENDED], self.schema, only)
+        if not self.key:
+            raise ValueError(f"{self.path} has had upserts: open it with its key")
+        return self._with_changes(live, only)
 
+    def _with_changes(self, live: dict[str, list[str]], only: DataFrame | None) -> DataFrame:
         change_schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "integer")
-        changes = self._scan(live[CHANGES], change_schema)
+        changes = self._scan(live[CHANGES], change_schema, only)
         changed_keys = changes.select(*self.key)
         if len(live[CHANGES]) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
@@ -147,14 +156,15 @@ class Table(Output):
         current = changes.where(~F.col("_deleted")).select(*self.schema.names)
         if not live[FULL]:
             return current
-        return current.unionByName(self._scan(live[FULL], self.schema).join(changed_keys, self.key, "anti"))
+        return current.unionByName(self._scan(live[FULL], self.schema, only).join(changed_keys, self.key, "anti"))
 
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    def _scan(self, paths: list[str], schema: StructType, only: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return (rows if only is None else rows.join(only, self.key, "semi")).select(*schema.names)
 
     def _live_paths(self) -> dict[str, list[str]]:
-        """The newest full version and the changes made since."""
-        live = {FULL: [], CHANGES: []}
+        """By kind: the newest full version, and the versions written since."""
+        live = {FULL: [], APPENDED: [], CHANGES: []}
         for version in self._complete(self._versions()):
             live[version.kind].append(version.path)
             if version.kind == FULL:

@@ -1,7 +1,9 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from rebasket.sources import folders
 from rebasket.sources import workspace as storage
 from rebasket.sources.scratch import materialize, small_table
 from rebasket.sources.workspace import Workspace
@@ -46,6 +48,15 @@ def test_a_batch_counts_once_even_after_compaction(open_table, rows, monkeypatch
     assert content(open_table()) == {"a": 2, "b": 1}
 
 
+def test_appended_batches_count_once_and_survive_compaction(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(storage, "COMPACT_AFTER", 2)
+    log = Workspace(spark, tmp_path).table("log")
+    for key in "abac":
+        log.append(rows(**{key: 1}), batch=key)
+        log.compact_if_due()
+    assert content(log) == {"a": 1, "b": 1, "c": 1}
+
+
 def test_a_half_written_version_is_ignored(open_table, rows):
     open_table().replace(rows(a=1))
     open_table().upsert(rows(a=2), "crashed")
@@ -63,9 +74,35 @@ def test_misuse_is_refused(open_table, rows):
         open_table().replace(rows(a=1), "../elsewhere")
     with pytest.raises(ValueError, match="use upsert"):
         open_table().append(rows(a=1))
+    open_table().upsert(rows(a=1))
+    with pytest.raises(ValueError, match="open it with its key"):
+        storage.Table(open_table().spark, open_table().path).read()
 
 
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark, rows):
     files = materialize(rows(a=1)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(root.removeprefix("file:") in name for name in files)
+
+
+def test_a_small_batch_is_folded_in_without_shuffling_the_stored_rows(spark, open_table, rows, capsys):
+    open_table().upsert(rows(a=1, b=2))
+    open_table().upsert(rows(b=3))
+
+    def add_up(parts):
+        parts.explain()
+        return parts.groupBy("key").agg(F.sum("value").cast("int").alias("value"))
+
+    open_table().fold_in(rows(b=10, c=20), add_up, "third")
+    assert content(open_table()) == {"a": 1, "b": 13, "c": 20}
+    plan = capsys.readouterr().out
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_a_folders_stamp_changes_only_with_its_files(spark, rows, tmp_path):
+    path = f"{tmp_path}/table"
+    stamps = []
+    for mode in ("append", "append", "overwrite"):
+        rows(a=1).write.mode(mode).parquet(path)
+        stamps.append(folders.stamp(spark, [path]))
+    assert len(set(stamps)) == 3 and folders.stamp(spark, [path]) == stamps[-1]
