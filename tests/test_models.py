@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 from rebasket.features.extras import EXTRA_FEATURES, with_extra_features
 from rebasket.features.history import target_orders
 from rebasket.features.matrix import DESCRIPTIVE_FEATURES, MODEL_INPUTS
+from rebasket.functions.baskets import parse_basket
 from rebasket.models import jobs, linear, validation
 from rebasket.models.boosting import BoostingSettings, ReorderModel, fit_reorder_model
 from rebasket.plans.feature_build import FeatureBuild
 from rebasket.plans.model_run import ModelRun
+from rebasket.quality.jobs import feature_correlations, feature_drift
 from rebasket.session import run_together
+from rebasket.sources.csv_files import read_csv
+from rebasket.sources.schemas import BASKET_FILE
 from rebasket.sources.scratch import materialize
 from rebasket.sources.shop import open_shop
 from rebasket.sources.workspace import Workspace
 from rebasket.streaming.jobs import stream_basket_predictions
-from tests.comparing import assert_same_rows, stated
+from tests.comparing import assert_as_stated, assert_same_rows, stated
 
 QUICK = BoostingSettings(n_trees=2, max_depth=3)
 
@@ -175,6 +179,22 @@ def test_calibration_improves_the_loss_on_users_that_it_never_saw(build):
     assert ((calibrated.pred - calibrated.label) ** 2).mean() < ((raw.pred - raw.label) ** 2).mean()
 
 
+def test_the_calibrated_submission_holds_only_candidates(spark, sample_dir, out_dir, build):
+    baskets = jobs.calibrated_test_baskets(spark, sample_dir, out_dir)
+    written = read_csv(spark, build.workspace.output("calibrated_submission").latest().path, BASKET_FILE)
+    assert_same_rows(written, baskets.select(*written.columns))
+    assert baskets.count() == target_orders(build.shop.orders, "test").count()
+
+    chosen = baskets.select("order_id", F.explode(parse_basket(F.col("products"))).alias("product_id"))
+    assert chosen.count() == chosen.join(build.test_matrix, chosen.columns).count() > 0
+
+
+@pytest.mark.parametrize("job", [feature_drift, feature_correlations])
+def test_profiles_read_the_stored_matrices(spark, sample_dir, out_dir, job):
+    assert_as_stated(job(spark, sample_dir, out_dir), job.__name__, sample_dir)
+    assert len(list(out_dir.glob("train_matrix/*"))) == 1
+
+
 def test_logistic_weights_are_the_optimum(spark, sample_dir, out_dir):
     fitted = jobs.logistic_reorder_model(spark, sample_dir, out_dir).toPandas().set_index("feature")
     train = stated("model_input_vectors", sample_dir).query("eval_set == 1")
