@@ -1,7 +1,8 @@
 """Session settings that the jobs count on, and a way to overlap independent Spark actions."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,18 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = JOB_DEFAUL
             spark.conf.set(name, value)
 
 
+@contextmanager
+def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like ``apply_defaults``, but only for the length of a block."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    apply_defaults(spark, unset)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], parallelism: int = 6) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 

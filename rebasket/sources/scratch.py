@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rebasket.session import scoped_defaults
+
+# Nothing reads a query's shuffle files once its result is stored, so they need not wait for garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -42,6 +47,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of one computation, removed when its ``with`` block ends.
+
+    Whatever must outlast the block has to be stored with ``materialize`` before then.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+
+    def __enter__(self) -> "Scratch":
+        self._folder = scratch_folder(self._spark)
+        return self
+
+    def __exit__(self, *_) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, as ``materialize`` does, and free the shuffle files that it took."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        with scoped_defaults(self._spark, _FREE_SHUFFLES):
+            rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""
