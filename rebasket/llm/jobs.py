@@ -1,20 +1,63 @@
 """Each operator applied to a whole table of the corpus, with digests in place of bulky results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebasket.llm import byte_bpe
 from rebasket.llm.exact_dedup import exact_groups
 from rebasket.llm.jaccard_join import near_duplicates
+from rebasket.llm.language_id import fit_language_identifier
+from rebasket.llm.line_dedup import dedup_lines
+from rebasket.llm.packing import cut_pieces, pack_pieces
+from rebasket.llm.pretokens import vocabulary_file
+from rebasket.llm.secret_scan import fit_secret_scanner
 from rebasket.llm.substring_dedup import remove_repeats
 from rebasket.llm.tables import read_table
 from rebasket.llm.top_k import quantize, top_matches
+from rebasket.llm.toxicity import fit_toxicity_model
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the checksum of a row's id puts it into ``fold``. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely it is to be toxic. A fifth of the documents is held out of all learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = fit_toxicity_model(docs.where(~held_out), read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a tokenised document, its place in a training sequence of 1,024 tokens."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json", tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost when every repeated run of 35 words is removed, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"), min_words=35)
-    digest = F.sha2("text", 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its likeliest language and whether to reject it. A third is held out of all learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    judged = fit_language_identifier(docs.where(~held_out)).identify(docs)
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the lines that nearly repeat an earlier line of the corpus, and a digest of the rest."""
+    return dedup_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("long").alias("n_removed"),
+        F.col("dropped").alias("removed_lines"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +75,31 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest inner product, in steps of 1/1024."""
     vectors = read_table(spark, data_dir, "embeddings").withColumn("vector", quantize(F.col("embedding"), 1024))
     return top_matches(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its number of byte-level tokens, a digest of their ids and one of the text they decode to."""
+    ranks = byte_bpe.read_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    ids = F.col("token_ids")
+    return byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.as_uint32(ids, ranks), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it holds credentials, and a digest of the text with those masked."""
+    docs = read_table(spark, data_dir, "documents")
+    return (
+        fit_secret_scanner(docs)
+        .scan(docs)
+        .select(
+            "doc_id",
+            "n_candidates",
+            F.size("secrets").alias("n_secrets"),
+            "secrets",
+            F.sha2("redacted", 256).alias("redacted_sha256"),
+        )
+    )

@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rebasket.functions.counts import total
 from rebasket.llm import text_arrays as arrays
 from rebasket.sources.scratch import Scratch
 
@@ -144,7 +145,7 @@ def repeat_ends(passages: DataFrame, depth: int, group_leaves: int, wave_bytes:
     spark = passages.sparkSession
     n_suffixes = F.col("n_words") - depth + 1
     leaf_bytes = F.octet_length("text") / F.col("n_words") * (depth + 2)
-    n_leaves, n_bytes = (total or 0 for total in passages.agg(F.sum(n_suffixes), F.sum(n_suffixes * leaf_bytes)).first())
+    n_leaves, n_bytes = passages.agg(total(n_suffixes), total(n_suffixes * leaf_bytes)).first()
     n_waves = int(n_bytes // wave_bytes) + 1
     per_wave = max(n_leaves // (n_waves * group_leaves) + 1, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     n_groups = n_waves * per_wave
