@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rebasket.features.history import order_baskets
 from rebasket.functions.baskets import product_set
 from rebasket.operators.cooccurrence import count_pairs
 from rebasket.operators.itemsets import frequent_itemsets
@@ -42,22 +43,14 @@ def _number_products(lines: DataFrame, min_baskets: int) -> _NumberedBaskets:
 
 def co_purchases(lines: DataFrame, min_baskets: int = MIN_SHARED_BASKETS) -> DataFrame:
     """Each pair ``product_a < product_b`` in enough baskets, with its counts, both confidences and lift."""
-    sets, items = _number_products(lines, min_baskets)
-    pairs = count_pairs(sets, items, min_baskets)
-    for role in ("item", "partner"):
-        described = items.select(F.col("item").alias(role), F.struct("product_id", "n").alias(f"{role}_product"))
-        pairs = pairs.join(described, role)
-    a, b = F.least("item_product", "partner_product"), F.greatest("item_product", "partner_product")
-    n_both = F.col("n")
-    return pairs.select(
-        a["product_id"].alias("product_a"),
-        b["product_id"].alias("product_b"),
-        n_both.alias("n_both"),
-        a["n"].alias("n_a"),
-        b["n"].alias("n_b"),
-        (n_both / a["n"]).alias("confidence_ab"),
-        (n_both / b["n"]).alias("confidence_ba"),
-        (n_both / a["n"] * sets.count() / b["n"]).alias("lift"),
+    sets = materialize(order_baskets(lines).toDF("set_id", "items"))
+    counts = sets.select(F.explode("items").alias("product_id")).groupBy("product_id").count()
+    pairs = count_pairs(sets, min_baskets).selectExpr("partner AS product_a", "item AS product_b", "n AS n_both")
+    for side in "ab":
+        pairs = attach(pairs, counts.toDF(f"product_{side}", f"n_{side}"), [f"product_{side}"])
+    n_both, n_a, n_b = F.col("n_both"), F.col("n_a"), F.col("n_b")
+    return pairs.withColumns(
+        {"confidence_ab": n_both / n_a, "confidence_ba": n_both / n_b, "lift": n_both / n_a * sets.count() / n_b}
     )
 
 

@@ -36,7 +36,7 @@ def basket_completion_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users who have bought largely the same products, as neighbours for recommendations.
 
-    Values are exact. A pair right at the threshold is missed once in a hundred times, equal users never.
+    Values are exact. A pair right at the threshold is missed about once in sixty times, equal users never.
     """
     shop = open_shop(spark, data_dir)
     bought = user_history(shop.prior_lines, shop.orders).groupBy(F.col("user_id").alias("id")).agg(

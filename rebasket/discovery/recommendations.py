@@ -1,75 +1,80 @@
-"""Suggesting products that a user has never bought: an item-to-item model on top of popularity.
+"""Suggesting products that a user has never bought: a low-rank model of taste on top of popularity.
 
-A product's score for a user is the share of all users who have bought it, plus the pull of the user's own
-products towards it, damped by the square root of their number.
+A user's taste is the direction of the summed embeddings of everything they have bought. A product's score is the
+logarithm of the share of all users who have bought it, plus its closeness to that taste. Every product is scored
+for every user, in tiles of bounded size that each pass on only a short list per user.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rebasket.discovery.associations import co_purchases
-from rebasket.features.pair import PAIR
+from rebasket.discovery.embeddings import DIMENSIONS, embed_products
 from rebasket.functions.baskets import product_set
 from rebasket.operators.joins import broadcast_if_small
 from rebasket.operators.ranking import top_per_group
-from rebasket.operators.running import number_rows
-from rebasket.sources.scratch import materialize
+from rebasket.sources.scratch import Scratch, materialize
 
 LIST_LENGTH = 10
 
-# One product pulls another if it raises the other's chance of being in the basket by at least this much.
-MIN_PULL = 0.02
+# How much taste counts against popularity. Chosen on the users' last prior baskets (``rewind``).
+TASTE_WEIGHT = 0.5
+
+USERS_PER_TILE = 50_000
+PRODUCTS_PER_TILE = 50_000
+_SCORES_AT_ONCE = 2_000_000
+
+
+def _best_of_tile(users: pd.DataFrame, products: pd.DataFrame, length: int, taste_weight: float) -> pd.DataFrame:
+    if users.empty or products.empty:
+        return pd.DataFrame()
+    ids, popularity = pd.Index(products.product_id), np.log(products.share.to_numpy())
+    embeddings, tastes = np.stack(products.embedding).T, np.stack(users.taste)
+    tastes *= taste_weight / np.maximum(np.linalg.norm(tastes, axis=1, keepdims=True), 1e-12)
+    lists, step, n_kept = [], max(_SCORES_AT_ONCE // len(ids), 1), min(length, len(ids))
+    for start in range(0, len(users), step):
+        block, scores = users[start : start + step], tastes[start : start + step] @ embeddings + popularity
+        buyer = np.repeat(np.arange(len(block)), block.bought.map(len))
+        bought = ids.get_indexer(np.concatenate(block.bought.to_numpy()))
+        scores[buyer[bought >= 0], bought[bought >= 0]] = -np.inf
+        cut = np.partition(scores, -n_kept, axis=1)[:, -n_kept, None]
+        user, product = np.nonzero((scores >= cut) & np.isfinite(scores))
+        found = {"user_id": block.user_id.to_numpy()[user], "product_id": ids[product], "score": scores[user, product]}
+        lists.append(pd.DataFrame(found))
+    return pd.concat(lists)
+
+
+def _deal(rows: DataFrame, key: str, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+    """Give each row one of ``n_own`` shares by its key, and a copy for each of the other side's shares."""
+    rows = rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(n_own)).cast("int"))
+    return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).groupBy("across", "down")
+
+
+def recommend_unbought(history: DataFrame, length: int = LIST_LENGTH, taste_weight: float = TASTE_WEIGHT) -> DataFrame:
+    """Each user's best-scoring products among those that others in ``history`` bought and they did not."""
+
+    def best_of_tile(users: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
+        return _best_of_tile(users, products, length, taste_weight)
 
-# A pull is shrunk as if its product had been in this many more baskets without a sign of it.
-SHRINKAGE_BASKETS = 100
+    spark = history.sparkSession
+    with Scratch(spark) as scratch:
+        users = scratch.store(history.groupBy("user_id").agg(product_set().alias("bought")))
+        purchases, n_users = users.select("user_id", F.explode("bought").alias("product_id")), users.count()
+        shares = purchases.groupBy("product_id").agg((F.count("*") / n_users).alias("share"))
+        products = scratch.store(embed_products(history).join(shares, "product_id").drop("n_baskets"))
 
+        axes = products.selectExpr("product_id", *(f"embedding[{axis}] AS _{axis}" for axis in range(DIMENSIONS)))
+        taste = F.array(*map(F.sum, axes.columns[1:])).alias("taste")
+        tastes = purchases.join(broadcast_if_small(axes), "product_id").groupBy("user_id").agg(taste)
 
-def product_pulls(lines: DataFrame) -> DataFrame:
-    """The ``pull`` of each ``source`` product: how much more often than by chance its baskets hold a product."""
-    beyond_chance = F.col("n_both") * (1 - 1 / F.col("lift"))
-    directions = (
-        F.struct(
-            F.col(f"product_{source}").alias("source"),
-            F.col(f"product_{target}").alias("product_id"),
-            (beyond_chance / (F.col(f"n_{source}") + SHRINKAGE_BASKETS)).alias("pull"),
+        n_across = max(math.ceil(n_users / USERS_PER_TILE), spark.sparkContext.defaultParallelism)
+        n_down = products.count() // PRODUCTS_PER_TILE + 1
+        tiles = _deal(users.join(tastes, "user_id"), "user_id", "across", n_across, "down", n_down).cogroup(
+            _deal(products, "product_id", "down", n_down, "across", n_across)
         )
-        for source, target in ("ab", "ba")
-    )
-    return co_purchases(lines).select(F.inline(F.array(*directions))).where(F.col("pull") >= MIN_PULL)
-
-
-def _popularity(users: DataFrame) -> DataFrame:
-    """Each product's ``share`` of the users, and its ``rank`` by that share, from 0."""
-    buyers = users.select(F.explode("bought").alias("product_id")).groupBy("product_id").count()
-    shares = buyers.withColumns({"share": F.col("count") / users.count(), "rarity": -F.col("count")})
-    return number_rows(shares, ["rarity", "product_id"], "rank").select("product_id", "share", "rank")
-
-
-def recommend_unbought(history: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """Each user's best-scoring products among those that others in ``history`` bought and they did not.
-
-    A product without any pull can only win by popularity, and a user with n products has bought at most n of
-    the most popular. So scoring the pulled products and the ``n + length`` most popular is exact.
-    """
-    history = materialize(history.select("order_id", *PAIR))
-    users = materialize(history.groupBy("user_id").agg(product_set().alias("bought")))
-    popularity = broadcast_if_small(materialize(_popularity(users)))
-    pulls = broadcast_if_small(materialize(product_pulls(history)))
-
-    # Users are spread while they are still one row each; their many scored products are then summed in place.
-    n_partitions = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    users = users.withColumn("n_bought", F.size("bought")).repartition(n_partitions, "user_id")
-    owned = users.withColumn("source", F.explode("bought"))
-    ranks = users.withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("n_bought") + length - 1)))
-    key = ["user_id", "n_bought", "product_id"]
-    # A product that the user has is marked by a null pull.
-    evidence = (
-        owned.join(pulls, "source").select(*key, "pull")
-        .union(ranks.join(popularity, "rank").select(*key, F.lit(0.0)))
-        .union(owned.withColumnRenamed("source", "product_id").select(*key, F.lit(None)))
-    )
-    summed = evidence.groupBy(*key).agg(F.sum("pull").alias("pull"), F.every(F.col("pull").isNotNull()).alias("is_new"))
-    score = F.col("share") + F.col("pull") / F.sqrt("n_bought")
-    scored = summed.where("is_new").join(popularity, "product_id").withColumn("score", score)
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), F.asc("product_id")], length)
-    return best.select("user_id", "place", "product_id", "score")
+        found = tiles.applyInPandas(best_of_tile, "user_id bigint, product_id bigint, score double")
+        best = top_per_group(found, ["user_id"], [F.desc("score"), F.asc("product_id")], length)
+        return materialize(best.select("user_id", "place", "product_id", "score"))

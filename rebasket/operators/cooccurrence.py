@@ -1,94 +1,33 @@
-"""Exact counts of the item pairs that share a set, without a row for each pair of each set.
+"""Exact counts of the item pairs that share a set."""
 
-Items are numbered from 0 by falling popularity, and a pair belongs to its rarer item, so the most popular items
-own the least work. The owners are dealt into shards. Spark sends a set once to each shard that owns one of its
-items, and the shard's task adds the set to a table of counters. Only distinct pairs ever leave a task.
-
-Sets travel in parcels, one per input batch and task: 32-bit items back to back, each set led by a marker.
-"""
-
-import math
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The counters that one task holds, and the items that it gathers at a time.
-COUNTERS_PER_TASK = 2**24
-ITEMS_PER_STEP = 2**22
-
-# A shard with more sets than this is split among several tasks, whose counts Spark adds up.
-SETS_PER_TASK = 2_000_000
-
-_MARKER = -1
+# One task pairs this many items of a set with the items before them. Most sets are a single block.
+BLOCK_ITEMS = 128
 
 
-def _prefixes(stream: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Cut out of the stream what lies between each of ``ends`` and the marker before it, both included.
+def set_blocks(sets: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """A row per block of each set: the ``items`` up to the block's end, and how many are ``before`` the block.
 
-    Yields in steps of bounded size: the indices into ``ends``, the pieces' lengths, and the joined pieces.
+    First blocks stay where they are. Later ones, whose pairs grow with the square of a set, are dealt out evenly.
     """
-    starts = np.maximum.accumulate(np.where(stream == _MARKER, np.arange(len(stream)), 0))[ends]
-    lengths = ends - starts + 1
-    step_numbers = np.cumsum(lengths) // ITEMS_PER_STEP
-    for step in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(step_numbers)) + 1):
-        shifts = np.repeat(ends[step] + 1 - np.cumsum(lengths[step]), lengths[step])
-        yield step, lengths[step], stream[shifts + np.arange(len(shifts))]
+    first = sets.select(F.slice("items", 1, block_items).alias("items"), F.lit(0).alias("before"))
+    starts = F.sequence(F.lit(block_items), F.size("items") - 1, F.lit(block_items))
+    later = sets.where(F.size("items") > block_items).select("set_id", "items", F.explode(starts).alias("before"))
+    later = later.withColumn("items", F.slice("items", 1, F.col("before") + block_items))
+    # With a stated number, adaptive execution does not merge these partitions, which are small only until exploded.
+    n_partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return first.unionByName(later.repartition(n_partitions, "set_id", "before").drop("set_id"))
 
 
-def _pack_parcels(batches: Iterator[pa.RecordBatch], n_salts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Address each set to one task of every shard that needs it, cut off after that shard's last item."""
-    n_shards = len(n_salts)
-    for batch in batches:
-        sizes = batch["items"].value_lengths().to_numpy()
-        stream = np.insert(batch["items"].flatten().to_numpy(), np.cumsum(sizes) - sizes, _MARKER)
-        set_of, shard_of = np.cumsum(stream == _MARKER) - 1, stream % n_shards
-        owners = np.flatnonzero((stream != _MARKER) & (np.roll(stream, 1) != _MARKER))[::-1]
-        ends = owners[np.unique(set_of[owners] * n_shards + shard_of[owners], return_index=True)[1]]
-        tasks = shard_of[ends] + n_shards * (batch["set_hash"].to_numpy()[set_of[ends]] % n_salts[shard_of[ends]])
-        by_task = np.argsort(tasks)
-        for step, lengths, pieces in _prefixes(stream, ends[by_task]):
-            addressed, first = np.unique(tasks[by_task[step]], return_index=True)
-            parcels = [parcel.tobytes() for parcel in np.split(pieces, (np.cumsum(lengths) - lengths)[first])[1:]]
-            yield pa.record_batch({"task": addressed, "parcel": pa.array(parcels, pa.binary())})
+def count_pairs(sets: DataFrame, min_count: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """One row per ``item`` and lower ``partner`` that share ``n`` sets, at least ``min_count``.
 
-
-def count_pairs(
-    sets: DataFrame, item_counts: DataFrame, min_count: int, sets_per_task: int = SETS_PER_TASK
-) -> DataFrame:
-    """One row per ``item`` and lower-numbered ``partner`` that share ``n`` sets, at least ``min_count``.
-
-    ``sets`` has a ``set_id`` and its distinct ``items``, ascending. ``item_counts`` is a stored table of
-    every ``item``, numbered without gaps, and the ``n`` sets that have it.
+    ``sets`` is a stored table of a ``set_id`` and its distinct ``items``, ascending. Pairs are made and counted
+    within one generated loop, so a popular pair crosses the network once per task.
     """
-    n_items, n_entries = item_counts.agg(F.count("*"), F.sum("n")).first()
-    wanted_shards = max(
-        n_items**2 / COUNTERS_PER_TASK,
-        (n_entries or 0) / sets_per_task,
-        sets.sparkSession.sparkContext.defaultParallelism,
-    )
-    n_shards = max(1, min(math.ceil(wanted_shards), n_items))
-    loads = dict(item_counts.groupBy(F.col("item") % n_shards).sum("n").collect())
-    n_salts = np.array([math.ceil(loads.get(shard, 1) / sets_per_task) for shard in range(n_shards)])
-
-    def count_parcels(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = key[0].as_py() % n_shards
-        counters = np.zeros(math.ceil(n_items / n_shards) * n_items, dtype=np.int32)
-        for batch in batches:
-            stream = np.frombuffer(b"".join(batch["parcel"].to_pylist()), dtype=np.int32)
-            owners = np.flatnonzero((stream != _MARKER) & (stream % n_shards == shard))
-            for step, lengths, partners in _prefixes(stream, owners - 1):
-                cells = np.repeat(stream[owners[step]] // n_shards * n_items, lengths) + partners
-                np.add.at(counters, cells[partners != _MARKER], np.int32(1))
-        # Only a task that saw all of the shard's sets can tell that a pair is too rare.
-        cells = np.flatnonzero(counters >= (min_count if n_salts[shard] == 1 else 1)).astype(np.int32)
-        rows, partners = np.divmod(cells, n_items)
-        yield pa.record_batch({"item": rows * n_shards + shard, "partner": partners, "n": counters[cells]})
-
-    hashed = sets.select(F.xxhash64("set_id").alias("set_hash"), "items")
-    parcels = hashed.mapInArrow(partial(_pack_parcels, n_salts=n_salts), "task bigint, parcel binary")
-    counts = parcels.groupBy("task").applyInArrow(count_parcels, "item int, partner int, n int")
-    return counts.groupBy("item", "partner").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    block = F.posexplode(F.slice("items", F.col("before") + 1, block_items)).alias("place", "item")
+    partners = F.explode(F.slice("items", 1, F.col("before") + F.col("place"))).alias("partner")
+    pairs = set_blocks(sets, block_items).select("items", "before", block).select("item", partners)
+    return pairs.groupBy("item", "partner").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)

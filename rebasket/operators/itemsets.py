@@ -31,10 +31,10 @@ def _extend(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
 def frequent_itemsets(sets: DataFrame, item_counts: DataFrame, min_count: int) -> DataFrame:
     """Every set of ``items`` that ``n`` of the sets contain, at least ``min_count``.
 
-    Takes the inputs of ``count_pairs``, and reads ``sets`` twice.
+    ``sets`` is as for ``count_pairs``, and ``item_counts`` has each ``item`` with the ``n`` sets that hold it.
     """
     found = [item_counts.where(F.col("n") >= min_count).select(F.array("item").alias("items"), "n")]
-    pairs = count_pairs(sets, item_counts, min_count)
+    pairs = count_pairs(sets, min_count)
     frequent = materialize(pairs.select(F.array("item").alias("stem"), F.col("partner").alias("item"), "n"))
     occurrences = sets.withColumn("item", F.explode("items")).select(
         F.array("item").alias("stem"), F.col("items").alias("rest"), F.lit(1).alias("n")

@@ -9,11 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.sources.scratch import materialize, small_table
-
-# Keys beyond the heaviest thousand hold under a thousandth of the rows each, and join unsalted.
-MAX_SALTED_KEYS = 1000
-MAX_SALTS = 1024
+from rebasket.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 
@@ -57,25 +53,33 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored
 
 
+def salt_counts(rows: DataFrame, key: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """Every key with more than ``rows_per_salt`` rows, and the number of shares, ``_salts``, that it needs."""
+    heavy = rows.groupBy(*key).count().where(F.col("count") > rows_per_salt)
+    return heavy.select(*key, F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
+
+
 def spread_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], spread_by: str, rows_per_salt: int = 4
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    spread_by: str,
+    rows_per_salt: int = 4,
+    left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join for keys that repeat on both sides.
 
     Such a key's input can be small while its output is huge, which Spark's skew handling cannot see. The
     left rows of a heavy key are therefore dealt out by ``spread_by``, and its right rows go to every share.
+    Keys are counted in ``left_keys`` if that is given, which has the left rows' keys and is cheaper to read.
     """
     key = list(key)
-    counts = left.groupBy(*key).count().where(F.col("count") > rows_per_salt)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).alias("_salts")
-    heaviest = counts.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).select(*key, salts)
-    found = heaviest.collect()
+    heavy = salt_counts(left if left_keys is None else left_keys, key, rows_per_salt)
     # Either way both sides are shuffled: a broadcast would leave the fan-out to the other side's few tasks.
-    if not found:
+    if heavy.isEmpty():
         return left.hint("merge").join(right, key)
 
-    heavy = F.broadcast(small_table(left.sparkSession, found, heaviest.schema))
-    n_salts = F.coalesce("_salts", F.lit(1))
+    heavy, n_salts = materialize(heavy), F.coalesce("_salts", F.lit(1))
     dealt = left.join(heavy, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts))
     copied = right.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.drop("_salts").hint("merge").join(copied.drop("_salts"), [*key, "_salt"]).drop("_salt")

@@ -1,35 +1,41 @@
 """A self-join of sets on Jaccard similarity.
 
 1. Equal sets are collapsed into one, so copies are compared once and never missed.
-2. MinHash bands put similar sets into shared buckets. Bands lengthen with the number of sets, which keeps
-   chance meetings about proportional to that number.
-3. Only small buckets are paired up. The sets of crowded buckets, which popular elements cause, meet instead on
-   their rarest elements: an exact filter that loses no pair (Chaudhuri, Ganti and Kaushik, 2006).
+2. MinHash bands put similar sets into shared buckets. The bands have a fixed shape and are worked off a few at a
+   time, so neither the rows shuffled per set nor the chance of a miss depends on how many sets there are.
+3. A crowded bucket, which popular elements cause, is banded again on further hashes if that leaves fewer pairs.
 4. Every candidate is verified on the full sets, so reported values are exact.
 """
 
-import math
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.operators.joins import attach_summary, spread_join
-from rebasket.sources.scratch import materialize
+from rebasket.operators.joins import spread_join
+from rebasket.sources.scratch import Scratch, materialize
 
-# The chance of missing a pair that is exactly at the threshold. More similar pairs are missed far less often.
-MISS_CHANCE = 0.01
 
-LARGEST_PAIRED_BUCKET = 64
+class Bands(NamedTuple):
+    """Two sets meet if all ``n_hashes`` MinHashes agree in any of ``n_bands`` bands."""
+
+    n_bands: int
+    n_hashes: int
+
+    def miss_chance(self, similarity: float) -> float:
+        return (1 - similarity**self.n_hashes) ** self.n_bands
 
 
-def band_shape(n_sets: int, threshold: float) -> tuple[int, int]:
-    """The number of bands and the hashes per band: one hash for every tenfold of sets."""
-    per_band = max(3, round(math.log10(n_sets + 1)))
-    if threshold >= 1:
-        return 1, per_band
-    return math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**per_band))), per_band
+# These miss 1.6% of the pairs with a similarity of 0.5, and 0.01% of those with 0.6. Banding a crowded bucket again
+# loses 4% and 0.3% of the pairs that meet nowhere else.
+BANDS = Bands(64, 4)
+FINER_BANDS = Bands(24, 3)
+
+BANDS_PER_PASS = 32
+LARGEST_PAIRED_BUCKET = 64
 
 
 def _band_buckets(multipliers: np.ndarray, hashed_sets: pa.Array) -> pa.Array:
@@ -45,44 +51,50 @@ def _band_buckets(multipliers: np.ndarray, hashed_sets: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, buckets.T.reshape(-1).view(np.int64))
 
 
-def _shared_buckets(sets: DataFrame, threshold: float, seed: int) -> DataFrame:
-    """One row per set and bucket that it shares with another, with the bucket's ``n_sets``."""
-    shape = band_shape(sets.count(), threshold)
-    multipliers = np.random.default_rng(seed).integers(2**64, size=shape, dtype=np.uint64) | np.uint64(1)
+def _buckets(bands: Bands, seed: tuple[int, ...]) -> Column:
+    multipliers = np.random.default_rng(seed).integers(2**64, size=bands, dtype=np.uint64) | np.uint64(1)
     band_buckets = F.arrow_udf(lambda hashed: _band_buckets(multipliers, hashed), "array<bigint>")
-    buckets = band_buckets(F.transform("elements", lambda element: F.xxhash64(element)))
-    placed = materialize(sets.select("set_id", "size", buckets.alias("buckets"))).select(
-        "set_id", "size", F.explode("buckets").alias("meeting_point")
-    )
-    sizes = placed.groupBy("meeting_point").agg(F.count("*").alias("n_sets"))
-    return materialize(placed.join(materialize(sizes.where(F.col("n_sets") > 1)), "meeting_point"))
+    return band_buckets(F.transform("elements", lambda element: F.xxhash64(element))).alias("buckets")
 
 
-def _rarest_elements(sets: DataFrame, threshold: float) -> DataFrame:
-    """Enough of each set's rarest elements that two sets at the threshold must have one in common."""
-    entries = sets.select("set_id", "size", F.explode("elements").alias("element"))
-    ranked = attach_summary(entries, entries.groupBy("element").count(), ["element"]).groupBy("set_id", "size").agg(
-        F.sort_array(F.collect_list(F.struct("count", "element"))).alias("by_rarity")
-    )
-    n_needed = (F.floor(F.col("size") * (1 - threshold) + 1e-9) + 1).cast("int")
-    return ranked.select("set_id", "size", F.explode(F.slice("by_rarity.element", 1, n_needed)).alias("meeting_point"))
+def _band_again(crowded: DataFrame, sets: DataFrame, buckets: Column, scratch: Scratch) -> DataFrame:
+    """Replace each crowded bucket by finer ones, unless its sets are so alike that those would hold more pairs."""
+    finer = scratch.store(sets.join(crowded, "set_id", "semi").select("set_id", buckets))
+    split = crowded.join(finer, "set_id").withColumn("part", F.explode("buckets")).drop("buckets")
+    parts = split.groupBy("meeting_point", "n_sets", "part").count()
+    work = parts.groupBy("meeting_point").agg(F.sum(F.pow(F.col("count") / F.col("n_sets"), 2)).alias("share"))
+    helped = scratch.store(work.where("share < 1").select("meeting_point"))
+    split = split.join(helped, "meeting_point", "semi").withColumn("meeting_point", F.xxhash64("meeting_point", "part"))
+    return split.drop("part").unionByName(crowded.join(helped, "meeting_point", "anti"))
 
 
 def _side(rows: DataFrame, suffix: str, *names: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
 
-def _similar_distinct_sets(sets: DataFrame, threshold: float, largest_bucket: int, seed: int) -> DataFrame:
-    shared = _shared_buckets(sets, threshold, seed)
-    is_crowded = F.col("n_sets") > largest_bucket
-    points, crowded = shared.where(~is_crowded).drop("n_sets"), shared.where(is_crowded)
-    if not crowded.isEmpty():
-        points = materialize(points.unionByName(_rarest_elements(sets.join(crowded, "set_id", "semi"), threshold)))
-
-    left, right = (_side(points, suffix, "set_id", "size") for suffix in "ab")
+def _meetings(sets: DataFrame, bands: Bands, largest_bucket: int, seed: tuple[int, int], scratch: Scratch) -> DataFrame:
+    """The ids and sizes of each two sets, once for every bucket that they share."""
+    placed = scratch.store(sets.select("set_id", "size", _buckets(bands, (*seed, 1))))
+    placed = placed.select("set_id", "size", F.explode("buckets").alias("meeting_point"))
+    sizes = scratch.store(placed.groupBy("meeting_point").agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
+    points, is_crowded = scratch.store(placed.join(sizes, "meeting_point")), F.col("n_sets") > largest_bucket
+    if not sizes.where(is_crowded).isEmpty():
+        finer = _band_again(points.where(is_crowded), sets, _buckets(FINER_BANDS, (*seed, 2)), scratch)
+        points = scratch.store(points.where(~is_crowded).unionByName(finer))
+    left, right = (_side(points.drop("n_sets"), suffix, "set_id", "size") for suffix in "ab")
     met = spread_join(left, right, ["meeting_point"], spread_by="set_id_a", rows_per_salt=LARGEST_PAIRED_BUCKET)
-    sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    pairs = met.where((F.col("set_id_a") < F.col("set_id_b")) & sizes_allow).select("set_id_a", "set_id_b").distinct()
+    return met.where(F.col("set_id_a") < F.col("set_id_b"))
+
+
+def _similar_distinct(sets: DataFrame, threshold: float, bands: Bands, largest_bucket: int, seed: int) -> DataFrame:
+    passes = []
+    for done in range(0, bands.n_bands, BANDS_PER_PASS):
+        some = bands._replace(n_bands=min(BANDS_PER_PASS, bands.n_bands - done))
+        with Scratch(sets.sparkSession) as scratch:
+            met = _meetings(sets, some, largest_bucket, (seed, done), scratch)
+            sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+            passes.append(materialize(met.where(sizes_allow).select("set_id_a", "set_id_b").distinct()))
+    pairs = reduce(DataFrame.unionByName, passes).distinct()
 
     for suffix in "ab":
         pairs = pairs.join(_side(sets, suffix, *sets.columns), f"set_id_{suffix}")
@@ -93,11 +105,16 @@ def _similar_distinct_sets(sets: DataFrame, threshold: float, largest_bucket: in
 
 
 def similar_sets(
-    owners: DataFrame, threshold: float, largest_bucket: int = LARGEST_PAIRED_BUCKET, seed: int = 7
+    owners: DataFrame,
+    threshold: float,
+    largest_bucket: int = LARGEST_PAIRED_BUCKET,
+    bands: Bands = BANDS,
+    seed: int = 7,
 ) -> DataFrame:
     """The pairs ``id_a < id_b`` with a ``jaccard`` of at least the threshold, with their sizes and overlap.
 
-    ``owners`` has a unique ``id`` and its ``elements``: distinct whole numbers, ascending, at least one.
+    ``owners`` has a unique ``id`` and its ``elements``: distinct whole numbers, ascending, at least one. The
+    default ``bands`` suit a threshold of 0.5; for another, pick them by ``Bands.miss_chance``.
     """
     owners = materialize(owners)
     sets = materialize(owners.groupBy("elements").agg(F.min("id").alias("set_id"), F.size("elements").alias("size")))
@@ -109,7 +126,7 @@ def similar_sets(
         F.col("size").alias("n_common"),
         F.lit(1.0).alias("jaccard"),
     )
-    set_pairs = _similar_distinct_sets(sets, threshold, largest_bucket, seed).unionByName(equal)
+    set_pairs = _similar_distinct(sets, threshold, bands, largest_bucket, seed).unionByName(equal)
 
     first, second = (_side(members.drop("size"), suffix, "id", "set_id") for suffix in "ab")
     halves = materialize(spread_join(first, set_pairs, ["set_id_a"], spread_by="id_a"))

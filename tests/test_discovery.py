@@ -4,13 +4,14 @@ import random
 import numpy as np
 import pytest
 
-from rebasket.discovery import jobs
+from rebasket.discovery import jobs, recommendations
 from rebasket.discovery.clusters import assign_clusters
 from rebasket.discovery.embeddings import embed_products
 from rebasket.sources.scratch import small_table
 from rebasket.sources.workspace import Workspace
 from rebasket.sql import load_sql
-from tests.comparing import run_sql, stated
+from tests.comparing import assert_same_rows, run_sql, stated
+from tests.shops import write_shop
 
 SHOPS = ["larger_dir", "awkward_dir", "empty_dir"]
 
@@ -47,6 +48,12 @@ def test_recommendations_are_unbought_ranked_and_no_worse_than_popularity(spark,
         assert n_personal > 0.9 * lists.user_id.nunique()
 
 
+def test_recommendations_do_not_depend_on_the_tiles(spark, awkward_dir, monkeypatch):
+    whole = jobs.new_product_recommendations(spark, awkward_dir).drop("score")
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_TILE", 7)
+    assert_same_rows(jobs.new_product_recommendations(spark, awkward_dir).drop("score"), whole)
+
+
 def test_clusters_gather_users_around_their_means(spark, larger_dir, tmp_path):
     lines = run_sql(f"FROM ({load_sql('department_buyers')}) SEMI JOIN departments USING (department_id)", larger_dir)
     counts = lines.to_pandas().pivot(index="user_id", columns="department_id", values="n_lines").fillna(0)
@@ -97,3 +104,16 @@ def test_embeddings_of_fewer_products_than_dimensions(spark, request, shop, n_pr
 def test_substitutes_come_from_the_same_aisle(spark, tiny_dir):
     offered = jobs.product_substitutes(spark, tiny_dir).select("product_id", "substitute_id").collect()
     assert sorted(offered) == list(itertools.permutations([2, 3, 4], 2))
+
+
+def test_a_product_that_is_bought_in_place_of_another_is_its_first_substitute(spark, tmp_path):
+    pick = random.Random(7)
+    # Forty dishes of five ingredients. Each also takes either of two products from one long aisle, never both.
+    dishes = pick.choices(range(40), k=6000)
+    baskets = [[2 * dish + pick.randrange(2), *range(100 + 5 * dish, 105 + 5 * dish)] for dish in dishes]
+    tables = {
+        "prior_lines": [(order, product, 1, 0) for order, basket in enumerate(baskets) for product in basket],
+        "products": [(product, "made up", 1, 1) for product in range(80)],
+    }
+    offered = jobs.product_substitutes(spark, write_shop(tmp_path, tables)).where("place = 1")
+    assert dict(offered.select("product_id", "substitute_id").collect()) == {n: n ^ 1 for n in range(80)}

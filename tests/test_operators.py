@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -16,10 +17,10 @@ from rebasket.operators import cooccurrence
 from rebasket.operators.correlation import pairwise_correlations
 from rebasket.operators.distributions import exact_median
 from rebasket.operators.itemsets import frequent_itemsets
-from rebasket.operators.joins import DuplicateKeyError, attach, require_unique, spread_join
+from rebasket.operators.joins import DuplicateKeyError, attach, require_unique, salt_counts, spread_join
 from rebasket.operators.nearest import nearest_in_group
 from rebasket.operators.running import SLICE, accumulate, number_rows, slice_groups
-from rebasket.operators.set_similarity import similar_sets
+from rebasket.operators.set_similarity import Bands, similar_sets
 from rebasket.sources.scratch import small_table
 from tests.comparing import assert_same_rows
 
@@ -67,6 +68,13 @@ def test_a_spread_join_equals_a_join_and_divides_the_hot_key(skewed, small_tasks
     assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.34
 
 
+def test_every_heavy_key_is_split_however_many_and_however_heavy(spark):
+    left = spark.range(20_000).select("id", F.least(F.col("id") / 8, F.lit(1500)).cast("int").alias("key"))
+    assert Counter(salts for _, salts in salt_counts(left, ["key"], 4).collect()) == {2: 1500, 2000: 1}
+    joined = spread_join(left, left.select("key").distinct(), ["key"], spread_by="id")
+    assert_same_rows(joined.select(*left.columns), left)
+
+
 def test_attached_columns_replace_namesakes_and_keep_every_row(spark):
     rows = small_table(spark, [(1, "old"), (2, "old"), (None, "old")], "key int, name string")
     lookup = small_table(spark, [(1, "new")], "key int, name string")
@@ -113,13 +121,20 @@ def baskets(spark):
     return sets, small_table(spark, enumerate(sets), "set_id int, items array<int>"), counts
 
 
-@pytest.mark.parametrize("sets_per_task", [10**6, 25])
-def test_pair_counts(baskets, sets_per_task, monkeypatch):
-    monkeypatch.setattr(cooccurrence, "ITEMS_PER_STEP", 16)
-    sets, set_rows, item_counts = baskets
+@pytest.mark.parametrize("block_items", [128, 3])
+def test_pair_counts(baskets, block_items, capsys):
+    sets, set_rows, _ = baskets
     expected = Counter(pair for items in sets for pair in itertools.combinations(items, 2))
-    found = cooccurrence.count_pairs(set_rows, item_counts, 3, sets_per_task).select("partner", "item", "n")
+    found = cooccurrence.count_pairs(set_rows, 3, block_items).select("partner", "item", "n")
     assert sorted(found.collect()) == sorted((*pair, n) for pair, n in expected.items() if n >= 3)
+    found.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_a_set_of_thousands_of_items_is_paired_by_several_tasks(spark):
+    huge = small_table(spark, [(1, list(range(3000))), (2, [0, 2999])], "set_id int, items array<int>")
+    assert largest_share(cooccurrence.set_blocks(huge).withColumn("task", F.spark_partition_id()), "task") < 0.34
+    assert cooccurrence.count_pairs(huge, 1).agg(F.count("*"), F.sum("n")).first() == (4_498_500, 4_498_501)
 
 
 def test_frequent_itemsets_have_no_size_limit(baskets):
@@ -150,6 +165,15 @@ def test_similar_sets(spark, largest_bucket):
     assert len(missed) <= 3 and all(pair[-1] < 1 for pair in missed)
 
 
+def test_unrelated_sets_do_not_change_which_pairs_are_found(spark):
+    twins = [list(range(100 * (n // 2) + 4 * (n % 2), 100 * (n // 2) + 4 * (n % 2) + 12)) for n in range(100)]
+    owners = small_table(spark, enumerate(twins), "id bigint, elements array<bigint>")
+    strangers = spark.range(1000, 40_000).select("id", F.sequence(F.col("id") * 100, F.col("id") * 100 + 9))
+    alone, among_many = (similar_sets(rows, 0.5, bands=Bands(10, 4)) for rows in (owners, owners.union(strangers)))
+    assert 10 < alone.count() < 40
+    assert_same_rows(among_many, alone)
+
+
 @pytest.mark.parametrize("rows_per_tile", [1000, 7])
 def test_nearest_neighbours_do_not_depend_on_the_tiles(spark, rows_per_tile):
     vectors, groups = np.random.default_rng(6).normal(size=(45, 4)), [0] * 40 + [1] * 2 + [2] * 2 + [3]
