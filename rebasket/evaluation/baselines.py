@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rebasket.evaluation.baskets import train_purchases
 from rebasket.features.catalog import with_product_columns
-from rebasket.features.history import target_orders, user_history
+from rebasket.features.history import orders_of_users, target_orders, user_history
 from rebasket.features.matrix import candidates
 from rebasket.features.pair import PAIR, pair_counts, pair_totals
 from rebasket.functions.counts import total
@@ -21,7 +21,7 @@ def _with_frequency(rows: DataFrame) -> DataFrame:
 
 def frequency_scores(shop: Shop, targets: DataFrame, labelled: bool = True) -> DataFrame:
     """The targets' candidates, scored by how often per earlier order the user bought the product."""
-    pairs = pair_counts(shop.prior_lines, shop.orders)
+    pairs = pair_counts(shop.prior_lines, orders_of_users(shop.orders, targets))
     return _with_frequency(candidates(targets, pairs, shop.train_lines if labelled else None))
 
 
@@ -33,11 +33,11 @@ def compare_rules(shop: Shop) -> DataFrame:
         "last_basket": F.col("in_last_basket"),
         "frequency": passes(F.col("pred")),
     }
-    totals = pair_totals(shop.prior_lines, shop.orders)
+    targets = target_orders(shop.orders, TRAIN)
+    totals = pair_totals(shop.prior_lines, orders_of_users(shop.orders, targets))
     # This window holds one row per product, however many orders the user has.
     in_last_basket = F.col("last_place") == F.max("last_place").over(Window.partitionBy("user_id"))
     pairs = totals.select(*PAIR, "up_orders", in_last_basket.alias("in_last_basket"))
-    targets = target_orders(shop.orders, TRAIN)
 
     is_true = F.col("label") == 1
     per_order = _with_frequency(candidates(targets, pairs, shop.train_lines)).groupBy("order_id").agg(

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.features.history import distinct_purchases, order_baskets, target_orders, user_history
+from rebasket.features.history import distinct_purchases, order_baskets, orders_of_users, target_orders, user_history
 from rebasket.features.pair import PAIR
-from rebasket.functions.baskets import format_basket, no_products, parse_basket, product_set
+from rebasket.functions.baskets import format_basket, no_products, product_set
 from rebasket.functions.counts import or_zero
 from rebasket.functions.orders import TRAIN
 from rebasket.functions.scores import BASKET_THRESHOLD, passes, set_f1
@@ -22,7 +22,7 @@ def train_purchases(shop: Shop) -> DataFrame:
 def true_reorders(shop: Shop) -> DataFrame:
     """The train purchases that the user had made before. First-time purchases cannot be predicted."""
     purchases = materialize(train_purchases(shop))
-    history = user_history(shop.prior_lines, shop.orders)
+    history = user_history(shop.prior_lines, orders_of_users(shop.orders, target_orders(shop.orders, TRAIN)))
     repeated = materialize(history.select(*PAIR).distinct().join(purchases.select(*PAIR).distinct(), PAIR, "semi"))
     return purchases.join(repeated, PAIR, "semi").select("order_id", "product_id")
 
@@ -67,14 +67,3 @@ def compare_baskets(targets: DataFrame, scored: DataFrame, threshold: float = BA
         format_basket(predicted_ids).alias("predicted_products"),
         set_f1(true_ids, predicted_ids).alias("f1"),
     )
-
-
-def score_basket_file(answers: DataFrame, predicted: DataFrame) -> DataFrame:
-    """One row: the ``n_orders`` of an answer file and the ``mean_f1`` of a basket file on them.
-
-    Baskets are matched by ``order_id``, never by position. A missing or unreadable basket scores 0.
-    """
-    paired = attach(answers, predicted.select("order_id", F.col("products").alias("guess")), ["order_id"])
-    sets = paired.select(*(parse_basket(F.col(name)).alias(name) for name in ("products", "guess")))
-    order_f1 = or_zero(set_f1(F.col("products"), F.col("guess")))
-    return sets.agg(F.count("*").alias("n_orders"), F.avg(order_f1).alias("mean_f1"))

@@ -1,7 +1,7 @@
 """Choosing each basket's size by its expected F1, in place of one threshold for everybody."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,27 +10,35 @@ from rebasket.functions.counts import or_zero
 from rebasket.operators.joins import attach
 
 _STEP = 0.5
+_PRODUCTS_AT_ONCE = 4096
 
 
 def expected_f1_curve(probabilities: np.ndarray) -> np.ndarray:
     """The expected F1 of predicting the first 0, 1, ..., n of some independently bought products.
 
-    With S products bought, F1 divides by ``k + S``. Writing ``1 / (k + S)`` as the integral of
-    ``exp(-r * (k + S))`` over r lets the expectation factor by product. The trapezoid rule in ``log r`` then
-    gives all sizes at once, to within 1e-6, in time linear in n.
+    The last axis runs over an order's products, and any others over orders. With S products bought, F1 divides by
+    ``k + S``. Writing ``1 / (k + S)`` as the integral of ``exp(-r * (k + S))`` over r lets the expectation factor
+    by product. The trapezoid rule in ``log r`` then gives all sizes at once, to within 1e-6, in time linear in n.
     """
-    p = probabilities[:, None]
-    rates = np.exp(np.arange(np.log(1e-8 / (len(p) + 1)), np.log(20), _STEP))
+    p, n_products = probabilities[..., None], probabilities.shape[-1]
+    rates = np.exp(np.arange(np.log(1e-8 / (n_products + 1)), np.log(20), _STEP))
     if_bought = p * np.exp(-rates)
     factors = 1 - p + if_bought
-    sizes = np.arange(1, len(p) + 1)[:, None]
-    integrand = np.cumsum(if_bought / factors, axis=0) * np.exp(np.log(factors).sum(axis=0) - sizes * rates)
-    return np.concatenate([[np.prod(1 - p)], 2 * _STEP * (integrand @ rates)]).clip(0, 1)
+    by_size = 2 * _STEP * rates * np.exp(-np.arange(1, n_products + 1)[:, None] * rates)
+    integrand = np.cumsum(if_bought / factors, axis=-2) * factors.prod(axis=-2, keepdims=True) * by_size
+    return np.concatenate([np.prod(1 - p, axis=-2), integrand.sum(axis=-1)], axis=-1).clip(0, 1)
 
 
-def _best_sizes(ranked_probabilities: pd.Series) -> pd.DataFrame:
-    curves = map(expected_f1_curve, ranked_probabilities)
-    return pd.DataFrame([(curve.argmax(), curve.max()) for curve in curves], columns=["size", "expected_f1"])
+def _best_sizes(ranked_probabilities: pa.Array) -> pa.Array:
+    """Orders with equally many candidates are worked out together, in blocks that stay in the cache."""
+    values, lengths = ranked_probabilities.flatten().to_numpy(), ranked_probabilities.value_lengths().to_numpy()
+    starts, sizes, best = np.cumsum(lengths) - lengths, np.empty(len(lengths), np.int64), np.empty(len(lengths))
+    for length in np.unique(lengths):
+        orders = np.flatnonzero(lengths == length)
+        for block in np.array_split(orders, min(len(orders) * length // _PRODUCTS_AT_ONCE + 1, len(orders))):
+            curves = expected_f1_curve(values[starts[block, None] + np.arange(length)])
+            sizes[block], best[block] = curves.argmax(axis=1), curves.max(axis=1)
+    return pa.StructArray.from_arrays([sizes, best], ["size", "expected_f1"])
 
 
 def best_expected_baskets(targets: DataFrame, scored: DataFrame) -> DataFrame:
@@ -39,7 +47,7 @@ def best_expected_baskets(targets: DataFrame, scored: DataFrame) -> DataFrame:
     An order has at most one candidate per product, so its list is bounded by the catalog.
     """
     best_first = F.struct((-F.col("pred")).alias("rank"), "product_id", "pred")
-    best_sizes = F.pandas_udf(_best_sizes, "size bigint, expected_f1 double")
+    best_sizes = F.arrow_udf(_best_sizes, "size bigint, expected_f1 double")
     chosen = (
         scored.groupBy("order_id")
         .agg(F.sort_array(F.collect_list(best_first)).alias("ranked"))

@@ -1,4 +1,4 @@
-"""Evaluation jobs. Those that need a score use purchase frequency, so that they run without a model."""
+"""Evaluation jobs. Those that judge scores use purchase frequency, so that they run without a model."""
 
 from functools import partial
 
@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebasket.evaluation import backtest, baselines, baskets, expected_f1, metrics, submissions
-from rebasket.features.history import target_orders
+from rebasket.features.history import orders_of_users, target_orders
 from rebasket.features.user import SEGMENTS, user_feature_table
 from rebasket.functions.baskets import basket_size
 from rebasket.functions.orders import TEST, TRAIN, in_split
 from rebasket.functions.scores import passes
 from rebasket.operators.joins import attach
+from rebasket.plans.feature_build import FeatureBuild
+from rebasket.plans.model_run import ModelChoice, ModelRun
 from rebasket.session import run_together
-from rebasket.sources.csv_files import publish_baskets
+from rebasket.sources.csv_files import publish_baskets, read_baskets
 from rebasket.sources.scratch import materialize
 from rebasket.sources.shop import Shop, open_shop
 from rebasket.sources.workspace import Workspace
@@ -34,6 +36,13 @@ def _parsed_submissions(shop: Shop) -> DataFrame:
     return materialize(submissions.parse_submissions(shop.table("submitted_baskets")))
 
 
+def _contest(shop: Shop, targets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The parsed submissions, the targets with the sizes of their true baskets, and the true products."""
+    steps = [partial(_parsed_submissions, shop), lambda: materialize(baskets.true_reorders(shop))]
+    parsed, truth = run_together(targets.sparkSession, steps)
+    return parsed, submissions.with_true_sizes(targets, truth), truth
+
+
 def true_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the answer file: for each train order, the products that its user really bought again."""
     shop = open_shop(spark, data_dir)
@@ -56,11 +65,27 @@ def baseline_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return publish(TRAIN).unionByName(publish(TEST)).withColumn("n_products", basket_size(F.col("products")))
 
 
-def mean_f1(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the answer file and the baseline's basket files, and score the one against the other as files."""
+def mean_f1(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    basket_file: str | None = None,
+    answer_file: str | None = None,
+    choice: ModelChoice = ModelChoice(),
+) -> DataFrame:
+    """Score any basket file against any answer file: the mean F1, and the orders that are missing or stray.
+
+    Both are CSV headed ``order_id,products``. By default the baskets are the model's for the train orders, and the
+    answers are ``true_baskets``. With both paths given, ``data_dir`` is not read.
+    """
     workspace = Workspace(spark, out_dir)
-    files = [partial(write, spark, data_dir, workspace.root) for write in (true_baskets, baseline_baskets)]
-    return workspace.table("baseline_mean_f1").replace(baskets.score_basket_file(*run_together(spark, files)))
+    if not basket_file:
+        basket_file = ModelRun(FeatureBuild(open_shop(spark, data_dir), workspace), choice).train_basket_file()
+    if not answer_file:
+        true_baskets(spark, data_dir, workspace.root)
+        answer_file = workspace.output("true_baskets").latest().path
+    score = submissions.score_basket_file(read_baskets(spark, answer_file), read_baskets(spark, basket_file))
+    return workspace.table("mean_f1").replace(score)
 
 
 def expected_f1_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,35 +144,34 @@ def parse_submitted_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_order_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every submission on every train order against that same order's true basket."""
     shop = open_shop(spark, data_dir)
-    return submissions.score_submissions(_parsed_submissions(shop), _train_order_ids(shop), baskets.true_reorders(shop))
+    return submissions.score_every_order(*_contest(shop, _train_order_ids(shop)))
 
 
 def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each submission's invalid, stray and missing answers, and rank the submissions by mean F1."""
     shop = open_shop(spark, data_dir)
-    parsed, targets = _parsed_submissions(shop), _train_order_ids(shop)
-    scores = submissions.score_submissions(parsed, targets, baskets.true_reorders(shop))
-    return submissions.leaderboard(parsed, targets, scores)
+    parsed, targets, truth = _contest(shop, _train_order_ids(shop))
+    return submissions.leaderboard(parsed, _train_order_ids(shop), submissions.score_answers(parsed, targets, truth))
 
 
 def submission_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each submission is really behind the leader, or only by the luck of which orders were scored."""
-    return submissions.gaps_to_leader(submission_order_f1(spark, data_dir))
+    shop = open_shop(spark, data_dir)
+    parsed, targets, truth = _contest(shop, _train_order_ids(shop))
+    answers = submissions.score_answers(parsed, targets, truth)
+    return submissions.gaps_to_leader(parsed, _train_order_ids(shop).count(), answers)
 
 
 def f1_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For whom each submission works: its mean F1 by pet segment, baby segment and length of history."""
     shop = open_shop(spark, data_dir)
+    orders = target_orders(shop.orders, TRAIN).select("order_id", "user_id")
     orders_from = (F.floor(F.col("u_total_orders") / HISTORY_BAND) * HISTORY_BAND).alias("orders_from")
-    users = user_feature_table(shop.orders, shop.prior_lines, shop.products).select("user_id", *SEGMENTS, orders_from)
-    targets = attach(target_orders(shop.orders, TRAIN).select("order_id", "user_id"), users, ["user_id"])
-    scores = submissions.score_submissions(_parsed_submissions(shop), targets, baskets.true_reorders(shop))
-    return scores.groupBy("submission", *SEGMENTS, "orders_from").agg(
-        F.count("*").alias("n_orders"),
-        F.avg("f1").alias("mean_f1"),
-        F.avg("n_true").alias("mean_true"),
-        F.avg("n_pred").alias("mean_pred"),
-    )
+    users = user_feature_table(orders_of_users(shop.orders, orders), shop.prior_lines, shop.products)
+    orders = materialize(attach(orders, users.select("user_id", *SEGMENTS, orders_from), ["user_id"]))
+    parsed, targets, truth = _contest(shop, orders)
+    answers = submissions.score_answers(parsed, targets, truth)
+    return submissions.means_by_segment(parsed, targets, answers, [*SEGMENTS, "orders_from"])
 
 
 def submission_blend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

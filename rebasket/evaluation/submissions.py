@@ -4,16 +4,16 @@ Guessed ids need not be products, so nothing bounds how many one order collects
 therefore kept as rows and counted, never gathered into one set.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebasket.evaluation.baskets import list_baskets
 from rebasket.functions.baskets import parse_basket
-from rebasket.functions.counts import or_zero
+from rebasket.functions.counts import or_zero, total
 from rebasket.functions.scores import f1
 from rebasket.operators.joins import attach
 from rebasket.operators.running import number_rows
-from rebasket.sources.scratch import materialize
+from rebasket.sources.scratch import Scratch, materialize
 
 _ANSWER = ["submission", "order_id"]
 _ORDER_SHARES = 1024
@@ -38,66 +38,135 @@ def _answers_due(parsed: DataFrame, targets: DataFrame) -> DataFrame:
     return shared.join(parsed.select("submission").distinct().withColumn("share", all_shares), "share").drop("share")
 
 
-def score_submissions(parsed: DataFrame, targets: DataFrame, truth: DataFrame) -> DataFrame:
-    """One row per submission and target order, with the set sizes and F1; 0 if the order is unanswered.
+def with_true_sizes(targets: DataFrame, truth: DataFrame) -> DataFrame:
+    sizes = truth.groupBy("order_id").agg(F.count("*").alias("n_true"))
+    return attach(targets, sizes, ["order_id"]).fillna({"n_true": 0})
 
-    ``truth`` has a row per order and true product. Several valid rows for one order count as their union.
+
+def score_answers(parsed: DataFrame, targets: DataFrame, truth: DataFrame) -> DataFrame:
+    """One row per submission and target order that it answers, with the set sizes and F1.
+
+    ``truth`` is a stored table with a row per order and true product, and ``targets`` comes from
+    ``with_true_sizes``. Several valid rows for one order count as their union.
     """
-    truth = materialize(truth)
     marked = attach(_guesses(parsed), truth.withColumn("is_hit", F.lit(True)), ["order_id", "product_id"])
     answers = marked.groupBy(*_ANSWER).agg(F.count("product_id").alias("n_pred"), F.count("is_hit").alias("n_common"))
-    sized = attach(targets, truth.groupBy("order_id").agg(F.count("*").alias("n_true")), ["order_id"])
-    answered = F.col("n_pred").isNotNull()
-    n_true, n_pred, n_common = (or_zero(name) for name in ("n_true", "n_pred", "n_common"))
-    return attach(_answers_due(parsed, sized), answers, _ANSWER).select(
-        "submission",
-        *targets.columns,
-        answered.alias("answered"),
-        n_true.alias("n_true"),
-        n_pred.alias("n_pred"),
-        n_common.alias("n_common"),
-        F.when(answered, f1(n_common, n_true, n_pred)).otherwise(0.0).alias("f1"),
+    return answers.join(targets, "order_id").withColumn("f1", f1(*map(F.col, ("n_common", "n_true", "n_pred"))))
+
+
+def score_every_order(parsed: DataFrame, targets: DataFrame, truth: DataFrame) -> DataFrame:
+    """``score_answers`` with a row of zeros for each unanswered order. Summaries need only count those."""
+    answers = score_answers(parsed, targets, truth).select(*_ANSWER, "n_pred", "n_common", "f1")
+    return attach(_answers_due(parsed, targets), answers, _ANSWER).select(
+        *_ANSWER,
+        F.col("f1").isNotNull().alias("answered"),
+        "n_true",
+        *(or_zero(name).alias(name) for name in ("n_pred", "n_common", "f1")),
     )
 
 
-def leaderboard(parsed: DataFrame, targets: DataFrame, scores: DataFrame) -> DataFrame:
+def _mean_and_error(value_sum: Column, square_sum: Column, n_values: int) -> tuple[Column, Column]:
+    """The mean of some values and its standard error; null with too few values."""
+    mean = F.try_divide(value_sum, F.lit(n_values))
+    deviations = F.greatest(square_sum - mean * value_sum, F.lit(0.0))
+    return mean, F.sqrt(F.try_divide(deviations, F.lit(float(n_values * (n_values - 1)))))
+
+
+def leaderboard(parsed: DataFrame, targets: DataFrame, answers: DataFrame) -> DataFrame:
     """Per submission: its faults, its mean F1 with a standard error, and its place. Ties share a place."""
+    n_orders = targets.count()
     marked = attach(parsed, targets.select("order_id", F.lit(True).alias("is_target")), ["order_id"])
     faults = marked.groupBy("submission").agg(
         F.count("*").alias("n_rows"),
         F.count_if(~F.col("is_valid")).alias("n_invalid"),
         F.count_if(F.col("is_target").isNull()).alias("n_stray"),
     )
-    results = scores.groupBy("submission").agg(
-        F.count_if(~F.col("answered")).alias("n_unanswered"),
-        F.avg("f1").alias("mean_f1"),
-        (F.stddev_samp("f1") / F.sqrt(F.count("*"))).alias("f1_std_error"),
+    sums = answers.groupBy("submission").agg(
+        F.count("*").alias("n_answered"), F.sum("f1").alias("sum"), F.sum(F.col("f1") ** 2).alias("squares")
+    )
+    mean, error = _mean_and_error(or_zero("sum"), or_zero("squares"), n_orders)
+    board = attach(faults, sums, ["submission"]).select(
+        *faults.columns,
+        (n_orders - or_zero("n_answered")).alias("n_unanswered"),
+        mean.alias("mean_f1"),
+        error.alias("f1_std_error"),
     )
-    board = attach(faults, results, ["submission"]).fillna({"n_unanswered": 0})
     # Nine decimals keep summation noise from breaking a tie.
     listed = number_rows(board.withColumn("standing", -F.round("mean_f1", 9)), ["standing", "submission"], "row")
     place = F.min(F.col("row") + 1).over(Window.partitionBy("standing")).cast("int")
     return listed.select(*board.columns, F.when(F.col("mean_f1").isNotNull(), place).alias("place"))
 
 
-def gaps_to_leader(scores: DataFrame) -> DataFrame:
+def means_by_segment(parsed: DataFrame, targets: DataFrame, answers: DataFrame, segment: list[str]) -> DataFrame:
+    """Per submission and ``segment`` of the targets: the orders, and their mean F1, true size and guessed size."""
+    sizes = targets.groupBy(*segment).agg(F.count("*").alias("n_orders"), F.avg("n_true").alias("mean_true"))
+    every_segment = sizes.agg(F.collect_list(F.struct(*sizes.columns))).scalar()
+    cells = parsed.select("submission").distinct().withColumn("segments", every_segment)
+    sums = answers.groupBy("submission", *segment).agg(F.sum("f1").alias("f1"), F.sum("n_pred").alias("n_pred"))
+    return attach(cells.select("submission", F.inline("segments")), sums, ["submission", *segment]).select(
+        "submission",
+        *segment,
+        "n_orders",
+        (or_zero("f1") / F.col("n_orders")).alias("mean_f1"),
+        "mean_true",
+        (or_zero("n_pred") / F.col("n_orders")).alias("mean_pred"),
+    )
+
+
+def gaps_to_leader(parsed: DataFrame, n_orders: int, answers: DataFrame) -> DataFrame:
     """Compare each submission with the best one order by order, which cancels how hard each order is.
 
+    Each starts out as far behind as if it had answered nothing, and its answers then correct that.
     ``is_behind`` says that the gap exceeds 1.96 standard errors. A tie for the lead goes to the first name.
     """
-    scores = materialize(scores.select(*_ANSWER, "f1"))
-    means = scores.groupBy("submission").agg(F.round(F.avg("f1"), 9).alias("mean_f1"))
-    leader = means.orderBy(F.desc("mean_f1"), "submission").limit(1).select("submission").scalar()
-    leading = scores.where(F.col("submission") == leader).toDF("leader", "order_id", "leading_f1")
-    gap = F.col("leading_f1") - F.col("f1")
-    compared = scores.join(leading, "order_id").groupBy("submission", "leader").agg(
-        F.count_if(gap < 0).alias("n_wins"),
-        F.count_if(gap > 0).alias("n_losses"),
-        F.avg(gap).alias("f1_gap"),
-        (F.stddev_samp(gap) / F.sqrt(F.count("*"))).alias("gap_std_error"),
+    answers, names = materialize(answers.select(*_ANSWER, "f1")), parsed.select("submission").distinct()
+    own, leading = F.col("f1"), or_zero("leading_f1")
+
+    def sums(value: Column, base: Column) -> list[Column]:
+        n_positive = F.count_if(value > 0) - F.count_if(base > 0)
+        return [total(value - base).alias("sum"), total(value**2 - base**2).alias("squares"), n_positive.alias("n")]
+
+    totals = attach(names, answers.groupBy("submission").agg(*sums(own, F.lit(0))), ["submission"]).fillna(0)
+    standing = F.round(F.col("sum") / max(n_orders, 1), 9)
+    leader, lead, lead_squares, n_leads = totals.orderBy(standing.desc(), "submission").first() or ("", 0.0, 0.0, 0)
+
+    best = answers.where(F.col("submission") == leader).select("order_id", own.alias("leading_f1"))
+    corrections = attach(answers, best, ["order_id"]).groupBy("submission")
+    corrections = corrections.agg(*sums(leading - own, leading), F.count_if(own > leading).alias("n_wins"))
+    trails = (F.col("submission") != leader).cast("int")
+    gap, error = _mean_and_error(trails * (lead + F.col("sum")), trails * (lead_squares + F.col("squares")), n_orders)
+    return attach(names.where(F.lit(n_orders > 0)), corrections, ["submission"]).fillna(0).select(
+        "submission",
+        F.lit(leader).alias("leader"),
+        "n_wins",
+        (n_leads + F.col("n")).alias("n_losses"),
+        gap.alias("f1_gap"),
+        error.alias("gap_std_error"),
+        F.coalesce(gap > _SIGNIFICANT_ERRORS * error, F.lit(False)).alias("is_behind"),
     )
-    is_behind = F.col("f1_gap") > _SIGNIFICANT_ERRORS * F.col("gap_std_error")
-    return compared.withColumn("is_behind", F.coalesce(is_behind, F.lit(False)))
+
+
+def score_basket_file(answers: DataFrame, baskets: DataFrame) -> DataFrame:
+    """One row that scores a basket file against an answer file, both of ``order_id`` and ``products``.
+
+    ``n_orders`` counts the answer file's orders, ``n_unanswered`` those without a readable basket, which score 0,
+    and ``n_stray`` the basket file's other orders. Rows are matched by id, and an order's readable rows are
+    united, so neither the order of the rows nor repeating one can change ``mean_f1``.
+    """
+    answers, baskets = (parse_submissions(rows.withColumn("submission", F.lit(""))) for rows in (answers, baskets))
+    with Scratch(answers.sparkSession) as scratch:
+        answers, baskets = (scratch.store(rows.dropna(subset="order_id")) for rows in (answers, baskets))
+        truth = scratch.store(_guesses(answers).select("order_id", "product_id").dropna())
+        due, named = (rows.select("order_id").distinct() for rows in (answers, baskets))
+        scores = score_answers(baskets, with_true_sizes(due, truth), truth).select("order_id", "f1")
+        orders = attach(due.withColumn("is_due", F.lit(True)).join(named, "order_id", "full"), scores, ["order_id"])
+        summary = orders.agg(
+            F.count("is_due").alias("n_orders"),
+            (F.count("is_due") - F.count("f1")).alias("n_unanswered"),
+            F.count_if(F.isnull("is_due")).alias("n_stray"),
+            F.try_divide(total("f1"), F.count("is_due")).alias("mean_f1"),
+        )
+        return materialize(summary)
 
 
 def majority_blend(parsed: DataFrame, targets: DataFrame) -> DataFrame:

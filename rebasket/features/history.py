@@ -15,6 +15,11 @@ def target_orders(orders: DataFrame, *splits: str) -> DataFrame:
     return orders.where(in_split(*(splits or (TRAIN, TEST))))
 
 
+def orders_of_users(orders: DataFrame, targets: DataFrame) -> DataFrame:
+    """All orders of the users who have a target. Joining lines to these drops the others before any aggregate."""
+    return orders.join(targets.select("user_id"), "user_id", "semi")
+
+
 def user_history(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The lines with their orders' columns. Lines of unknown orders belong to no user and are left out."""
     return lines.join(orders, "order_id")

@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from rebasket.features import catalog, history, matrix, pair, product, recency, refresh, sequence, user
 from rebasket.features.rewind import rewind
-from rebasket.functions.orders import PRIOR
-from rebasket.ingest.deliveries import LINES_FEED, ORDERS_FEED, accept_delivery
-from rebasket.ingest.merge import merge_delivery
+from rebasket.ingest.current import delivered_history
 from rebasket.operators.joins import attach
 from rebasket.plans.feature_build import FeatureBuild
-from rebasket.sources.schemas import LINES
 from rebasket.sources.shop import open_shop
 from rebasket.sources.workspace import Workspace
 
@@ -156,18 +153,14 @@ def user_features_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Only the users that the deliveries touch are recomputed and written. An order corrected to another user
     takes its lines along, and a user left without orders is deleted. ``is_new`` marks first-time users.
+    Accepted and rejected lines are kept in ``user_deliveries``, so a later run needs only the files that are new.
     """
     shop, workspace = open_shop(spark, data_dir), Workspace(spark, out_dir)
     table = workspace.table("current_user_features", ["user_id"])
     if not table.latest():
         table.replace(user.user_feature_table(shop.orders, shop.prior_lines, shop.products))
-
-    late_orders = accept_delivery(shop, ORDERS_FEED, workspace)
-    late_lines = accept_delivery(shop, LINES_FEED, workspace).where(F.col("folder") == PRIOR)
-    orders = merge_delivery(workspace.table("current_orders", ["order_id"]), shop.orders, late_orders)
-    lines = shop.prior_lines.unionByName(late_lines.select(*LINES.names))
-    touched = refresh.touched_users(shop.orders, late_orders, late_lines)
-    refresh.refresh_users(table, touched, orders, lines, shop.products)
+    with delivered_history(shop, workspace.within("user_deliveries")) as (orders, lines, touched):
+        refresh.refresh_users(table, touched, orders, lines, shop.products)
 
     known = shop.orders.select("user_id").distinct().withColumn("is_new", F.lit(False))
     return attach(table.read(), known, ["user_id"]).fillna({"is_new": True})

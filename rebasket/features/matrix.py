@@ -12,7 +12,7 @@ from rebasket.features.catalog import NAME_FLAGS
 from rebasket.features.history import order_baskets, target_orders
 from rebasket.features.pair import PAIR_FEATURES, describe_pairs, pair_totals
 from rebasket.features.product import describe_products, product_totals
-from rebasket.features.user import SEGMENTS, describe_users, user_totals
+from rebasket.features.user import SEGMENTS, describe_users, order_counts, user_totals
 from rebasket.functions.orders import TRAIN, in_split, split_code
 from rebasket.operators.joins import attach, spread_join
 from rebasket.sources.scratch import materialize
@@ -46,40 +46,44 @@ class FeatureTables(NamedTuple):
     pairs: DataFrame
 
 
-def candidates(targets: DataFrame, pairs: DataFrame, train_lines: DataFrame | None = None) -> DataFrame:
-    """Each target order with each row that ``pairs`` has for its user, and a ``label``.
+def candidates(
+    targets: DataFrame, pairs: DataFrame, train_lines: DataFrame | None = None, users: DataFrame | None = None
+) -> DataFrame:
+    """Each target order with each row that ``pairs`` has for its user, the columns of ``users``, and a ``label``.
 
     The label says whether ``train_lines`` has the product in that order, whatever its ``reordered`` flag. It
     is null for test orders and without ``train_lines``. An order brings its basket into the join, so that
     labelling does not shuffle the many candidates a second time.
     """
-    label = F.lit(None)
+    described, label = targets, F.lit(None)
     if train_lines is not None:
-        targets = attach(targets, order_baskets(train_lines), ["order_id"])
+        described = attach(described, order_baskets(train_lines), ["order_id"])
         was_bought = F.coalesce(F.array_contains("product_ids", F.col("product_id")), F.lit(False))
         label = F.when(in_split(TRAIN), was_bought)
-    paired = spread_join(targets, pairs, ["user_id"], spread_by="order_id")
+    if users is not None:
+        described = attach(described, users, ["user_id"])
+    paired = spread_join(described, pairs, ["user_id"], spread_by="order_id", left_keys=targets)
     return paired.withColumn("label", label.cast("int")).drop("product_ids")
 
 
 def assemble_matrix(targets: DataFrame, features: FeatureTables, train_lines: DataFrame | None = None) -> DataFrame:
     """One row per candidate: the 32 model inputs, the coded ``eval_set`` and the ``label``."""
-    described = attach(targets, features.users.select("user_id", *USER_FEATURES), ["user_id"])
-    rows = attach(candidates(described, features.pairs, train_lines), features.products, ["product_id"])
+    rows = candidates(targets, features.pairs, train_lines, features.users.select("user_id", *USER_FEATURES))
+    rows = attach(rows, features.products, ["product_id"])
     return rows.select(*MODEL_INPUTS, split_code(F.col("eval_set")).alias("eval_set"), "label")
 
 
-def shared_pair_totals(shop: Shop) -> DataFrame:
-    """The one join of lines with orders, kept so that user and pair features can both be read from it."""
-    return materialize(pair_totals(shop.prior_lines, shop.orders).drop("first_place", "last_place"))
+def lean_pair_totals(shop: Shop) -> DataFrame:
+    """The one join of lines with orders. Once it is stored, user and pair features can both be read from it."""
+    return pair_totals(shop.prior_lines, shop.orders).drop("first_place", "last_place")
 
 
 def derive_matrix(shop: Shop, *splits: str) -> DataFrame:
     """The matrix of the given splits, by default both, for a job that reads it once and need not keep it."""
-    totals = shared_pair_totals(shop)
+    totals = materialize(lean_pair_totals(shop))
     features = FeatureTables(
         products=materialize(describe_products(product_totals(shop.prior_lines), shop.products)),
-        users=describe_users(user_totals(totals, shop.products), shop.orders),
+        users=describe_users(user_totals(totals, shop.products), order_counts(shop.orders)),
         pairs=describe_pairs(totals),
     )
     return assemble_matrix(target_orders(shop.orders, *splits), features, shop.train_lines)

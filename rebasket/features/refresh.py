@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.features.pair import merge_pair_totals, pair_totals
-from rebasket.features.user import user_feature_table
-from rebasket.sources.scratch import materialize
+from rebasket.features.pair import PAIR, describe_pairs, merge_pair_totals, pair_totals
+from rebasket.features.user import SEGMENTS, user_feature_table
+from rebasket.operators.joins import attach
+from rebasket.sources.scratch import Scratch
 from rebasket.sources.workspace import Table
 
 
@@ -33,15 +34,27 @@ def fold_in_lines(table: Table, lines: DataFrame, orders: DataFrame, batch: str)
     table.fold_in(pair_totals(lines, orders), lambda parts: merge_pair_totals(parts, change_kind, changed_by), batch)
 
 
-def touched_users(orders: DataFrame, late_orders: DataFrame, late_lines: DataFrame) -> DataFrame:
-    """Everyone who has ever owned an order that a delivery names: a corrected order changes both its users."""
-    named = late_orders.select("order_id").union(late_lines.select("order_id")).distinct()
-    return orders.join(named, "order_id", "semi").select("user_id").union(late_orders.select("user_id")).distinct()
-
-
 def refresh_users(table: Table, users: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame) -> None:
-    """Recompute the given users from the current orders and lines, and delete those left without orders."""
-    users = materialize(users)
-    their_orders = materialize(orders.join(users, "user_id", "semi"))
-    gone = users.join(their_orders.select("user_id").distinct(), "user_id", "anti")
-    table.upsert(user_feature_table(their_orders, lines, products), deleted=gone)
+    """Recompute some stored ``users`` from the current orders and lines, and delete those left without orders."""
+    with Scratch(table.spark) as scratch:
+        their_orders = scratch.store(orders.join(users, "user_id", "semi"))
+        gone = users.join(their_orders.select("user_id").distinct(), "user_id", "anti")
+        table.upsert(user_feature_table(their_orders, lines, products), deleted=gone)
+
+
+def refresh_pairs(table: Table, users: DataFrame, orders: DataFrame, lines: DataFrame) -> None:
+    """Recompute the pairs of some stored ``users``, and delete those whose lines now belong to somebody else."""
+    with Scratch(table.spark) as scratch:
+        pairs = scratch.store(describe_pairs(pair_totals(lines, scratch.store(orders.join(users, "user_id", "semi")))))
+        table.upsert(pairs, deleted=table.read().join(users, "user_id", "semi").join(pairs, PAIR, "anti"))
+
+
+def refresh_segments(table: Table, products: DataFrame) -> None:
+    """Rewrite the users whose segments have changed because products have moved to another department."""
+    users = table.read()
+    bought = users.select("user_id", F.explode("u_all_products").alias("product_id"))
+    marking = products.where(F.col("department_id").isin(list(SEGMENTS.values())))
+    departments = bought.join(marking, "product_id").groupBy("user_id").agg(F.collect_set("department_id").alias("_in"))
+    now = {name: F.coalesce(F.array_contains("_in", department), F.lit(False)) for name, department in SEGMENTS.items()}
+    changed = attach(users, departments, ["user_id"]).where(F.array(*SEGMENTS) != F.array(*now.values()))
+    table.upsert(changed.withColumns(now).drop("_in"))

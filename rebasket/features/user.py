@@ -53,15 +53,18 @@ def merge_user_totals(parts: DataFrame, segments: Mapping[str, int] = SEGMENTS)
     )
 
 
+def order_counts(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("user_id").agg(F.count("*").alias("u_total_orders"))
+
+
 def describe_users(
-    totals: DataFrame, orders: DataFrame, segments: Mapping[str, int] = SEGMENTS, keep: Sequence[str] = ()
+    totals: DataFrame, users: DataFrame, segments: Mapping[str, int] = SEGMENTS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The user feature table: one row per user in ``orders``, whether or not they have ``user_totals``.
+    """The user feature table: one row per user in ``order_counts``, whether or not they have ``user_totals``.
 
     ``u_total_orders`` includes the target order, whose lines are unknown, so the mean basket is a little low.
     The mean gap is taken over lines, so large baskets weigh more; ``order_gaps`` has the unweighted one.
     """
-    users = orders.groupBy("user_id").agg(F.count("*").alias("u_total_orders"))
     n_lines = or_zero("u_total_products")
     bought = F.coalesce("u_all_products", no_products())
     return attach(users, totals, ["user_id"]).select(
@@ -79,7 +82,7 @@ def describe_users(
 
 def user_feature_table(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """``describe_users`` straight from the input tables."""
-    return describe_users(user_totals(line_purchases(user_history(lines, orders)), products), orders)
+    return describe_users(user_totals(line_purchases(user_history(lines, orders)), products), order_counts(orders))
 
 
 def order_gaps(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,9 +4,16 @@ Spark's CSV reader forgives padding, signs and exponents, and cannot say which f
 must be judged line by line, so their fields are cut and checked with these expressions instead.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField
+
+from rebasket.functions.orders import SPLIT_CODES
+
+# The greatest value that each bounded field may have.
+FIELD_MAXIMA = {"order_dow": 6, "order_hour_of_day": 23, "reordered": 1, "days_since_prior_order": sys.float_info.max}
 
 # A quoted field whose inner quotes are doubled, or a bare one. Possessive, so long names cannot backtrack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
@@ -25,9 +32,22 @@ def field_text(raw_field: Column) -> Column:
     return F.when(~raw_field.isin("", '""'), text)
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
-    """The text as a string, a whole number or a decimal; null unless it is plain digits that fit the type."""
+def typed_value(text: Column, data_type: DataType, exponents: bool = False) -> Column:
+    """The text as a string, a whole number or a decimal; null unless it is plain digits that fit the type.
+
+    With ``exponents`` a decimal may end in one, as in ``1.0E-4``, which is how programs write small numbers.
+    """
     if data_type == StringType():
         return text
-    pattern = r"\A[0-9]+(\.[0-9]+)?\z" if data_type == DoubleType() else r"\A[0-9]+\z"
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+    decimal = r"[0-9]+(\.[0-9]+)?" + "([eE][-+]?[0-9]+)?" * exponents
+    return F.when(text.rlike(rf"\A{decimal if data_type == DoubleType() else '[0-9]+'}\z"), text.try_cast(data_type))
+
+
+def checked_value(text: Column, field: StructField, exponents: bool = False) -> Column:
+    """``typed_value``, but also null for an unknown ``eval_set`` and for a number beyond its field's range."""
+    value = typed_value(text, field.dataType, exponents)
+    if field.name == "eval_set":
+        return F.when(value.isin(*SPLIT_CODES), value)
+    if field.name in FIELD_MAXIMA:
+        return F.when(value <= FIELD_MAXIMA[field.name], value)
+    return value

@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from rebasket.functions.csv_fields import field_text, raw_fields, typed_value
-from rebasket.functions.orders import PRIOR, SPLIT_CODES, TRAIN
+from rebasket.functions.csv_fields import checked_value, field_text, raw_fields
+from rebasket.functions.orders import PRIOR, TRAIN
 from rebasket.operators.joins import attach
 from rebasket.sources import schemas
 from rebasket.sources.scratch import materialize
 from rebasket.sources.shop import Shop
 from rebasket.sources.workspace import Workspace
 
-# The greatest value that each bounded field may have.
-FIELD_MAXIMA = {"order_dow": 6, "order_hour_of_day": 23, "reordered": 1}
+# What makes a delivered line the same one when its file is offered again.
+LINE_IDENTITY = ["file_name", "exported_at", "line_no"]
 
 MISSING_HEADER = "missing_header"
 
@@ -52,16 +52,6 @@ def _text(position: int) -> Column:
     return F.col(f"_text_{position}")
 
 
-def _value(position: int, field: StructField) -> Column:
-    """The typed field; null if it is empty or breaks a rule."""
-    value = typed_value(_text(position), field.dataType)
-    if field.name == "eval_set":
-        return F.when(value.isin(*SPLIT_CODES), value)
-    if field.name in FIELD_MAXIMA:
-        return F.when(value <= FIELD_MAXIMA[field.name], value)
-    return value
-
-
 def _first_fault(schema: StructType) -> Column:
     header, line, fields = F.col("header"), F.col("raw_line"), F.col("_fields")
     fault = (
@@ -91,7 +81,7 @@ def check_lines(text: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
     values: dict[str, list[Column]] = {}
     for layout in feed.layouts:
         for position, field in enumerate(layout.schema):
-            values.setdefault(field.name, []).append(F.when(layout.applies(), _value(position, field)))
+            values.setdefault(field.name, []).append(F.when(layout.applies(), checked_value(_text(position), field)))
     widest = max(len(layout.schema) for layout in feed.layouts)
     reason = F.coalesce(
         F.when(~reduce(or_, (layout.applies() for layout in feed.layouts)), "unknown_folder"),
@@ -118,10 +108,13 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def accept_delivery(shop: Shop, feed: Feed, workspace: Workspace) -> DataFrame:
-    """Check a feed's text once, store the rejected lines in ``<table>_quarantine`` and return the others."""
+    """Check a feed's text once, add the rejected lines to ``<table>_quarantine`` and return the others."""
     text = shop.table(feed.table)
     # Stored first so that Spark sees how small the headers are, and need not shuffle the text by file.
     headers = materialize(file_headers(text))
     checked = materialize(check_lines(text, headers, feed))
-    workspace.table(f"{feed.table}_quarantine").replace(rejected_lines(checked))
+    quarantine, rejected = workspace.table(f"{feed.table}_quarantine"), rejected_lines(checked)
+    if quarantine.latest():
+        rejected = rejected.join(quarantine.read(), LINE_IDENTITY, "anti").select(*QUARANTINE_COLUMNS)
+    quarantine.append(rejected)
     return valid_lines(checked)

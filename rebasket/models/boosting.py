@@ -3,7 +3,8 @@
 import hashlib
 import json
 import math
-from dataclasses import dataclass
+import warnings
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,19 +16,25 @@ from rebasket.functions.scores import BASKET_THRESHOLD
 from rebasket.sources import folders
 from rebasket.sources.scratch import cached
 
+# What a model that has seen no row gives every candidate. It is below the usual thresholds: nothing is predicted.
+UNTRAINED_SCORE = 0.1
+
 # A fit makes one pass per tree level, so tasks must be neither too small to be worth starting nor too large.
 _ROWS_PER_TASK = (40_000, 1_000_000)
+_SMALL_TASKS = 8
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """The settings of a fit. They mean the same on a matrix of any size and on any cluster."""
+
     n_trees: int = 10
     max_depth: int = 10
     learning_rate: float = 0.02
     row_sample: float = 0.75
     column_sample: float = 0.4
-    # MLlib gives its first tree full weight and has no penalty on leaves; a least leaf size keeps it honest.
-    min_leaf_rows: int = 100
+    # MLlib gives its first tree full weight and has no penalty on leaves; a least share of the rows keeps it honest.
+    min_leaf_share: float = 0.0025
     inputs: tuple[str, ...] = MODEL_INPUTS
     seed: int = 42
 
@@ -42,59 +49,75 @@ def with_vector(matrix: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReorderModel:
-    """Fitted trees, the matrix columns they read, and the threshold that turns their scores into baskets."""
+    """Trees, the settings and the number of rows they were fitted with, and the threshold that makes baskets.
+
+    A model that was given no row is untrained: it has no trees.
+    """
 
-    trees: GBTClassificationModel
-    inputs: tuple[str, ...]
+    trees: GBTClassificationModel | None
+    settings: BoostingSettings
+    n_fit: int
     threshold: float = BASKET_THRESHOLD
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        return self.settings.inputs
+
     def score(self, matrix: DataFrame) -> DataFrame:
         """Add ``pred``, each candidate's probability of being bought again. Needs no shuffle."""
+        if self.trees is None:
+            return matrix.withColumn("pred", F.lit(UNTRAINED_SCORE))
         scored = self.trees.transform(with_vector(matrix, self.inputs))
         return scored.select(*matrix.columns, vector_to_array("probability")[1].alias("pred"))
 
-    def save(self, path: str) -> None:
-        """Write the model, and fail unless it loads back with the very same splits, values and weights."""
-        self.trees.save(f"{path}/trees")
-        card = json.dumps({"inputs": self.inputs, "threshold": self.threshold})
-        folders.write_text(SparkSession.active(), f"{path}/model.json", card)
-        if self.load(path)._definition() != self._definition():
+    def save(self, path: str) -> "ReorderModel":
+        """Write the model and return it as loaded back. Fails unless that has the very same splits and weights."""
+        trained = self.trees is not None
+        if trained:
+            self.trees.save(f"{path}/trees")
+        card = {"trained": trained, "n_fit": self.n_fit, "threshold": self.threshold, "settings": asdict(self.settings)}
+        folders.write_text(SparkSession.active(), f"{path}/model.json", json.dumps(card, indent=2))
+        loaded = self.load(path)
+        if loaded.stamp() != self.stamp():
             raise OSError(f"the model saved in {path} would not give the same scores")
+        return loaded
 
-    def _definition(self) -> tuple:
-        return self.trees.toDebugString, self.inputs, self.threshold
+    def stamp(self) -> str:
+        """A short name for everything that decides this model's baskets."""
+        splits = self.trees and self.trees.toDebugString.partition("\n")[2]
+        return hashlib.sha256(repr((splits, self.inputs, self.threshold)).encode()).hexdigest()[:16]
 
     @classmethod
     def load(cls, path: str) -> "ReorderModel":
         card = json.loads(folders.read_text(SparkSession.active(), f"{path}/model.json"))
-        return cls(GBTClassificationModel.load(f"{path}/trees"), tuple(card["inputs"]), card["threshold"])
+        settings = BoostingSettings(**card["settings"] | {"inputs": tuple(card["settings"]["inputs"])})
+        trees = GBTClassificationModel.load(f"{path}/trees") if card["trained"] else None
+        return cls(trees, settings, card["n_fit"], card["threshold"])
 
 
-def _task_count(n_rows: int, spark: SparkSession) -> int:
+def _task_count(n_rows: int) -> int:
     most, fewest = (math.ceil(n_rows / size) for size in _ROWS_PER_TASK)
-    return max(min(most, spark.sparkContext.defaultParallelism), fewest)
+    return max(min(most, _SMALL_TASKS), fewest)
 
 
 def fit_reorder_model(train: DataFrame, settings: BoostingSettings = BoostingSettings()) -> ReorderModel:
-    """Fit the trees to a stored, labelled matrix. Without any row the model scores everything 0.5."""
-    spark, n_rows = train.sparkSession, train.count()
+    """Fit the trees to a stored, labelled matrix. Without any row it warns and returns an untrained model."""
+    n_rows = train.count()
+    if not n_rows:
+        warnings.warn(f"no train rows: the model is untrained and scores everything {UNTRAINED_SCORE}", stacklevel=2)
+        return ReorderModel(None, settings, 0)
     booster = GBTClassifier(
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
         subsamplingRate=settings.row_sample,
         featureSubsetStrategy=str(float(settings.column_sample)),
-        # A small matrix gets smaller leaves, or its trees could not split at all.
-        minInstancesPerNode=max(1, min(settings.min_leaf_rows, n_rows // 250)),
+        minWeightFractionPerNode=settings.min_leaf_share,
         seed=settings.seed,
     )
-    if n_rows:
-        # Row sampling follows partitions and row order. Fixing both makes a fit repeatable, and makes a
-        # partition that is recomputed after an executor is lost line up with its cached residuals.
-        key = ["order_id", "product_id"]
-        rows = train.repartition(_task_count(n_rows, spark), *key).sortWithinPartitions(*key)
-    else:
-        rows = spark.range(2).select(F.col("id").alias("label"), *(F.lit(0).alias(name) for name in settings.inputs))
-        booster.setSubsamplingRate(1.0)
+    # Row sampling follows partitions and row order. Fixing both makes a fit repeatable, and makes a partition
+    # that is recomputed after an executor is lost line up with its cached residuals.
+    key = ["order_id", "product_id"]
+    rows = train.repartition(_task_count(n_rows), *key).sortWithinPartitions(*key)
     with cached(with_vector(rows, settings.inputs).select("features", "label")) as examples:
-        return ReorderModel(booster.fit(examples), settings.inputs)
+        return ReorderModel(booster.fit(examples), settings, n_rows)

@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 
 from rebasket.functions.scores import passes
 from rebasket.models.boosting import ReorderModel, with_vector
+from rebasket.sources import folders
 from rebasket.sources.scratch import small_table
 
 REASONS_PER_SCORE = 5
 
+_REASONS = (
+    "order_id bigint, product_id bigint, pred double, place int, feature string, feature_value double, "
+    "effect double, base_log_odds double, other_effects double"
+)
+
 
 def saved_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """One row per tree node of a saved model, numbered in pre-order. A leaf's children are -1."""
+    if not folders.exists(spark, f"{model_path}/trees"):
+        return small_table(spark, [], "tree int, node int, value double, left int, right int, input int")
     return spark.read.parquet(f"{model_path}/trees/data").select(
         F.col("treeID").alias("tree"),
         F.col("nodeData.id").alias("node"),
@@ -62,7 +70,10 @@ def explain_predictions(
 
     Every split on the way to a leaf credits its input with the change in the node's value. Effects are in
     log odds and add up: ``base_log_odds``, the listed effects and ``other_effects`` give the logit of ``pred``.
+    An untrained model has nothing to explain.
     """
+    if model.trees is None:
+        return small_table(matrix.sparkSession, [], _REASONS)
     base, effects = _leaf_effects(nodes, model)
 
     @F.pandas_udf("array<double>")

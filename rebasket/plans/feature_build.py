@@ -1,21 +1,22 @@
 """The restartable build of the feature tables and matrices."""
 
 from collections.abc import Callable
-from functools import cached_property, partial, reduce
-from threading import Lock
+from functools import cache, cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebasket.features.history import target_orders
-from rebasket.features.matrix import FeatureTables, assemble_matrix, shared_pair_totals
+from rebasket.features.matrix import FeatureTables, assemble_matrix, lean_pair_totals
 from rebasket.features.pair import PAIR, describe_pairs
 from rebasket.features.product import describe_products, product_totals
-from rebasket.features.user import describe_users, user_totals
+from rebasket.features.user import describe_users, order_counts, user_totals
 from rebasket.functions.counts import total
-from rebasket.functions.orders import TEST, TRAIN
+from rebasket.functions.orders import SPLIT_CODES, TEST, TRAIN
 from rebasket.operators.joins import require_unique
 from rebasket.session import run_together
+from rebasket.sources import folders
+from rebasket.sources.scratch import Scratch
 from rebasket.sources.shop import Shop
 from rebasket.sources.workspace import Workspace
 
@@ -32,56 +33,67 @@ class FeatureBuild:
         self.workspace = workspace
         self.stamp = shop.stamp
         self.reused: dict[str, bool] = {}
-        self._features_lock = Lock()
+
+    def _holds(self, name: str) -> bool:
+        latest = self.workspace.output(name).latest()
+        return latest is not None and latest.batch == self.stamp
 
     def stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        table = self.workspace.table(name)
-        latest = table.latest()
-        self.reused[name] = latest is not None and latest.batch == self.stamp
-        return table.read() if self.reused[name] else table.replace(compute(), self.stamp)
+        table, is_stored = self.workspace.table(name), self._holds(name)
+        self.reused.setdefault(name, is_stored)
+        return table.read() if is_stored else table.replace(compute(), self.stamp)
 
-    @property
+    @cached_property
     def features(self) -> FeatureTables:
         """The three feature tables. Fails if one holds a key twice, which would multiply matrix rows."""
-        # The two matrices may be built at the same time, and both start here.
-        with self._features_lock:
-            return self._checked_features
-
-    @cached_property
-    def _checked_features(self) -> FeatureTables:
-        tables = FeatureTables(
-            products=self.stage("product_features", self._product_features),
-            users=self.stage("user_features", self._user_features),
-            pairs=self.stage("pair_features", lambda: describe_pairs(self._pair_totals)),
-        )
-        checks = [
-            partial(require_unique, tables.products, ["product_id"], "product_features"),
-            partial(require_unique, tables.users, ["user_id"], "user_features"),
-            partial(require_unique, tables.pairs, PAIR, "pair_features"),
-        ]
-        run_together(self.workspace.spark, checks)
-        return tables
+        spark = self.workspace.spark
+        with Scratch(spark) as scratch:
+            totals = cache(lambda: scratch.store(lean_pair_totals(self.shop)))
+            products, users = run_together(
+                spark,
+                [
+                    partial(self._unique_stage, "product_features", ["product_id"], self._product_features),
+                    partial(self._unique_stage, "user_features", ["user_id"], lambda: self._user_features(totals())),
+                ],
+            )
+            pairs = self.stage("pair_features", lambda: describe_pairs(totals()))
+        # Freshly built pairs come straight from a grouping by their key, which spares shuffling them to check it.
+        if self.reused["pair_features"]:
+            require_unique(pairs, PAIR, "pair_features")
+        return FeatureTables(products, users, pairs)
 
     @cached_property
     def train_matrix(self) -> DataFrame:
-        targets = target_orders(self.shop.orders, TRAIN)
-        return self.stage("train_matrix", lambda: assemble_matrix(targets, self.features, self.shop.train_lines))
+        return self.stage("train_matrix", partial(self._matrix, TRAIN))
 
     @cached_property
     def test_matrix(self) -> DataFrame:
-        targets = target_orders(self.shop.orders, TEST)
-        return self.stage("test_matrix", lambda: assemble_matrix(targets, self.features))
+        return self.stage("test_matrix", partial(self._matrix, TEST))
 
     @property
     def whole_matrix(self) -> DataFrame:
-        train, test = run_together(self.workspace.spark, [lambda: self.train_matrix, lambda: self.test_matrix])
-        return train.unionByName(test)
+        self.store_matrices()
+        return self.train_matrix.unionByName(self.test_matrix)
+
+    def store_matrices(self) -> None:
+        """If neither matrix is stored yet, make both with one join, which shuffles the pairs only once."""
+        if self._holds("train_matrix") or self._holds("test_matrix"):
+            return
+        spark, rows = self.workspace.spark, self._matrix(TRAIN, TEST).withColumn("split", F.col("eval_set"))
+        written = self.workspace.output("splitting").publish(rows.write.partitionBy("split").parquet)
+        for split in (TRAIN, TEST):
+            name, part = f"{split}_matrix", f"{written}/split={SPLIT_CODES[split]}"
+            self.reused[name] = False
+            if folders.exists(spark, part):
+                folders.make_folder(spark, self.workspace.path(name))
+                self.workspace.output(name).publish(partial(folders.move, spark, part), self.stamp)
 
     def finish(self) -> DataFrame:
         """Complete all five stages and measure each as read back.
 
         ``line_total`` is the number of order lines a table accounts for: it shows rows lost or doubled.
         """
+        self.store_matrices()
         stages = {
             "product_features": (self.features.products, "p_total_orders"),
             "user_features": (self.features.users, "u_total_products"),
@@ -100,12 +112,17 @@ class FeatureBuild:
         )
         return reduce(DataFrame.unionByName, measured)
 
-    @cached_property
-    def _pair_totals(self) -> DataFrame:
-        return shared_pair_totals(self.shop)
+    def _unique_stage(self, name: str, key: list[str], compute: Callable[[], DataFrame]) -> DataFrame:
+        rows = self.stage(name, compute)
+        require_unique(rows, key, name)
+        return rows
 
     def _product_features(self) -> DataFrame:
         return describe_products(product_totals(self.shop.prior_lines), self.shop.products)
 
-    def _user_features(self) -> DataFrame:
-        return describe_users(user_totals(self._pair_totals, self.shop.products), self.shop.orders)
+    def _user_features(self, pair_totals: DataFrame) -> DataFrame:
+        return describe_users(user_totals(pair_totals, self.shop.products), order_counts(self.shop.orders))
+
+    def _matrix(self, *splits: str) -> DataFrame:
+        labels = self.shop.train_lines if TRAIN in splits else None
+        return assemble_matrix(target_orders(self.shop.orders, *splits), self.features, labels)

@@ -1,9 +1,10 @@
-"""Whole runs. Both can be started again on the same ``out_dir`` and then carry on where they stopped."""
+"""Whole runs. Each can be started again on the same ``out_dir`` and then carries on where it stopped."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rebasket.plans.delivery_run import submission_after_deliveries
 from rebasket.plans.feature_build import FeatureBuild
-from rebasket.plans.model_run import submission_from_csv
+from rebasket.plans.model_run import ModelChoice, ModelRun, submission_from_csv
 from rebasket.sources.shop import open_shop
 from rebasket.sources.workspace import Workspace
 
@@ -13,6 +14,19 @@ def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return FeatureBuild(open_shop(spark, data_dir), Workspace(spark, out_dir)).finish()
 
 
-def csv_to_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_to_submission(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, choice: ModelChoice = ModelChoice()
+) -> DataFrame:
     """Turn a folder of six CSV files into features, matrices, a model, a submission, F1 and importances."""
-    return submission_from_csv(spark, data_dir, out_dir)
+    return submission_from_csv(spark, data_dir, out_dir, choice)
+
+
+def update_submission(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, choice: ModelChoice = ModelChoice()
+) -> DataFrame:
+    """Apply newly delivered order, line and product files, and predict all test orders again with the saved model.
+
+    Files may come in any order, over any number of runs, and more than once.
+    """
+    build = FeatureBuild(open_shop(spark, data_dir), Workspace(spark, out_dir))
+    return submission_after_deliveries(ModelRun(build, choice))

@@ -1,5 +1,6 @@
 """From stored matrices to a model, a submission, training F1 and importances, all with one fit."""
 
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,50 +16,69 @@ from rebasket.plans.feature_build import FeatureBuild
 from rebasket.session import run_together
 from rebasket.sources.csv_files import EXPORT_FILES, open_export, publish_baskets
 from rebasket.sources.shop import Shop
-from rebasket.sources.workspace import Workspace
+from rebasket.sources.workspace import Output, Workspace
+
+
+@dataclass(frozen=True)
+class ModelChoice:
+    """The model that a job uses: the one saved in ``model_dir``, or else one fitted with ``settings``.
+
+    ``model_dir`` is a model's folder, or a result such as ``best_model`` whose newest version is meant. A
+    ``threshold`` replaces the model's own and needs no new fit.
+    """
+
+    settings: BoostingSettings = BoostingSettings()
+    threshold: float | None = None
+    model_dir: str | None = None
 
 
 class ModelRun:
-    """Each method stores one result in the build's workspace and returns it as read back."""
+    """Each method stores one result and returns it as read back. Results go beside the build's, or to ``workspace``."""
 
-    def __init__(self, build: FeatureBuild, settings: BoostingSettings = BoostingSettings()):
+    def __init__(self, build: FeatureBuild, choice: ModelChoice = ModelChoice(), workspace: Workspace | None = None):
         self.build = build
-        self.settings = settings
-        self.workspace = build.workspace
-
-    @cached_property
-    def model_path(self) -> str:
-        """Where the fitted model is saved. One saved for the same inputs and settings is not fitted again."""
-        output = self.workspace.output("model")
-        batch = f"{self.build.stamp}.{self.settings.stamp()}"
-        latest = output.latest()
-        if latest and latest.batch == batch:
-            return latest.path
-        return output.publish(fit_reorder_model(self.build.train_matrix, self.settings).save, batch)
+        self.choice = choice
+        self.workspace = workspace or build.workspace
 
     @cached_property
+    def _saved(self) -> tuple[str, ReorderModel]:
+        """A model's folder and the model. One saved for the same inputs and settings is not fitted again."""
+        if self.choice.model_dir:
+            newest = Output(self.workspace.spark, str(self.choice.model_dir)).latest()
+            path = newest.path if newest else str(self.choice.model_dir)
+            return path, ReorderModel.load(path)
+        output, batch = self.workspace.output("model"), f"{self.build.stamp}.{self.choice.settings.stamp()}"
+        if (latest := output.latest()) and latest.batch == batch:
+            return latest.path, ReorderModel.load(latest.path)
+        fitted, loaded = fit_reorder_model(self.build.train_matrix, self.choice.settings), []
+        return output.publish(lambda path: loaded.append(fitted.save(path)), batch), loaded[0]
+
+    @property
     def model(self) -> ReorderModel:
         """The model as loaded from its files, so that what scores here is what is shipped."""
-        return ReorderModel.load(self.model_path)
+        _, model = self._saved
+        return model if self.choice.threshold is None else replace(model, threshold=self.choice.threshold)
 
-    def _model_and_test_matrix(self) -> list:
-        """Builds the test matrix during the fit, whose many short passes leave cores idle."""
-        return run_together(self.workspace.spark, [lambda: self.model, lambda: self.build.test_matrix])
+    def _nodes(self) -> DataFrame:
+        return saved_nodes(self.workspace.spark, self._saved[0])
 
     def scored_candidates(self) -> DataFrame:
-        model, test_matrix = self._model_and_test_matrix()
-        scored = model.score(self.build.train_matrix.unionByName(test_matrix))
-        shown = scored.select("order_id", "product_id", "user_id", "eval_set", "label", "pred")
+        matrix = self.build.whole_matrix
+        shown = self.model.score(matrix).select("order_id", "product_id", "user_id", "eval_set", "label", "pred")
         return self.workspace.table("scored_candidates").replace(shown)
 
+    def _test_matrix(self) -> DataFrame:
+        if not self.choice.model_dir:
+            self.build.store_matrices()
+        return self.build.test_matrix
+
     def submission(self) -> DataFrame:
-        """Write the test orders' basket file. Returns the file's rows, with each order's score figures."""
-        model, test_matrix = self._model_and_test_matrix()
-        targets = target_orders(self.build.shop.orders, TEST)
-        baskets = predicted_baskets(targets, model.score(test_matrix), model.threshold)
+        """Write the test orders' basket file. Returns its rows, with each order's score figures."""
+        matrix, targets = self._test_matrix(), target_orders(self.build.shop.orders, TEST)
+        baskets = predicted_baskets(targets, self.model.score(matrix), self.model.threshold)
         stored = self.workspace.table("test_baskets").replace(baskets)
-        written = publish_baskets(stored, self.workspace.output("submission"))
-        return attach(written, stored.drop("products"), ["order_id"])
+        publish_baskets(stored, self.workspace.output("submission"))
+        return stored
 
     def training_f1(self) -> DataFrame:
         """Baskets and F1 of the orders the model was fitted on. This flatters the model: it is no validation."""
@@ -70,14 +90,20 @@ class ModelRun:
         return self.workspace.table("training_f1").replace(per_order.agg(F.avg("f1").alias("mean_training_f1")))
 
     def importance(self) -> DataFrame:
-        ranking = split_importance(saved_nodes(self.workspace.spark, self.model_path), self.settings.inputs)
-        return self.workspace.table("feature_importance").replace(ranking)
+        return self.workspace.table("feature_importance").replace(split_importance(self._nodes(), self.model.inputs))
 
     def explanations(self) -> DataFrame:
-        model, test_matrix = self._model_and_test_matrix()
-        reasons = explain_predictions(model, saved_nodes(self.workspace.spark, self.model_path), test_matrix)
+        matrix = self._test_matrix()
+        reasons = explain_predictions(self.model, self._nodes(), matrix)
         return self.workspace.table("score_explanations").replace(reasons)
 
+    def train_basket_file(self) -> str:
+        """Write the baskets that the model predicts for the train orders as a basket file, and return its path."""
+        targets, output = target_orders(self.build.shop.orders, TRAIN), self.workspace.output("train_baskets")
+        scored = self.model.score(self.build.train_matrix)
+        publish_baskets(predicted_baskets(targets, scored, self.model.threshold), output)
+        return output.latest().path
+
 
 def _typed_copy(export: Shop, workspace: Workspace) -> Shop:
     """Parse each CSV file once and whole, so that bad input fails first and later stages read Parquet."""
@@ -88,7 +114,7 @@ def _typed_copy(export: Shop, workspace: Workspace) -> Shop:
 
 
 def submission_from_csv(
-    spark: SparkSession, csv_dir: str, out_dir: str | None = None, settings: BoostingSettings = BoostingSettings()
+    spark: SparkSession, csv_dir: str, out_dir: str | None = None, choice: ModelChoice = ModelChoice()
 ) -> DataFrame:
     """The whole run: six CSV files become features, matrices, a model, a submission, training F1, importances.
 
@@ -96,7 +122,7 @@ def submission_from_csv(
     submission as read back, with each order's candidates, the organic ones among them and the training F1.
     """
     export, workspace = open_export(spark, csv_dir), Workspace(spark, out_dir)
-    run = ModelRun(FeatureBuild(_typed_copy(export, workspace), workspace), settings)
+    run = ModelRun(FeatureBuild(_typed_copy(export, workspace), workspace), choice)
     submission = run.submission().select("order_id", "products", "n_candidates")
     mean_f1 = run.mean_training_f1(run.training_f1())
     run.importance()

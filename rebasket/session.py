@@ -13,6 +13,8 @@ T = TypeVar("T")
 JOB_DEFAULTS = {
     # Split the partition of a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Write the few splits of a table side by side, without sorting its rows by split first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from rebasket.functions.orders import SPLIT_CODES
+from rebasket.functions.csv_fields import FIELD_MAXIMA, checked_value
 from rebasket.session import apply_defaults, run_together
 from rebasket.sources import folders
 from rebasket.sources.schemas import BASKET_FILE, INPUT_SCHEMAS
@@ -41,19 +41,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def _guarded(field: StructField, file_name: str) -> Column:
-    """The column, failing on values that Spark's CSV reader lets through but the jobs cannot use."""
-    value = F.col(field.name)
+def _typed(field: StructField, file_name: str) -> Column:
+    """A column of text as its field's type, failing on anything else. Spark's own parser would read ``7d`` as 7."""
+    text = F.col(field.name)
     if field.name == "eval_set":
-        usable, problem = value.isin(*SPLIT_CODES), "is not prior, train or test"
-    elif not field.nullable:
-        usable, problem = value.isNotNull(), "is empty"
+        expected = "prior, train or test"
     elif field.dataType == DoubleType():
-        usable, problem = value.isNull() | (F.abs(value) < float("inf")), "is not a finite number"
+        expected = "a finite number of 0 or more"
     else:
-        return value
-    failure = F.raise_error(f"{file_name}: {field.name} {problem}")
-    return F.when(usable, value).otherwise(failure).alias(field.name)
+        expected = f"a whole number from 0 to {FIELD_MAXIMA.get(field.name, 'the limit of its type')}"
+    if_empty = F.lit(None) if field.nullable else F.raise_error(f"{file_name}: {field.name} is empty")
+    if_bad = F.raise_error(F.concat(F.lit(f"[MALFORMED_FIELD] {file_name}: {field.name} is not {expected}: "), text))
+    value = F.when(text.isNull(), if_empty).otherwise(F.coalesce(checked_value(text, field, exponents=True), if_bad))
+    return value.alias(field.name)
 
 
 def open_export(spark: SparkSession, csv_dir: str) -> Shop:
@@ -66,8 +66,9 @@ def open_export(spark: SparkSession, csv_dir: str) -> Shop:
 
     def load(name: str) -> DataFrame:
         schema = INPUT_SCHEMAS[name]
-        rows = read_csv(spark, paths[name], schema, multiline=name in _TABLES_WITH_NAMES)
-        return rows.select(*(_guarded(field, EXPORT_FILES[name]) for field in schema))
+        as_text = StructType([StructField(column, StringType()) for column in schema.names])
+        rows = read_csv(spark, paths[name], as_text, multiline=name in _TABLES_WITH_NAMES)
+        return rows.select(*(_typed(field, EXPORT_FILES[name]) for field in schema))
 
     return Shop(load, lambda: folders.stamp(spark, paths.values()))
 
@@ -78,6 +79,11 @@ def write_export(shop: Shop, csv_dir: str) -> None:
     run_together(shop.orders.sparkSession, writes)
 
 
+def read_baskets(spark: SparkSession, path: str) -> DataFrame:
+    """Anybody's CSV file or folder headed ``order_id,products``. A quoted basket may span lines."""
+    return read_csv(spark, path, BASKET_FILE, multiline=True)
+
+
 def publish_baskets(baskets: DataFrame, output: Output) -> DataFrame:
     """Write ``order_id,products`` as CSV and return it as read back. ``None`` stays text."""
     path = output.publish(lambda folder: write_csv(baskets.select(*BASKET_FILE.names), folder))

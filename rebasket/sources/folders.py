@@ -1,13 +1,12 @@
 """Folder operations on whatever file system Spark itself reads: local, HDFS or an object store."""
 
-import hashlib
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -60,16 +59,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def stamp(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A short name for the present state of some files, or of folders whose files are not edited in place.
+def files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The ``path``, ``name``, ``length`` and ``changed_at`` of each data file in or below those paths that exist.
 
-    Adding or removing a file changes a folder's size, and rewriting the folder changes its first file. The
-    folder's own change time is not used, because object stores do not keep one.
+    Spark lists large folders on the executors, and opens no file.
     """
-    digest = hashlib.sha256()
-    for path in paths:
-        file_system, location = _locate(spark, path)
-        if n_bytes := size(spark, path):
-            first = file_system.listFiles(location, True).next()
-            digest.update(repr((n_bytes, first.getPath().toString(), first.getModificationTime())).encode())
-    return digest.hexdigest()[:16]
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    found = reader.load([str(path) for path in paths if exists(spark, path)])
+    name = "substring_index(path, '/', -1) AS name"
+    return found.selectExpr("path", name, "length", "modificationTime AS changed_at")
+
+
+def stamp(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short name for the present state of some files or folders: of every file's path, length and time."""
+    checksum = files(spark, paths).selectExpr("bit_xor(xxhash64(path, length, changed_at))").first()[0]
+    return f"{(checksum or 0) % 2**64:016x}"

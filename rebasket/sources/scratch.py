@@ -1,5 +1,7 @@
 """Intermediate results. Stored ones go to the cluster's shared checkpoint folder, where they outlive executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -23,7 +25,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rebasket-"))
+    root = tempfile.mkdtemp(prefix="rebasket-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    context.setCheckpointDir(root)
     return context.getCheckpointDir()
 
 

@@ -51,10 +51,14 @@ class Shop:
         return self.table("departments")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
     """The ``<table>.parquet`` files or folders in ``data_dir``, read with their declared schemas."""
     apply_defaults(spark)
-    paths = {name: f"{data_dir}/{name}.parquet" for name in INPUT_SCHEMAS}
+    paths = {name: table_path(data_dir, name) for name in INPUT_SCHEMAS}
     return Shop(
         lambda name: spark.read.schema(INPUT_SCHEMAS[name]).parquet(paths[name]),
         lambda: folders.stamp(spark, (paths[name] for name in TYPED_TABLES)),

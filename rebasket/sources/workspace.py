@@ -25,6 +25,10 @@ COMPACT_AFTER = 16
 _VERSION_NAME = re.compile(rf"(\d+)-({FULL}|{APPENDED}|{CHANGES})(?:-([\w.-]+))?")
 
 
+class ChangedInputsError(ValueError):
+    """A folder holds unfinished or running work on inputs that have changed since."""
+
+
 class Version(NamedTuple):
     number: int
     kind: str
@@ -38,13 +42,22 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._listed: list[Version] | None = None
+
+    def take_over(self) -> None:
+        """List the versions once and keep count from here on, for a sole writer that lives long, as a stream does."""
+        self._listed = None
+        self._listed = self._versions()
 
     def publish(self, write: Callable[[str], None], batch: str | None = None, kind: str = FULL) -> str:
         """Let ``write`` fill the next version's folder, mark it complete and return its path."""
-        name = f"{self._next_number():06d}-{kind}" + (f"-{batch}" if batch else "")
+        number = self._next_number()
+        name = f"{number:06d}-{kind}" + (f"-{batch}" if batch else "")
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
         path = f"{self.path}/{name}"
+        if self._listed is not None:
+            self._listed.insert(0, Version(number, kind, batch, path))
         write(path)
         if not folders.exists(self.spark, f"{path}/_SUCCESS"):
             folders.write_text(self.spark, f"{path}/_SUCCESS", "")
@@ -60,6 +73,8 @@ class Output:
 
     def _versions(self) -> list[Version]:
         """Newest first, half-written ones included."""
+        if self._listed is not None:
+            return self._listed
         names = filter(None, map(_VERSION_NAME.fullmatch, folders.child_names(self.spark, self.path)))
         found = [Version(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names]
         return sorted(found, key=lambda version: -version.number)
@@ -94,6 +109,7 @@ class Table(Output):
         if not self.holds(batch):
             self.publish(rows.write.parquet, batch, APPENDED)
             self.schema = rows.schema
+            self.compact_if_due()
 
     def upsert(self, rows: DataFrame, batch: str | None = None, deleted: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, one per key, and drop the ``deleted`` keys, once per batch."""
@@ -182,6 +198,17 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def within(self, name: str) -> "Workspace":
+        return Workspace(self.spark, self.path(name))
+
+    def require_inputs(self, stamp: str) -> None:
+        """Tie work that only ever adds to its results to one state of its inputs, and fail on any other."""
+        started = self.output("started")
+        if not started.latest():
+            started.publish(lambda path: folders.make_folder(self.spark, path), stamp)
+        elif not started.holds(stamp):
+            raise ChangedInputsError(f"the inputs have changed since the work in {self.root} began: use a new folder")
+
     def output(self, name: str) -> Output:
         return Output(self.spark, self.path(name))
 

@@ -14,8 +14,13 @@ class _Subqueries(dict):
         return f"(\n{load_sql(name)})"
 
 
+def expand_sql(statement: str) -> str:
+    """The statement with each ``$other`` replaced by ``other.sql`` as a subquery."""
+    return Template(statement).substitute(_Subqueries())
+
+
 def load_sql(name: str) -> str:
-    """The statement in ``<name>.sql``, with each ``$other`` replaced by ``other.sql`` as a subquery."""
+    """The statement in ``<name>.sql``, expanded."""
     for path in Path(__file__).parent.glob(f"*/{name}.sql"):
-        return Template(path.read_text(encoding="utf-8")).substitute(_Subqueries())
+        return expand_sql(path.read_text(encoding="utf-8"))
     raise FileNotFoundError(f"no SQL statement named {name}")

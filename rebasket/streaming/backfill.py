@@ -1,49 +1,73 @@
-"""Filling a streamed table from stored history, in instalments.
+"""Filling a streamed table from stored history, in batches of a bounded size.
 
-History is too large for one micro-batch, and a backfill must be able to stop and carry on. So the rows are
-dealt into instalments, which land one at a time in the folder the stream watches. The query runs after each
-landing and then stops. Afterwards the same query can go on with live files dropped into that folder.
+A table whose files each fit into a batch is streamed from where it lies. One with larger files is first cut into
+files that do, in ``arrivals/<table>``. Afterwards the same query can go on with live files dropped into the folder
+that it read.
 """
 
-from collections.abc import Callable, Mapping
+import math
+import re
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from rebasket.functions.counts import total
 from rebasket.sources import folders
+from rebasket.sources.schemas import INPUT_SCHEMAS
+from rebasket.sources.shop import table_path
 from rebasket.sources.workspace import Workspace
-from rebasket.streaming.runtime import read_arrivals
+from rebasket.streaming.runtime import batch_limit, read_arrivals
 
-N_INSTALMENTS = 3
+# Even a small table takes several batches, so that its first one is a cheap trial.
+_FEWEST_BATCHES = 3
 
 
-def _prepare(workspace: Workspace, name: str, rows: DataFrame, n_instalments: int) -> str:
-    """Write all rows once, divided into instalments, unless an earlier attempt has. Returns their folder."""
-    folders.make_folder(workspace.spark, workspace.path(f"arrivals/{name}"))
-    prepared = workspace.output(f"backfill/{name}")
-    if latest := prepared.latest():
-        return latest.path
-    dealt = rows.withColumn("instalment", F.pmod(F.xxhash64(*rows.columns), F.lit(n_instalments)))
-    return prepared.publish(dealt.write.partitionBy("instalment").parquet)
+class _Source(NamedTuple):
+    folder: str
+    schema: StructType
+    batch_bytes: int
+    first_file: str | None
+
+
+def _measure(workspace: Workspace, folder: str, schema: StructType) -> tuple[_Source, int, int]:
+    """A folder as a source, with the size of its largest file and of all its files."""
+    files = folders.files(workspace.spark, [folder])
+    n_bytes, largest, first = files.agg(total("length"), F.max("length"), F.min("name")).first()
+    batch_bytes = min(batch_limit(workspace.spark), n_bytes // _FEWEST_BATCHES + 1)
+    return _Source(folder, schema, batch_bytes, first), largest or 0, n_bytes
+
+
+def _prepare(workspace: Workspace, data_dir: str, table: str) -> _Source:
+    spark, path, schema = workspace.spark, table_path(data_dir, table), INPUT_SCHEMAS[table]
+    source, largest, n_bytes = _measure(workspace, path, schema)
+    if largest <= source.batch_bytes:
+        return source
+
+    arrivals = workspace.path(f"arrivals/{table}")
+    if not folders.exists(spark, arrivals):
+        pieces = spark.read.schema(schema).parquet(path).repartition(math.ceil(n_bytes / source.batch_bytes))
+        folders.make_folder(spark, workspace.path("arrivals"))
+        folders.move(spark, workspace.output(f"cutting/{table}").publish(pieces.write.parquet), arrivals)
+    return _measure(workspace, arrivals, schema)[0]
 
 
 def backfill(
-    workspace: Workspace,
-    history: Mapping[str, DataFrame],
-    start: Callable[..., StreamingQuery],
-    n_instalments: int = N_INSTALMENTS,
+    workspace: Workspace, data_dir: str, tables: Sequence[str], start: Callable[..., StreamingQuery], stamp: str
 ) -> None:
-    """Pass every row of the ``history`` tables through a query, by way of ``arrivals/<name>``.
+    """Pass every row of some ``tables`` in ``data_dir`` through a query, or carry on where an earlier call stopped.
 
-    ``start`` gets one stream per table and starts a query that takes what has arrived and then stops.
+    ``start`` gets one stream per table and starts a query that takes what has arrived and then stops. It runs on
+    one file first, and is then resumed from its saved progress for the rest. ``stamp`` names the state of all that
+    the query reads: saved progress would skip changed rows, so a call with another stamp fails.
     """
-    spark = workspace.spark
-    prepared = {name: _prepare(workspace, name, rows, n_instalments) for name, rows in history.items()}
-    streams = [read_arrivals(spark, workspace.path(f"arrivals/{name}"), rows.schema) for name, rows in history.items()]
-    for number in range(n_instalments):
-        for name, folder in prepared.items():
-            instalment = f"{folder}/instalment={number}"
-            if folders.exists(spark, instalment):
-                folders.move(spark, instalment, workspace.path(f"arrivals/{name}/backfill-{number}"))
+    workspace.require_inputs(stamp)
+    sources = [_prepare(workspace, data_dir, table) for table in tables]
+    for is_trial in (True, False):
+        streams = (
+            read_arrivals(workspace.spark, folder, schema, n_bytes, re.escape(first) if is_trial and first else "*")
+            for folder, schema, n_bytes, first in sources
+        )
         start(*streams).awaitTermination()

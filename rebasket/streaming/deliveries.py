@@ -48,6 +48,8 @@ class LineLoader:
         self.headers = workspace.table("headers")
 
     def start(self, text: DataFrame, every: str | None = None) -> StreamingQuery:
+        for table in (self.quarantine, self.waiting, self.headers):
+            table.take_over()
         return start_batches(text, self.lines, self.load_batch, every)
 
     def load_batch(self, text: DataFrame, batch: str) -> None:
@@ -55,7 +57,6 @@ class LineLoader:
         if self.waiting.holds(batch):
             return
         self.headers.append(file_headers(text), batch)
-        self.headers.compact_if_due()
         open_lines = text.unionByName(self.waiting.read().drop("reason"))
         with cached(check_lines(open_lines, self.headers.read(), LINES_FEED)) as checked:
             rejected, is_early = rejected_lines(checked), F.col("reason") == MISSING_HEADER

@@ -10,12 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rebasket.features.history import user_history
+from rebasket.features.history import packed_order_place, user_history
 from rebasket.features.pair import merge_pair_totals, pair_totals
 from rebasket.features.product import describe_products, product_totals
-from rebasket.features.user import GAP_TOTALS, describe_users, line_purchases, merge_user_totals, user_totals
+from rebasket.features.user import (
+    GAP_TOTALS,
+    describe_users,
+    line_purchases,
+    merge_user_totals,
+    order_counts,
+    user_totals,
+)
 from rebasket.functions.baskets import product_set
 from rebasket.functions.orders import PRIOR, in_split
+from rebasket.sources.scratch import materialize
 from rebasket.sources.workspace import Table
 from rebasket.streaming.runtime import start_folding, start_upserts
 
@@ -29,19 +37,21 @@ def track_users(
     lines: DataFrame, orders: DataFrame, products: DataFrame, table: Table, every: str | None = None
 ) -> StreamingQuery:
     """Keep the features of every user with a line in ``table``, which is keyed by user."""
+    n_orders = materialize(order_counts(orders))
 
     def summarize(arrived: DataFrame) -> DataFrame:
         return user_totals(line_purchases(user_history(arrived, orders)), products)
 
     def combine(parts: DataFrame) -> DataFrame:
-        return describe_users(merge_user_totals(parts), orders, keep=GAP_TOTALS).where(F.col("u_total_products") > 0)
+        return describe_users(merge_user_totals(parts), n_orders, keep=GAP_TOTALS).where(F.col("u_total_products") > 0)
 
     return start_folding(lines, summarize, combine, table, every)
 
 
 def track_pairs(lines: DataFrame, orders: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep the pair totals in ``table``, keyed by user and product. First and last go by order, not arrival."""
-    return start_folding(lines, partial(pair_totals, orders=orders), merge_pair_totals, table, every)
+    summarize = partial(pair_totals, orders=orders, place=packed_order_place(orders))
+    return start_folding(lines, summarize, merge_pair_totals, table, every)
 
 
 def track_baskets(orders: DataFrame, lines: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:

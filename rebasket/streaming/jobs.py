@@ -1,7 +1,7 @@
 """Streaming jobs. Each backfills a streamed table from the stored inputs and returns it as read back.
 
-The query is stopped after every batch and resumes from its saved progress. Its table, progress and watched
-folder lie in ``<out_dir>/<job name>``, ready for the same query to continue on live files.
+The table and the query's progress lie in ``<out_dir>/<job name>``, ready for the same query to continue on live
+files. A job that is run again carries on from there, and fails if its inputs have changed meanwhile.
 """
 
 from functools import partial
@@ -11,41 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from rebasket.features.pair import PAIR, PAIR_FEATURES
 from rebasket.features.user import GAP_TOTALS
 from rebasket.plans.feature_build import FeatureBuild
-from rebasket.plans.model_run import ModelRun
-from rebasket.sources.shop import open_shop
+from rebasket.plans.model_run import ModelChoice, ModelRun
+from rebasket.sources import folders
+from rebasket.sources.shop import open_shop, table_path
 from rebasket.sources.workspace import Workspace
 from rebasket.streaming import features, predictions
 from rebasket.streaming.backfill import backfill
 from rebasket.streaming.deliveries import LineLoader
 
 
-def _home(spark: SparkSession, out_dir: str | None, job_name: str) -> Workspace:
-    return Workspace(spark, Workspace(spark, out_dir).path(job_name))
-
-
 def stream_product_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep product purchase counts and reorder rates current as order lines arrive."""
-    shop, home = open_shop(spark, data_dir), _home(spark, out_dir, "stream_product_features")
+    shop, home = open_shop(spark, data_dir), Workspace(spark, out_dir).within("stream_product_features")
     table = home.table("features", ["product_id"])
     start = partial(features.track_products, products=shop.products, table=table)
-    backfill(home, {"lines": shop.prior_lines}, start)
+    backfill(home, data_dir, ["prior_lines"], start, shop.stamp)
     return table.read()
 
 
 def stream_user_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each active user's product set, basket size, mean gap and segments current as lines arrive."""
-    shop, home = open_shop(spark, data_dir), _home(spark, out_dir, "stream_user_features")
+    shop, home = open_shop(spark, data_dir), Workspace(spark, out_dir).within("stream_user_features")
     table = home.table("features", ["user_id"])
     start = partial(features.track_users, orders=shop.orders, products=shop.products, table=table)
-    backfill(home, {"lines": shop.prior_lines}, start)
+    backfill(home, data_dir, ["prior_lines"], start, shop.stamp)
     return table.read().drop(*GAP_TOTALS)
 
 
 def stream_pair_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the user-by-product features current from lines that arrive in any order."""
-    shop, home = open_shop(spark, data_dir), _home(spark, out_dir, "stream_pair_features")
+    shop, home = open_shop(spark, data_dir), Workspace(spark, out_dir).within("stream_pair_features")
     table = home.table("features", PAIR)
-    backfill(home, {"lines": shop.prior_lines}, partial(features.track_pairs, orders=shop.orders, table=table))
+    start = partial(features.track_pairs, orders=shop.orders, table=table)
+    backfill(home, data_dir, ["prior_lines"], start, shop.stamp)
     return table.read().select(*PAIR, *PAIR_FEATURES)
 
 
@@ -54,9 +52,9 @@ def stream_order_baskets(spark: SparkSession, data_dir: str, out_dir: str | None
 
     ``match_state`` is ``matched``, ``no_order`` for lines alone, or ``no_lines`` for a prior order alone.
     """
-    shop, home = open_shop(spark, data_dir), _home(spark, out_dir, "stream_order_baskets")
+    shop, home = open_shop(spark, data_dir), Workspace(spark, out_dir).within("stream_order_baskets")
     table = home.table("baskets", ["order_id"])
-    backfill(home, {"orders": shop.orders, "lines": shop.prior_lines}, partial(features.track_baskets, table=table))
+    backfill(home, data_dir, ["shop_orders", "prior_lines"], partial(features.track_baskets, table=table), shop.stamp)
     return table.read()
 
 
@@ -65,18 +63,20 @@ def stream_lines_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 
     A late old version never replaces a newer one. ``n_versions`` counts a key's valid lines, resends too.
     """
-    shop, home = open_shop(spark, data_dir), _home(spark, out_dir, "stream_lines_upsert")
+    home = Workspace(spark, out_dir).within("stream_lines_upsert")
     loader = LineLoader(home)
-    backfill(home, {"text": shop.table("lines_csv")}, loader.start)
+    backfill(home, data_dir, ["lines_csv"], loader.start, folders.stamp(spark, [table_path(data_dir, "lines_csv")]))
     return loader.lines.read().drop("exported_at")
 
 
-def stream_basket_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_basket_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, choice: ModelChoice = ModelChoice()
+) -> DataFrame:
     """Store the features and the model, then predict a basket for each test order as it arrives."""
     shop, workspace = open_shop(spark, data_dir), Workspace(spark, out_dir)
-    run = ModelRun(FeatureBuild(shop, workspace))
-    home = _home(spark, workspace.root, "stream_basket_predictions")
+    run = ModelRun(FeatureBuild(shop, workspace), choice)
+    home = workspace.within("stream_basket_predictions")
     table = home.table("baskets")
     start = partial(predictions.predict_arrivals, features=run.build.features, model=run.model, table=table)
-    backfill(home, {"orders": shop.orders}, start)
+    backfill(home, data_dir, ["shop_orders"], start, f"{shop.stamp}.{run.model.stamp()}")
     return table.read()

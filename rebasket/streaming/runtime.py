@@ -10,6 +10,8 @@ from rebasket.session import apply_defaults
 from rebasket.sources.scratch import small_table
 from rebasket.sources.workspace import Table
 
+BATCH_LIMIT_SETTING = "spark.rebasket.maxBatchBytes"
+
 # State never expires and grows with the keys, so it belongs on disk, with only its changes checkpointed.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,15 +22,18 @@ STATE_DEFAULTS = {
 }
 
 
+def batch_limit(spark: SparkSession) -> int:
+    """The most bytes of files that one micro-batch reads, and so the most that a failure makes a stream redo."""
+    return int(spark.conf.get(BATCH_LIMIT_SETTING, str(32 << 30)))
+
+
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None, names: str = "*"
 ) -> DataFrame:
-    """The Parquet files that appear anywhere below ``folder``, as a stream."""
+    """The Parquet files that appear in ``folder`` and match ``names``, as a stream of bounded batches."""
     # By default Spark would skip a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", pathGlobFilter=names)
+    return reader.option("maxBytesPerTrigger", batch_bytes or batch_limit(spark)).parquet(folder)
 
 
 def start_batches(
@@ -40,6 +45,7 @@ def start_batches(
     by default takes what has arrived and stops.
     """
     apply_defaults(rows.sparkSession)
+    table.take_over()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")

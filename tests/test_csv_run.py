@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from rebasket import cli
+from rebasket.models.boosting import BoostingSettings, ReorderModel
 from rebasket.plans.jobs import csv_to_submission
 from rebasket.sources.csv_files import EXPORT_FILES, open_export, write_export
 from rebasket.sources.schemas import INPUT_SCHEMAS
@@ -61,8 +62,13 @@ def test_a_missing_file_fails(spark, tmp_path):
         (f"{ORDERS_HEADER}\n1,1,test,1,1,1,NaN", "not a finite number"),
         (f"{ORDERS_HEADER}\n1,,test,1,1,1,", "user_id is empty"),
         (f"{ORDERS_HEADER}\n1,1,holdout,1,1,1,", "eval_set is not prior, train or test"),
+        (f"{ORDERS_HEADER}\n1,1,test,1,1,1,7d", "not a finite number of 0 or more: 7d"),
+        (f"{ORDERS_HEADER}\n1,1,test,1,1,1,0x1p3", "not a finite number of 0 or more: 0x1p3"),
+        (f"{ORDERS_HEADER}\n1,1,test,1,1,1,-1", "not a finite number of 0 or more: -1"),
+        (f"{ORDERS_HEADER}\n-1,1,test,1,1,1,", "order_id is not a whole number"),
+        (f"{ORDERS_HEADER}\n1,1,test,1,99,1,", "order_dow is not a whole number from 0 to 6: 99"),
     ],
-    ids=["header", "number", "field count", "nan", "missing id", "eval_set"],
+    ids=["header", "number", "field count", "nan", "missing id", "eval_set", "suffix", "hex", "gap", "id", "weekday"],
 )
 def test_bad_input_fails_before_any_feature_is_stored(spark, csv_dir, text, message):
     (csv_dir / "orders.csv").write_text(text)
@@ -75,3 +81,13 @@ def test_the_command_line_stores_and_shows_a_result(spark, tiny_dir, tmp_path, c
     cli.main(["product_catalog", "--data", tiny_dir, "--out", str(tmp_path)])
     assert "Organic Banana" in capsys.readouterr().out
     assert Workspace(spark, tmp_path).table("product_catalog").read().count() == len(TINY["products"])
+
+
+def test_the_command_line_passes_on_model_settings_and_refuses_them_elsewhere(spark, tiny_dir, tmp_path, capsys):
+    options = ["--n-trees", "1", "--max-depth", "2", "--inputs", "up_orders,order_dow", "--threshold", "0"]
+    cli.main(["predicted_test_baskets", "--data", tiny_dir, "--out", str(tmp_path), *options])
+    assert "1 3" in capsys.readouterr().out
+    model = ReorderModel.load(Workspace(spark, tmp_path).output("model").latest().path)
+    assert model.settings == BoostingSettings(n_trees=1, max_depth=2, inputs=("up_orders", "order_dow"))
+    with pytest.raises(SystemExit):
+        cli.main(["product_catalog", "--data", tiny_dir, "--max-depth", "2"])

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from rebasket.evaluation import jobs
-from rebasket.evaluation.baskets import compare_baskets, predicted_baskets, score_basket_file
+from rebasket.evaluation.baskets import compare_baskets, predicted_baskets
 from rebasket.evaluation.expected_f1 import expected_f1_curve
 from rebasket.evaluation.metrics import f1_by_threshold
+from rebasket.evaluation.submissions import score_basket_file
 from rebasket.sources.schemas import BASKET_FILE
 from rebasket.sources.scratch import small_table
 from tests.comparing import run_sql, stated
@@ -36,7 +37,14 @@ def test_baskets_are_compared_order_by_order(targets, scored):
 def test_basket_files_are_matched_by_order_not_by_position(spark):
     answers = small_table(spark, [(40, "1 4"), (110, "2 10"), (90, "None"), (130, "None"), (7, "0")], BASKET_FILE)
     guesses = small_table(spark, [(40, "1 2"), (90, "5"), (110, "10 2"), (130, "None"), (8, "0")], BASKET_FILE)
-    assert score_basket_file(answers, guesses).first() == (5, 0.5)
+    assert score_basket_file(answers, guesses).first() == (5, 1, 1, 0.5)
+
+
+def test_any_two_files_are_scored_and_repeating_a_row_gains_nothing(spark, tmp_path):
+    (tmp_path / "answers.csv").write_text("order_id,products\n1,5 6\n2,7\n1,6\n")
+    (tmp_path / "guesses.csv").write_text("order_id,products\n" + "1,6 5\n" * 9 + "2,None\n")
+    scored = jobs.mean_f1(spark, "unused", basket_file=f"{tmp_path}/guesses.csv", answer_file=f"{tmp_path}/answers.csv")
+    assert scored.collect() == [(2, 0, 0, 0.5)]
 
 
 def test_predicted_baskets_report_the_scores_around_the_cut(targets, scored):

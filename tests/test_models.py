@@ -1,5 +1,6 @@
 """The model jobs. They share one output folder, and with it one matrix and one default model."""
 
+import json
 import math
 import re
 from collections import Counter
@@ -9,6 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rebasket.evaluation.baskets import predicted_baskets
+from rebasket.evaluation.jobs import mean_f1
 from rebasket.features.extras import EXTRA_FEATURES, with_extra_features
 from rebasket.features.history import target_orders
 from rebasket.features.matrix import DESCRIPTIVE_FEATURES, MODEL_INPUTS
@@ -104,6 +107,7 @@ def test_training_f1(spark, sample_dir, out_dir, scores):
     assert list(result.predicted_products) == [basket_of(scores, order_id) for order_id in result.order_id]
     assert np.allclose(result.mean_f1, result.f1.mean())
     assert result.f1.mean() > f1_of_predicting_everything(sample_dir)
+    assert mean_f1(spark, sample_dir, out_dir).first() == (len(result), 0, 0, pytest.approx(result.f1.mean()))
 
 
 def test_importance_counts_the_splits_of_the_printed_trees(spark, sample_dir, out_dir, build):
@@ -146,6 +150,21 @@ def test_the_search_saves_the_best_model_with_its_threshold(spark, sample_dir, o
     assert best.log_loss == pytest.approx(mean_log_loss(held_out))
 
 
+def test_tuning_reaches_a_submission(spark, sample_dir, out_dir, build):
+    runs = jobs.tuned_submission(spark, sample_dir, out_dir, QUICK)
+    best = ReorderModel.load(build.workspace.output("best_model").latest().path)
+    chosen = (best.settings.max_depth, round(100 * best.settings.learning_rate), round(100 * best.threshold))
+    assert set(runs.select("run_name", *runs.columns[2:7]).collect()) == {
+        ("saved", *chosen, 32, build.train_matrix.where("user_id % 5 > 0").count()),
+        ("refit", *chosen, 27, build.train_matrix.count()),
+    }
+    targets = target_orders(build.shop.orders, "test")
+    expected = predicted_baskets(targets, best.score(build.test_matrix), best.threshold)
+    written = read_csv(spark, build.workspace.output("saved/submission").latest().path, BASKET_FILE)
+    assert_same_rows(written, expected.select(*written.columns))
+    assert runs.where("lowest_kept <= threshold_pct / 100 OR highest_dropped > threshold_pct / 100").isEmpty()
+
+
 def test_the_learning_curve_ends_at_the_loss_of_the_whole_model(build):
     curve = validation.learning_curve(build.train_matrix, QUICK).toPandas()
     fit_rows, held_rows = validation.split_by_user(build.train_matrix)
@@ -239,6 +258,15 @@ def test_a_handful_of_rows_gives_a_usable_model(build, n_rows):
     assert n_rows == 1 or model.trees.totalNumNodes > model.trees.getNumTrees
 
 
+def test_without_train_rows_the_model_is_openly_untrained_and_predicts_nothing(build, tmp_path):
+    with pytest.warns(UserWarning, match="untrained"):
+        model = fit_reorder_model(build.train_matrix.limit(0)).save(f"{tmp_path}/model")
+    assert json.loads((tmp_path / "model" / "model.json").read_text())["trained"] is False
+    baskets = predicted_baskets(target_orders(build.shop.orders, "test"), model.score(build.test_matrix))
+    assert {basket.products for basket in baskets.collect()} == {"None"}
+
+
+@pytest.mark.filterwarnings("ignore:no train rows")
 def test_model_jobs_cope_with_an_empty_shop(spark, empty_dir, tmp_path):
     expected_rows = {
         jobs.predicted_test_baskets: 0,

@@ -5,15 +5,16 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rebasket.sources.schemas import DELIVERED_TEXT, LINES, ORDERS
+from rebasket.sources.schemas import DELIVERED_TEXT, LINES, ORDERS, PRODUCTS
 from rebasket.sources.shop import open_shop
-from rebasket.sources.workspace import Table, Workspace
+from rebasket.sources.workspace import ChangedInputsError, Table, Workspace
 from rebasket.streaming import jobs
 from rebasket.streaming.deliveries import LineLoader
 from rebasket.streaming.features import track_baskets, track_products
-from rebasket.streaming.runtime import read_arrivals
+from rebasket.streaming.runtime import BATCH_LIMIT_SETTING, read_arrivals
 from tests.comparing import assert_as_stated
-from tests.shops import LINES_HEADER, delivered, write_parquet
+from tests.settings import session_settings
+from tests.shops import LINES_HEADER, TINY, delivered, write_parquet, write_shop
 
 
 def drop_file(folder, schema, rows) -> None:
@@ -42,16 +43,35 @@ def test_a_backfilled_table_carries_on_with_live_files(spark, tiny_dir, tmp_path
     jobs.stream_product_features(spark, tiny_dir, tmp_path)
     home = tmp_path / "stream_product_features"
     table = Workspace(spark, home).table("features", ["product_id"])
-    lines = read_arrivals(spark, f"{home}/arrivals/lines", LINES)
+    lines = read_arrivals(spark, f"{home}/arrivals/prior_lines", LINES)
     query = track_products(lines, open_shop(spark, tiny_dir).products, table, every="1 second")
     try:
-        drop_file(home / "arrivals" / "lines", LINES, [(500, 1, 1, 1)])
+        drop_file(home / "arrivals" / "prior_lines", LINES, [(500, 1, 1, 1)])
         query.processAllAvailable()
     finally:
         query.stop()
     assert table.read().where("product_id = 1").first()[:4] == (1, 6, 3, 0.5)
 
 
+def test_a_folder_of_files_is_streamed_in_place_within_the_byte_limit(spark, tiny_dir, tmp_path):
+    write_parquet(tmp_path / "products.parquet", TINY["products"], PRODUCTS)
+    for start in range(0, 14, 2):
+        drop_file(tmp_path / "prior_lines.parquet", LINES, TINY["prior_lines"][start : start + 2])
+    largest = max(path.stat().st_size for path in (tmp_path / "prior_lines.parquet").iterdir())
+    with session_settings(spark, {BATCH_LIMIT_SETTING: str(largest)}):
+        streamed = jobs.stream_product_features(spark, tmp_path, tmp_path / "out")
+    assert_as_stated(streamed, "product_features", tiny_dir)
+    assert len(list(tmp_path.glob("out/*/features/*-changes-batch.*"))) == 7
+    assert not list(tmp_path.glob("out/*/arrivals"))
+
+
+def test_a_stream_refuses_to_resume_on_changed_input(spark, tmp_path):
+    jobs.stream_user_features(spark, write_shop(tmp_path / "data", TINY), tmp_path)
+    write_parquet(tmp_path / "data" / "prior_lines.parquet", TINY["prior_lines"] * 2, LINES)
+    with pytest.raises(ChangedInputsError, match="use a new folder"):
+        jobs.stream_user_features(spark, tmp_path / "data", tmp_path)
+
+
 def test_a_basket_waits_for_its_other_half(spark, tmp_path):
     table = Workspace(spark, tmp_path).table("baskets", ["order_id"])
 

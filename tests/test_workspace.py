@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rebasket.sources import folders
 from rebasket.sources import workspace as storage
-from rebasket.sources.scratch import materialize, small_table
+from rebasket.sources.scratch import Scratch, materialize, small_table
 from rebasket.sources.workspace import Workspace
 
 
@@ -53,8 +54,8 @@ def test_appended_batches_count_once_and_survive_compaction(spark, tmp_path, row
     log = Workspace(spark, tmp_path).table("log")
     for key in "abac":
         log.append(rows(**{key: 1}), batch=key)
-        log.compact_if_due()
     assert content(log) == {"a": 1, "b": 1, "c": 1}
+    assert {Path(name).parent.name for name in log.read().inputFiles()} == {"000003-full", "000004-appended-c"}
 
 
 def test_a_half_written_version_is_ignored(open_table, rows):
@@ -106,3 +107,33 @@ def test_a_folders_stamp_changes_only_with_its_files(spark, rows, tmp_path):
         rows(a=1).write.mode(mode).parquet(path)
         stamps.append(folders.stamp(spark, [path]))
     assert len(set(stamps)) == 3 and folders.stamp(spark, [path]) == stamps[-1]
+
+
+def test_a_change_of_the_same_size_to_any_part_changes_the_stamp(spark, tmp_path):
+    parts = [tmp_path / f"part-{number}.csv" for number in range(4)]
+    for part in parts:
+        part.write_text("0")
+        os.utime(part, (0, 0))
+    stamps = {folders.stamp(spark, [tmp_path])}
+    for part in parts:
+        part.write_text("1")
+        stamps.add(folders.stamp(spark, [tmp_path]))
+    assert len(stamps) == 5
+
+
+def test_a_sole_writer_lists_its_versions_only_once(open_table, rows, monkeypatch):
+    table = open_table()
+    table.take_over()
+    with monkeypatch.context() as patch:
+        patch.delattr(folders, "child_names")
+        for batch in "aba":
+            table.upsert(rows(**{batch: 1}), batch)
+    assert content(table) == content(open_table()) == {"a": 1, "b": 1}
+
+
+def test_scratch_tables_go_when_their_block_ends(spark, rows):
+    with Scratch(spark) as scratch:
+        stored = scratch.store(rows(a=1))
+        kept, files = materialize(stored), stored.inputFiles()
+    assert files and not any(folders.exists(spark, name) for name in files)
+    assert kept.count() == 1
