@@ -201,13 +201,17 @@ class Workspace:
     def within(self, name: str) -> "Workspace":
         return Workspace(self.spark, self.path(name))
 
-    def require_inputs(self, stamp: str) -> None:
-        """Tie work that only ever adds to its results to one state of its inputs, and fail on any other."""
+    def require_inputs(self, stamp: str) -> bool:
+        """Tie work that only ever adds to its results to one state of its inputs, and fail on any other.
+
+        Returns whether the work begins with this call.
+        """
         started = self.output("started")
-        if not started.latest():
+        if is_new := not started.latest():
             started.publish(lambda path: folders.make_folder(self.spark, path), stamp)
         elif not started.holds(stamp):
             raise ChangedInputsError(f"the inputs have changed since the work in {self.root} began: use a new folder")
+        return is_new
 
     def output(self, name: str) -> Output:
         return Output(self.spark, self.path(name))

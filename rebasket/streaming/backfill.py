@@ -59,15 +59,18 @@ def backfill(
 ) -> None:
     """Pass every row of some ``tables`` in ``data_dir`` through a query, or carry on where an earlier call stopped.
 
-    ``start`` gets one stream per table and starts a query that takes what has arrived and then stops. It runs on
-    one file first, and is then resumed from its saved progress for the rest. ``stamp`` names the state of all that
-    the query reads: saved progress would skip changed rows, so a call with another stamp fails.
+    ``start`` gets one stream per table and starts a query that takes what has arrived and then stops. A new query
+    is tried on one file, and then resumed from its saved progress for the rest. ``stamp`` names the state of all
+    that the query reads: saved progress would skip changed rows, so a call with another stamp fails.
     """
-    workspace.require_inputs(stamp)
+    spark, is_new = workspace.spark, workspace.require_inputs(stamp)
     sources = [_prepare(workspace, data_dir, table) for table in tables]
-    for is_trial in (True, False):
-        streams = (
-            read_arrivals(workspace.spark, folder, schema, n_bytes, re.escape(first) if is_trial and first else "*")
-            for folder, schema, n_bytes, first in sources
-        )
+
+    def run(names: Callable[[_Source], str]) -> None:
+        streams = (read_arrivals(spark, s.folder, s.schema, s.batch_bytes, names(s)) for s in sources)
         start(*streams).awaitTermination()
+
+    # Never on a restart: the batch that is then replayed would come without the files that the trial leaves out.
+    if is_new:
+        run(lambda source: re.escape(source.first_file) if source.first_file else "*")
+    run(lambda _: "*")
