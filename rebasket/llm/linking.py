@@ -29,10 +29,10 @@ def _distinct_pairs(joined: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _leader_pairs(members: DataFrame, plausible: Plausible, seed: int, scratch: Scratch) -> DataFrame:
-    """Each member with its bucket's most typical member, and with a random one in case that is an outlier."""
-    drawn = F.xxhash64("node", F.lit(seed))
+    """Each member with its bucket's most typical member, and with one of a random group in case that is an outlier."""
+    drawn = F.xxhash64("group", F.lit(seed))
     member = F.struct("node", "group", "traits")
-    chosen = F.array(F.min_by(member, F.struct("rank", drawn)), F.min_by(member, drawn))
+    chosen = F.array(F.min_by(member, F.struct("rank", drawn)), F.max_by(member, drawn))
     leaders = scratch.store(members.groupBy("bucket").agg(F.explode(F.array_distinct(chosen)).alias("leader")))
     wanted = (F.col("group") != F.col("leader.group")) & plausible(F.col("traits"), F.col("leader.traits"))
     return _distinct_pairs(members.join(leaders, "bucket").where(wanted), "node", "leader.node")
@@ -44,6 +44,7 @@ def _in_open_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
     buckets = sizes.groupBy("bucket").agg(
         F.sum("count").alias("n_members"),
         (F.sum("count") - F.max("count")).alias("n_strays"),
+        F.count("*").alias("n_groups"),
         F.max_by("group", "count").alias("largest"),
     )
     joined = members.join(scratch.store(buckets.where("n_strays > 0")), "bucket")
@@ -90,8 +91,8 @@ def link_buckets(
     ``b`` and returns those that are links. The result has enough links to connect each group, and the groups as
     ``connected_groups`` gives them.
 
-    Leaders are drawn anew among the strays while over ``tile_size`` comparisons per posting are left and each
-    draw settles a quarter of them.
+    Leaders are drawn anew among the strays for as long as that pays: while a draw can settle, and the last one did
+    settle, more than ``tile_size`` pairs of groups per posting.
     """
     affordable = tile_size * postings.count()
     members = strays = postings.withColumn("group", F.col("node"))
@@ -102,8 +103,8 @@ def link_buckets(
         groups = connected_groups(links, scratch)
         members = scratch.store(_in_open_buckets(with_group(members.select(*postings.columns), groups), scratch))
         strays = members.where("stray")
-        left = strays.agg(F.sum(F.col("n_strays").cast("double"))).first()[0] or 0
-        if left <= affordable or left > 0.75 * left_before:
+        left = strays.agg(F.sum(F.col("n_groups") ** 2 / F.col("n_strays"))).first()[0] or 0
+        if min(left, left_before - left) <= affordable:
             break
         left_before = left
     if left:
