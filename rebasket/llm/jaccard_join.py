@@ -126,6 +126,24 @@ def _sketch(texts: DataFrame, width: int, threshold: Fraction, common: tuple[np.
     )
 
 
+def _index(docs: DataFrame, width: int, threshold: Fraction, max_common: int, scratch: Scratch) -> list[DataFrame]:
+    """The sizes of all distinct texts, the prefix shingles that they share, and the texts that share any.
+
+    The copy of the corpus that this takes is freed before any pair is looked at.
+    """
+    with Scratch(docs.sparkSession) as whole:
+        texts = whole.store(distinct_texts(docs))
+        sketches = whole.store(_sketch(texts, width, threshold, _common_shingles(texts, width, max_common, whole)))
+        texts = texts.withColumnRenamed("text_id", "node")
+
+        postings = shared_buckets(sketches.select("node", F.posexplode("prefix").alias("rank", "bucket")), whole)
+        traits = F.struct("size", F.col("rank").alias("position"), "parity").alias("traits")
+        postings = scratch.store(postings.join(sketches, "node").select("bucket", "node", "rank", traits))
+        involved = sketches.join(postings.select("node").distinct(), "node").join(texts, "node")
+        sized = texts.select("node", "digest", "first_id").join(sketches.select("node", "size"), "node")
+        return [scratch.store(sized), postings, scratch.store(involved.select("node", "other_prefixes", "text"))]
+
+
 def _may_reach(threshold: Fraction, one: Column, other: Column) -> Column:
     """Whether two sets whose first common shingle is at the given positions can still be similar enough.
 
@@ -190,20 +208,9 @@ def near_duplicates(
         raise ValueError("the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
     with Scratch(docs.sparkSession) as scratch:
-        texts = scratch.store(distinct_texts(docs))
-        common = _common_shingles(texts, shingle_words, max_common, scratch)
-        sketches = scratch.store(_sketch(texts, shingle_words, least, common))
-        texts = texts.withColumnRenamed("text_id", "node")
-
-        postings = shared_buckets(sketches.select("node", F.posexplode("prefix").alias("rank", "bucket")), scratch)
-        traits = F.struct("size", F.col("rank").alias("position"), "parity").alias("traits")
-        postings = scratch.store(postings.join(sketches, "node").select("bucket", "node", "rank", traits))
-        involved = sketches.join(postings.select("node").distinct(), "node").join(texts, "node")
-        involved = scratch.store(involved.select("node", "other_prefixes", "text"))
+        sized, postings, involved = _index(docs, shingle_words, least, max_common, scratch)
         verify = partial(_verify, involved, shingle_words, least)
         links, groups = link_buckets(postings, partial(_may_reach, least), verify, scratch)
-
-        sized = texts.select("node", "digest", "first_id").join(sketches.select("node", "size"), "node")
         grouped = scratch.store(with_group(sized, groups))
         for end in "ab":
             links = links.join(grouped.select("node", "first_id").toDF(end, f"doc_{end}"), end)

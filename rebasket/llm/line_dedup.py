@@ -160,8 +160,8 @@ def _later_occurrences(docs: DataFrame, similarity: float, n_blocks: int, block_
         copies = lines.join(scratch.store(copied.where("copies > 1")), ["high", "low"])
         copies = scratch.store(copies.where("node != original").select("node", "original"))
 
-        originals = lines.join(copies, "node", "left_anti").select("node", "blocks")
-        postings = shared_buckets(scratch.store(originals).select("node", F.explode("blocks").alias("bucket")), scratch)
+        originals = scratch.store(lines.join(copies, "node", "left_anti").select("node", "blocks"))
+        postings = shared_buckets(originals.select("node", F.posexplode("blocks").alias("rank", "bucket")), scratch)
         buckets = scratch.store(postings.groupBy("node").agg(F.collect_list("bucket").alias("buckets")))
         involved = scratch.store(lines.select("node", "text").join(buckets, "node"))
         postings = involved.selectExpr(

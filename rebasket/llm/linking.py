@@ -72,9 +72,11 @@ def _stray_pairs(members: DataFrame, plausible: Plausible, tile_size: int) -> Da
 
 
 def shared_buckets(postings: DataFrame, scratch: Scratch) -> DataFrame:
-    """The postings whose ``bucket`` holds another one too."""
-    shared = scratch.store(postings.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return postings.join(shared, "bucket", "left_semi")
+    """The postings of buckets with several nodes. Of buckets with the very same nodes, the lowest ``rank`` stays."""
+    members = F.count("*").alias("n"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("checksum")
+    buckets = postings.groupBy("bucket").agg(*members, F.min("rank").alias("rank")).where("n > 1")
+    distinct = buckets.groupBy("n", "first", "checksum").agg(F.min_by("bucket", "rank").alias("bucket"))
+    return postings.join(scratch.store(distinct.select("bucket")), "bucket", "left_semi")
 
 
 def link_buckets(

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebasket.llm import text_arrays as arrays
-from rebasket.llm.linking import shared_buckets
 from rebasket.llm.suffix_trees import repeat_ends
 from rebasket.llm.tables import distinct_texts, text_digest
 from rebasket.sources.scratch import Scratch, materialize
@@ -82,7 +81,9 @@ def _suspect_passages(texts: DataFrame, min_words: int, scratch: Scratch) -> Dat
             ]
             yield pa.record_batch(dict(zip(("text_id", "position", "n_words", "text"), map(pa.array, zip(*found)))))
 
-    runs = shared_buckets(scratch.store(_seeds(texts, min_words)), scratch).groupBy("text_id")
+    seeds = scratch.store(_seeds(texts, min_words))
+    shared = scratch.store(seeds.groupBy("bucket").count().where("count > 1").select("bucket"))
+    runs = seeds.join(shared, "bucket", "left_semi").groupBy("text_id")
     runs = scratch.store(runs.agg(*(F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("first", "last"))))
     suspects = texts.select("text_id", "text").join(runs, "text_id")
     return suspects.mapInArrow(cut, "text_id long, position long, n_words long, text binary")
