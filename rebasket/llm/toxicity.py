@@ -55,7 +55,7 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _term_counts(labelled: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` texts each term occurs.
+    """In how many ``toxic`` and ``clean`` texts each word occurs; for a stem, the sum over its words.
 
     Toxic texts count once if they use the term between the same neighbours. Otherwise every rare word of a much
     copied toxic text would look toxic itself.
@@ -72,9 +72,8 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
             uses = uses.group_by(["owner", "word"], use_threads=False).aggregate([("setting", "min")])
             for terms in map(pc.dictionary_encode, _terms(words.vocabulary)):
                 found = uses.append_column("term", terms.indices.take(uses["word"])).drop_null()
-                found = found.group_by(["owner", "term"], use_threads=False).aggregate([("setting_min", "min")])
-                found = found.group_by(["term", "setting_min_min"], use_threads=False).aggregate([([], "count_all")])
-                columns = [terms.dictionary.take(found["term"]), found["setting_min_min"], found["count_all"]]
+                found = found.group_by(["term", "setting_min"], use_threads=False).aggregate([([], "count_all")])
+                columns = [terms.dictionary.take(found["term"]), found["setting_min"], found["count_all"]]
                 yield from pa.table(columns, ["term", "setting", "n"]).to_batches()
 
     uses = labelled.select("text", "toxic").mapInArrow(count, "term string, setting int, n long")
@@ -156,7 +155,7 @@ def _evidence(spark: SparkSession, lexicons: Lexicons) -> Column:
 def _with_features(rows: DataFrame) -> DataFrame:
     measures, size = array_to_vector(F.col("evidence.measures")), {"ml_attr": {"num_attrs": _N_MEASURES}}
     rows = rows.select("*", "evidence.terms", measures.alias("measures", metadata=size))
-    rows = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=1 << 14, binary=True).transform(rows)
+    rows = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=1 << 12, binary=True).transform(rows)
     return VectorAssembler(inputCols=["measures", "hashed"], outputCol="features").transform(rows)
 
 
