@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rebasket.llm import text_arrays as arrays
 from rebasket.llm.components import with_group
-from rebasket.llm.linking import link_buckets, shared_buckets, with_both_ends
+from rebasket.llm.linking import every_link, link_buckets, shared_buckets, with_both_ends
 from rebasket.llm.tables import distinct_texts, most_frequent, pick_rows, text_digest
 from rebasket.sources.scratch import Scratch, materialize
 
@@ -30,8 +30,8 @@ _COUNTED_AT_ONCE = 4_000_000
 class NearDuplicates(NamedTuple):
     """``members``: ``doc_id``, ``n_shingles``, ``component_id``, ``digest`` of the text and ``representative``.
 
-    ``links``: ``doc_a``, ``doc_b``, ``n_shared`` and ``n_union`` for enough verified pairs of distinct texts to
-    connect each component. A text is named by its smallest id.
+    ``links``: ``doc_a``, ``doc_b``, ``n_shared`` and ``n_union`` for verified pairs of distinct texts. A text is
+    named by its smallest id, and its copies have its digest.
     """
 
     members: DataFrame
@@ -192,13 +192,14 @@ def _members(docs: DataFrame, grouped: DataFrame, scratch: Scratch) -> DataFrame
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, max_common: int = 1 << 20
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, max_common: int = 1 << 20, all_links: bool = False
 ) -> NearDuplicates:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more, and follow the links.
 
     Words are cut at ASCII white space, with A to Z in lower case. A text of fewer than ``shingle_words`` words is
     one shingle. A component is named by its smallest id, whose text is the ``representative``. The orders know
     of ``max_common`` common shingles at most, which bounds a broadcast and has no effect on the result.
+    The links suffice to connect each component. With ``all_links`` none is left out, and the components are the same.
 
     Every input row comes back. A null, empty or blank text has no shingles and links with nothing, not even its
     copies. Repeated rows get the same result, and a null id names a component only if it has no other. Other
@@ -210,7 +211,8 @@ def near_duplicates(
     with Scratch(docs.sparkSession) as scratch:
         sized, postings, involved = _index(docs, shingle_words, least, max_common, scratch)
         verify = partial(_verify, involved, shingle_words, least)
-        links, groups = link_buckets(postings, partial(_may_reach, least), verify, scratch)
+        link = every_link if all_links else link_buckets
+        links, groups = link(postings, partial(_may_reach, least), verify, scratch)
         grouped = scratch.store(with_group(sized, groups))
         for end in "ab":
             links = links.join(grouped.select("node", "first_id").toDF(end, f"doc_{end}"), end)

@@ -117,6 +117,19 @@ def link_buckets(
     return Linked(links, groups)
 
 
+def every_link(
+    postings: DataFrame,
+    plausible: Plausible,
+    verify: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
+    tile_size: int = 256,
+) -> Linked:
+    """Like ``link_buckets``, but with all links, of which a group of near copies has quadratically many."""
+    members = scratch.store(_in_open_buckets(postings.withColumn("group", F.col("node")), scratch))
+    links = scratch.store(verify(_stray_pairs(members, plausible, tile_size)))
+    return Linked(links, connected_groups(links, scratch))
+
+
 def with_both_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Pairs ``a`` and ``b`` with a column of ``nodes`` for each end, as ``<column>_a`` and ``<column>_b``."""
     pairs = pairs.select("a", "b")

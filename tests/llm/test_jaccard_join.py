@@ -42,6 +42,16 @@ def test_components_and_links_equal_brute_force(spark, width, percent, max_commo
         assert (n_shared, n_union) == (len(sets[a] & sets[b]), len(sets[a] | sets[b]))
 
 
+def test_all_links_between_distinct_texts_can_be_had(spark):
+    dice = random.Random(12)
+    crowd = prose(dice, 100)
+    texts = sorted({" ".join(edited(dice, crowd, dice.randint(1, 3))) for _ in range(300)})
+    sets = [shingles(text, 5) for text in texts]
+    expected = [[i, j] for (i, a), (j, b) in combinations(enumerate(sets), 2) if 5 * len(a & b) >= 4 * len(a | b)]
+    links = near_duplicates(documents(spark, enumerate(texts * 2)), all_links=True).links
+    assert sorted(sorted(link[:2]) for link in links.collect()) == expected
+
+
 def test_one_row_of_each_component_stays_and_the_threshold_is_inclusive(spark):
     def counting(letter, n_shingles):
         return " ".join(f"{letter}{n}" for n in range(n_shingles + 4))
