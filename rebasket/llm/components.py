@@ -38,7 +38,7 @@ def _contract(edges: DataFrame, max_edges: int) -> DataFrame:
         if held:
             yield _stars(held)
 
-    return edges.hint("rebalance").mapInArrow(contract, "node long, group long")
+    return edges.mapInArrow(contract, "node long, group long")
 
 
 def _is_settled(edges: DataFrame) -> bool:
@@ -57,15 +57,15 @@ def _hook_and_shortcut(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def connected_groups(links: DataFrame, scratch: Scratch, max_edges: int = 500_000) -> DataFrame:
-    """For links between the integers ``a`` and ``b``, each ``node`` with the smallest node it reaches, ``group``.
+    """For stored links between integers ``a`` and ``b``, each ``node`` with the smallest one it reaches, ``group``.
 
     The smallest node of a group has no row of its own. Tasks contract ``max_edges`` links at a time; joins then
     hook and shortcut what is left (Liu and Tarjan, 2019) until only stars remain. The number of edges never
     grows, and the edges of a hub are never brought together.
     """
-    edges = links.select(F.col("a").alias("node"), F.col("b").alias("group"))
+    edges, n_tasks = links.selectExpr("a AS node", "b AS group"), links.count() // max_edges + 1
     while True:
-        edges = scratch.store(_contract(edges, max_edges))
+        edges = scratch.store(_contract(edges.coalesce(n_tasks), max_edges))
         if _is_settled(edges):
             return edges
         edges = _hook_and_shortcut(edges, scratch).distinct()

@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebasket.llm.components import connected_groups, with_group
+from rebasket.llm.tables import spread_over
 from rebasket.sources.scratch import Scratch
 
 Plausible = Callable[[Column, Column], Column]
+Step = Callable[[DataFrame], DataFrame]
+
+_POSTINGS_PER_TASK = 100_000
 
 
 class Linked(NamedTuple):
@@ -28,17 +32,17 @@ def _distinct_pairs(joined: DataFrame, one: str, other: str) -> DataFrame:
     return joined.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _leader_pairs(members: DataFrame, plausible: Plausible, seed: int, scratch: Scratch) -> DataFrame:
+def _leader_pairs(members: DataFrame, plausible: Plausible, seed: int, store: Step) -> DataFrame:
     """Each member with its bucket's most typical member, and with one of a random group in case that is an outlier."""
     drawn = F.xxhash64("group", F.lit(seed))
     member = F.struct("node", "group", "traits")
     chosen = F.array(F.min_by(member, F.struct("rank", drawn)), F.max_by(member, drawn))
-    leaders = scratch.store(members.groupBy("bucket").agg(F.explode(F.array_distinct(chosen)).alias("leader")))
+    leaders = store(members.groupBy("bucket").agg(F.explode(F.array_distinct(chosen)).alias("leader")))
     wanted = (F.col("group") != F.col("leader.group")) & plausible(F.col("traits"), F.col("leader.traits"))
     return _distinct_pairs(members.join(leaders, "bucket").where(wanted), "node", "leader.node")
 
 
-def _in_open_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
+def _in_open_buckets(members: DataFrame, store: Step) -> DataFrame:
     """The members of buckets that hold several groups. A ``stray`` is not in its bucket's largest group."""
     sizes = members.groupBy("bucket", "group").count()
     buckets = sizes.groupBy("bucket").agg(
@@ -47,7 +51,7 @@ def _in_open_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
         F.count("*").alias("n_groups"),
         F.max_by("group", "count").alias("largest"),
     )
-    joined = members.join(scratch.store(buckets.where("n_strays > 0")), "bucket")
+    joined = members.join(store(buckets.where("n_strays > 0")), "bucket")
     return joined.withColumn("stray", F.col("group") != F.col("largest"))
 
 
@@ -80,11 +84,7 @@ def shared_buckets(postings: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def link_buckets(
-    postings: DataFrame,
-    plausible: Plausible,
-    verify: Callable[[DataFrame], DataFrame],
-    scratch: Scratch,
-    tile_size: int = 256,
+    postings: DataFrame, plausible: Plausible, verify: Step, scratch: Scratch, tile_size: int = 256
 ) -> Linked:
     """Connect the nodes that share a bucket and pass both tests.
 
@@ -96,14 +96,20 @@ def link_buckets(
     Leaders are drawn anew among the strays for as long as that pays: while a draw can settle, and the last one did
     settle, more than ``tile_size`` pairs of groups per posting.
     """
-    affordable = tile_size * postings.count()
+    n_postings = postings.count()
+    affordable, n_tasks = tile_size * n_postings, spread_over(n_postings, _POSTINGS_PER_TASK, postings.sparkSession)
+
+    def store(rows: DataFrame) -> DataFrame:
+        """These tables follow the postings in size, which are far fewer than the rows that shuffles are set for."""
+        return scratch.store(rows.coalesce(n_tasks))
+
     members = strays = postings.withColumn("group", F.col("node"))
     links, left_before = None, float("inf")
     for seed in count():
-        found = scratch.store(verify(_leader_pairs(strays, plausible, seed, scratch)))
+        found = store(verify(_leader_pairs(strays, plausible, seed, store)))
         links = found if links is None else links.unionByName(found)
         groups = connected_groups(links, scratch)
-        members = scratch.store(_in_open_buckets(with_group(members.select(*postings.columns), groups), scratch))
+        members = store(_in_open_buckets(with_group(members.select(*postings.columns), groups), store))
         strays = members.where("stray")
         left = strays.agg(F.sum(F.col("n_groups") ** 2 / F.col("n_strays"))).first()[0] or 0
         if min(left, left_before - left) <= affordable:
@@ -118,14 +124,10 @@ def link_buckets(
 
 
 def every_link(
-    postings: DataFrame,
-    plausible: Plausible,
-    verify: Callable[[DataFrame], DataFrame],
-    scratch: Scratch,
-    tile_size: int = 256,
+    postings: DataFrame, plausible: Plausible, verify: Step, scratch: Scratch, tile_size: int = 256
 ) -> Linked:
     """Like ``link_buckets``, but with all links, of which a group of near copies has quadratically many."""
-    members = scratch.store(_in_open_buckets(postings.withColumn("group", F.col("node")), scratch))
+    members = scratch.store(_in_open_buckets(postings.withColumn("group", F.col("node")), scratch.store))
     links = scratch.store(verify(_stray_pairs(members, plausible, tile_size)))
     return Linked(links, connected_groups(links, scratch))
 
