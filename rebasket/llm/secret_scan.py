@@ -20,15 +20,14 @@ from rebasket.sources.scratch import Scratch
 
 MASK = "[REDACTED]"
 
-# A private key, the password in an address, any assigned value, and any long unbroken token.
-CANDIDATE = "|".join(
-    (
-        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY[A-Z ]{0,8}-----[^-]*+(?:-[^-]++){0,8}-----END [A-Z ]{0,48}-----",
-        r"""(?<=:)[^\s:@/"']{4,}+(?=@[A-Za-z0-9][\w.-]*[:/])""",
-        r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?!//)[\w!#$%&*+./?@^~-]{7,}[\w!#$%&*+/?@^~-]""",
-        r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{8,}+){0,2}",
-    )
-)
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY[A-Z ]{0,8}-----[^-]*+(?:-[^-]++){0,8}-----END [A-Z ]{0,48}-----"
+_PASSWORD_IN_ADDRESS = r"""(?<=:)[^\s:@/"']{4,}+(?=@[A-Za-z0-9][\w.-]*[:/])"""
+_ASSIGNED_VALUE = r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?!//)[\w!#$%&*+./?@^~-]{7,}[\w!#$%&*+/?@^~-]"""
+_LONG_TOKEN = r"[\w+/-]{16,}+(?:\.[\w-]{8,}+){0,2}"
+
+# The shared look-behind turns most positions away with one test.
+CANDIDATE = rf"{_PRIVATE_KEY}|(?<![\w+/-])(?:{_PASSWORD_IN_ADDRESS}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+
 _NEIGHBOURHOOD = 48
 
 
