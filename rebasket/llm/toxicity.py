@@ -203,7 +203,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_terms: int = 50_0
         tally = examined.groupBy("evidence.votes", "toxic").count().toArrow()
         votes = pc.list_flatten(tally["votes"]).to_numpy().reshape(-1, len(VOTERS))
         known = tally["toxic"].cast(pa.float64()).to_numpy()
-        label_model = fit_label_model(votes, tally["count"].to_numpy(), known, trust=0.2)
+        label_model = fit_label_model(votes, tally["count"].to_numpy(), known, trust=0.4)
         if not len(tally):
             return ToxicityModel(lexicons, label_model, None)
 
