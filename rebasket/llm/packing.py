@@ -1,64 +1,23 @@
 """Packing tokenised documents into as few training sequences as possible, cutting only those that cannot fit."""
 
-import json
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from rebasket.llm import pretokens
 from rebasket.llm import text_arrays as arrays
 from rebasket.llm.bin_search import best_fit, exchange_until_settled
 from rebasket.llm.tables import spread_over, unused_name
+from rebasket.llm.tokenizer import BatchEncoder, byte_level_ranks
 from rebasket.sources.scratch import Scratch, materialize
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
-_REMEMBERED_CHUNKS = 500_000
-
-
-class _Encoder:
-    """A tokenizer that, if it splits by the byte-level pattern, encodes a recurring chunk of text only once."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        splitter = json.loads(self._tokenizer.pre_tokenizer.__getstate__()) if self._tokenizer.pre_tokenizer else {}
-        by_pattern = splitter.get("use_regex") and not splitter["add_prefix_space"]
-        self._chunked = by_pattern and self._tokenizer.normalizer is None
-        self._known = self._ids = pa.array([], pa.binary())
-
-    def _learn(self, chunks: pa.Array) -> None:
-        learnt = [self._ids]
-        for rows in arrays.slices(chunks, max_bytes=1 << 16):
-            texts = [chunk.decode(errors="replace") for chunk in chunks[rows].to_numpy(False)]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            data = np.fromiter(chain.from_iterable(ids), "<u4")
-            learnt.append(arrays.strings(data, 4 * arrays.offsets_of(list(map(len, ids))), pa.binary()))
-        self._known, self._ids = pa.concat_arrays([self._known, chunks]), pa.concat_arrays(learnt)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets between texts."""
-        if self._chunked:
-            pieces = pretokens.chunks(texts)
-        else:
-            pieces = arrays.as_pieces(texts.cast(pa.binary()).fill_null(b""), np.arange(len(texts) + 1))
-        self._known, self._ids = self._known[:_REMEMBERED_CHUNKS], self._ids[:_REMEMBERED_CHUNKS]
-        places = pc.index_in(pieces.vocabulary, self._known).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._known) + np.arange(len(new))
-        self._learn(pieces.vocabulary.take(new))
-        return pretokens.concatenate(pieces, self._ids.take(places))
-
 
 def cut_pieces(
     docs: DataFrame, tokenizer_file: str | Path, capacity: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT
@@ -71,12 +30,12 @@ def cut_pieces(
     A null or empty text is the one token ``end_id``. Every input row is cut, whatever its id, also if it is a
     repeat. Other columns are ignored, and an empty table gives an empty result.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast((definition, byte_level_ranks(definition)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = BatchEncoder(*tokenizer.value)
         for batch in arrays.small_batches(batches, 4 << 20):
-            encoder = encoder or _Encoder(definition.value)
             ids, offsets = encoder.encode(batch["text"])
             ids, n_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             n_pieces = -(-n_tokens // capacity)
@@ -93,7 +52,7 @@ def cut_pieces(
                 }
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
 

@@ -8,6 +8,9 @@ import pyarrow as pa
 
 from rebasket.llm import text_arrays as arrays
 
+# The split pattern that the byte-level rank files were made with.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # First bytes of characters that are surely not white space: all of Unicode's starts with 09-20, C2 or E1-E3.
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
@@ -34,6 +37,14 @@ def chunks(texts: pa.Array) -> arrays.Pieces:
     return arrays.as_pieces(arrays.strings(data, starts, pa.binary()), np.searchsorted(starts, offsets))
 
 
+def needed_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Those offsets between chunks that keep the chunks from running together."""
+    starts = offsets[:-1]
+    apart = (data[starts] == 0x20) & (np.diff(offsets) > 1) & _VISIBLE[data.take(starts + 1, mode="clip")]
+    apart[:1] = False
+    return offsets[np.append(~apart, True)]
+
+
 def concatenate(pieces: arrays.Pieces, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit ids of all texts end to end and the offsets between texts, given the ids of each entry as bytes."""
     data, offsets = arrays.utf8(encoded.cast(pa.large_binary()).take(pieces.codes))

@@ -7,7 +7,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from rebasket.llm import byte_bpe, jobs
-from rebasket.llm.pretokens import vocabulary_file
+from rebasket.llm.pretokens import SPLIT_PATTERN, vocabulary_file
 from rebasket.llm.tables import read_table
 from tests.llm.corpora import ODD_ROWS, bag, documents, physical_plan
 
@@ -19,7 +19,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library_ids(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 

@@ -10,9 +10,11 @@ from tokenizers import Tokenizer
 
 from rebasket.llm import jobs
 from rebasket.llm.bin_search import best_fit, exchange_until_settled
+from rebasket.llm.byte_bpe import read_ranks
 from rebasket.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from rebasket.llm.pretokens import vocabulary_file
 from rebasket.llm.tables import read_table
+from rebasket.llm.tokenizer import byte_level_ranks
 from tests.llm.corpora import ODD_ROWS, bag, documents
 from tests.llm.test_byte_bpe import awkward_texts
 
@@ -44,6 +46,18 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert bag(found) == bag(expected_pieces(rows, name, 16))
 
 
+def test_only_a_plain_byte_level_tokenizer_is_applied_by_rank():
+    by_bytes, by_words = (vocabulary_file(name).read_text() for name in ("byte_bpe_50k.json", "word_bpe_49k.json"))
+    assert byte_level_ranks(by_bytes) == read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
+    assert byte_level_ranks(by_words) is None
+
+
+def test_a_text_that_is_one_huge_word_is_cut_like_any_other(spark):
+    rows = [(1, "ab" * 200_000), (2, " " * 100_000)]
+    found = cut_pieces(documents(spark, rows), vocabulary_file("byte_bpe_50k.json"))
+    assert bag(found) == bag(expected_pieces(rows, "byte_bpe_50k.json", 1024))
+
+
 @pytest.mark.parametrize(
     "bins",
     [[[7], [3], [10]], [[5, 4], [5, 3], [3]], [[6, 1, 1], [4, 3], [5]], [[6, 3], [2, 2, 4], [3]]],
