@@ -90,9 +90,9 @@ def fit_label_model(
     such specialists, ``trust`` is the weight that a plain count of positive votes keeps in the fit.
     """
     support = (votes == POSITIVE).sum(axis=1)
+    show_of_hands = support * counts.sum() > support @ counts
     # The start is never certain, or a label would have no rows of some votes and could not win them back.
-    show_of_hands = np.where(support * counts.sum() > support @ counts, 0.9, 0.02)
-    belief = np.where(np.isnan(labels), show_of_hands, labels)
+    belief = np.where(np.isnan(labels), np.where(show_of_hands, 0.9, 0.02), labels)
     for _ in range(max_steps):
         model = _maximise(votes, np.stack([1 - belief, belief]) * counts)
         inferred = (1 - trust) * model.posterior(votes) + trust * show_of_hands
