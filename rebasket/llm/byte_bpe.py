@@ -6,8 +6,7 @@ too rare or too long for the table goes through the same fold in the row where i
 """
 
 import base64
-import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,14 +18,12 @@ from pyspark.sql import functions as F
 
 from rebasket.llm import pretokens
 from rebasket.llm import text_arrays as arrays
-from rebasket.llm.expressions import let, literal_lookup
+from rebasket.llm.expressions import let, literal
 from rebasket.llm.tables import most_frequent
 from rebasket.sources.scratch import Scratch
 
-# The split pattern that the byte-level rank files were made with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_LONGEST_TABLE_WORD = 48
+_SHORT_WORD = 48
+_SCATTER = 1021
 _SLICE_BYTES = 4 << 20
 
 Ranks = dict[bytes, int]
@@ -38,44 +35,72 @@ def read_ranks(path: str | Path) -> Ranks:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
 
 
-def fold_merges(word: Column, ranks: Ranks) -> Column:
-    """The ids of one binary word: starting from its bytes, merge the adjacent pair of lowest rank until none has one.
+def _pair_ranks(ranks: Ranks) -> Callable[[Column, Column], Column]:
+    """The rank of the token that two ids spell together, or null.
 
-    The parts are held in hex with a space on either side, so one ``replace`` merges a pair throughout the word,
-    from left to right.
+    Spark scans a map from end to end, so the literal is an array of small maps. There are at least as many as ids,
+    which makes the right id alone a unique key within each.
     """
-    rank = literal_lookup({token.hex().upper(): rank for token, rank in ranks.items()})
-    no_rank = max(ranks.values()) + 1
+    mask = (1 << max(ranks.values()).bit_length()) - 1
+    buckets = [{} for _ in range(mask + 1)]
+    for token, rank in ranks.items():
+        for left, right in ((ranks.get(token[:cut]), ranks.get(token[cut:])) for cut in range(1, len(token))):
+            if left is not None and right is not None:
+                buckets[(left * _SCATTER + right) & mask][right] = rank
+    maps = literal(buckets, "array<map<string, int>>").cast("array<map<int, int>>")
+    return lambda left, right: maps[(left * _SCATTER + right).bitwiseAND(mask)][right]
+
+
+def _merge_first(ids: Column, pair_ranks: Column, lowest: Column) -> Column:
+    def splice(at: Column) -> Column:
+        def token(rank: Column, place: Column) -> Column:
+            return F.when(place < at, ids[place]).when(place > at, ids[place + 1]).otherwise(rank)
+
+        return F.transform(pair_ranks, token)
+
+    return let(F.array_position(pair_ranks, lowest).cast("int") - 1, splice)
 
-    def parts_of(state: Column) -> Column:
-        return F.split(F.trim(state["parts"]), "  ")
 
-    def lowest_pair(parts: Column) -> Column:
-        def ranked(left: Column, right: Column) -> Column:
-            merged = F.coalesce(rank(F.concat(left, right)), F.lit(no_rank))
-            return F.struct(merged.alias("rank"), left.alias("left"), right.alias("right"))
+def _merge_all(ids: Column, pair_ranks: Column, lowest: Column) -> Column:
+    """Merge every pair of the lowest rank. A pattern over one mark per pair settles overlaps from the left."""
+    marks = F.array_join(F.transform(pair_ranks, lambda rank: F.when(rank == lowest, "+")), "", "-")
+    marks = F.regexp_extract_all(F.regexp_replace(F.concat(marks, F.lit("-")), r"\+.", "LR"), F.lit("."), 0)
+    merged = F.zip_with(ids, marks, lambda token, mark: F.when(mark == "L", lowest).when(mark == "-", token))
+    return F.filter(merged, F.isnotnull)
 
-        n_pairs = F.size(parts) - 1
-        return F.array_min(F.zip_with(F.slice(parts, 1, n_pairs), F.slice(parts, 2, n_pairs), ranked))
 
-    def merge(state: Column, pair: Column) -> Column:
-        space = F.lit(" ")
-        apart, joined = (F.concat(space, pair["left"], F.lit(gap), pair["right"], space) for gap in ("  ", ""))
-        going_on = F.struct(F.replace(state["parts"], apart, joined).alias("parts"), F.lit(False).alias("done"))
-        return F.when(pair["rank"] < no_rank, going_on).otherwise(state.withField("done", F.lit(True)))
+def fold_merges(word: Column, ranks: Ranks) -> Column:
+    """The ids of one binary word: starting from its bytes, merge the adjacent pair of lowest rank until none has one.
+
+    A long word merges all pairs of that rank in one step, which comes to the same and takes fewer steps.
+    """
+    pair_rank, byte_ids = _pair_ranks(ranks), literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+
+    def ranked(ids: Column) -> Column:
+        pairs = F.transform(F.slice(ids, 2, F.size(ids)), lambda right, place: pair_rank(ids[place], right))
+        return F.struct(ids.alias("ids"), pairs.alias("pair_ranks"))
 
     def step(state: Column, _: Column) -> Column:
-        merged = let(let(parts_of(state), lowest_pair), lambda pair: merge(state, pair))
-        return F.when(state["done"], state).otherwise(merged)
+        def merge(lowest: Column) -> Column:
+            parts = state["ids"], state["pair_ranks"], lowest
+            merged = F.when(F.size(state["ids"]) <= _SHORT_WORD, _merge_first(*parts)).otherwise(_merge_all(*parts))
+            return F.when(lowest.isNull(), state).otherwise(let(merged, ranked))
+
+        return let(F.array_min(state["pair_ranks"]), merge)
+
+    def lap(state: Column, number: Column) -> Column:
+        """A fold cannot stop early, so the steps come in laps of growing length, which a finished word skips."""
+        steps = F.array_repeat(F.lit(0), F.least(F.size(state["pair_ranks"]), _SHORT_WORD * number * number))
+        return F.when(F.exists(state["pair_ranks"], F.isnotnull), F.aggregate(steps, state, step)).otherwise(state)
 
-    single_bytes = F.struct(F.regexp_replace(F.hex(word), "..", " $0 ").alias("parts"), F.lit(False).alias("done"))
-    steps = F.array_repeat(F.lit(0), F.length(word) - 1)
-    return F.aggregate(steps, single_bytes, step, lambda state: F.transform(parts_of(state), rank))
+    single_bytes = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: byte_ids[F.ascii(byte)])
+    laps = F.sequence(F.lit(1), F.cbrt(F.length(word) * (3 / _SHORT_WORD)).cast("int") + 1)
+    return F.aggregate(laps, let(single_bytes, ranked), lap)["ids"]
 
 
 def _split(chunks: pa.Array) -> arrays.Pieces:
     """The words of each binary chunk."""
-    find_words = regex.compile(SPLIT_PATTERN).findall
+    find_words = regex.compile(pretokens.SPLIT_PATTERN).findall
     found = [find_words(chunk.decode(errors="replace")) for chunk in chunks.to_numpy(False)]
     words = pa.array(found, pa.list_(pa.string()))
     return arrays.as_pieces(words.values.cast(pa.binary()), words.offsets.to_numpy())
@@ -102,7 +127,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
 def _word_table(docs: DataFrame, ranks: Ranks, max_words: int) -> tuple[pa.Array, pa.Array]:
     """The frequent words, and their ids as bytes. One further entry holds -1, which stands for any other word."""
     with Scratch(docs.sparkSession) as scratch:
-        counts = scratch.store(_count_words(docs).where(F.length("word") <= _LONGEST_TABLE_WORD))
+        counts = scratch.store(_count_words(docs).where(F.length("word") <= _SHORT_WORD))
         words = most_frequent(counts, max_words).repartition(docs.sparkSession.sparkContext.defaultParallelism)
         table = words.select("word", fold_merges(F.col("word"), ranks).alias("ids")).toArrow()
     ids = np.append(pc.list_flatten(table["ids"]).to_numpy(), -1).astype("<i4")
@@ -153,9 +178,8 @@ def encode(docs: DataFrame, ranks: Ranks, max_table_words: int = 500_000) -> Dat
 
 def _join_pieces(ids: Column, pieces: list[bytes]) -> Column:
     """Concatenate ``pieces[id]`` over ``ids``. They pass as strings, which Spark joins byte for byte in one step."""
-    encoded = json.dumps([base64.b64encode(piece).decode() for piece in pieces], separators=(",", ":"))
-    literal = F.from_json(F.lit(encoded), "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: literal[token]), "").cast("binary")
+    table = literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda token: table[token]), "").cast("binary")
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+    return F.aggregate(F.array(), value, lambda held, _: held, use)
+
+
+def literal(value: list, kind: str) -> Column:
+    """A large constant. It reaches the JVM as one JSON text, which the optimiser parses once."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
 def literal_lookup(mapping: Mapping[str, int]) -> Callable[[Column], Column]:
@@ -21,5 +26,5 @@ def literal_lookup(mapping: Mapping[str, int]) -> Callable[[Column], Column]:
     buckets = [{} for _ in range(len(mapping) // 3 + 1)]
     for key, value in mapping.items():
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    literal = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, int>>")
-    return lambda key: F.try_element_at(literal[(F.crc32(key) % len(buckets)).cast("int")], key)
+    maps = literal(buckets, "array<map<string, int>>")
+    return lambda key: maps[(F.crc32(key) % len(buckets)).cast("int")][key]
