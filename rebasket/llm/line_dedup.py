@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from rebasket.llm import text_arrays as arrays
 from rebasket.llm.components import with_group
 from rebasket.llm.linking import link_buckets, shared_buckets, with_both_ends
+from rebasket.llm.tables import maybe_among
 from rebasket.sources.scratch import Scratch, materialize
 
 _ONE_PER_BYTE = np.uint64(0x0101010101010101)
@@ -163,7 +164,7 @@ def _later_occurrences(docs: DataFrame, similarity: float, n_blocks: int, block_
         originals = scratch.store(lines.join(copies, "node", "left_anti").select("node", "blocks"))
         postings = shared_buckets(originals.select("node", F.posexplode("blocks").alias("rank", "bucket")), scratch)
         buckets = scratch.store(postings.groupBy("node").agg(F.collect_list("bucket").alias("buckets")))
-        involved = scratch.store(lines.select("node", "text").join(buckets, "node"))
+        involved = scratch.store(lines.select("node", "text").where(maybe_among(buckets, "node")).join(buckets, "node"))
         postings = involved.selectExpr(
             "explode(buckets) AS bucket", "node", "-size(buckets) AS rank", "length(text) AS traits"
         )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebasket.llm.components import connected_groups, with_group
-from rebasket.llm.tables import spread_over
+from rebasket.llm.tables import maybe_among, spread_over
 from rebasket.sources.scratch import Scratch
 
 Plausible = Callable[[Column, Column], Column]
@@ -80,7 +80,8 @@ def shared_buckets(postings: DataFrame, scratch: Scratch) -> DataFrame:
     members = F.count("*").alias("n"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("checksum")
     buckets = postings.groupBy("bucket").agg(*members, F.min("rank").alias("rank")).where("n > 1")
     distinct = buckets.groupBy("n", "first", "checksum").agg(F.min_by("bucket", "rank").alias("bucket"))
-    return postings.join(scratch.store(distinct.select("bucket")), "bucket", "left_semi")
+    distinct = scratch.store(distinct.select("bucket"))
+    return postings.where(maybe_among(distinct, "bucket")).join(distinct, "bucket", "left_semi")
 
 
 def link_buckets(

@@ -1,5 +1,6 @@
 """The corpus tables, and the relational steps that several operators share."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,20 @@ def most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:
     return counts.where(step >= lowest)
 
 
+def maybe_among(keys: DataFrame, column: str, n_bits: int = 1 << 21) -> Column:
+    """True for every integer in a stored table's ``column``, and for few others if it has far fewer than ``n_bits``.
+
+    This bit table of fixed size keeps most of the rows that would find no partner out of a join's shuffle.
+    """
+    slot = F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(n_bits))
+    octet, bit = F.shiftright(slot, 3).cast("int"), (slot % 8).cast("int")
+    octets = keys.groupBy(octet.alias("at")).agg(F.bit_or(F.pow(2.0, bit).cast("int")).alias("bits")).toArrow()
+    table = np.zeros(n_bits // 8, np.uint8)
+    table[octets["at"].to_numpy()] = octets["bits"].to_numpy()
+    bits = F.ascii(F.decode(F.substring(F.lit(table.tobytes()), octet + 1, F.lit(1)), "ISO-8859-1"))
+    return F.bit_get(bits, bit) == 1
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 from rebasket.llm import text_arrays as arrays
 from rebasket.llm.label_model import ABSTAIN, NEGATIVE, POSITIVE, LabelModel, fit_label_model
 from rebasket.llm.lexicons import LEXICONS, PATTERNS
-from rebasket.llm.tables import most_frequent
+from rebasket.llm.tables import maybe_among, most_frequent
 from rebasket.sources.scratch import Scratch
 
 LEXICON_VOTERS = (*LEXICONS, "mined_words", "mined_stems", "mined_suspects")
 VOTERS = (*LEXICON_VOTERS, *PATTERNS)
 
 _STEM_LETTERS = (5, 7)
-_LABEL_SLOTS = 1 << 21
 _N_MEASURES = 3 * (len(LEXICON_VOTERS) + 1) + len(PATTERNS) + 1
 
 Lexicons = dict[str, list[str]]
@@ -43,17 +42,6 @@ def _terms(words: pa.Array) -> list[pa.Array]:
     return [words, *stems]
 
 
-def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts that have a label. A bit table of fixed size keeps most of the others out of the join's shuffle."""
-    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(_LABEL_SLOTS))
-    octet, bit = F.shiftright(slot, 3).cast("int"), (slot % 8).cast("int")
-    octets = labels.groupBy(octet.alias("at")).agg(F.bit_or(F.pow(2.0, bit).cast("int")).alias("bits")).toArrow()
-    table = np.zeros(_LABEL_SLOTS // 8, np.uint8)
-    table[octets["at"].to_numpy()] = octets["bits"].to_numpy()
-    bits = F.conv(F.hex(F.substring(F.lit(table.tobytes()), octet + 1, F.lit(1))), 16, 10).cast("int")
-    return docs.select("doc_id", "text").where(F.bit_get(bits, bit) == 1).join(labels, "doc_id")
-
-
 def _term_counts(labelled: DataFrame) -> DataFrame:
     """In how many ``toxic`` and ``clean`` texts each word occurs; for a stem, the sum over its words.
 
@@ -196,7 +184,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_terms: int = 50_0
     written = {name: words.split() for name, words in LEXICONS.items()}
     with Scratch(spark) as scratch:
         labels = scratch.store(labels)
-        lexicons = written | mine_lexicons(_labelled_texts(docs, labels), max_terms)
+        labelled = docs.select("doc_id", "text").where(maybe_among(labels, "doc_id")).join(labels, "doc_id")
+        lexicons = written | mine_lexicons(labelled, max_terms)
         examined = scratch.store(docs.select("doc_id", _evidence(spark, lexicons)).join(labels, "doc_id", "left"))
 
         # Bounded by the combinations of votes: three per lexicon and two per pattern.
