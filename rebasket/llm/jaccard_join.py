@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rebasket.llm import text_arrays as arrays
 from rebasket.llm.components import with_group
 from rebasket.llm.linking import every_link, link_buckets, shared_buckets, with_both_ends
-from rebasket.llm.tables import distinct_texts, most_frequent, pick_rows, text_digest
+from rebasket.llm.tables import distinct_texts, maybe_among, most_frequent, pick_rows, text_digest
 from rebasket.sources.scratch import Scratch, materialize
 
 _PARITY_WORDS = 8
@@ -139,7 +139,7 @@ def _index(docs: DataFrame, width: int, threshold: Fraction, max_common: int, sc
         postings = shared_buckets(sketches.select("node", F.posexplode("prefix").alias("rank", "bucket")), whole)
         traits = F.struct("size", F.col("rank").alias("position"), "parity").alias("traits")
         postings = scratch.store(postings.join(sketches, "node").select("bucket", "node", "rank", traits))
-        involved = sketches.join(postings.select("node").distinct(), "node").join(texts, "node")
+        involved = sketches.join(texts, "node").where(maybe_among(postings, "node")).join(postings, "node", "left_semi")
         sized = texts.select("node", "digest", "first_id").join(sketches.select("node", "size"), "node")
         return [scratch.store(sized), postings, scratch.store(involved.select("node", "other_prefixes", "text"))]
 
