@@ -1,8 +1,8 @@
 """Keeping one occurrence of each line that recurs across the corpus, exactly or nearly.
 
-Lines are normalised and given a SimHash of their words. Two hashes that differ in fewer bits than they have blocks
-agree on a whole block, so lines meet on blocks; pairs that are further apart often do too, and are not turned
-away. A pair is linked if its edit similarity is high enough, and linked lines form one group.
+Two normalised lines are linked if their edit similarity is high enough, and linked lines form one group. Lines first
+meet on the blocks of a SimHash of their words, which connects crowds of near copies without listing their pairs.
+``edit_join`` then finds every link that is still missing, so the groups are those of comparing all pairs.
 """
 
 import unicodedata
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebasket.llm import text_arrays as arrays
-from rebasket.llm.components import with_group
+from rebasket.llm.components import connected_groups, with_group
+from rebasket.llm.edit_join import links_between_groups
 from rebasket.llm.linking import link_buckets, shared_buckets, with_both_ends
 from rebasket.llm.tables import maybe_among
 from rebasket.sources.scratch import Scratch, materialize
@@ -132,7 +133,7 @@ def _occurrences(docs: DataFrame, n_blocks: int, block_bits: int) -> DataFrame:
     lines = rows.mapInArrow(
         describe, f"document {document}, line_no int, text string, high long, low long, blocks array<long>"
     )
-    return lines.withColumn("node", F.monotonically_increasing_id())
+    return lines.withColumns({"node": F.monotonically_increasing_id(), "length": F.length("text")})
 
 
 def _allowed_edits(similarity: float, one_length: Column, other_length: Column) -> Column:
@@ -149,6 +150,16 @@ def _verify(involved: DataFrame, similarity: float, pairs: DataFrame) -> DataFra
     return with_both_ends(pairs, involved, "text").withColumn("limit", limit).mapInArrow(compare, "a long, b long")
 
 
+def _complete(groups: DataFrame, lines: DataFrame, copies: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """The ``groups`` after adding the links between lines that share no block."""
+    lines = lines.select("node", "text", "length")
+    known = maybe_among(groups.select("node").unionByName(copies.select("node")), "node")
+    grouped = scratch.store(with_group(lines.where(known).join(copies, "node", "left_anti"), groups))
+    originals = grouped.unionByName(lines.where(~known).withColumn("group", F.col("node")))
+    links = links_between_groups(originals, similarity, within_edits, scratch)
+    return connected_groups(links.unionByName(groups.selectExpr("node AS a", "group AS b")), scratch)
+
+
 def _later_occurrences(docs: DataFrame, similarity: float, n_blocks: int, block_bits: int) -> DataFrame:
     """Per ``document``, the numbers of its lines that are not the first of their group, as ``dropped``."""
 
@@ -170,6 +181,7 @@ def _later_occurrences(docs: DataFrame, similarity: float, n_blocks: int, block_
         )
         verify = partial(_verify, involved, similarity)
         groups = link_buckets(scratch.store(postings), close_in_length, verify, scratch).groups
+        groups = _complete(groups, lines, copies, similarity, scratch)
 
         of_copies = with_group(copies.toDF("copy", "node"), groups).select(F.col("copy").alias("node"), "group")
         followers = groups.unionByName(of_copies)
@@ -185,9 +197,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.9, n_blocks: int = 6, blo
     """Keep each group of similar lines only where it first occurs, by ``doc_id`` and then by line.
 
     Lines end at line feeds and are compared in lower case, by their letters and digits alone. Their similarity is
-    one minus the edit distance over the longer length. More blocks find more pairs. Unrelated lines share a block
-    by chance once in ``2 ** block_bits`` pairs, so keep ``block_bits``, at most 56, some bits above the logarithm
-    of the number of lines.
+    one minus the edit distance over the longer length. Every pair that reaches ``similarity`` ends up in one group;
+    the blocks only bear on the cost. Unrelated lines share a block by chance once in ``2 ** block_bits`` pairs, so
+    keep ``block_bits``, at most 56, some bits above the logarithm of the number of lines.
 
     Returns a row per input row: ``doc_id``, ``n_lines``, the ``dropped`` line numbers from 0, and the remaining
     ``text``. A line without a letter or digit always stays. A null text stays null and has no lines. Rows with
@@ -196,6 +208,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.9, n_blocks: int = 6, blo
     """
     if not (0 < block_bits <= 56 and 0 < n_blocks <= 128):
         raise ValueError("a SimHash has 1 to 128 blocks of 1 to 56 bits")
+    if not 0 < similarity <= 1:
+        raise ValueError("the similarity is above 0 and at most 1")
     rows = docs.select("doc_id", "text", _document().alias("document"))
     rows = rows.join(_later_occurrences(docs, similarity, n_blocks, block_bits), "document", "left").select(
         "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")

@@ -3,12 +3,15 @@ import re
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rebasket.llm import jobs
+from rebasket.llm.edit_join import links_between_groups
 from rebasket.llm.line_dedup import dedup_lines, simhash_blocks, within_edits
 from rebasket.llm.tables import read_table
+from rebasket.sources.scratch import Scratch, small_table
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose, smallest_reachable
 
 
@@ -25,14 +28,17 @@ def normalised(line):
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
-def brute_force(rows, n_blocks, block_bits):
-    """Compare every two lines by their blocks and their edit distance."""
+def similar_pairs(lines, percent=90):
+    pairs = combinations(lines, 2)
+    return [(a, b) for a, b in pairs if within_edits(a, b, max(len(a), len(b)) * (100 - percent) // 100)]
+
+
+def brute_force(rows):
+    """Compare every two lines by their edit distance."""
     rows = sorted(set(rows), key=lambda row: (row[0] is None, row[0]))
     lines = {row: list(map(normalised, (row[1] or "").split("\n"))) for row in rows}
     distinct = sorted({line for own in lines.values() for line in own if line})
-    hashes = simhash_blocks(pa.array([f"{line} " for line in distinct]), n_blocks, block_bits)
-    meeting = ((a, b) for (a, x), (b, y) in combinations(zip(distinct, map(set, hashes.tolist())), 2) if x & y)
-    groups = smallest_reachable(distinct, [(a, b) for a, b in meeting if within_edits(a, b, max(len(a), len(b)) // 10)])
+    groups = smallest_reachable(distinct, similar_pairs(distinct))
     first = {}
     return {
         row: [n for n, line in enumerate(own) if line and first.setdefault(groups[line], (row, n)) != (row, n)]
@@ -63,7 +69,7 @@ def test_the_first_line_of_each_group_stays_as_in_brute_force(spark):
         return " ".join(dice.choice([prose(dice, 10), [], edited(dice, dice.choice(common), dice.randint(0, 2))]))
 
     rows = [(n, "\n".join(line() for _ in range(dice.randint(1, 6)))) for n in range(200)] + ODD_ROWS
-    expected = brute_force(rows, 8, 12)
+    expected = brute_force(rows)
     found = dedup_lines(documents(spark, rows), n_blocks=8, block_bits=12).collect()
 
     def result(doc_id, text):
@@ -82,6 +88,33 @@ def test_case_punctuation_and_a_slip_in_a_long_line_do_not_save_it(spark):
     assert kept == {None: "", 2: "--\nown", 1: rows[2][1]}
 
 
+def test_a_line_with_a_slip_in_every_word_is_dropped(spark):
+    # The misspelt line is made up for the test.
+    rows = [(1, "international agreements strengthen cooperation")]
+    rows += [(2, "internatonal agreemants strenghen cooperatiom")]
+    assert dict(dedup_lines(documents(spark, rows)).select("doc_id", "dropped").collect()) == {1: [], 2: [0]}
+
+
+@pytest.mark.parametrize("percent", [90, 70])
+def test_pairs_at_the_threshold_are_linked_across_tiles(spark, percent):
+    dice, letters, texts = random.Random(percent), "abcdé語", set()
+    for length in [*range(1, 130), *[40] * 40]:
+        line = dice.choices(letters, k=length)
+        texts.add("".join(line))
+        for removed, added in ((1, 0), (0, 1), (1, 1)):
+            n_edits, copy = length * (100 - percent) // 100 + dice.randint(0, 1), list(line)
+            spacing = dice.choice([1, length // max(n_edits, 1)])
+            for at in reversed(range(0, n_edits * spacing, spacing)):
+                copy[at : at + removed] = dice.choices("xyz", k=added)
+            texts.add("".join(copy))
+    number = {text: n for n, text in enumerate(sorted(texts - {""}))}
+    lines = small_table(spark, [(t, len(t), n) for t, n in number.items()], "text string, length int, group long")
+    with Scratch(spark) as scratch:
+        found = links_between_groups(lines, percent / 100, within_edits, scratch, tile_characters=2500).collect()
+    expected = [(number[a], number[b]) for a, b in similar_pairs(number, percent)]
+    assert smallest_reachable(number.values(), found) == smallest_reachable(number.values(), expected)
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
@@ -89,4 +122,4 @@ def test_an_empty_table_has_no_lines(spark):
 def test_the_job_equals_brute_force(spark, sample_dir):
     rows = list(map(tuple, read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()))
     found = dict(jobs.repeated_lines(spark, sample_dir).select("doc_id", "removed_lines").collect())
-    assert found == {doc_id: dropped for (doc_id, _), dropped in brute_force(rows, 6, 32).items()}
+    assert found == {doc_id: dropped for (doc_id, _), dropped in brute_force(rows).items()}
