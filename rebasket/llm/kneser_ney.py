@@ -1,22 +1,27 @@
-"""Interpolated Kneser-Ney models of characters, one per language, estimated by Spark and kept in sorted hash arrays.
+"""Interpolated Kneser-Ney models of characters, one per language, estimated by Spark and never pruned.
 
 A text is read as its lower-case words. Each letter and each word's end is predicted from the letters before it in
 that word, so a word that occurs often is counted and scored once.
+
+Models that are small enough are broadcast as sorted hash arrays. Larger ones stay in a table, against which the
+distinct words of the texts are scored by joins. Both ways give the same cross-entropies.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebasket.llm import text_arrays as arrays
-from rebasket.llm.tables import most_frequent
-from rebasket.sources.scratch import Scratch
+from rebasket.llm.tables import distinct_texts, most_frequent, text_digest, unused_name
+from rebasket.sources.scratch import Scratch, materialize
 
 # What is left of the probability after the shortest context is spread over this many characters.
 ALPHABET_SIZE = 1 << 16
@@ -39,6 +44,15 @@ def _padded(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return points, arrays.ranges(offsets[:-1], n_grams), n_grams
 
 
+def _cut_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeat each row for every n-gram of the word in its ``text``, with that n-gram in the word's place."""
+    for batch in arrays.small_batches(batches, 1 << 18):
+        points, starts, n_grams = _padded(batch["text"], order)
+        grams = points[starts[:, None] + np.arange(order)].view(f"U{order}").ravel()
+        word = batch.drop_columns("text").take(np.repeat(np.arange(len(batch)), n_grams))
+        yield from pa.table({name: grams if name == "text" else word[name] for name in batch.schema.names}).to_batches()
+
+
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
@@ -48,15 +62,8 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
             lang, word = langs.dictionary.take(keys >> 32), words.vocabulary.take(keys & 0xFFFFFFFF)
             yield pa.record_batch({"lang": lang, "text": word, "count": counts})
 
-    def cut_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches, 1 << 18):
-            points, starts, n_grams = _padded(batch["text"], order)
-            grams = points[starts[:, None] + np.arange(order)].view(f"U{order}").ravel()
-            word = batch.drop_columns("text").take(np.repeat(np.arange(len(batch)), n_grams))
-            yield from pa.table({"lang": word["lang"], "text": grams, "count": word["count"]}).to_batches()
-
     counts = labelled.select("lang", "text")
-    for step in (count_words, cut_grams):
+    for step in (count_words, partial(_cut_grams, order)):
         counts = counts.mapInArrow(step, "lang string, text string, count long")
         counts = counts.groupBy("lang", "text").agg(F.sum("count").alias("count"))
     return counts.withColumnRenamed("text", "gram")
@@ -72,17 +79,17 @@ def _all_orders(longest: DataFrame, order: int) -> DataFrame:
     return grams.withColumn("context", F.substring("gram", 1, F.col("order") - 1))
 
 
-def _discounted(grams: DataFrame, max_grams: int) -> DataFrame:
-    """The discounted probability of the commonest n-grams. The discount of an order follows from its rare n-grams."""
+def _discounted(grams: DataFrame) -> DataFrame:
+    """The discounted probability of every n-gram. The discount of an order follows from its rare n-grams."""
     once, twice = (F.count_if(F.col("weight") == times) + 1 for times in (1, 2))
     discounts = grams.groupBy("lang", "order").agg((once / (once + 2 * twice)).alias("discount"))
     totals = grams.groupBy("lang", "order", "context").agg(F.sum("weight").alias("total"))
-    kept = most_frequent(grams, max_grams).join(totals.join(discounts, ["lang", "order"]), ["lang", "order", "context"])
-    return kept.selectExpr("lang", "order", "gram", "(weight - discount) / total AS discounted")
+    joined = grams.join(totals.join(discounts, ["lang", "order"]), ["lang", "order", "context"])
+    return joined.selectExpr("lang", "order", "gram", "(weight - discount) / total AS discounted")
 
 
 def _as_arrays(grams: pa.Table) -> CharacterModel:
-    """A context passes on whatever its n-grams do not take, which includes the share of those that were pruned."""
+    """A context passes on whatever its n-grams do not take."""
     grams = grams.sort_by([("order", "ascending"), ("gram", "ascending")])
     hashes, context_hashes = [], []
     for order in pc.unique(grams["order"]).to_pylist():
@@ -96,15 +103,6 @@ def _as_arrays(grams: pa.Table) -> CharacterModel:
     return CharacterModel(hashes[by_hash], discounted, contexts, np.append(backoff, 1), n_characters)
 
 
-def fit_character_models(labelled: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
-    """A model for each ``lang``, from counts over every ``text``. Together they keep at most ``max_grams`` n-grams."""
-    with Scratch(labelled.sparkSession) as scratch:
-        grams = scratch.store(_all_orders(scratch.store(_count_grams(labelled, order)), order))
-        kept = _discounted(grams, max_grams).toArrow()
-    langs = sorted(pc.unique(kept["lang"]).to_pylist())
-    return {lang: _as_arrays(kept.filter(pc.equal(kept["lang"], lang))) for lang in langs}
-
-
 def probabilities(models: list[CharacterModel], grams: np.ndarray) -> np.ndarray:
     """For each model and each row of code points, the probability of the last character after the others."""
     order = grams.shape[1]
@@ -134,3 +132,119 @@ def cross_entropies(models: list[CharacterModel], order: int, texts: pa.Array) -
     n_symbols = np.bincount(owners, n_grams[words.codes], len(texts))
     bits = [np.bincount(owners, np.bincount(word_of_gram, row[codes])[words.codes], len(texts)) for row in gram_bits]
     return np.reshape(bits, (len(models), len(texts))).T / np.maximum(n_symbols, 1)[:, None], n_symbols
+
+
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.small_batches(batches):
+        words = arrays.letter_words(batch["text"])
+        keys, counts = np.unique(words.owners() << 32 | words.codes, return_counts=True)
+        text_id, word = batch["text_id"].take(keys >> 32), words.vocabulary.take(keys & 0xFFFFFFFF)
+        yield pa.record_batch({"text_id": text_id, "word": word, "count": counts})
+
+
+def _gram_costs(wanted: DataFrame, table: DataFrame, langs: list[str], order: int) -> DataFrame:
+    """The ``bits`` of each ``wanted`` n-gram by language: ``probabilities`` with joins in place of lookups."""
+
+    def by_language(rows: DataFrame, key: str, value: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("lang", value))).alias(value))
+
+    def interpolate(lang: Column, lower: Column) -> Column:
+        backoff, discounted = F.try_element_at("backoff", lang), F.try_element_at("discounted", lang)
+        return lower * F.coalesce(backoff, F.lit(1.0)) + F.coalesce(discounted, F.lit(0.0))
+
+    context = F.left("gram", F.length("gram") - 1).alias("context")
+    backoffs = table.groupBy("lang", context).agg((1 - F.sum("discounted")).alias("backoff"))
+    level = None
+    for length in range(1, order + 1):
+        grams = wanted.select(F.right("gram", F.lit(length)).alias("gram")).distinct()
+        grams = grams.select("gram", context, F.substring("gram", 2, order).alias("ending"))
+        if level is None:
+            grams = grams.withColumn("lower", F.array_repeat(F.lit(1 / ALPHABET_SIZE), len(langs)))
+        else:
+            grams = grams.join(level.toDF("ending", "lower"), "ending")
+        own = by_language(table.where(F.col("order") == length), "gram", "discounted")
+        passed = by_language(backoffs.where(F.length("context") == length - 1), "context", "backoff")
+        grams = grams.join(own, "gram", "left").join(passed, "context", "left")
+        level = grams.select("gram", F.zip_with(F.lit(langs), "lower", interpolate).alias("chance"))
+    return level.selectExpr("gram", "transform(chance, p -> -log2(p)) AS bits", "1 AS n_symbols")
+
+
+def _total_costs(uses: DataFrame, key: str, n_langs: int) -> DataFrame:
+    bits = F.array(*(F.sum(F.col("bits")[lang] * F.col("count")) for lang in range(n_langs)))
+    return uses.groupBy(key).agg(bits.alias("bits"), F.sum(F.col("n_symbols") * F.col("count")).alias("n_symbols"))
+
+
+def _looked_up(shared: Broadcast, order: int, inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    return cross_entropies([CharacterModel(*model) for model in shared.value], order, inputs.field("text"))
+
+
+def _joined(inputs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    bits, n_symbols = inputs.field("bits").flatten().to_numpy(), inputs.field("n_symbols").to_numpy()
+    return bits.reshape(len(inputs), -1) / np.maximum(n_symbols, 1)[:, None], n_symbols
+
+
+class Scoring(NamedTuple):
+    """In a task over ``rows``, ``measure`` turns the struct ``inputs`` into the ``cross_entropies`` of its ``text``."""
+
+    rows: DataFrame
+    inputs: Column
+    measure: Callable[[pa.StructArray], tuple[np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class CharacterModels:
+    """The models of the sorted ``langs``: ``in_memory`` if they have at most ``max_grams``, else in a ``table``."""
+
+    order: int
+    max_grams: int
+    langs: list[str]
+    n_characters: list[int]
+    in_memory: dict[str, CharacterModel]
+    table: DataFrame | None
+
+    def _text_costs(self, docs: DataFrame) -> DataFrame:
+        """Per ``digest`` of a text with a word, its total ``bits`` by language and its ``n_symbols``."""
+        n_langs = len(self.langs)
+        with Scratch(docs.sparkSession) as scratch:
+            texts = scratch.store(distinct_texts(docs.select("text", F.lit(0).alias("doc_id"))))
+            uses = texts.select("text_id", "text").mapInArrow(_word_uses, "text_id long, word string, count long")
+            uses = scratch.store(uses)
+            words = uses.groupBy("word").count()
+            words = scratch.store(words.withColumn("word_id", F.monotonically_increasing_id()))
+            grams = words.selectExpr("word_id", "word AS text")
+            grams = grams.mapInArrow(partial(_cut_grams, self.order), "word_id long, text string")
+            grams = scratch.store(grams.selectExpr("word_id", "text AS gram", "1 AS count"))
+            wanted = scratch.store(grams.select("gram").distinct())
+            costs = scratch.store(_gram_costs(wanted, self.table, self.langs, self.order))
+            costs = scratch.store(_total_costs(grams.join(costs, "gram"), "word_id", n_langs).join(words, "word_id"))
+
+            # The commonest words would crowd the tasks of a shuffled join, so their costs are broadcast.
+            columns = "word", "bits", "n_symbols"
+            common = scratch.store(most_frequent(costs, self.max_grams // (n_langs + 8)).select(*columns))
+            rare = uses.join(F.broadcast(common), "word", "left_anti").join(costs.select(*columns), "word")
+            totals = _total_costs(uses.join(F.broadcast(common), "word").unionByName(rare), "text_id", n_langs)
+            return materialize(totals.join(texts, "text_id").select("digest", "bits", "n_symbols"))
+
+    def scoring(self, docs: DataFrame) -> Scoring:
+        """Prepare to score each ``text`` with all n-grams. Every row and column of ``docs`` is kept."""
+        if self.table is None:
+            shared = docs.sparkSession.sparkContext.broadcast([tuple(model) for model in self.in_memory.values()])
+            return Scoring(docs, F.struct("text"), partial(_looked_up, shared, self.order))
+        name = unused_name(docs, "cost")
+        costs, cost = self._text_costs(docs).select(F.struct("*").alias(name)), F.col(name)
+        bits = F.coalesce(cost["bits"], F.array_repeat(F.lit(0.0), len(self.langs)))
+        inputs = F.struct("text", bits.alias("bits"), F.coalesce(cost["n_symbols"], F.lit(0)).alias("n_symbols"))
+        return Scoring(docs.join(costs, text_digest() == cost["digest"], "left"), inputs, _joined)
+
+
+def fit_character_models(labelled: DataFrame, order: int, max_grams: int) -> CharacterModels:
+    """A model for each ``lang``, with every n-gram of every ``text``. ``max_grams`` only bounds what is broadcast."""
+    with Scratch(labelled.sparkSession) as scratch:
+        grams = scratch.store(_all_orders(scratch.store(_count_grams(labelled, order)), order))
+        sizes = sorted(grams.groupBy("lang").agg(F.count_if(F.col("order") == 1), F.count("*")).collect())
+        langs, n_characters, n_grams = ([size[column] for size in sizes] for column in range(3))
+        if sum(n_grams) > max_grams:
+            return CharacterModels(order, max_grams, langs, n_characters, {}, materialize(_discounted(grams)))
+        whole = _discounted(grams).toArrow()
+    in_memory = {lang: _as_arrays(whole.filter(pc.equal(whole["lang"], lang))) for lang in langs}
+    return CharacterModels(order, max_grams, langs, n_characters, in_memory, None)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebasket.llm import text_arrays as arrays
-from rebasket.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, cross_entropies, fit_character_models
+from rebasket.llm.kneser_ney import ALPHABET_SIZE, CharacterModels, fit_character_models
 from rebasket.llm.tables import with_fields
 
 UNDETERMINED = "und"
@@ -25,8 +25,7 @@ _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boole
 class LanguageIdentifier:
     """Per language a character model, the cross-entropy above which it rejects, and how soft that edge is."""
 
-    order: int
-    models: dict[str, CharacterModel]
+    models: CharacterModels
     limits: np.ndarray
     spreads: np.ndarray
 
@@ -40,12 +39,12 @@ class LanguageIdentifier:
         other texts are ``und`` too, but are not rejected. Only ``text`` is read: all rows and other columns are
         kept, and a column with one of the four names is replaced. An empty table gives an empty result.
         """
-        shared = docs.sparkSession.sparkContext.broadcast([tuple(model) for model in self.models.values()])
-        names, order = pa.array([*self.models, UNDETERMINED]), self.order
+        scored, inputs, measure = self.models.scoring(docs)
+        names = pa.array([*self.models.langs, UNDETERMINED])
         limits, spreads = np.append(self.limits, np.inf), np.append(self.spreads, 1)
 
-        def judge(texts: pa.Array) -> pa.StructArray:
-            bits, n_symbols = cross_entropies([CharacterModel(*model) for model in shared.value], order, texts)
+        def judge(batch: pa.StructArray) -> pa.StructArray:
+            texts, (bits, n_symbols) = batch.field("text"), measure(batch)
             has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(False)
             known = has_letter & (len(names) > 1)
             best = np.where(known, np.c_[bits, np.full(len(texts), np.inf)].argmin(axis=1), len(names) - 1)
@@ -64,28 +63,30 @@ class LanguageIdentifier:
             )
 
         @F.arrow_udf(_VERDICT)
-        def identify_language(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([judge(texts[rows]) for rows in arrays.slices(texts)])
+        def identify_language(batch: pa.Array) -> pa.Array:
+            return pa.concat_arrays([judge(batch[rows]) for rows in arrays.slices(batch.field("text"))])
 
         # Marked as non-deterministic so that a filter on the verdict does not score every text a second time.
-        return with_fields(docs, identify_language.asNondeterministic()("text"))
+        judged = with_fields(scored, identify_language.asNondeterministic()(inputs))
+        return judged.drop(*scored.columns[len(docs.columns) :])
 
 
-def _entropy_histograms(labelled: DataFrame, models: dict[str, CharacterModel], order: int) -> pd.DataFrame:
+def _entropy_histograms(labelled: DataFrame, models: CharacterModels) -> pd.DataFrame:
     """Per model, the cross-entropies of its ``own`` texts and of the others. Doubtful labels are left out."""
-    shared = labelled.sparkSession.sparkContext.broadcast([tuple(model) for model in models.values()])
-    names = pa.array(list(models))
+    scored, inputs, entropies = models.scoring(labelled)
+    names = pa.array(models.langs)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
-            bits, n_symbols = cross_entropies([CharacterModel(*model) for model in shared.value], order, batch["text"])
+            bits, n_symbols = entropies(batch.to_struct_array())
             label = pc.index_in(batch["lang"], names).fill_null(-1).to_numpy()
             trusted = (bits.argmin(axis=1) == label) & (n_symbols > 0)
             text, model = np.nonzero(np.broadcast_to(trusted[:, None], bits.shape))
             step = np.ceil(np.minimum(bits[text, model], _MOST_BITS) * _STEPS_PER_BIT)
             yield pa.record_batch({"model": model, "own": label[text] == model, "bits": step / _STEPS_PER_BIT})
 
-    measured = labelled.mapInArrow(measure, "model long, own boolean, bits double")
+    scored = scored.select("lang", inputs.alias("inputs")).select("lang", "inputs.*")
+    measured = scored.mapInArrow(measure, "model long, own boolean, bits double")
     return measured.groupBy("model", "own", "bits").count().toArrow().to_pandas().sort_values("bits")
 
 
@@ -100,19 +101,20 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of all rows whose language is known.
 
-    ``max_grams`` bounds the size of the models by pruning their rarest n-grams. Rejection is calibrated with the
-    other languages standing in for an unknown one. A model's limit is the lower of what the nearest tenth of the
-    foreign texts costs and what guessing among its own letters costs, and is then raised until at most the share
-    ``false_rejections`` of its own texts is above it.
+    No n-gram is pruned: models with more than ``max_grams`` in all are applied by joins instead of a broadcast,
+    which takes longer and gives the same result. Rejection is calibrated with the other languages standing in for
+    an unknown one. A model's limit is the lower of what the nearest tenth of the foreign texts costs and what
+    guessing among its own letters costs, and is then raised until at most the share ``false_rejections`` of its own
+    texts is above it.
     """
     labelled = docs.where(F.col("lang") != UNDETERMINED).select("lang", "text")
     models = fit_character_models(labelled, order, max_grams)
-    limits, spreads = np.full(len(models), np.inf), np.ones(len(models))
-    guessing = np.log2([model.n_characters for model in models.values()])
-    if models:
-        for model, histogram in _entropy_histograms(labelled, models, order).groupby("model"):
+    limits, spreads = np.full(len(models.langs), np.inf), np.ones(len(models.langs))
+    guessing = np.log2(models.n_characters)
+    if models.langs:
+        for model, histogram in _entropy_histograms(labelled, models).groupby("model"):
             own, foreign = histogram[histogram["own"]], histogram[~histogram["own"]]
             unfamiliar = min(_quantile(foreign, 0.1), guessing[model])
             limits[model] = max(unfamiliar, _quantile(own, 1 - false_rejections))
             spreads[model] = max((limits[model] - _quantile(own, 0.5)) / 3, 1 / _STEPS_PER_BIT)
-    return LanguageIdentifier(order, models, limits, spreads)
+    return LanguageIdentifier(models, limits, spreads)

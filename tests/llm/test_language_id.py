@@ -46,19 +46,35 @@ def identifier(spark):
 def test_cross_entropy_follows_the_textbook_formula(spark):
     text, unseen = labelled_rows(2, 1)[0][1], "kalo minu qé ra жима stein"
     models = fit_character_models(documents(spark, [(0, text.upper() + "!", "one")], LABELLED), 3, 10_000)
-    bits, n_symbols = cross_entropies([models["one"]], 3, pa.array([unseen]))
+    bits, n_symbols = cross_entropies([models.in_memory["one"]], 3, pa.array([unseen]))
     expected = [-np.log2(textbook_probability(Counter(trigrams(text)), gram)) for gram in trigrams(unseen)]
     assert (n_symbols[0], bits[0, 0]) == (len(expected), pytest.approx(np.mean(expected)))
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(spark):
-    models = list(fit_character_models(documents(spark, labelled_rows(3, 50), LABELLED), 3, 120).values())
-    assert 60 < sum(len(model.grams) for model in models) <= 120
+def test_a_model_keeps_its_bound_and_every_gram_and_sums_to_one(spark):
+    rows = labelled_rows(3, 50)
+    counted = {(lang, gram[cut:]) for _, text, lang in rows for gram in trigrams(text) for cut in range(3)}
+    bounded = fit_character_models(documents(spark, rows, LABELLED), 3, 120)
+    assert sum(len(model.grams) for model in bounded.in_memory.values()) <= 120 < len(counted)
+    assert bag(bounded.table.select("lang", "gram")) == bag(counted)
+    models = list(fit_character_models(documents(spark, rows, LABELLED), 3, len(counted)).in_memory.values())
+    assert sum(len(model.grams) for model in models) == len(counted)
     for context in ("  ", "ka", "zz"):
         grams = np.array([[*map(ord, context), point] for point in range(ALPHABET_SIZE)], np.uint32)
         assert probabilities(models, grams).sum(axis=1) == pytest.approx(1)
 
 
+def test_a_small_language_is_judged_alike_whatever_the_broadcast_bound(spark):
+    rows = [*labelled_rows(3, 50), (-1, "το γρήγορο καφέ αλεπού", "el")]
+    labelled, docs = documents(spark, rows, LABELLED), documents(spark, [row[:2] for row in rows] + ODD_ROWS)
+    joined, whole = (
+        fit_language_identifier(labelled, max_grams=bound).identify(docs).sort("doc_id", "text").collect()
+        for bound in (120, 10_000)
+    )
+    assert [(row.lang_pred, row.rejected) for row in joined if row.doc_id == -1] == [("el", False)]
+    assert [row.asDict() for row in joined] == [pytest.approx(row.asDict()) for row in whole]
+
+
 def test_new_texts_get_their_language_by_the_whole_text(spark, identifier):
     rows = labelled_rows(4, 200) + [(-1, "stein " * 2000 + "kalo minu " * 100_000, "ka")]
     judged = identifier.identify(documents(spark, rows, LABELLED)).drop("text").collect()
