@@ -15,18 +15,20 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebasket.llm import text_arrays as arrays
 from rebasket.llm.label_model import ABSTAIN, NEGATIVE, POSITIVE, LabelModel, fit_label_model
 from rebasket.llm.lexicons import LEXICONS, PATTERNS
-from rebasket.llm.tables import maybe_among, most_frequent
-from rebasket.sources.scratch import Scratch
+from rebasket.llm.tables import maybe_among, most_frequent, text_digest
+from rebasket.sources.scratch import Scratch, materialize
 
-LEXICON_VOTERS = (*LEXICONS, "mined_words", "mined_stems", "mined_suspects")
+_MINED = ("mined_words", "mined_stems", "mined_suspects")
+LEXICON_VOTERS = (*LEXICONS, *_MINED)
 VOTERS = (*LEXICON_VOTERS, *PATTERNS)
 
+_BITS = {voter: 1 << place for place, voter in enumerate(LEXICON_VOTERS)}
 _STEM_LETTERS = (5, 7)
 _N_MEASURES = 3 * (len(LEXICON_VOTERS) + 1) + len(PATTERNS) + 1
 
@@ -72,10 +74,11 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
-def mine_lexicons(labelled: DataFrame, max_terms: int) -> Lexicons:
+def mine_lexicons(labelled: DataFrame, max_terms: int) -> tuple[Lexicons, DataFrame | None]:
     """Terms that occur mostly in texts whose ``toxic`` is 1, and too often there for chance.
 
     Suspects pass a loose test. The words and stems among them pass one that allows for the many terms tried.
+    Returns the commonest ``max_terms`` as lists and, if there are more, all others as a table of ``term`` and ``bits``.
     """
     with Scratch(labelled.sparkSession) as scratch:
         counts = scratch.store(_term_counts(labelled))
@@ -86,12 +89,13 @@ def mine_lexicons(labelled: DataFrame, max_terms: int) -> Lexicons:
         suspects = counts.where((share >= (1 + chance) / 2) & (evidence >= 7)).select(
             "term", F.col("toxic").alias("count"), ((share >= (2 + chance) / 3) & (evidence >= 11)).alias("sure")
         )
-        found = most_frequent(suspects, max_terms).collect()
-    return {
-        "mined_words": sorted(row.term for row in found if row.sure and not row.term.endswith("*")),
-        "mined_stems": sorted(row.term for row in found if row.sure and row.term.endswith("*")),
-        "mined_suspects": sorted(row.term for row in found),
-    }
+        kind = F.when(F.col("term").endswith("*"), _BITS["mined_stems"]).otherwise(_BITS["mined_words"])
+        suspects = suspects.withColumn("bits", F.when(F.col("sure"), kind).otherwise(0) + _BITS["mined_suspects"])
+        common = most_frequent(suspects, max_terms)
+        found, rare = common.collect(), None
+        if len(found) < suspects.count():
+            rare = materialize(suspects.join(common, "term", "left_anti").select("term", "bits"))
+    return {voter: sorted(row.term for row in found if row.bits & _BITS[voter]) for voter in _MINED}, rare
 
 
 def _fixed_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -126,18 +130,53 @@ def _examine(texts: pa.Array, known: pa.Array, lexicon_bits: np.ndarray) -> pa.S
     return pa.StructArray.from_arrays(columns, ["votes", "measures", "terms"])
 
 
-def _evidence(spark: SparkSession, lexicons: Lexicons) -> Column:
-    """Of ``text``: the ``votes`` in the order of ``VOTERS``, numeric ``measures`` and the lexicon ``terms`` in it."""
+def _with_rare_terms(docs: DataFrame, rare_terms: DataFrame) -> DataFrame:
+    """Add the rows of ``rare_terms`` that occur in each text, as the list ``rare``; null if there are none."""
+
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches):
+            words = arrays.letter_words(batch["text"])
+            uses = np.unique(words.owners() << 32 | words.codes)
+            digests = batch["digest"].take(uses >> 32)
+            for terms in _terms(words.vocabulary):
+                yield pa.record_batch({"digest": digests, "term": terms.take(uses & 0xFFFFFFFF)}).drop_null()
+
+    docs = docs.withColumn("digest", text_digest())
+    uses = docs.select("digest", "text").mapInArrow(list_terms, "digest binary, term string")
+    found = uses.join(rare_terms, "term").groupBy("digest").agg(F.collect_set(F.struct("term", "bits")).alias("rare"))
+    return docs.join(found, "digest", "left")
+
+
+def _extended(known: pa.Array, lexicon_bits: np.ndarray, more: pa.StructArray) -> tuple[pa.Array, np.ndarray]:
+    """The known terms and their bits together with ``more``, which may repeat them."""
+    terms = pa.concat_arrays([known, more.field("term").cast(known.type)]).dictionary_encode()
+    bits = np.zeros(len(terms.dictionary) + 1, np.int32)
+    np.bitwise_or.at(bits, terms.indices.to_numpy(), np.append(lexicon_bits[:-1], more.field("bits").to_numpy()))
+    return terms.dictionary, bits
+
+
+def _evidence(docs: DataFrame, lexicons: Lexicons, rare_terms: DataFrame | None) -> DataFrame:
+    """``doc_id`` and its ``evidence``: ``votes`` in the order of ``VOTERS``, ``measures`` and the lexicon ``terms``."""
     bits = {}
-    for place, voter in enumerate(LEXICON_VOTERS):
-        bits |= {term: bits.get(term, 0) | 1 << place for term in lexicons[voter]}
-    shared = spark.sparkContext.broadcast((pa.array(list(bits)), np.array([*bits.values(), 0], np.int16)))
+    for voter, bit in _BITS.items():
+        bits |= {term: bits.get(term, 0) | bit for term in lexicons[voter]}
+    shared = docs.sparkSession.sparkContext.broadcast((pa.array(list(bits)), np.array([*bits.values(), 0], np.int16)))
+    evidence = "votes array<int>, measures array<double>, terms array<string>"
 
-    @F.arrow_udf("votes array<int>, measures array<double>, terms array<string>")
+    @F.arrow_udf(evidence)
     def examine(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_examine(texts[rows], *shared.value) for rows in arrays.slices(texts)])
 
-    return examine("text").alias("evidence")
+    @F.arrow_udf(evidence)
+    def examine_with_rare(texts: pa.Array, rare: pa.Array) -> pa.Array:
+        return pa.concat_arrays(
+            [_examine(texts[rows], *_extended(*shared.value, rare[rows].flatten())) for rows in arrays.slices(texts)]
+        )
+
+    docs = docs.select("doc_id", "text")
+    if rare_terms is None:
+        return docs.select("doc_id", examine("text").alias("evidence"))
+    return _with_rare_terms(docs, rare_terms).select("doc_id", examine_with_rare("text", "rare").alias("evidence"))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -157,6 +196,7 @@ def _posterior(model: LabelModel, votes: Column) -> Column:
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicons: Lexicons
+    rare_terms: DataFrame | None
     label_model: LabelModel
     classifier: LogisticRegressionModel | None
 
@@ -167,7 +207,7 @@ class ToxicityModel:
         as an empty one. A model that saw no document scores everything 0. Other columns are ignored, and an empty
         table gives an empty result.
         """
-        rows = _with_features(docs.select("doc_id", _evidence(docs.sparkSession, self.lexicons)))
+        rows = _with_features(_evidence(docs, self.lexicons, self.rare_terms))
         if self.classifier is None:
             return rows.select("doc_id", F.lit(0.0).alias("score"), "terms")
         score = vector_to_array(F.col("probability"))[1].alias("score")
@@ -177,7 +217,8 @@ class ToxicityModel:
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_terms: int = 50_000) -> ToxicityModel:
     """Learn from all of ``docs``, of which ``labels`` (``doc_id``, ``toxic``) may cover any share, even none.
 
-    ``max_terms`` bounds the mined lexicons. A null label is no label, and of conflicting ones the toxic one holds.
+    ``max_terms`` bounds the mined terms that are broadcast; the others are matched by a join and count just the
+    same. A null label is no label, and of conflicting ones the toxic one holds.
     """
     spark = docs.sparkSession
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -185,8 +226,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_terms: int = 50_0
     with Scratch(spark) as scratch:
         labels = scratch.store(labels)
         labelled = docs.select("doc_id", "text").where(maybe_among(labels, "doc_id")).join(labels, "doc_id")
-        lexicons = written | mine_lexicons(labelled, max_terms)
-        examined = scratch.store(docs.select("doc_id", _evidence(spark, lexicons)).join(labels, "doc_id", "left"))
+        mined, rare_terms = mine_lexicons(labelled, max_terms)
+        lexicons = written | mined
+        examined = scratch.store(_evidence(docs, lexicons, rare_terms).join(labels, "doc_id", "left"))
 
         # Bounded by the combinations of votes: three per lexicon and two per pattern.
         tally = examined.groupBy("evidence.votes", "toxic").count().toArrow()
@@ -194,10 +236,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_terms: int = 50_0
         known = tally["toxic"].cast(pa.float64()).to_numpy()
         label_model = fit_label_model(votes, tally["count"].to_numpy(), known, trust=0.4)
         if not len(tally):
-            return ToxicityModel(lexicons, label_model, None)
+            return ToxicityModel(lexicons, rare_terms, label_model, None)
 
         belief = F.coalesce("toxic", _posterior(label_model, F.col("evidence.votes"))).alias("belief")
         examples = _with_features(examined).select("features", belief)
         examples = examples.selectExpr("features", "stack(2, 1d, belief, 0d, 1 - belief) AS (label, weight)")
         regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=40, tol=1e-5)
-        return ToxicityModel(lexicons, label_model, regression.fit(examples))
+        return ToxicityModel(lexicons, rare_terms, label_model, regression.fit(examples))

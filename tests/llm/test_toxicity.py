@@ -58,6 +58,18 @@ def test_mined_lexicons_catch_unlisted_abuse_and_ignore_the_words_of_a_much_copi
     assert mistakes(spark, model, *corpus(2, 400, UNLISTED)) == 0
 
 
+def test_mined_terms_beyond_the_broadcast_bound_count_like_the_others(spark):
+    rows, labels = corpus(6, 400, [*UNLISTED, "idiot"])
+    docs, labels = documents(spark, rows + ODD_ROWS), documents(spark, labels, LABELS)
+    joined, whole = (
+        fit_toxicity_model(docs, labels, max_terms=bound).score(docs).sort("doc_id", "score").collect()
+        for bound in (2, 1000)
+    )
+    assert {term for row in joined for term in row.terms} >= set(UNLISTED)
+    assert [(row.doc_id, sorted(row.terms)) for row in joined] == [(row.doc_id, sorted(row.terms)) for row in whole]
+    assert [row.score for row in joined] == pytest.approx([row.score for row in whole], abs=1e-4)
+
+
 def test_written_lexicons_suffice_without_labels(spark):
     fitted = fit_toxicity_model(documents(spark, corpus(3, 800, LISTED)[0]), documents(spark, [], LABELS))
     assert mistakes(spark, fitted, *corpus(4, 400, LISTED)) == 0
