@@ -4,7 +4,8 @@
 2. MinHash bands put similar sets into shared buckets. The bands have a fixed shape and are worked off a few at a
    time, so neither the rows shuffled per set nor the chance of a miss depends on how many sets there are.
 3. A crowded bucket, which popular elements cause, is banded again on further hashes if that leaves fewer pairs.
-4. Every candidate is verified on the full sets, so reported values are exact.
+4. Sets that meet by chance are told apart on the spot by small bitmaps, which never part a similar pair.
+5. Every candidate is verified on the full sets, so reported values are exact.
 """
 
 from functools import reduce
@@ -15,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.operators.joins import spread_join
+from rebasket.functions.counts import or_zero
+from rebasket.operators.joins import broadcast_if_small, spread_join
 from rebasket.sources.scratch import Scratch, materialize
 
 
@@ -35,7 +37,13 @@ BANDS = Bands(64, 4)
 FINER_BANDS = Bands(24, 3)
 
 BANDS_PER_PASS = 32
-LARGEST_PAIRED_BUCKET = 64
+# Up to this size, comparing the bitmaps of all of a bucket's pairs costs less than banding it again.
+LARGEST_PAIRED_BUCKET = 1024
+_SETS_PER_SHARE = 256
+
+# A set's bitmap has so many 64-bit words. A set that may be too large for those has a wide one as well.
+_NARROW_WORDS, _WIDE_WORDS = 4, 16
+_WIDE_FROM_SIZE = 80
 
 
 def _band_buckets(multipliers: np.ndarray, hashed_sets: pa.Array) -> pa.Array:
@@ -57,6 +65,39 @@ def _buckets(bands: Bands, seed: tuple[int, ...]) -> Column:
     return band_buckets(F.transform("elements", lambda element: F.xxhash64(element))).alias("buckets")
 
 
+def _parities(n_words: int, sets: pa.Array) -> pa.Array:
+    """For each set, a bitmap in which each of its elements has flipped one bit."""
+    hashes = sets.flatten().to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    words, bits = np.divmod((hashes >> np.uint64(40)).astype(np.int64) % (64 * n_words), 64)
+    words += np.repeat(np.arange(len(sets)) * n_words, sets.value_lengths().to_numpy())
+    bitmaps = np.zeros(len(sets) * n_words, np.int64)
+    np.bitwise_xor.at(bitmaps, words, 1 << bits)
+    return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * n_words, bitmaps)
+
+
+def _bitmaps() -> list[Column]:
+    def bitmap(n_words: int) -> Column:
+        return F.arrow_udf(lambda sets: _parities(n_words, sets), "array<bigint>")("elements")
+
+    wide = F.when(F.col("size") >= _WIDE_FROM_SIZE, bitmap(_WIDE_WORDS))
+    return [bitmap(_NARROW_WORDS).alias("narrow"), wide.alias("wide")]
+
+
+def _may_reach(threshold: float) -> Column:
+    """Whether two sets can be similar enough. Each bit in which they differ is an element that only one has."""
+
+    def allows(n_differing: Column) -> Column:
+        both = F.col("size_a") + F.col("size_b")
+        return (both - n_differing) / (both + n_differing) >= threshold
+
+    def differing(one: Column, other: Column) -> Column:
+        return F.bit_count(one.bitwiseXOR(other))
+
+    narrow = sum(differing(F.get("narrow_a", word), F.get("narrow_b", word)) for word in range(_NARROW_WORDS))
+    wide = F.aggregate(F.zip_with("wide_a", "wide_b", differing), F.lit(0), lambda so_far, n: so_far + n)
+    return allows(F.abs(F.col("size_a") - F.col("size_b"))) & allows(narrow) & allows(or_zero(wide))
+
+
 def _band_again(crowded: DataFrame, sets: DataFrame, buckets: Column, scratch: Scratch) -> DataFrame:
     """Replace each crowded bucket by finer ones, unless its sets are so alike that those would hold more pairs."""
     finer = scratch.store(sets.join(crowded, "set_id", "semi").select("set_id", buckets))
@@ -73,16 +114,21 @@ def _side(rows: DataFrame, suffix: str, *names: str) -> DataFrame:
 
 
 def _meetings(sets: DataFrame, bands: Bands, largest_bucket: int, seed: tuple[int, int], scratch: Scratch) -> DataFrame:
-    """The ids and sizes of each two sets, once for every bucket that they share."""
-    placed = scratch.store(sets.select("set_id", "size", _buckets(bands, (*seed, 1))))
-    placed = placed.select("set_id", "size", F.explode("buckets").alias("meeting_point"))
-    sizes = scratch.store(placed.groupBy("meeting_point").agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
-    points, is_crowded = scratch.store(placed.join(sizes, "meeting_point")), F.col("n_sets") > largest_bucket
-    if not sizes.where(is_crowded).isEmpty():
-        finer = _band_again(points.where(is_crowded), sets, _buckets(FINER_BANDS, (*seed, 2)), scratch)
-        points = scratch.store(points.where(~is_crowded).unionByName(finer))
-    left, right = (_side(points.drop("n_sets"), suffix, "set_id", "size") for suffix in "ab")
-    met = spread_join(left, right, ["meeting_point"], spread_by="set_id_a", rows_per_salt=LARGEST_PAIRED_BUCKET)
+    """The ids, sizes and bitmaps of each two sets, once for every bucket that they share."""
+    carried = ["set_id", "size", "narrow", "wide"]
+    placed = scratch.store(sets.select("set_id", "size", *_bitmaps(), _buckets(bands, (*seed, 1))))
+    placed = placed.select(*carried, F.explode("buckets").alias("meeting_point"))
+    sizes = placed.groupBy("meeting_point").agg(F.count("*").alias("n_sets"))
+    crowded = broadcast_if_small(scratch.store(sizes.where(F.col("n_sets") > largest_bucket)))
+
+    # Both sides are the same rows, so Spark shuffles them once.
+    left, right = (_side(placed.join(crowded, "meeting_point", "anti"), suffix, *carried) for suffix in "ab")
+    met = left.hint("merge").join(right, "meeting_point")
+    if not crowded.isEmpty():
+        finer = _band_again(placed.join(crowded, "meeting_point"), sets, _buckets(FINER_BANDS, (*seed, 2)), scratch)
+        points = scratch.store(finer.drop("n_sets"))
+        left, right = (_side(points, suffix, *carried) for suffix in "ab")
+        met = met.unionByName(spread_join(left, right, ["meeting_point"], "set_id_a", _SETS_PER_SHARE))
     return met.where(F.col("set_id_a") < F.col("set_id_b"))
 
 
@@ -92,8 +138,7 @@ def _similar_distinct(sets: DataFrame, threshold: float, bands: Bands, largest_b
         some = bands._replace(n_bands=min(BANDS_PER_PASS, bands.n_bands - done))
         with Scratch(sets.sparkSession) as scratch:
             met = _meetings(sets, some, largest_bucket, (seed, done), scratch)
-            sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-            passes.append(materialize(met.where(sizes_allow).select("set_id_a", "set_id_b").distinct()))
+            passes.append(materialize(met.where(_may_reach(threshold)).select("set_id_a", "set_id_b").distinct()))
     pairs = reduce(DataFrame.unionByName, passes).distinct()
 
     for suffix in "ab":

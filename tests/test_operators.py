@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rebasket.operators import cooccurrence
+from rebasket.operators import cooccurrence, set_similarity
 from rebasket.operators.correlation import pairwise_correlations
 from rebasket.operators.distributions import exact_median
 from rebasket.operators.itemsets import frequent_itemsets
@@ -21,7 +21,7 @@ from rebasket.operators.joins import DuplicateKeyError, attach, require_unique,
 from rebasket.operators.nearest import nearest_in_group
 from rebasket.operators.running import SLICE, accumulate, number_rows, slice_groups
 from rebasket.operators.set_similarity import Bands, similar_sets
-from rebasket.sources.scratch import small_table
+from rebasket.sources.scratch import materialize, small_table
 from tests.comparing import assert_same_rows
 
 
@@ -165,6 +165,23 @@ def test_similar_sets(spark, largest_bucket):
     assert len(missed) <= 3 and all(pair[-1] < 1 for pair in missed)
 
 
+def test_sets_that_only_share_popular_elements_are_parted_where_they_meet(spark, monkeypatch):
+    pick, candidates = random.Random(7), set()
+    sets = [[*range(size // 3), *pick.sample(range(1000, 10**6), size - size // 3)] for size in (30, 240) * 40]
+    sets.append(sets[1][:120])
+
+    def watched(rows):
+        stored = materialize(rows)
+        if stored.columns == ["set_id_a", "set_id_b"]:
+            candidates.update(map(tuple, stored.collect()))
+        return stored
+
+    monkeypatch.setattr(set_similarity, "materialize", watched)
+    owners = small_table(spark, enumerate(map(sorted, sets)), "id bigint, elements array<bigint>")
+    assert similar_sets(owners, 0.5).collect() == [(1, 80, 240, 120, 120, 0.5)]
+    assert (1, 80) in candidates and len(candidates) < 10
+
+
 def test_unrelated_sets_do_not_change_which_pairs_are_found(spark):
     twins = [list(range(100 * (n // 2) + 4 * (n % 2), 100 * (n // 2) + 4 * (n % 2) + 12)) for n in range(100)]
     owners = small_table(spark, enumerate(twins), "id bigint, elements array<bigint>")
