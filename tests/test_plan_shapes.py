@@ -13,6 +13,8 @@ from rebasket.features.product import product_totals
 from rebasket.operators import joins
 from rebasket.reports.jobs import buy_again_top10
 from rebasket.sources.shop import open_shop
+from tests.settings import session_settings
+from tests.shops import TINY, write_shop
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -36,6 +38,28 @@ def shuffle_keys(plan: str) -> list[str]:
     return sorted(re.sub(r"#\d+L?", "", key) for key in keys)
 
 
+@pytest.fixture(scope="module")
+def even_dir(tmp_path_factory):
+    """A shop of 1,000 lines, ten for each user."""
+    orders = [(n, n // 2, "prior", 1 + n % 2, 0, 9, 7.0) for n in range(200)]
+    lines = [(n // 5, 1 + n % 5, 1 + n % 5, 0) for n in range(1000)]
+    return write_shop(tmp_path_factory.mktemp("even"), TINY | {"shop_orders": orders, "prior_lines": lines})
+
+
+@pytest.fixture
+def assert_sized_by_lines(spark, even_dir, plan_of):
+    """Checks that the lines are joined, gathered by user in as many tasks as they need, and not shuffled again."""
+
+    def check(job, *later_keys: str) -> None:
+        with session_settings(spark, {"spark.rebasket.linesPerTask": "10"}):
+            plan = plan_of(job(spark, even_dir))
+        n_tasks = max(100, spark.sparkContext.defaultParallelism)
+        assert re.search(rf"hashpartitioning\(user_id#\d+L, {n_tasks}\), REPARTITION_BY_NUM", plan)
+        assert set(shuffle_keys(plan)) == {"order_id", "user_id", *later_keys}
+
+    return check
+
+
 def test_product_totals_read_two_columns_and_shuffle_partial_counts(shop, plan_of):
     plan = plan_of(product_totals(shop.prior_lines))
     assert "ReadSchema: struct<product_id:bigint,reordered:int>" in plan
@@ -79,3 +103,7 @@ def test_a_table_is_broadcast_only_within_the_limit(shop, plan_of, monkeypatch):
     assert "BroadcastHashJoin" in plan()
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     assert "Broadcast" not in plan()
+
+
+def test_streaks_take_more_tasks_for_more_lines(assert_sized_by_lines):
+    assert_sized_by_lines(features.pair_streak_features)
