@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rebasket.features.catalog import with_shelf_names
 from rebasket.functions.baskets import product_set
+from rebasket.functions.counts import or_zero, total
 from rebasket.functions.orders import TEST, TRAIN, in_split, order_place, split_code
 from rebasket.operators.joins import attach
 from rebasket.sources.shop import Shop
@@ -40,6 +41,20 @@ def user_history(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(orders, "order_id")
 
 
+def gathered_history(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """``user_history`` for aggregates by user and more, which then need no shuffle of their own.
+
+    A user's orders are scattered over the tasks of the join, so partial totals made there would be nearly as many
+    as the lines, and wider. The lines are therefore brought together by user first. If one user has too many for a
+    task, which is checked here, they stay scattered and the aggregates combine them before they shuffle.
+    """
+    per_order = user_history(lines.groupBy("order_id").count(), orders.select("order_id", "user_id"))
+    per_user = per_order.groupBy("user_id").agg(F.sum("count").alias("n"))
+    n_lines, most = per_user.agg(total("n"), or_zero(F.max("n"))).first()
+    spark, history = lines.sparkSession, user_history(lines, orders)
+    return history if most > _line_limit(spark) else history.repartition(tasks_for_lines(spark, n_lines), "user_id")
+
+
 def order_baskets(lines: DataFrame) -> DataFrame:
     """One row per order with lines, and its distinct ``product_ids``."""
     return lines.groupBy("order_id").agg(product_set().alias("product_ids"))

@@ -86,7 +86,7 @@ def pair_totals_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers of every department: the pet and baby segments, extended to the whole shop."""
     shop = open_shop(spark, data_dir)
-    buyers = user.buyers_by_department(history.user_history(shop.prior_lines, shop.orders), shop.products)
+    buyers = user.buyers_by_department(history.gathered_history(shop.prior_lines, shop.orders), shop.products)
     named = attach(buyers, shop.departments, ["department_id"])
     return named.select("department_id", "user_id", "department", "n_lines", "n_orders")
 

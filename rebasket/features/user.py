@@ -11,7 +11,7 @@ from rebasket.functions.baskets import no_products, product_set
 from rebasket.functions.counts import or_zero
 from rebasket.functions.orders import count_reorders
 from rebasket.operators.distributions import exact_median
-from rebasket.operators.joins import attach
+from rebasket.operators.joins import attach, broadcast_if_small
 from rebasket.sources.scratch import materialize
 
 # Each segment column, and the department whose buyers belong to the segment.
@@ -121,6 +121,6 @@ def aisle_habits(history: DataFrame, products: DataFrame) -> DataFrame:
 def buyers_by_department(history: DataFrame, products: DataFrame) -> DataFrame:
     """One row per department and user who bought from it, with their lines and distinct orders there."""
     shelved = products.where(F.col("department_id").isNotNull()).select("product_id", "department_id")
-    return history.join(shelved, "product_id").groupBy("department_id", "user_id").agg(
+    return history.join(broadcast_if_small(shelved), "product_id").groupBy("department_id", "user_id").agg(
         F.count("*").alias("n_lines"), F.count_distinct("order_id").alias("n_orders")
     )

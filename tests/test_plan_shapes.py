@@ -13,6 +13,7 @@ from rebasket.features.product import product_totals
 from rebasket.operators import joins
 from rebasket.reports.jobs import buy_again_top10
 from rebasket.sources.shop import open_shop
+from tests.comparing import assert_as_stated
 from tests.settings import session_settings
 from tests.shops import TINY, write_shop
 
@@ -107,3 +108,14 @@ def test_a_table_is_broadcast_only_within_the_limit(shop, plan_of, monkeypatch):
 
 def test_streaks_take_more_tasks_for_more_lines(assert_sized_by_lines):
     assert_sized_by_lines(features.pair_streak_features)
+
+
+def test_department_buyers_take_more_tasks_for_more_lines(assert_sized_by_lines):
+    assert_sized_by_lines(features.department_buyers, "department_id")
+
+
+def test_a_user_with_too_many_lines_is_not_sent_to_one_task(spark, tiny_dir, plan_of):
+    with session_settings(spark, {"spark.rebasket.linesPerTask": "5"}):
+        buyers = features.department_buyers(spark, tiny_dir)
+    assert "user_id" not in shuffle_keys(plan_of(buyers))
+    assert_as_stated(buyers, "department_buyers", tiny_dir)
