@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebasket.features.catalog import with_product_columns, with_shelf_names
-from rebasket.features.history import user_history
+from rebasket.features.history import gathered_history, user_history
 from rebasket.features.pair import PAIR
 from rebasket.features.product import product_totals
 from rebasket.functions.counts import total
@@ -89,7 +89,7 @@ def sales_by_token(shop: Shop) -> DataFrame:
         total("p_total_orders").alias("n_lines"),
         (F.sum("p_reorders") / F.sum("p_total_orders")).alias("reorder_rate"),
     )
-    # A user has one row per product. Bringing those together first keeps their many tokens out of a shuffle.
-    pairs = user_history(shop.prior_lines, shop.orders).select(*PAIR).distinct().repartition("user_id")
+    # Bringing a user's products together first keeps their many tokens out of a shuffle.
+    pairs = gathered_history(shop.prior_lines, shop.orders).select(*PAIR).distinct()
     buyers = pairs.join(named, "product_id").groupBy("token").agg(F.count_distinct("user_id").alias("n_users"))
     return attach(sales, buyers, ["token"]).fillna({"n_users": 0})

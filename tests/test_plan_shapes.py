@@ -11,7 +11,7 @@ from rebasket.features.history import target_orders
 from rebasket.features.pair import pair_totals
 from rebasket.features.product import product_totals
 from rebasket.operators import joins
-from rebasket.reports.jobs import buy_again_top10
+from rebasket.reports.jobs import buy_again_top10, name_token_reorder_rates
 from rebasket.sources.shop import open_shop
 from tests.comparing import assert_as_stated
 from tests.settings import session_settings
@@ -119,3 +119,7 @@ def test_a_user_with_too_many_lines_is_not_sent_to_one_task(spark, tiny_dir, pla
         buyers = features.department_buyers(spark, tiny_dir)
     assert "user_id" not in shuffle_keys(plan_of(buyers))
     assert_as_stated(buyers, "department_buyers", tiny_dir)
+
+
+def test_token_buyers_take_more_tasks_for_more_lines(assert_sized_by_lines):
+    assert_sized_by_lines(name_token_reorder_rates, "product_id", "token", "token, user_id")
