@@ -105,7 +105,7 @@ def user_gap_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_aisle_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each user shops and reorders: lines, orders, products and share of their lines per aisle."""
     shop = open_shop(spark, data_dir)
-    return user.aisle_habits(history.user_history(shop.prior_lines, shop.orders), shop.products)
+    return user.aisle_habits(history.gathered_history(shop.prior_lines, shop.orders), shop.products)
 
 
 def pair_recency_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,11 +104,19 @@ def order_gaps(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def aisle_habits(history: DataFrame, products: DataFrame) -> DataFrame:
     """One row per user and aisle they bought from. Products without a known aisle share a null aisle."""
-    per_aisle = with_product_columns(history, products, "aisle_id").groupBy("user_id", "aisle_id").agg(
-        F.count("*").alias("n_lines"),
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count_distinct("product_id").alias("n_products"),
-        (count_reorders() / F.count("*")).alias("reorder_rate"),
+    lines = attach(history, broadcast_if_small(products.select("product_id", "aisle_id")), ["product_id"])
+    # Each line counts once under its order and once under its product. For two distinct counts Spark would make
+    # three copies, and shuffle them even if they are already gathered by user.
+    twice = lines.select("*", F.posexplode(F.array("order_id", "product_id")).alias("_kind", "_id"))
+    per_id = twice.groupBy("user_id", "aisle_id", "_kind", "_id").agg(
+        F.count("*").alias("n"), count_reorders().alias("n_reorders"), F.max("order_number").alias("order_number")
+    )
+    is_order = F.col("_kind") == 0
+    per_aisle = per_id.groupBy("user_id", "aisle_id").agg(
+        F.sum(F.when(is_order, F.col("n"))).alias("n_lines"),
+        F.count(F.when(is_order, F.col("_id"))).alias("n_orders"),
+        F.count(F.when(~is_order, F.col("_id"))).alias("n_products"),
+        (F.sum("n_reorders") / F.sum("n")).alias("reorder_rate"),
         F.max("order_number").alias("last_order_number"),
     )
     # This window holds one row per aisle, however much the user has bought.

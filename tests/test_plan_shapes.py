@@ -123,3 +123,7 @@ def test_a_user_with_too_many_lines_is_not_sent_to_one_task(spark, tiny_dir, pla
 
 def test_token_buyers_take_more_tasks_for_more_lines(assert_sized_by_lines):
     assert_sized_by_lines(name_token_reorder_rates, "product_id", "token", "token, user_id")
+
+
+def test_aisle_habits_shuffle_no_copies_of_the_lines(assert_sized_by_lines):
+    assert_sized_by_lines(features.user_aisle_features)
