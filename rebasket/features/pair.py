@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rebasket.features.history import packed_order_place, user_history
+from rebasket.features.history import gathered_history, packed_order_place, user_history
 from rebasket.functions.counts import total
 from rebasket.functions.orders import count_reorders, order_place, pair_key
 from rebasket.operators.joins import attach_summary
@@ -46,7 +46,7 @@ def pair_totals(lines: DataFrame, orders: DataFrame, place: Column | None = None
     place = packed_order_place(orders) if place is None else place
     first_place = F.struct(F.min("order_number").alias("number"), F.min_by("order_id", place).alias("id"))
     last_place = F.struct(F.max("order_number").alias("number"), F.max_by("order_id", place).alias("id"))
-    return user_history(lines, orders).groupBy(*PAIR).agg(
+    totals = gathered_history(lines, orders).groupBy(*PAIR).agg(
         *_line_totals(place),
         F.min_by("days_since_prior_order", place).alias("up_days_since_prior_order"),
         first_place.alias("first_place"),
@@ -54,6 +54,8 @@ def pair_totals(lines: DataFrame, orders: DataFrame, place: Column | None = None
         F.sum("days_since_prior_order").alias("gap_sum"),
         F.count("days_since_prior_order").alias("gap_count"),
     )
+    # A user's pairs are much alike, so side by side they take less room in files and in later shuffles.
+    return totals.sortWithinPartitions("user_id", "up_last_order_id", "up_orders")
 
 
 def merge_pair_totals(parts: DataFrame, *extra: Column) -> DataFrame:

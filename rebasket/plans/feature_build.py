@@ -16,7 +16,6 @@ from rebasket.functions.orders import SPLIT_CODES, TEST, TRAIN
 from rebasket.operators.joins import require_unique
 from rebasket.session import run_together
 from rebasket.sources import folders
-from rebasket.sources.scratch import Scratch
 from rebasket.sources.shop import Shop
 from rebasket.sources.workspace import Workspace
 
@@ -46,17 +45,16 @@ class FeatureBuild:
     @cached_property
     def features(self) -> FeatureTables:
         """The three feature tables. Fails if one holds a key twice, which would multiply matrix rows."""
-        spark = self.workspace.spark
-        with Scratch(spark) as scratch:
-            totals = cache(lambda: scratch.store(lean_pair_totals(self.shop)))
-            products, users = run_together(
-                spark,
-                [
-                    partial(self._unique_stage, "product_features", ["product_id"], self._product_features),
-                    partial(self._unique_stage, "user_features", ["user_id"], lambda: self._user_features(totals())),
-                ],
-            )
-            pairs = self.stage("pair_features", lambda: describe_pairs(totals()))
+        # The totals are a stage too, so that a restart need not join the lines with their orders again.
+        totals = cache(lambda: self.stage("pair_totals", partial(lean_pair_totals, self.shop)))
+        products, users = run_together(
+            self.workspace.spark,
+            [
+                partial(self._unique_stage, "product_features", ["product_id"], self._product_features),
+                partial(self._unique_stage, "user_features", ["user_id"], lambda: self._user_features(totals())),
+            ],
+        )
+        pairs = self.stage("pair_features", lambda: describe_pairs(totals()))
         # Freshly built pairs come straight from a grouping by their key, which spares shuffling them to check it.
         if self.reused["pair_features"]:
             require_unique(pairs, PAIR, "pair_features")

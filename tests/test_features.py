@@ -122,3 +122,17 @@ def test_a_user_refresh_writes_only_touched_users_and_can_be_repeated(spark, tmp
     deliveries["orders_csv"] += delivered(("orders/2.csv", 2, [ORDERS_HEADER, "80,1,prior,1,2,15,"]), first_id=10)
     write_shop(tmp_path / "data", TINY | deliveries)
     assert_as_stated(jobs.user_features_refresh(spark, data_dir, out_dir), "user_features_refresh", data_dir)
+
+
+def test_a_restart_in_the_pair_stage_does_not_join_the_lines_again(spark, tiny_dir, tmp_path, monkeypatch):
+    def stop(_):
+        raise InterruptedError
+
+    def build():
+        return FeatureBuild(open_shop(spark, tiny_dir), Workspace(spark, tmp_path)).features
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr("rebasket.plans.feature_build.describe_pairs", stop)
+        build()
+    monkeypatch.setattr("rebasket.plans.feature_build.lean_pair_totals", stop)
+    assert_as_stated(build().pairs, "pair_features", tiny_dir)

@@ -127,3 +127,11 @@ def test_token_buyers_take_more_tasks_for_more_lines(assert_sized_by_lines):
 
 def test_aisle_habits_shuffle_no_copies_of_the_lines(assert_sized_by_lines):
     assert_sized_by_lines(features.user_aisle_features)
+
+
+def test_pair_totals_shuffle_no_partial_totals(assert_sized_by_lines):
+    def totals(spark, data_dir):
+        shop = open_shop(spark, data_dir)
+        return pair_totals(shop.prior_lines, shop.orders)
+
+    assert_sized_by_lines(totals)
