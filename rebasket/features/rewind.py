@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from rebasket.functions.orders import PRIOR, TRAIN, in_split, order_place
-from rebasket.operators.joins import attach_summary
+from rebasket.operators.joins import attach_summary, broadcast_if_small
 from rebasket.sources.scratch import materialize
 from rebasket.sources.shop import Shop
 
@@ -13,7 +13,8 @@ def rewind(shop: Shop) -> Shop:
 
     Any job runs on the result, and rewinding again goes back a further basket.
     """
-    filled = shop.orders.where(in_split(PRIOR)).join(shop.prior_lines.select("order_id").distinct(), "order_id", "semi")
+    with_lines = materialize(shop.prior_lines.select("order_id").distinct())
+    filled = shop.orders.where(in_split(PRIOR)).join(with_lines, "order_id", "semi")
     last = filled.groupBy("user_id").agg(F.max(order_place()).alias("last_place"))
     orders = materialize(
         attach_summary(shop.orders, last, ["user_id"])
@@ -21,9 +22,12 @@ def rewind(shop: Shop) -> Shop:
         .withColumn("eval_set", F.when(order_place() == F.col("last_place"), TRAIN).otherwise(PRIOR))
         .drop("last_place")
     )
+    # Both lists have about one order per user. While they can be broadcast, the lines are only filtered.
+    forgotten = broadcast_if_small(materialize(with_lines.join(orders.where(in_split(PRIOR)), "order_id", "anti")))
+    targets = broadcast_if_small(orders.where(in_split(TRAIN)).select("order_id"))
     earlier = {
         "shop_orders": orders,
-        "prior_lines": shop.prior_lines.join(orders.where(in_split(PRIOR)), "order_id", "semi"),
-        "train_lines": materialize(shop.prior_lines.join(orders.where(in_split(TRAIN)), "order_id", "semi")),
+        "prior_lines": shop.prior_lines.dropna(subset="order_id").join(forgotten, "order_id", "anti"),
+        "train_lines": materialize(shop.prior_lines.join(targets, "order_id", "semi")),
     }
     return Shop(lambda name: earlier[name] if name in earlier else shop.table(name), lambda: f"{shop.stamp}.back")

@@ -10,6 +10,7 @@ from rebasket.features import jobs as features
 from rebasket.features.history import target_orders
 from rebasket.features.pair import pair_totals
 from rebasket.features.product import product_totals
+from rebasket.features.rewind import rewind
 from rebasket.operators import joins
 from rebasket.reports.jobs import buy_again_top10, name_token_reorder_rates
 from rebasket.sources.shop import open_shop
@@ -135,3 +136,7 @@ def test_pair_totals_shuffle_no_partial_totals(assert_sized_by_lines):
         return pair_totals(shop.prior_lines, shop.orders)
 
     assert_sized_by_lines(totals)
+
+
+def test_rewinding_filters_the_lines_without_a_shuffle(shop, plan_of):
+    assert shuffle_keys(plan_of(rewind(shop).prior_lines)) == []
