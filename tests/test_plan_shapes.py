@@ -140,3 +140,7 @@ def test_pair_totals_shuffle_no_partial_totals(assert_sized_by_lines):
 
 def test_rewinding_filters_the_lines_without_a_shuffle(shop, plan_of):
     assert shuffle_keys(plan_of(rewind(shop).prior_lines)) == []
+
+
+def test_basket_repeats_take_more_tasks_for_more_lines(assert_sized_by_lines):
+    assert_sized_by_lines(features.order_repeat_features)
