@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rebasket.features.matrix import MODEL_INPUTS, numeric_inputs
 from rebasket.functions.scores import BASKET_THRESHOLD
+from rebasket.models.binned_boosting import fit_binned
 from rebasket.session import run_together
 from rebasket.sources import folders
 from rebasket.sources.scratch import cached
@@ -31,6 +32,10 @@ FIT_LIMIT_SETTING = "spark.rebasket.maxFitRows"
 _FIT_ROWS_PER_CORE = 1_000_000
 _MOST_FITS_AT_ONCE = 6
 
+# The session setting that says above how many rows a matrix is fitted in binned blocks, and its default.
+BINNED_FIT_SETTING = "spark.rebasket.binnedFitRows"
+_BINNED_FIT_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -50,6 +55,18 @@ class BoostingSettings:
         """A short name for these settings."""
         return hashlib.sha256(repr(self).encode()).hexdigest()[:8]
 
+    def booster_params(self) -> dict:
+        """These settings by the names that ``GBTClassifier`` has for them."""
+        return {
+            "maxIter": self.n_trees,
+            "maxDepth": self.max_depth,
+            "stepSize": float(self.learning_rate),
+            "subsamplingRate": float(self.row_sample),
+            "featureSubsetStrategy": str(float(self.column_sample)),
+            "minWeightFractionPerNode": float(self.min_leaf_share),
+            "seed": self.seed,
+        }
+
 
 def with_vector(matrix: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
     return matrix.withColumn("features", array_to_vector(numeric_inputs(inputs)))
@@ -119,15 +136,7 @@ def fits_at_once(spark: SparkSession, n_rows: int) -> int:
 
 
 def _fit(examples: DataFrame, n_rows: int, settings: BoostingSettings) -> ReorderModel:
-    booster = GBTClassifier(
-        maxIter=settings.n_trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_sample,
-        featureSubsetStrategy=str(float(settings.column_sample)),
-        minWeightFractionPerNode=settings.min_leaf_share,
-        seed=settings.seed,
-    )
+    booster = GBTClassifier(**settings.booster_params())
     return ReorderModel(booster.fit(with_vector(examples, settings.inputs)), settings, n_rows)
 
 
@@ -137,6 +146,9 @@ def fit_reorder_models(train: DataFrame, variants: Sequence[BoostingSettings]) -
     if not n_rows:
         warnings.warn(f"no train rows: the model is untrained and scores everything {UNTRAINED_SCORE}", stacklevel=2)
         return [ReorderModel(None, settings, 0) for settings in variants]
+    if n_rows > int(spark.conf.get(BINNED_FIT_SETTING, str(_BINNED_FIT_ROWS))):
+        fitted = fit_binned(train, n_rows, [(settings.inputs, settings.booster_params()) for settings in variants])
+        return [ReorderModel(trees, settings, n_rows) for trees, settings in zip(fitted, variants)]
     # Row sampling follows partitions and row order. Fixing both makes a fit repeatable, and makes a partition
     # that is recomputed after an executor is lost line up with its cached residuals.
     key = ["order_id", "product_id"]
