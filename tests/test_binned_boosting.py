@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
@@ -65,3 +66,12 @@ def test_each_tree_samples_rows_and_each_node_inputs(spark, rows, tmp_path, only
 def test_a_large_ablation_caches_no_row_objects(spark, tiny_dir, out_dir, only_binned_fits):
     study = jobs.feature_group_ablation(spark, tiny_dir, out_dir, SMALL_TREES)
     assert sorted(row.n_inputs for row in study.collect()) == [21, 25, 26, 27, 28, 32]
+
+
+def test_a_large_search_shares_its_passes_over_the_rows(spark, tiny_dir, out_dir, only_binned_fits, monkeypatch):
+    passes, reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *arguments: passes.append(1) or reduce(*arguments))
+    runs = jobs.tuned_submission(spark, tiny_dir, out_dir, BoostingSettings(n_trees=1, min_leaf_share=0.4))
+    assert {(row.run_name, row.n_inputs) for row in runs.collect()} == {("saved", 32), ("refit", 27)}
+    # Leaves this large allow one split: at most two passes for the four fits of the search, and two for the refit.
+    assert 2 <= len(passes) <= 4
