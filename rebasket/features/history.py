@@ -41,7 +41,7 @@ def user_history(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(orders, "order_id")
 
 
-def gathered_history(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def gathered_history(lines: DataFrame, orders: DataFrame, fewest_tasks: int = 0) -> DataFrame:
     """``user_history`` for aggregates by user and more, which then need no shuffle of their own.
 
     A user's orders are scattered over the tasks of the join, so partial totals made there would be nearly as many
@@ -52,7 +52,8 @@ def gathered_history(lines: DataFrame, orders: DataFrame) -> DataFrame:
     per_user = per_order.groupBy("user_id").agg(F.sum("count").alias("n"))
     n_lines, most = per_user.agg(total("n"), or_zero(F.max("n"))).first()
     spark, history = lines.sparkSession, user_history(lines, orders)
-    return history if most > _line_limit(spark) else history.repartition(tasks_for_lines(spark, n_lines), "user_id")
+    n_tasks = max(tasks_for_lines(spark, n_lines), fewest_tasks)
+    return history if most > _line_limit(spark) else history.repartition(n_tasks, "user_id")
 
 
 def order_baskets(lines: DataFrame) -> DataFrame:

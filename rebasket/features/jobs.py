@@ -139,7 +139,7 @@ def pair_features_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
     once, however often it is offered. ``change_kind`` says what this batch did to each pair.
     """
     shop = open_shop(spark, data_dir)
-    table = Workspace(spark, out_dir).table("rolling_pair_features", pair.PAIR)
+    table = refresh.open_pair_table(Workspace(spark, out_dir), "rolling_pair_features", shop)
     if not table.latest():
         refresh.start_pair_table(table, shop.prior_lines, shop.orders)
     batch = refresh.content_name(shop.train_lines)

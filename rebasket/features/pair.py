@@ -36,17 +36,18 @@ def pair_counts(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return user_history(lines, orders).groupBy(*PAIR).agg(F.count("*").alias("up_orders"))
 
 
-def pair_totals(lines: DataFrame, orders: DataFrame, place: Column | None = None) -> DataFrame:
+def pair_totals(lines: DataFrame, orders: DataFrame, place: Column | None = None, fewest_tasks: int = 0) -> DataFrame:
     """The pair features of the lines of known orders, and what it takes to build on them.
 
     ``up_days_since_prior_order`` is the gap before the pair's first order, not its recency. ``first_place``
     and ``last_place`` let later lines be merged in; ``gap_sum`` and ``gap_count`` roll up to the user.
-    Pass the orders' ``packed_order_place`` as ``place`` to spare a scan of them on every call.
+    Pass the orders' ``packed_order_place`` as ``place`` to spare a scan of them on every call, and a
+    table's ``n_buckets`` as ``fewest_tasks`` to have the totals made where that table needs them.
     """
     place = packed_order_place(orders) if place is None else place
     first_place = F.struct(F.min("order_number").alias("number"), F.min_by("order_id", place).alias("id"))
     last_place = F.struct(F.max("order_number").alias("number"), F.max_by("order_id", place).alias("id"))
-    totals = gathered_history(lines, orders).groupBy(*PAIR).agg(
+    totals = gathered_history(lines, orders, fewest_tasks).groupBy(*PAIR).agg(
         *_line_totals(place),
         F.min_by("days_since_prior_order", place).alias("up_days_since_prior_order"),
         first_place.alias("first_place"),

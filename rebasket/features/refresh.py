@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rebasket.features.history import tasks_for_lines
 from rebasket.features.pair import PAIR, describe_pairs, merge_pair_totals, pair_totals
 from rebasket.features.user import SEGMENTS, user_feature_table
 from rebasket.operators.joins import attach
+from rebasket.sources.buckets import BucketedTable
 from rebasket.sources.scratch import Scratch
-from rebasket.sources.workspace import Table
+from rebasket.sources.shop import Shop
+from rebasket.sources.workspace import Table, Workspace
 
 
 def content_name(rows: DataFrame) -> str:
@@ -17,10 +20,17 @@ def content_name(rows: DataFrame) -> str:
     return f"rows.{n_rows}.{int(checksum or 0) % 2**64:016x}"
 
 
+def open_pair_table(workspace: Workspace, name: str, shop: Shop) -> Table:
+    """A table of pairs that takes updates, bucketed by user. A new one gets buckets for all the shop's prior lines."""
+    spark = workspace.spark
+    return BucketedTable(spark, workspace.path(name), PAIR, lambda: tasks_for_lines(spark, shop.prior_lines.count()))
+
+
 def start_pair_table(table: Table, lines: DataFrame, orders: DataFrame) -> None:
     """Store the pair features of some lines in the form that ``fold_in_lines`` can add to."""
     unset = F.lit(None).cast("string")
-    table.replace(pair_totals(lines, orders).withColumns({"change_kind": unset, "changed_by": unset}))
+    totals = pair_totals(lines, orders, fewest_tasks=table.n_buckets)
+    table.replace(totals.withColumns({"change_kind": unset, "changed_by": unset}))
 
 
 def fold_in_lines(table: Table, lines: DataFrame, orders: DataFrame, batch: str) -> None:
@@ -31,7 +41,8 @@ def fold_in_lines(table: Table, lines: DataFrame, orders: DataFrame, batch: str)
     """
     change_kind = F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("change_kind")
     changed_by = F.lit(batch).alias("changed_by")
-    table.fold_in(pair_totals(lines, orders), lambda parts: merge_pair_totals(parts, change_kind, changed_by), batch)
+    added = pair_totals(lines, orders, fewest_tasks=table.n_buckets)
+    table.fold_in(added, lambda parts: merge_pair_totals(parts, change_kind, changed_by), batch)
 
 
 def refresh_users(table: Table, users: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame) -> None:

@@ -89,6 +89,9 @@ class Output:
 class Table(Output):
     """A Parquet table. With a ``key`` it takes upserts, which write only the rows that change."""
 
+    # Rows that come in this many tasks, dealt by the first key column, need no further shuffle. 0: there is none.
+    n_buckets = 0
+
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | None = None
     ):
@@ -98,7 +101,7 @@ class Table(Output):
 
     def replace(self, rows: DataFrame, batch: str | None = None, divided_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole content and return it as read back."""
-        self.publish(rows.write.partitionBy(*divided_by).parquet, batch)
+        self.publish(self._writer(rows, *divided_by), batch)
         self.schema = rows.schema
         return self.read()
 
@@ -121,14 +124,14 @@ class Table(Output):
         if deleted is not None:
             removals = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self.publish(changes.withColumn("_version", F.lit(self._next_number())).write.parquet, batch, CHANGES)
+        self.publish(self._writer(changes.withColumn("_version", F.lit(self._next_number()))), batch, CHANGES)
         self.schema = rows.schema
         self.compact_if_due()
 
     def compact_if_due(self) -> None:
         live = self._live_paths()
         if len(live[APPENDED] + live[CHANGES]) >= COMPACT_AFTER:
-            self.replace(self.read())
+            self._compact()
 
     def fold_in(self, added: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
         """Upsert ``combine`` of the ``added`` rows, one per key, and the stored rows with those keys.
@@ -162,6 +165,12 @@ class Table(Output):
             raise ValueError(f"{self.path} has had upserts: open it with its key")
         return self._with_changes(live, only)
 
+    def _writer(self, rows: DataFrame, *divided_by: str) -> Callable[[str], None]:
+        return rows.write.partitionBy(*divided_by).parquet
+
+    def _compact(self) -> None:
+        self.replace(self.read())
+
     def _with_changes(self, live: dict[str, list[str]], only: DataFrame | None) -> DataFrame:
         change_schema = StructType(list(self.schema)).add("_deleted", "boolean").add("_version", "integer")
         changes = self._scan(live[CHANGES], change_schema, only)
