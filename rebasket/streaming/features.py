@@ -50,7 +50,7 @@ def track_users(
 
 def track_pairs(lines: DataFrame, orders: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep the pair totals in ``table``, keyed by user and product. First and last go by order, not arrival."""
-    summarize = partial(pair_totals, orders=orders, place=packed_order_place(orders))
+    summarize = partial(pair_totals, orders=orders, place=packed_order_place(orders), fewest_tasks=table.n_buckets)
     return start_folding(lines, summarize, merge_pair_totals, table, every)
 
 

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rebasket.features.pair import PAIR, PAIR_FEATURES
+from rebasket.features.refresh import open_pair_table
 from rebasket.features.user import GAP_TOTALS
 from rebasket.plans.feature_build import FeatureBuild
 from rebasket.plans.model_run import ModelChoice, ModelRun
@@ -41,7 +42,7 @@ def stream_user_features(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_pair_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the user-by-product features current from lines that arrive in any order."""
     shop, home = open_shop(spark, data_dir), Workspace(spark, out_dir).within("stream_pair_features")
-    table = home.table("features", PAIR)
+    table = open_pair_table(home, "features", shop)
     start = partial(features.track_pairs, orders=shop.orders, table=table)
     backfill(home, data_dir, ["prior_lines"], start, shop.stamp)
     return table.read().select(*PAIR, *PAIR_FEATURES)

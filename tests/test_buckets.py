@@ -8,6 +8,7 @@ from rebasket.sources import buckets, workspace
 from rebasket.sources.buckets import BucketedTable
 from rebasket.sources.scratch import small_table
 from rebasket.sources.workspace import Table
+from rebasket.streaming.jobs import stream_pair_features
 from tests.comparing import assert_as_stated
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -49,3 +50,10 @@ def test_refreshed_pairs_are_read_without_a_shuffle(spark, tiny_dir, capsys):
     pairs.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert_as_stated(pairs, "pair_features_refresh", tiny_dir)
+
+
+def test_streamed_pairs_stay_in_their_buckets(spark, tiny_dir, capsys):
+    pairs = stream_pair_features(spark, tiny_dir)
+    pairs.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_as_stated(pairs, "stream_pair_features", tiny_dir)
