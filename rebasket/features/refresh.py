@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rebasket.features.history import tasks_for_lines
 from rebasket.features.pair import PAIR, describe_pairs, merge_pair_totals, pair_totals
-from rebasket.features.user import SEGMENTS, user_feature_table
+from rebasket.features.user import SEGMENTS, describe_users, order_counts, user_feature_table, user_totals
 from rebasket.operators.joins import attach
 from rebasket.sources.buckets import BucketedTable
 from rebasket.sources.scratch import Scratch
@@ -53,11 +53,27 @@ def refresh_users(table: Table, users: DataFrame, orders: DataFrame, lines: Data
         table.upsert(user_feature_table(their_orders, lines, products), deleted=gone)
 
 
-def refresh_pairs(table: Table, users: DataFrame, orders: DataFrame, lines: DataFrame) -> None:
-    """Recompute the pairs of some stored ``users``, and delete those whose lines now belong to somebody else."""
-    with Scratch(table.spark) as scratch:
-        pairs = scratch.store(describe_pairs(pair_totals(lines, scratch.store(orders.join(users, "user_id", "semi")))))
-        table.upsert(pairs, deleted=table.read().join(users, "user_id", "semi").join(pairs, PAIR, "anti"))
+def refresh_users_and_pairs(
+    user_table: Table, pair_table: Table, users: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame
+) -> None:
+    """``refresh_users``, and the same for those users' pairs, from one join of the lines with their orders.
+
+    Pairs whose lines now belong to somebody else are deleted. ``pair_table`` comes from ``open_pair_table``.
+    """
+    spark, n_buckets = pair_table.spark, pair_table.n_buckets
+    with Scratch(spark) as scratch:
+        their_orders = scratch.store(orders.join(users, "user_id", "semi"))
+        totals = pair_totals(lines, their_orders, fewest_tasks=n_buckets).drop("first_place", "last_place")
+        totals = BucketedTable(spark, scratch.new_path(), PAIR, lambda: n_buckets).replace(totals)
+
+        gone = users.join(their_orders.select("user_id").distinct(), "user_id", "anti")
+        user_table.upsert(describe_users(user_totals(totals, products), order_counts(their_orders)), deleted=gone)
+
+        # A join on the whole key would shuffle both sides. A grouping stays within the buckets.
+        held = pair_table.read().join(users, "user_id", "semi").select(*PAIR, F.lit(False).alias("stays"))
+        both = held.unionByName(totals.select(*PAIR, F.lit(True).alias("stays")))
+        lost = both.groupBy(*PAIR).agg(F.bool_or("stays").alias("stays")).where(~F.col("stays"))
+        pair_table.upsert(describe_pairs(totals), deleted=lost)
 
 
 def refresh_segments(table: Table, products: DataFrame) -> None:

@@ -7,7 +7,6 @@ from rebasket.evaluation.baskets import predicted_baskets
 from rebasket.features import refresh
 from rebasket.features.history import target_orders
 from rebasket.features.matrix import FeatureTables, assemble_matrix
-from rebasket.features.pair import PAIR
 from rebasket.features.product import describe_products, product_totals
 from rebasket.functions.counts import total
 from rebasket.functions.orders import TEST
@@ -25,7 +24,7 @@ from rebasket.sources.workspace import Workspace
 def _update_features(build: FeatureBuild, current: Workspace) -> tuple[DataFrame, FeatureTables]:
     """Apply the delivered files. Only the touched users' rows are written; products are counted anew."""
     shop = build.shop
-    users, pairs = current.table("user_features", ["user_id"]), current.table("pair_features", PAIR)
+    users, pairs = current.table("user_features", ["user_id"]), refresh.open_pair_table(current, "pair_features", shop)
     for table, original in ((users, lambda: build.features.users), (pairs, lambda: build.features.pairs)):
         if not table.latest():
             table.replace(original())
@@ -33,12 +32,11 @@ def _update_features(build: FeatureBuild, current: Workspace) -> tuple[DataFrame
     late_products = accept_delivery(shop, CATALOG_FEED, current).where(F.col("folder") == "products")
     catalog = merge_delivery(current.table("current_products", ["product_id"]), shop.products, late_products)
     with delivered_history(shop, current) as (orders, lines, touched):
-        products, *_ = run_together(
+        products, _ = run_together(
             current.spark,
             [
                 lambda: current.table("product_features").replace(describe_products(product_totals(lines), catalog)),
-                lambda: refresh.refresh_users(users, touched, orders, lines, catalog),
-                lambda: refresh.refresh_pairs(pairs, touched, orders, lines),
+                lambda: refresh.refresh_users_and_pairs(users, pairs, touched, orders, lines, catalog),
             ],
         )
     refresh.refresh_segments(users, catalog)

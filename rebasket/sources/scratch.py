@@ -68,9 +68,13 @@ class Scratch:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
+    def new_path(self) -> str:
+        """A place for one more table."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, as ``materialize`` does, and free the shuffle files that it took."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         with scoped_defaults(self._spark, _FREE_SHUFFLES):
             rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)

@@ -65,3 +65,12 @@ def test_the_submission_follows_deliveries_without_a_new_fit(spark, tmp_path):
     for name, key in (("product", []), ("user", ["user_id"]), ("pair", ["user_id", "product_id"])):
         assert_as_stated(current.table(f"{name}_features", key).read(), f"{name}_features", updated_dir)
     assert [row.raw_line for row in current.table("lines_csv_quarantine").read().collect()] == ["broken"]
+
+
+def test_a_delivery_joins_the_lines_once_and_keeps_the_pairs_in_buckets(spark, tmp_path, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(refresh, "user_feature_table", lambda *_: pytest.fail("the lines were joined a second time"))
+    data_dir, choice = write_shop(tmp_path / "data", TINY), ModelChoice(BoostingSettings(n_trees=1), threshold=0)
+    offer(data_dir, FIRST, SECOND)
+    submission = update_submission(spark, data_dir, tmp_path / "out", choice)
+    assert sorted(submission.drop("top_pred").collect()) == [(70, 2, 2, 1, 3, 7, "1 3"), (201, 9, 1, 0, 1, 4, "2")]
+    assert len(list(tmp_path.glob("out/current/pair_features/*/_buckets"))) == 2
