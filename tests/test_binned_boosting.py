@@ -1,5 +1,7 @@
 """Fits of large matrices. A session setting lets the small ones here count as large."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rebasket.models import jobs
 from rebasket.models.boosting import BoostingSettings, fit_reorder_model, fit_reorder_models
+from rebasket.plans.model_run import ModelChoice
 from tests.settings import session_settings
 
 LARGE = {"spark.rebasket.binnedFitRows": "0"}
@@ -75,3 +78,16 @@ def test_a_large_search_shares_its_passes_over_the_rows(spark, tiny_dir, out_dir
     assert {(row.run_name, row.n_inputs) for row in runs.collect()} == {("saved", 32), ("refit", 27)}
     # Leaves this large allow one split: at most two passes for the four fits of the search, and two for the refit.
     assert 2 <= len(passes) <= 4
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.reorder_model_scores,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_job_fits_a_large_matrix_in_blocks(spark, tiny_dir, out_dir, only_binned_fits, job):
+    own_settings = replace(SMALL_TREES, seed=sum(job.__name__.encode()))
+    assert job(spark, tiny_dir, out_dir, choice=ModelChoice(own_settings)).count() > 0
+    assert len(list(out_dir.glob(f"model/*.{own_settings.stamp()}/trees"))) == 1
