@@ -84,6 +84,7 @@ def test_a_large_search_shares_its_passes_over_the_rows(spark, tiny_dir, out_dir
     "job",
     [
         jobs.reorder_model_scores,
+        jobs.training_f1,
     ],
     ids=lambda job: job.__name__,
 )
