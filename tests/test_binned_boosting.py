@@ -85,6 +85,7 @@ def test_a_large_search_shares_its_passes_over_the_rows(spark, tiny_dir, out_dir
     [
         jobs.reorder_model_scores,
         jobs.training_f1,
+        jobs.predicted_test_baskets,
     ],
     ids=lambda job: job.__name__,
 )
