@@ -8,6 +8,7 @@ from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from rebasket.evaluation.jobs import mean_f1
 from rebasket.models import jobs
 from rebasket.models.boosting import BoostingSettings, fit_reorder_model, fit_reorder_models
 from rebasket.plans.model_run import ModelChoice
@@ -86,6 +87,7 @@ def test_a_large_search_shares_its_passes_over_the_rows(spark, tiny_dir, out_dir
         jobs.reorder_model_scores,
         jobs.training_f1,
         jobs.predicted_test_baskets,
+        mean_f1,
     ],
     ids=lambda job: job.__name__,
 )
