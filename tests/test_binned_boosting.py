@@ -88,6 +88,7 @@ def test_a_large_search_shares_its_passes_over_the_rows(spark, tiny_dir, out_dir
         jobs.training_f1,
         jobs.predicted_test_baskets,
         mean_f1,
+        jobs.feature_importance,
     ],
     ids=lambda job: job.__name__,
 )
