@@ -12,6 +12,7 @@ from rebasket.evaluation.jobs import mean_f1
 from rebasket.models import jobs
 from rebasket.models.boosting import BoostingSettings, fit_reorder_model, fit_reorder_models
 from rebasket.plans.model_run import ModelChoice
+from rebasket.streaming.jobs import stream_basket_predictions
 from tests.settings import session_settings
 
 LARGE = {"spark.rebasket.binnedFitRows": "0"}
@@ -89,6 +90,7 @@ def test_a_large_search_shares_its_passes_over_the_rows(spark, tiny_dir, out_dir
         jobs.predicted_test_baskets,
         mean_f1,
         jobs.feature_importance,
+        stream_basket_predictions,
     ],
     ids=lambda job: job.__name__,
 )
