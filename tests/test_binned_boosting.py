@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from rebasket.evaluation.jobs import mean_f1
 from rebasket.models import jobs
 from rebasket.models.boosting import BoostingSettings, fit_reorder_model, fit_reorder_models
+from rebasket.plans.jobs import csv_to_submission
 from rebasket.plans.model_run import ModelChoice
+from rebasket.sources.csv_files import write_export
+from rebasket.sources.shop import open_shop
 from rebasket.streaming.jobs import stream_basket_predictions
 from tests.settings import session_settings
 
@@ -98,3 +101,9 @@ def test_a_job_fits_a_large_matrix_in_blocks(spark, tiny_dir, out_dir, only_binn
     own_settings = replace(SMALL_TREES, seed=sum(job.__name__.encode()))
     assert job(spark, tiny_dir, out_dir, choice=ModelChoice(own_settings)).count() > 0
     assert len(list(out_dir.glob(f"model/*.{own_settings.stamp()}/trees"))) == 1
+
+
+def test_a_large_export_is_fitted_in_blocks(spark, tiny_dir, tmp_path, only_binned_fits):
+    write_export(open_shop(spark, tiny_dir), f"{tmp_path}/csv")
+    baskets = csv_to_submission(spark, f"{tmp_path}/csv", choice=ModelChoice(SMALL_TREES, threshold=0))
+    assert [basket[:3] for basket in baskets.collect()] == [(70, "1 3", 2)]
