@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rebasket.evaluation.jobs import mean_f1
 from rebasket.models import jobs
 from rebasket.models.boosting import BoostingSettings, fit_reorder_model, fit_reorder_models
+from rebasket.models.validation import learning_curve
 from rebasket.plans.jobs import csv_to_submission
 from rebasket.plans.model_run import ModelChoice
 from rebasket.sources.csv_files import write_export
@@ -107,3 +108,9 @@ def test_a_large_export_is_fitted_in_blocks(spark, tiny_dir, tmp_path, only_binn
     write_export(open_shop(spark, tiny_dir), f"{tmp_path}/csv")
     baskets = csv_to_submission(spark, f"{tmp_path}/csv", choice=ModelChoice(SMALL_TREES, threshold=0))
     assert [basket[:3] for basket in baskets.collect()] == [(70, "1 3", 2)]
+
+
+def test_the_curve_of_a_large_fit_falls_with_each_tree(rows, only_binned_fits):
+    settings = BoostingSettings(3, 2, 0.1, inputs=("a", "b", "c", "d"))
+    curve = learning_curve(rows.withColumn("user_id", F.col("order_id")), settings).toPandas().sort_values("n_rounds")
+    assert (np.diff([np.log(2), *curve.fit_log_loss]) < 0).all()
