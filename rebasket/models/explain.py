@@ -1,7 +1,7 @@
 """What a saved model relies on: over all its trees, and for a single score."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,40 +76,38 @@ def explain_predictions(
         return small_table(matrix.sparkSession, [], _REASONS)
     base, effects = _leaf_effects(nodes, model)
 
-    @F.pandas_udf("array<double>")
-    def sum_effects(leaves: pd.Series) -> pd.Series:
-        reached = np.stack(leaves).astype(int)
-        return pd.Series(list(sum(table[reached[:, tree]] for tree, table in enumerate(effects))))
-
-    predicted = (
+    # With the inputs in the order of their names, a stable sort lets ties go by name.
+    names = sorted(model.inputs)
+    effects = [table[:, np.argsort(model.inputs, kind="stable")] for table in effects]
+    n_listed = min(n_reasons, len(names))
+
+    @F.arrow_udf("inputs array<int>, effects array<double>, others double")
+    def rank_effects(leaves: pa.Array) -> pa.Array:
+        reached = leaves.flatten().to_numpy().reshape(-1, len(effects)).astype(int)
+        summed = sum(table[reached[:, tree]] for tree, table in enumerate(effects))
+        ranking = np.argsort(-np.abs(summed), axis=1, kind="stable").astype(np.int32)
+        ranked = np.take_along_axis(summed, ranking, axis=1)
+        offsets = np.arange(len(ranked) + 1) * n_listed
+        listed = (pa.ListArray.from_arrays(offsets, table[:, :n_listed].ravel()) for table in (ranking, ranked))
+        others = sum(ranked.T[n_listed:], np.zeros(len(ranked)))
+        return pa.StructArray.from_arrays([*listed, pa.array(others)], ["inputs", "effects", "others"])
+
+    values = F.array(*(F.col(name).cast("double") for name in names))
+    return (
         model.trees.transform(with_vector(matrix, model.inputs), {model.trees.leafCol: "leaves"})
         .withColumn("pred", vector_to_array("probability")[1])
         .where(passes(F.col("pred"), model.threshold))
-        .withColumn("effects", sum_effects(vector_to_array("leaves")))
-    )
-    reasons = (
-        F.struct(
-            (-F.abs(F.col("effects")[index])).alias("rank"),
-            F.lit(name).alias("feature"),
-            F.col(name).cast("double").alias("feature_value"),
-            F.col("effects")[index].alias("effect"),
-        )
-        for index, name in enumerate(model.inputs)
-    )
-    unlisted = F.slice("reasons.effect", n_reasons + 1, len(model.inputs))
-    return (
-        predicted.withColumn("reasons", F.sort_array(F.array(*reasons)))
-        .withColumn("other_effects", F.aggregate(unlisted, F.lit(0.0), lambda so_far, effect: so_far + effect))
-        .select("*", F.posexplode(F.slice("reasons", 1, n_reasons)).alias("position", "reason"))
+        .withColumns({"reasons": rank_effects(vector_to_array("leaves")), "values": values})
+        .select("*", F.posexplode("reasons.inputs").alias("position", "input"))
         .select(
             "order_id",
             "product_id",
             "pred",
             (F.col("position") + 1).alias("place"),
-            "reason.feature",
-            "reason.feature_value",
-            "reason.effect",
+            F.lit(names)[F.col("input")].alias("feature"),
+            F.col("values")[F.col("input")].alias("feature_value"),
+            F.col("reasons.effects")[F.col("position")].alias("effect"),
             F.lit(base).alias("base_log_odds"),
-            "other_effects",
+            F.col("reasons.others").alias("other_effects"),
         )
     )

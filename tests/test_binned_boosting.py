@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rebasket.evaluation.jobs import mean_f1
 from rebasket.models import jobs
 from rebasket.models.boosting import BoostingSettings, fit_reorder_model, fit_reorder_models
+from rebasket.models.explain import explain_predictions, saved_nodes
 from rebasket.models.validation import learning_curve
 from rebasket.plans.jobs import csv_to_submission
 from rebasket.plans.model_run import ModelChoice
@@ -114,3 +115,17 @@ def test_the_curve_of_a_large_fit_falls_with_each_tree(rows, only_binned_fits):
     settings = BoostingSettings(3, 2, 0.1, inputs=("a", "b", "c", "d"))
     curve = learning_curve(rows.withColumn("user_id", F.col("order_id")), settings).toPandas().sort_values("n_rounds")
     assert (np.diff([np.log(2), *curve.fit_log_loss]) < 0).all()
+
+
+def test_reasons_of_a_large_fit_are_ranked_in_batches(spark, rows, tmp_path, only_binned_fits, capsys):
+    model = fit_reorder_model(rows, BoostingSettings(1, 1, inputs=("d", "c", "b", "a"))).save(f"{tmp_path}/model")
+    reasons = explain_predictions(model, saved_nodes(spark, f"{tmp_path}/model"), rows, n_reasons=3)
+    reasons.explain()
+    assert "sort_array" not in capsys.readouterr().out
+
+    shown = reasons.toPandas().merge(rows.toPandas())
+    first, *unused = (shown[shown.place == place] for place in (1, 2, 3))
+    (used,) = set(first.feature)
+    assert [set(part.feature) for part in unused] == [{name} for name in "abcd" if name != used][:2]
+    np.testing.assert_array_equal(first.feature_value, first[used])
+    np.testing.assert_allclose(1 / (1 + np.exp(-first.base_log_odds - first.effect - first.other_effects)), first.pred)
