@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from rebasket.evaluation.jobs import mean_f1
-from rebasket.models import jobs
+from rebasket.models import binned_boosting, jobs, validation
 from rebasket.models.boosting import BoostingSettings, fit_reorder_model, fit_reorder_models
 from rebasket.models.explain import explain_predictions, saved_nodes
 from rebasket.models.validation import learning_curve
@@ -129,3 +129,40 @@ def test_reasons_of_a_large_fit_are_ranked_in_batches(spark, rows, tmp_path, onl
     assert [set(part.feature) for part in unused] == [{name} for name in "abcd" if name != used][:2]
     np.testing.assert_array_equal(first.feature_value, first[used])
     np.testing.assert_allclose(1 / (1 + np.exp(-first.base_log_odds - first.effect - first.other_effects)), first.pred)
+
+
+def test_packed_bins_keep_every_value_in_fewer_bytes():
+    bins = np.random.default_rng(1).integers([[1], *[[2]] * 4, *[[32]] * 9, [7]], size=(15, 500), dtype=np.uint8)
+    packed, some = binned_boosting._PackedBins(bins), np.arange(0, 500, 3)
+    assert sum(word.nbytes for word in packed.words) == 8 * 500
+    np.testing.assert_array_equal(packed.select(range(15), some), bins[:, some])
+    for column, last_bin in np.ndindex(15, 32):
+        np.testing.assert_array_equal(packed.at_most(column, last_bin, some), bins[column, some] <= last_bin)
+
+
+@pytest.mark.parametrize("n_rows", [0, 10, 5000])
+def test_histograms_of_few_and_of_many_rows_are_exact(n_rows):
+    draw, histograms = np.random.default_rng(2), np.zeros((5, 32), np.int64)
+    columns, amounts = draw.integers(32, size=(5, n_rows), dtype=np.uint16), draw.integers(-99, 99, n_rows)
+    binned_boosting._tally(list(columns), amounts, iter(histograms))
+    np.testing.assert_array_equal(histograms, [np.bincount(column, amounts, 32) for column in columns])
+
+
+def test_nodes_too_small_to_split_take_no_pass(rows, only_binned_fits, monkeypatch):
+    passes, reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *arguments: passes.append(1) or reduce(*arguments))
+    model = fit_reorder_model(rows, BoostingSettings(n_trees=1, min_leaf_share=0.3, inputs=("d",)))
+    assert (model.trees.totalNumNodes, len(passes)) == (3, 1)
+
+
+def test_a_search_scores_the_held_out_rows_in_one_scan(rows, only_binned_fits, monkeypatch):
+    stored, store = [], validation.materialize
+    monkeypatch.setattr(validation, "materialize", lambda table: stored.append(table.columns) or store(table))
+    train, settings = rows.withColumn("user_id", F.col("order_id")), BoostingSettings(1, inputs=("b", "d"))
+    orders = train.select("order_id", "user_id").distinct()
+    grid, best = validation.search_parameters(train, orders, settings, depths=(1, 2), rates=(2,), thresholds=(45,))
+    assert sum("label" in columns for columns in stored) == 1
+
+    held_out = best.score(train.where("user_id % 5 = 0")).toPandas()
+    losses = dict(grid.select("is_best", "log_loss").collect())
+    assert losses[False] != losses[True] == pytest.approx(-np.log(abs(1 - held_out.label - held_out.pred)).mean())
