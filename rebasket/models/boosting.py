@@ -6,7 +6,7 @@ import math
 import warnings
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rebasket.features.matrix import MODEL_INPUTS, numeric_inputs
 from rebasket.functions.scores import BASKET_THRESHOLD
+from rebasket.models.batch_scores import Tree, probability, tree_arrays
 from rebasket.models.binned_boosting import fit_binned
 from rebasket.session import run_together
 from rebasket.sources import folders
@@ -68,6 +69,11 @@ class BoostingSettings:
         }
 
 
+def is_large_fit(spark: SparkSession, n_rows: int) -> bool:
+    """Whether so many rows are fitted in binned blocks, and their model is applied to batches of rows."""
+    return n_rows > int(spark.conf.get(BINNED_FIT_SETTING, str(_BINNED_FIT_ROWS)))
+
+
 def with_vector(matrix: DataFrame, inputs: tuple[str, ...]) -> DataFrame:
     return matrix.withColumn("features", array_to_vector(numeric_inputs(inputs)))
 
@@ -88,10 +94,16 @@ class ReorderModel:
     def inputs(self) -> tuple[str, ...]:
         return self.settings.inputs
 
+    @cached_property
+    def arrays(self) -> list[Tree]:
+        return tree_arrays(self.trees)
+
     def score(self, matrix: DataFrame) -> DataFrame:
         """Add ``pred``, each candidate's probability of being bought again. Needs no shuffle."""
         if self.trees is None:
             return matrix.withColumn("pred", F.lit(UNTRAINED_SCORE))
+        if is_large_fit(matrix.sparkSession, self.n_fit):
+            return matrix.withColumn("pred", probability(self.arrays, numeric_inputs(self.inputs)))
         scored = self.trees.transform(with_vector(matrix, self.inputs))
         return scored.select(*matrix.columns, vector_to_array("probability")[1].alias("pred"))
 
@@ -146,7 +158,7 @@ def fit_reorder_models(train: DataFrame, variants: Sequence[BoostingSettings]) -
     if not n_rows:
         warnings.warn(f"no train rows: the model is untrained and scores everything {UNTRAINED_SCORE}", stacklevel=2)
         return [ReorderModel(None, settings, 0) for settings in variants]
-    if n_rows > int(spark.conf.get(BINNED_FIT_SETTING, str(_BINNED_FIT_ROWS))):
+    if is_large_fit(spark, n_rows):
         fitted = fit_binned(train, n_rows, [(settings.inputs, settings.booster_params()) for settings in variants])
         return [ReorderModel(trees, settings, n_rows) for trees, settings in zip(fitted, variants)]
     # Row sampling follows partitions and row order. Fixing both makes a fit repeatable, and makes a partition
