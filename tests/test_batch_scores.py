@@ -7,7 +7,9 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
+from rebasket.models import validation
 from rebasket.models.boosting import BoostingSettings, fit_reorder_model
+from tests.comparing import assert_same_rows
 from tests.settings import session_settings
 
 LARGE = {"spark.rebasket.binnedFitRows": "0"}
@@ -52,3 +54,11 @@ def test_a_tree_without_splits_scores_every_row(spark, rows):
         flat = fit_reorder_model(rows, BoostingSettings(1, 0, inputs=("a",)))
         scored = flat.score(rows).toPandas()
     np.testing.assert_allclose(scored.pred, flat.score(rows).toPandas().pred, rtol=1e-14)
+
+
+@pytest.mark.parametrize("users", ["true", "user_id % 5 != 0"], ids=["both sets", "none held out"])
+def test_the_learning_curve_is_that_of_mllib(spark, rows, model, monkeypatch, users):
+    monkeypatch.setattr(validation, "fit_reorder_model", lambda *_: model)
+    expected = validation.learning_curve(rows.where(users), SETTINGS).toArrow()
+    with only_batches(spark):
+        assert_same_rows(validation.learning_curve(rows.where(users), SETTINGS), expected)
