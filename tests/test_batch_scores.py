@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from rebasket.models import validation
 from rebasket.models.boosting import BoostingSettings, fit_reorder_model
+from rebasket.plans.jobs import csv_to_submission
+from rebasket.plans.model_run import ModelChoice
+from rebasket.sources.csv_files import write_export
+from rebasket.sources.shop import open_shop
 from tests.comparing import assert_same_rows
 from tests.settings import session_settings
 
 LARGE = {"spark.rebasket.binnedFitRows": "0"}
 SETTINGS = BoostingSettings(3, 3, 0.3, column_sample=0.6, inputs=("c", "a", "b"))
+CHOICE = ModelChoice(BoostingSettings(n_trees=2, max_depth=2))
 
 
 @contextmanager
@@ -62,3 +67,16 @@ def test_the_learning_curve_is_that_of_mllib(spark, rows, model, monkeypatch, us
     expected = validation.learning_curve(rows.where(users), SETTINGS).toArrow()
     with only_batches(spark):
         assert_same_rows(validation.learning_curve(rows.where(users), SETTINGS), expected)
+
+
+def assert_same_in_batches(job, spark, data_dir, out_dir):
+    """The second run loads the model that the first one saved, and lets MLlib apply it."""
+    with only_batches(spark):
+        in_batches = job(spark, data_dir, out_dir, choice=CHOICE).toArrow()
+    assert in_batches.num_rows > 0
+    assert_same_rows(in_batches, job(spark, data_dir, out_dir, choice=CHOICE))
+
+
+def test_an_export_gives_the_same_submission_in_batches(spark, tiny_dir, tmp_path):
+    write_export(open_shop(spark, tiny_dir), f"{tmp_path}/csv")
+    assert_same_in_batches(csv_to_submission, spark, f"{tmp_path}/csv", f"{tmp_path}/out")
