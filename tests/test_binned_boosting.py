@@ -166,3 +166,11 @@ def test_a_search_scores_the_held_out_rows_in_one_scan(rows, only_binned_fits, m
     held_out = best.score(train.where("user_id % 5 = 0")).toPandas()
     losses = dict(grid.select("is_best", "log_loss").collect())
     assert losses[False] != losses[True] == pytest.approx(-np.log(abs(1 - held_out.label - held_out.pred)).mean())
+
+
+def test_rows_of_a_large_fit_reach_the_workers_as_one_column(spark, tiny_dir, out_dir, only_binned_fits, monkeypatch):
+    frame = type(spark.range(1))
+    widths, send = [], frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda rows, *rest: widths.append(len(rows.columns)) or send(rows, *rest))
+    assert jobs.feature_importance(spark, tiny_dir, out_dir, ModelChoice(replace(SMALL_TREES, seed=7))).count() == 32
+    assert widths == [1]
