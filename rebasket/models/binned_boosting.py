@@ -3,6 +3,7 @@
 The method is the same, and so is the kind of model that comes out: a first tree on labels of -1 and 1, later ones on
 the gradient of the logistic loss, rows sampled per tree and inputs per node. Here Spark caches the rows in blocks of
 a few bits per input. Each tree level is one job that sums the blocks' histograms, for all the fits of a study at once.
+Of two sibling nodes only the smaller is tallied: the other's histograms are what is left of their parent's.
 """
 
 import json
@@ -12,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
 from itertools import islice
-from operator import add
+from operator import add, attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -81,11 +82,15 @@ _Block = tuple[_PackedBins, np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass
 class _Node:
-    """A tree node. While it may still be split, ``tried`` holds the inputs that were drawn for it."""
+    """A tree node. While it may still be split, ``tried`` holds the inputs that were drawn for it.
+
+    ``tallied`` holds the inputs by which the next pass sums up its rows.
+    """
 
     count: float = 0.0
     total: float = 0.0
     tried: Sequence[int] = ()
+    tallied: Sequence[int] = ()
     input: int = -1
     last_left_bin: int = 0
     gain: float = -1.0
@@ -96,6 +101,10 @@ class _Node:
         return self.total / max(self.count, 1)
 
 
+# Siblings, the inputs whose histograms they need, and their parent's histograms of those. A root has no parent.
+_Family = tuple[Sequence[_Node], list[int], np.ndarray | None]
+
+
 def _bin_bounds(values: np.ndarray) -> np.ndarray:
     """Midpoints between values that part them into bins of about equal size."""
     distinct, counts = np.unique(values[np.isfinite(values)], return_counts=True)
@@ -108,6 +117,11 @@ def _bin_bounds(values: np.ndarray) -> np.ndarray:
     return middles[apart[apart < len(middles)]]
 
 
+def _bin_numbers(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bin of each value; NaN is in the last. So few bounds are quicker to count than to search."""
+    return len(bounds) - (np.ascontiguousarray(values) <= bounds[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
 def _binned_blocks(numbers: DataFrame, n_rows: int, bounds: list[np.ndarray], n_fits: int) -> RDD:
     """The rows as blocks, dealt evenly over the cores, since every pass waits for its slowest task."""
 
@@ -116,8 +130,7 @@ def _binned_blocks(numbers: DataFrame, n_rows: int, bounds: list[np.ndarray], n_
             *inputs, labels, hashes = rows["numbers"].flatten().to_numpy().reshape(len(rows), -1).T
             if not np.isin(labels, (0, 1)).all():
                 raise ValueError("every label must be 0 or 1")
-            bins = [cuts.searchsorted(values).astype(np.uint8) for cuts, values in zip(bounds, inputs)]
-            piece = np.vstack([*bins, labels.astype(np.uint8)])
+            piece = np.vstack([*map(_bin_numbers, inputs, bounds), labels.astype(np.uint8)])
             yield pa.record_batch({"piece": [piece.tobytes()], "hashes": [hashes.astype(np.uint32).tobytes()]})
 
     def gather(pieces: Iterator) -> Iterator[_Block]:
@@ -146,10 +159,10 @@ def _leaves(node: _Node, bins: _PackedBins, rows: np.ndarray) -> Iterator[tuple[
         yield node, rows
 
 
-def _open_part(node: _Node) -> _Node | None:
-    """A copy of a tree with ``None`` for each branch that has stopped growing."""
-    children = [_open_part(child) for child in node.children]
-    return replace(node, children=children) if node.tried or any(children) else None
+def _tallied_part(node: _Node) -> _Node | None:
+    """A copy of a tree with ``None`` for each branch in which nothing is to be tallied."""
+    children = [_tallied_part(child) for child in node.children]
+    return replace(node, children=children) if node.tallied or any(children) else None
 
 
 def _tally(columns: list[np.ndarray], amounts: np.ndarray, histograms: Iterator[np.ndarray]) -> None:
@@ -164,10 +177,10 @@ def _tally(columns: list[np.ndarray], amounts: np.ndarray, histograms: Iterator[
         np.add.at(next(histograms), column, amounts)
 
 
-def _histograms(growing: list[tuple], n_tried: int, is_first: bool, block: _Block) -> np.ndarray:
-    """By tried input of each open node, and by bin: the number of sampled rows and the sum of their targets."""
+def _histograms(growing: list[tuple], n_histograms: int, is_first: bool, block: _Block) -> np.ndarray:
+    """By tallied input of each node, and by bin: the number of sampled rows and the sum of their targets."""
     bins, signs, hashes, margins = block
-    histograms = np.zeros((n_tried, _N_BINS), np.int64)
+    histograms = np.zeros((n_histograms, _N_BINS), np.int64)
     unfilled = iter(histograms)
     sampled = cache(lambda multiplier, share: np.flatnonzero(hashes * multiplier < int(share * 2**32)))
     for fit, root, multiplier, row_sample in growing:
@@ -175,7 +188,7 @@ def _histograms(growing: list[tuple], n_tried: int, is_first: bool, block: _Bloc
         steps = np.rint(targets / np.float32(_TARGET_STEP))
         for leaf, rows in _leaves(root, bins, sampled(multiplier, row_sample)):
             counted = steps.take(rows, mode="wrap").astype(np.int64) << _COUNT_BITS | 1
-            _tally(bins.select(leaf.tried, rows), counted, unfilled)
+            _tally(bins.select(leaf.tallied, rows), counted, unfilled)
     return np.stack([histograms & (1 << _COUNT_BITS) - 1, histograms >> _COUNT_BITS], axis=-1)
 
 
@@ -203,25 +216,38 @@ def _grow(blocks: RDD, n_rows: int, fits: dict[int, tuple[list[int], dict]], num
         n_drawn = math.ceil(float(params["featureSubsetStrategy"]) * len(columns))
         return [columns[at] for at in sorted(draws[fit].permutation(len(columns))[:n_drawn])]
 
-    roots = {fit: _Node(tried=draw_inputs(fit)) for fit in fits}
-    level, depth = {fit: [root] for fit, root in roots.items()}, 0
+    def branch(fit: int, node: _Node, columns: list[int], histograms: np.ndarray, depth: int) -> _Family | None:
+        """Split a node if it can be, and return its children if one of them may be split in turn."""
+        _, params = fits[fit]
+        least_rows = params["minWeightFractionPerNode"] * n_rows if params["maxDepth"] else math.inf
+        _split(node, histograms[list(map(columns.index, node.tried))], least_rows)
+        for child in node.children if depth < params["maxDepth"] else ():
+            # A child with too few rows for two leaves has its draw too, but needs no histograms.
+            drawn = draw_inputs(fit)
+            child.tried = drawn if child.count >= 2 * least_rows else ()
+        tried = sorted({column for child in node.children for column in child.tried})
+        if not tried:
+            return None
+        # Nodes further down may draw any input.
+        needed = columns if depth + 1 < params["maxDepth"] else tried
+        min(node.children, key=attrgetter("count")).tallied = needed
+        return node.children, needed, histograms[list(map(columns.index, needed))]
+
+    roots = {fit: _Node(tried=draw_inputs(fit), tallied=columns) for fit, (columns, _) in fits.items()}
+    level, depth = {fit: [([root], root.tallied, None)] for fit, root in roots.items()}, 0
     n_steps = max(math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)), 1)
     while level:
-        growing = [(fit, _open_part(roots[fit]), multipliers[fit], fits[fit][1]["subsamplingRate"]) for fit in level]
-        ends = np.cumsum([len(node.tried) for nodes in level.values() for node in nodes])
+        growing = [(fit, _tallied_part(roots[fit]), multipliers[fit], fits[fit][1]["subsamplingRate"]) for fit in level]
+        ends = np.cumsum([len(columns) for families in level.values() for _, columns, _ in families])
         summed = blocks.map(partial(_histograms, growing, ends[-1], number == 0)).treeReduce(add, n_steps)
-        by_node, below, depth = iter(np.split(summed, ends)), {}, depth + 1
-        for fit, nodes in level.items():
-            _, params = fits[fit]
-            least_rows = params["minWeightFractionPerNode"] * n_rows if params["maxDepth"] else math.inf
-            for node in nodes:
-                _split(node, next(by_node), least_rows)
-                for child in node.children if depth < params["maxDepth"] else ():
-                    # A child with too few rows for two leaves has its draw too, but needs no histograms.
-                    drawn = draw_inputs(fit)
-                    if child.count >= 2 * least_rows:
-                        child.tried = drawn
-                        below.setdefault(fit, []).append(child)
+        by_family, below, depth = iter(np.split(summed, ends)), {}, depth + 1
+        for fit, families in level.items():
+            for (siblings, columns, of_parent), of_tallied in zip(families, by_family):
+                for node in siblings:
+                    histograms = of_tallied if node.tallied else of_parent - of_tallied
+                    node.tallied = ()
+                    if node.tried and (family := branch(fit, node, columns, histograms, depth)):
+                        below.setdefault(fit, []).append(family)
         level = below
     return roots
 
@@ -239,6 +265,12 @@ def _weight(params: dict, number: int) -> float:
     return float(params["stepSize"]) if number else 1.0
 
 
+def _twins(fits: dict[int, tuple[list[int], dict]], number: int) -> dict[int, int]:
+    """For each fit, the first one whose tree ``number`` is the same. The rate bears on trees from the third on."""
+    ignored, first = dict.fromkeys(["maxIter", "stepSize"] if number < 2 else ["maxIter"]), {}
+    return {fit: first.setdefault(repr((columns, params | ignored)), fit) for fit, (columns, params) in fits.items()}
+
+
 def _as_model(
     spark: SparkSession, roots: list[_Node], columns: list[int], params: dict, bounds: list[np.ndarray]
 ) -> GBTClassificationModel:
@@ -291,7 +323,9 @@ def fit_binned(
         for number in range(max(params["maxIter"] for _, params in fits)):
             held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
             unfinished = {at: fit for at, fit in enumerate(fits) if number < fit[1]["maxIter"]}
-            roots = _grow(blocks, n_rows, unfinished, number)
+            twins = _twins(unfinished, number)
+            grown = _grow(blocks, n_rows, {twin: fits[twin] for twin in twins.values()}, number)
+            roots = {fit: grown[twin] for fit, twin in twins.items()}
             if len(held) > 1:
                 held.pop(0).unpersist()
             for fit, root in roots.items():

@@ -174,3 +174,30 @@ def test_rows_of_a_large_fit_reach_the_workers_as_one_column(spark, tiny_dir, ou
     monkeypatch.setattr(frame, "mapInArrow", lambda rows, *rest: widths.append(len(rows.columns)) or send(rows, *rest))
     assert jobs.feature_importance(spark, tiny_dir, out_dir, ModelChoice(replace(SMALL_TREES, seed=7))).count() == 32
     assert widths == [1]
+
+
+@pytest.fixture
+def summed_by_pass(monkeypatch):
+    summed, reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *arguments: summed.append(reduce(*arguments)) or summed[-1])
+    return summed
+
+
+def test_only_the_smaller_of_two_siblings_is_tallied(rows, only_binned_fits, summed_by_pass):
+    fit_reorder_model(rows, BoostingSettings(1, 3, row_sample=1, inputs=("d",)))
+    at_root, *below = (histograms[..., 0].sum() for histograms in summed_by_pass)
+    assert at_root == 6000 and len(below) == 2 and max(below) <= 3000
+
+
+def test_fits_that_differ_in_rate_alone_share_two_trees(rows, only_binned_fits, summed_by_pass):
+    slow, quick = (BoostingSettings(3, 1, rate, inputs=("d",)) for rate in (0.02, 0.5))
+    together = fit_reorder_models(rows, [slow, quick])
+    assert list(map(len, summed_by_pass)) == [1, 1, 2]
+    assert together[1].stamp() == fit_reorder_model(rows, quick).stamp() != together[0].stamp()
+
+
+@pytest.mark.parametrize("n_bounds", [0, 1, 31])
+def test_values_on_bounds_and_odd_values_get_their_bins(n_bounds):
+    bounds, values = np.arange(float(n_bounds)), np.array([np.nan, np.inf, -np.inf, *np.arange(-1, 33, 0.5)])
+    bins = binned_boosting._bin_numbers(values, bounds)
+    np.testing.assert_array_equal(bins, bounds.searchsorted(values).astype(np.uint8), strict=True)
