@@ -32,6 +32,10 @@ def field_text(raw_field: Column) -> Column:
     return F.when(~raw_field.isin("", '""'), text)
 
 
+def _starts_with_digit(text: Column) -> Column:
+    return (text >= "0") & (text < chr(ord("9") + 1))
+
+
 def typed_value(text: Column, data_type: DataType, exponents: bool = False) -> Column:
     """The text as a string, a whole number or a decimal; null unless it is plain digits that fit the type.
 
@@ -39,8 +43,11 @@ def typed_value(text: Column, data_type: DataType, exponents: bool = False) -> C
     """
     if data_type == StringType():
         return text
-    decimal = r"[0-9]+(\.[0-9]+)?" + "([eE][-+]?[0-9]+)?" * exponents
-    return F.when(text.rlike(rf"\A{decimal if data_type == DoubleType() else '[0-9]+'}\z"), text.try_cast(data_type))
+    if data_type == DoubleType():
+        decimal = r"[0-9]+(\.[0-9]+)?" + "([eE][-+]?[0-9]+)?" * exponents
+        return F.when(text.rlike(rf"\A{decimal}\z"), text.try_cast(data_type))
+    # Besides digits, this cast takes only a sign and padding. Both show at the ends, so no pattern needs matching.
+    return F.when(_starts_with_digit(text) & _starts_with_digit(text.substr(-1, 1)), text.try_cast(data_type))
 
 
 def checked_value(text: Column, field: StructField, exponents: bool = False) -> Column:

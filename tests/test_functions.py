@@ -1,11 +1,14 @@
+import itertools
+import re
 import sys
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from rebasket.functions.baskets import basket_size, format_basket, parse_basket
-from rebasket.functions.csv_fields import field_text, raw_fields
+from rebasket.functions.csv_fields import field_text, raw_fields, typed_value
 from rebasket.functions.orders import pair_key, split_code
 from rebasket.functions.scores import passes, percent_ceiling, percent_floor, purchase_frequency, set_f1
 from rebasket.functions.text import token_flag, tokens
@@ -77,3 +80,14 @@ def test_csv_fields_keep_their_text(apply):
     lines = ['1,"a, ""b""",, c\\ ,""', "", 'a"b,c', '"open,1']
     fields = apply(lambda line: F.transform(raw_fields(line), field_text), "string", lines)
     assert fields == [["1", 'a, "b"', None, " c\\ ", None], [None], None, None]
+
+
+@pytest.mark.parametrize("data_type, limit", [(IntegerType(), 2**31), (LongType(), 2**63)], ids=["int", "bigint"])
+def test_whole_numbers_are_plain_digits_and_need_no_pattern(apply, data_type, limit):
+    # The fields are made up for the test, and most are broken on purpose.
+    characters = "09/:+-.ed \t\n\x00\x7f\u0663"
+    texts = ["".join(chosen) for n in range(4) for chosen in itertools.product(characters, repeat=n)]
+    texts += [str(limit - 1), str(limit), "0" * 30 + "7"]
+    expected = [int(text) if re.fullmatch("[0-9]+", text) and int(text) < limit else None for text in texts]
+    assert apply(lambda text: typed_value(text, data_type), "string", [*texts, None]) == [*expected, None]
+    assert "rlike" not in str(typed_value(F.col("value"), data_type)).lower()
