@@ -19,11 +19,16 @@ def train_purchases(shop: Shop) -> DataFrame:
     return distinct_purchases(shop.train_lines, target_orders(shop.orders, TRAIN).select("order_id", "user_id"))
 
 
-def true_reorders(shop: Shop) -> DataFrame:
-    """The train purchases that the user had made before. First-time purchases cannot be predicted."""
+def true_reorders(shop: Shop, pairs: DataFrame | None = None) -> DataFrame:
+    """The train purchases that the user had made before. First-time purchases cannot be predicted.
+
+    Pass the shop's stored pair features as ``pairs`` to spare joining its prior lines with their orders again.
+    """
     purchases = materialize(train_purchases(shop))
-    history = user_history(shop.prior_lines, orders_of_users(shop.orders, target_orders(shop.orders, TRAIN)))
-    repeated = materialize(history.select(*PAIR).distinct().join(purchases.select(*PAIR).distinct(), PAIR, "semi"))
+    if pairs is None:
+        history = user_history(shop.prior_lines, orders_of_users(shop.orders, target_orders(shop.orders, TRAIN)))
+        pairs = history.select(*PAIR).distinct()
+    repeated = materialize(pairs.select(*PAIR).join(purchases.select(*PAIR).distinct(), PAIR, "semi"))
     return purchases.join(repeated, PAIR, "semi").select("order_id", "product_id")
 
 

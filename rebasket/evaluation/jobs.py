@@ -44,10 +44,14 @@ def _contest(shop: Shop, targets: DataFrame) -> tuple[DataFrame, DataFrame, Data
 
 
 def true_baskets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the answer file: for each train order, the products that its user really bought again."""
-    shop = open_shop(spark, data_dir)
-    answers = baskets.list_baskets(_train_order_ids(shop), baskets.true_reorders(shop))
-    written = publish_baskets(answers, Workspace(spark, out_dir).output("true_baskets"))
+    """Write the answer file: for each train order, the products that its user really bought again.
+
+    If ``out_dir`` holds the pair features of the same inputs, they tell what each user has bought before.
+    """
+    shop, workspace = open_shop(spark, data_dir), Workspace(spark, out_dir)
+    pairs = FeatureBuild(shop, workspace).stored("pair_features")
+    answers = baskets.list_baskets(_train_order_ids(shop), baskets.true_reorders(shop, pairs))
+    written = publish_baskets(answers, workspace.output("true_baskets"))
     return written.withColumn("n_products", basket_size(F.col("products")))
 
 
