@@ -9,6 +9,7 @@ from rebasket.features.history import target_orders
 from rebasket.features.matrix import FeatureTables, assemble_matrix
 from rebasket.functions.orders import TEST
 from rebasket.models.boosting import ReorderModel
+from rebasket.operators.joins import broadcast_if_small
 from rebasket.sources.scratch import cached
 from rebasket.sources.workspace import Table
 from rebasket.streaming.runtime import start_batches
@@ -23,13 +24,14 @@ def predict_arrivals(
     table.schema = StructType.fromDDL(_PREDICTION)
 
     def store(targets: DataFrame, batch: str) -> None:
-        # Counted once cached, so that Spark knows whether the batch's users are few enough to broadcast. If
-        # they are, the large feature tables are filtered as they are read and only the matches are shuffled.
+        # If the batch's users are few enough to broadcast, the large feature tables are filtered as they are read
+        # and only the matches are shuffled.
         with cached(targets.select("user_id").distinct()) as users:
             if users.count():
+                wanted = broadcast_if_small(users)
                 theirs = features._replace(
-                    users=features.users.join(users, "user_id", "semi"),
-                    pairs=features.pairs.join(users, "user_id", "semi"),
+                    users=features.users.join(wanted, "user_id", "semi"),
+                    pairs=features.pairs.join(wanted, "user_id", "semi"),
                 )
                 baskets = predicted_baskets(targets, model.score(assemble_matrix(targets, theirs)), model.threshold)
                 table.append(baskets.select(*table.schema.names), batch)

@@ -5,10 +5,12 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rebasket.models.boosting import BoostingSettings, ReorderModel
+from rebasket.plans.feature_build import FeatureBuild
 from rebasket.sources.schemas import DELIVERED_TEXT, LINES, ORDERS, PRODUCTS
 from rebasket.sources.shop import open_shop
 from rebasket.sources.workspace import ChangedInputsError, Table, Workspace
-from rebasket.streaming import jobs
+from rebasket.streaming import jobs, predictions
 from rebasket.streaming.deliveries import LineLoader
 from rebasket.streaming.features import track_baskets, track_products
 from rebasket.streaming.runtime import BATCH_LIMIT_SETTING, read_arrivals
@@ -102,3 +104,20 @@ def test_lines_wait_for_a_late_header_and_old_versions_do_not_win(spark, tmp_pat
     assert after(older) == [(None, 2)]
     assert [row.reason for row in open_loader().quarantine.read().collect()] == ["wrong_field_count"]
     assert open_loader().waiting.read().isEmpty()
+
+
+def test_a_batch_picks_its_users_pairs_without_a_shuffle(spark, tiny_dir, tmp_path, no_broadcasts, monkeypatch, capsys):
+    features = FeatureBuild(open_shop(spark, tiny_dir), Workspace(spark)).features
+    table, assemble = Workspace(spark, tmp_path).table("baskets"), predictions.assemble_matrix
+
+    def explaining_assemble(targets, theirs):
+        theirs.pairs.explain()
+        return assemble(targets, theirs)
+
+    monkeypatch.setattr(predictions, "assemble_matrix", explaining_assemble)
+    drop_file(tmp_path / "orders", ORDERS, TINY["shop_orders"])
+    orders, untrained = read_arrivals(spark, f"{tmp_path}/orders", ORDERS), ReorderModel(None, BoostingSettings(), 0, 0)
+    predictions.predict_arrivals(orders, features, untrained, table).awaitTermination()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [basket[:3] for basket in table.read().collect()] == [(70, 2, "1 3")]
