@@ -14,7 +14,7 @@ from rebasket.features.pair import PAIR_FEATURES, describe_pairs, pair_totals
 from rebasket.features.product import describe_products, product_totals
 from rebasket.features.user import SEGMENTS, describe_users, order_counts, user_totals
 from rebasket.functions.orders import TRAIN, in_split, split_code
-from rebasket.operators.joins import attach, spread_join
+from rebasket.operators.joins import attach, broadcast_if_small, spread_join
 from rebasket.sources.scratch import materialize
 from rebasket.sources.shop import Shop
 
@@ -69,7 +69,8 @@ def candidates(
 def assemble_matrix(targets: DataFrame, features: FeatureTables, train_lines: DataFrame | None = None) -> DataFrame:
     """One row per candidate: the 32 model inputs, the coded ``eval_set`` and the ``label``."""
     rows = candidates(targets, features.pairs, train_lines, features.users.select("user_id", *USER_FEATURES))
-    rows = attach(rows, features.products, ["product_id"])
+    # A shuffle by product would move the wide rows, and scatter each order's candidates over the stored files.
+    rows = attach(rows, broadcast_if_small(features.products), ["product_id"])
     return rows.select(*MODEL_INPUTS, split_code(F.col("eval_set")).alias("eval_set"), "label")
 
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from rebasket.evaluation.baselines import frequency_scores
 from rebasket.features import jobs as features
 from rebasket.features.history import target_orders
+from rebasket.features.matrix import assemble_matrix
 from rebasket.features.pair import pair_totals
 from rebasket.features.product import product_totals
 from rebasket.features.rewind import rewind
 from rebasket.operators import joins
+from rebasket.plans.feature_build import FeatureBuild
 from rebasket.reports.jobs import buy_again_top10, name_token_reorder_rates
 from rebasket.sources.shop import open_shop
+from rebasket.sources.workspace import Workspace
 from tests.comparing import assert_as_stated
 from tests.settings import session_settings
 from tests.shops import TINY, write_shop
@@ -144,3 +147,14 @@ def test_rewinding_filters_the_lines_without_a_shuffle(shop, plan_of):
 
 def test_basket_repeats_take_more_tasks_for_more_lines(assert_sized_by_lines):
     assert_sized_by_lines(features.order_repeat_features)
+
+
+def test_candidates_are_shuffled_by_product_only_for_a_huge_catalog(spark, shop, plan_of, monkeypatch):
+    features = FeatureBuild(shop, Workspace(spark)).features
+
+    def keys() -> list[str]:
+        return shuffle_keys(plan_of(assemble_matrix(target_orders(shop.orders), features, shop.train_lines)))
+
+    assert "product_id" not in keys()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    assert "product_id" in keys()
