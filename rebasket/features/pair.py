@@ -31,6 +31,12 @@ def _line_totals(place: Column) -> list[Column]:
     ]
 
 
+def _likeness() -> Column:
+    """Roughly a pair's user, last order and count, as one number: Spark sorts by that without comparing rows."""
+    last_order, n_orders = F.col("up_last_order_id").bitwiseAND(0xFFFF), F.col("up_orders").bitwiseAND(0xFF)
+    return F.shiftleft("user_id", 24).bitwiseOR(F.shiftleft(last_order, 8)).bitwiseOR(n_orders)
+
+
 def pair_counts(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per user and product they bought, with the number of lines as ``up_orders``."""
     return user_history(lines, orders).groupBy(*PAIR).agg(F.count("*").alias("up_orders"))
@@ -56,7 +62,7 @@ def pair_totals(lines: DataFrame, orders: DataFrame, place: Column | None = None
         F.count("days_since_prior_order").alias("gap_count"),
     )
     # A user's pairs are much alike, so side by side they take less room in files and in later shuffles.
-    return totals.sortWithinPartitions("user_id", "up_last_order_id", "up_orders")
+    return totals.sortWithinPartitions(_likeness())
 
 
 def merge_pair_totals(parts: DataFrame, *extra: Column) -> DataFrame:

@@ -36,6 +36,7 @@ def line_purchases(history: DataFrame) -> DataFrame:
 def user_totals(purchases: DataFrame, products: DataFrame, segments: Mapping[str, int] = SEGMENTS) -> DataFrame:
     """What each buyer's purchases add up to, from ``pair_totals`` or from ``line_purchases``."""
     marking = products.where(F.col("department_id").isin(list(segments.values())))
+    marking = broadcast_if_small(marking.select("product_id", "department_id"))
     return with_product_columns(purchases, marking, "department_id").groupBy("user_id").agg(
         F.sum("up_orders").alias("u_total_products"),
         product_set().alias("u_all_products"),

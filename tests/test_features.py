@@ -1,11 +1,14 @@
 """Feature values worked out by hand, and how the stored tables are built, resumed and refreshed."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from rebasket.features import jobs
 from rebasket.features.matrix import DESCRIPTIVE_FEATURES, MODEL_INPUTS
+from rebasket.features.pair import pair_totals
+from rebasket.features.user import user_feature_table
 from rebasket.operators.joins import DuplicateKeyError
 from rebasket.plans.feature_build import FeatureBuild
 from rebasket.plans.jobs import build_features
@@ -136,3 +139,18 @@ def test_a_restart_in_the_pair_stage_does_not_join_the_lines_again(spark, tiny_d
         build()
     monkeypatch.setattr("rebasket.plans.feature_build.lean_pair_totals", stop)
     assert_as_stated(build().pairs, "pair_features", tiny_dir)
+
+
+def test_segments_are_marked_without_shuffling_the_purchases_by_product(spark, tiny_dir, no_broadcasts, capsys):
+    shop = open_shop(spark, tiny_dir)
+    user_feature_table(shop.orders, shop.prior_lines, shop.products).explain()
+    assert "hashpartitioning(product_id" not in capsys.readouterr().out
+
+
+def test_pair_totals_are_laid_out_by_user_with_a_single_sort_key(spark, tiny_dir, capsys):
+    shop = open_shop(spark, tiny_dir)
+    totals = pair_totals(shop.prior_lines, shop.orders)
+    totals.explain()
+    assert re.search(r"Sort \[.*", capsys.readouterr().out)[0].count(" ASC ") == 1
+    places = [(row.task, row.user_id) for row in totals.selectExpr("spark_partition_id() AS task", "user_id").collect()]
+    assert places == sorted(places)
